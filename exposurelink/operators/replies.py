@@ -34,21 +34,24 @@ def check_relevance(replies: DataFrame) -> DataFrame:
 
 
 def check_asset(replies: DataFrame) -> DataFrame:
-    """Add ``asset_verdict`` on ``asset_pred_raw``, and ``exposure_asset``; only relevant rows are read."""
+    """Add ``asset_verdict`` on the ``asset_pred_raw`` of relevant rows, and ``exposure_asset``.
+
+    ``parse_ok`` then tells whether the two replies give a complete answer.
+    """
     raw, is_relevant = F.col("asset_pred_raw"), F.col("is_relevant")
     verdict, value = _judge_choice(raw, "exposure_asset", ASSET_CLASSES)
     return (
         with_computed(replies, "_reply", F.when(is_relevant == 1, json_object(raw, ["exposure_asset"])))
         .withColumn("asset_verdict", F.when(is_relevant == 1, verdict).otherwise("not_asked"))
         .withColumn("exposure_asset", gated_asset(is_relevant, value))
+        .withColumn("parse_ok", is_relevant.isNotNull() & F.col("exposure_asset").isNotNull())
         .drop("_reply")
     )
 
 
 def check_classifier_replies(replies: DataFrame) -> DataFrame:
-    """Judge both replies of each attempt; ``parse_ok`` tells whether they give a complete answer."""
-    is_complete = F.col("is_relevant").isNotNull() & F.col("exposure_asset").isNotNull()
-    return check_asset(check_relevance(replies)).withColumn("parse_ok", is_complete)
+    """Judge both replies of each attempt."""
+    return check_asset(check_relevance(replies))
 
 
 def quarantine_reason() -> Column:
