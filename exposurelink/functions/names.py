@@ -12,6 +12,9 @@ LEGAL_FORMS = ("inc", "llc", "ltd", "plc", "group", "ag", "gmbh", "sa", "corp")
 # Words that a short form of a name commonly leaves out.
 GENERIC_WORDS = ("holdings", "international", "company")
 
+_WORD_CHARACTER = r"[\p{L}\p{Nd}]"
+_TOKEN = f"(?<!{_WORD_CHARACTER})(?!(?:{'|'.join(LEGAL_FORMS)})(?!{_WORD_CHARACTER})){_WORD_CHARACTER}+"
+
 MIN_ACRONYM_WORDS = 3
 
 # In a shorter word one changed letter makes another word ('cold', 'bold') rather than a typo.
@@ -29,13 +32,12 @@ MATCH_REASONS = {
 
 def name_tokens(name: Column | str) -> Column:
     """The lower-cased runs of letters and digits in any script, without legal forms."""
-    words = F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{Nd}]+"), 0)
-    return F.filter(words, lambda word: ~word.isin(*LEGAL_FORMS))
+    return F.regexp_extract_all(F.lower(name), F.lit(_TOKEN), 0)
 
 
 def norm_name(name: Column | str) -> Column:
     """The name's tokens joined by spaces, null if it has none."""
-    return F.nullif(F.array_join(name_tokens(name), " "), F.lit(""))
+    return F.nullif(F.concat_ws(" ", name_tokens(name)), F.lit(""))
 
 
 def name_grams(norm: Column | str) -> Column:
@@ -44,6 +46,11 @@ def name_grams(norm: Column | str) -> Column:
     return F.coalesce(F.sort_array(F.array_distinct(windows)), F.array())
 
 
+def gram_hashes(grams: Column | str) -> Column:
+    """The grams as 64-bit hashes, which are half the size and intersect several times faster."""
+    return F.transform(grams, lambda gram: F.xxhash64(gram))
+
+
 def gram_similarity(left: Column, right: Column) -> Column:
     """Grams in both sets divided by grams in either."""
     shared = F.size(F.array_intersect(left, right))

@@ -16,7 +16,7 @@ from exposurelink.operators.evaluation import binary_quality, class_quality
 from exposurelink.sources.datasets import SCHEMAS
 from exposurelink.sources.models import load_model, save_model
 from exposurelink.sources.store import Store
-from exposurelink.sources.workspace import materialize, side_by_side
+from exposurelink.sources.workspace import materialize, run_concurrently
 
 _LABELLED = "headline_id bigint, headline string, relevant int, asset_label string, received_at timestamp_ntz"
 
@@ -39,7 +39,7 @@ def train_asset(store: Store, test_from: date, news: str = "news_headlines") ->
 
 def analyse_with_learned_models(store: Store, test_from: date, news: str = "news_headlines") -> DataFrame:
     """Publish the risk analysis by the two saved text models, training any that is missing."""
-    models = side_by_side(
+    models = run_concurrently(
         store.spark,
         lambda: load_model(store, f"{news}_relevance_model") or train_relevance(store, test_from, news),
         lambda: load_model(store, f"{news}_asset_model") or train_asset(store, test_from, news),
@@ -76,7 +76,7 @@ def _held_out(examples: DataFrame) -> DataFrame:
 def _keep(store: Store, name: str, model: PipelineModel | None, quality: DataFrame) -> PipelineModel | None:
     """Save the model with its metrics. If none could be trained, the last saved one stays in place."""
     if model is not None:
-        side_by_side(
+        run_concurrently(
             store.spark, partial(save_model, store, name, model), partial(store.publish, f"{name}_metrics", quality)
         )
     return model

@@ -28,7 +28,7 @@ def analyse_month(store: Store, month: date, classifier: Classifier, news: str =
     delivered = delivered.where((F.col("received_at") >= start) & (F.col("received_at") < end))
 
     scores = _extend_scores(store, f"{news}_monthly_scores", delivered, classifier, month)
-    answers = StoredAnswers(scores, census=delivered, extra=("scored_month",))
+    answers = StoredAnswers(scores, sample_from=delivered, extra=("scored_month",))
     rows = classify(unique_headlines(delivered), answers).drop("headline")
     earlier = read_monthly_analysis(store, news).where(F.col("run_month") == month).drop("run_month")
     if not earlier.isEmpty():

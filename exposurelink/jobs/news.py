@@ -16,7 +16,7 @@ from exposurelink.operators.phrases import PhraseScorer
 from exposurelink.operators.replies import StoredAnswers, latest_attempts, quarantine_reason
 from exposurelink.sources.datasets import SCHEMAS
 from exposurelink.sources.store import Store, quoted
-from exposurelink.sources.workspace import materialize, side_by_side
+from exposurelink.sources.workspace import materialize, run_concurrently
 from exposurelink.vocabulary import SMALL_MODEL
 
 _IDENTIFIED = "headline_id bigint, headline string"
@@ -91,9 +91,9 @@ def _publish_attempts(store: Store, news: str, attempts: DataFrame) -> DataFrame
     attempts = materialize(attempts)
     texts = store.read(news, "headline string")
     unusable = attempts.where(~F.col("parse_ok")).join(texts.distinct(), "headline")
-    published, _ = side_by_side(
+    published, _ = run_concurrently(
         store.spark,
-        partial(publish_risk_analysis, store, news, StoredAnswers(attempts, census=texts)),
+        partial(publish_risk_analysis, store, news, StoredAnswers(attempts, sample_from=texts)),
         partial(store.publish, f"{news}_reply_quarantine", unusable.withColumn("reason", quarantine_reason())),
     )
     return published

@@ -10,7 +10,7 @@ from exposurelink.jobs.news import phrase_scorer, publish_risk_analysis
 from exposurelink.operators.impact import holdings_hit
 from exposurelink.sources.store import Store, run_name
 from exposurelink.sources.uploads import EXPOSURES, FORMATS, HEADLINES, parse_lines, read_lines, write_lines
-from exposurelink.sources.workspace import side_by_side
+from exposurelink.sources.workspace import run_concurrently
 from exposurelink.vocabulary import HIGH_PRIORITY
 
 
@@ -53,7 +53,7 @@ def trace_uploads(
     if archive is not None:
         folder = f"{folder}/{run_name()}"
     loads = (partial(load_uploads, store, f"{folder}/{name}", name, name, archive) for name in FORMATS)
-    side_by_side(store.spark, *loads)
+    run_concurrently(store.spark, *loads)
     news = publish_risk_analysis(store, HEADLINES.dataset, phrase_scorer(store, phrases))
     holdings = read_holdings(store, EXPOSURES.dataset, members, phrases)
     return store.publish("member_impact", holdings_hit(news.where(F.col("risk_priority") == HIGH_PRIORITY), holdings))

@@ -60,7 +60,7 @@ def logged_attempts(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Every logged attempt with the name that was requested, ready for an adjudicator."""
     attempts = replies.select("reply_id", "request_id", "candidates").distinct()
     names = requests.select("request_id", "master_entity").distinct()
-    joined = salted_join(attempts, names, "request_id", ["reply_id"], census=replies)
+    joined = salted_join(attempts, names, "request_id", ["reply_id"], sample_from=replies)
     return _from_log(joined).withColumn("error_text", F.lit(None).cast("string"))
 
 

@@ -1,80 +1,118 @@
-"""Signatures that bring similar names together in an equi-join.
+"""Blocking: the signatures under which similar names meet in an equi-join.
 
-A blocking turns a name's ``grams`` into an array of ``(signature, spare)``. Two names are compared only
-if they share a signature. ``spare`` is the most grams that the name can have in common with a partner
-that it meets under no earlier signature.
+Two names are compared only if they share a signature. A blocking inspects the names once and returns a
+``Signer``, which tasks then apply to their own batches of names.
 """
 
-import json
 import math
+import sys
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Given the stored names and the least similarity of interest, the signatures of a row's ``grams``.
-Blocking = Callable[[DataFrame, float], Column]
+# Tasks carry these functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Gram frequencies are counted in this many hash slots, so the table's size is fixed.
+# Per posting: the name's row in its batch, a signature, and ``max_overlap``, the most grams that the name
+# can share with a partner that it meets under none of its earlier signatures.
+Postings = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# Takes the gram hashes of up to ``NAMES_PER_BATCH`` names end to end, and how many each name has.
+Signer = Callable[[np.ndarray, np.ndarray], Postings]
+
+# Takes the stored names, the least similarity of interest, and the rows on the smaller side of the join.
+Blocking = Callable[[DataFrame, float, int], Signer]
+
+NAMES_PER_BATCH = 4096
+
+# Gram frequencies are counted in this many hash slots, so the table that tasks receive has a fixed size.
 FREQUENCY_SLOTS = 1 << 16
 
+# Comparisons grow with the product of the two sides, signatures only with their sum. From these sizes on,
+# more selective signatures save more than their greater number costs.
+GRAM_PAIRS_FROM = 300_000
+LONG_BANDS_FROM = 1_000_000
+
+# Only grams of one class are paired. More classes give fewer pairs but reach further into common grams.
+GRAM_CLASSES = 3
+
+# A name with more grams than this would have too many pairs, and keeps single grams as its signatures.
+MAX_PAIRED_GRAMS = 128
+
 # The chance that MinHash misses a pair right at the threshold; it falls steeply above it.
 MISS_RATE_AT_THRESHOLD = 0.12
 
-# From this many names on, longer bands save more comparisons than their number adds rows.
-LONG_BANDS_FROM = 2_000_000
-
 # Keeps floating-point error from tightening a bound.
 SLACK = 1e-9
 
 
-def rare_grams(names: DataFrame, threshold: float) -> Column:
+def rare_grams(names: DataFrame, threshold: float, smaller_side: int) -> Signer:
     """Exact blocking by prefix filtering: no pair that reaches the threshold is missed.
 
     With all grams in one order, rarest first, a name that shares the fraction ``threshold`` of its grams
     with another must share one of its first ``1 - threshold``. Common grams thus seldom become keys.
-    """
-    counts = [0] * FREQUENCY_SLOTS
-    counted = names.select(F.explode("grams").alias("gram")).groupBy(_slot(F.col("gram"))).count().toArrow()
-    for slot, count in zip(*(column.to_pylist() for column in counted.columns)):
-        counts[slot] = count
-    frequency = F.from_json(F.lit(json.dumps(counts, separators=(",", ":"))), "array<bigint>")
-
-    def rarity(gram: Column) -> Column:
-        return F.shiftleft(frequency[_slot(gram)], 24) + F.pmod(F.hash(gram), F.lit(1 << 24))
-
-    size = F.size("grams")
-    prefix_length = (size - F.ceil(size * threshold - SLACK) + 1).cast("int")
-    prefix = F.slice(F.sort_array(F.transform("grams", rarity)), 1, prefix_length)
-    return F.transform(prefix, lambda signature, place: _posting(signature, size - place))
-
 
-def minhash_bands(names: DataFrame, threshold: float) -> Column:
+    There are only some thousand different grams, so in a large join even the rare ones are crowded. Pairs
+    of grams are used then: among any ``GRAM_CLASSES + 1`` shared grams, two are of the same class.
+    """
+    rarity = _slot_rarity(names)
+    least_share = threshold - SLACK
+
+    def sign(hashes: np.ndarray, sizes: np.ndarray) -> Postings:
+        rows, size = np.repeat(np.arange(len(sizes)), sizes), np.repeat(sizes, sizes)
+        # Row, rarity and hash are packed into one integer, so that a single sort orders every name's grams.
+        packed = np.sort(rows << 48 | rarity[hashes % FREQUENCY_SLOTS] << 32 | (hashes >> 32) % (1 << 32))
+        grams, remaining = packed % (1 << 48), size - _places(sizes)
+        least_overlap = size * least_share
+        single = remaining >= least_overlap
+        if smaller_side < GRAM_PAIRS_FROM:
+            return rows[single], grams[single], remaining[single]
+        # Single grams stay where a partner may share too few grams to make a pair, or be too long for pairs.
+        single &= (least_overlap <= GRAM_CLASSES) | (size >= MAX_PAIRED_GRAMS * least_share)
+        paired = (remaining + GRAM_CLASSES >= least_overlap) & (size <= MAX_PAIRED_GRAMS)
+        pairs = _gram_pairs(rows[paired], grams[paired], remaining[paired] + GRAM_CLASSES)
+        return tuple(map(np.concatenate, zip((rows[single], grams[single], remaining[single]), pairs)))
+
+    return sign
+
+
+def minhash_bands(names: DataFrame, threshold: float, smaller_side: int) -> Signer:
     """Approximate blocking by banded MinHash: far fewer comparisons, and a few weak pairs missed."""
-    band_size = 3 if names.count() >= LONG_BANDS_FROM else 2
+    band_size = 3 if smaller_side >= LONG_BANDS_FROM else 2
     collision = min(threshold**band_size, 1 - MISS_RATE_AT_THRESHOLD)
     band_count = math.ceil(math.log(MISS_RATE_AT_THRESHOLD) / math.log(1 - collision))
-    seeds = np.random.default_rng(0).integers(1 << 64, size=(band_count, band_size), dtype=np.uint64) | 1
+    multipliers = np.random.default_rng(0).integers(1 << 63, size=(band_count, band_size)) | 1
+
+    def sign(hashes: np.ndarray, sizes: np.ndarray) -> Postings:
+        starts = np.cumsum(sizes) - sizes
+        bands = [sum(np.minimum.reduceat(hashes * factor, starts) for factor in band) for band in multipliers]
+        rows = np.tile(np.arange(len(sizes)), band_count)
+        return rows, np.concatenate(bands), sizes[rows]
+
+    return sign
 
-    @F.arrow_udf("array<bigint>")
-    def bands(gram_hashes: pa.Array) -> pa.Array:
-        hashes = gram_hashes.flatten().to_numpy().view(np.uint64)
-        offsets = gram_hashes.offsets.to_numpy()
-        keys = np.zeros((len(gram_hashes), band_count), np.uint64)
-        for (band, _), seed in np.ndenumerate(seeds):
-            keys[:, band] += np.minimum.reduceat(hashes * seed, offsets[:-1] - offsets[0])
-        starts = np.arange(0, keys.size + 1, band_count, dtype=np.int32)
-        return pa.ListArray.from_arrays(starts, keys.view(np.int64).ravel())
 
-    signatures = bands(F.transform("grams", lambda gram: F.xxhash64(gram)))
-    return F.transform(signatures, lambda signature: _posting(signature, F.size("grams")))
+def _slot_rarity(names: DataFrame) -> np.ndarray:
+    """The rank of each hash slot by how often its grams occur, 0 being the rarest."""
+    grams = names.select(F.explode("gram_hashes").alias("gram"))
+    slots, counts = grams.groupBy(F.pmod("gram", F.lit(FREQUENCY_SLOTS))).count().toArrow().columns
+    frequency = np.bincount(slots.to_numpy(), counts.to_numpy(), FREQUENCY_SLOTS)
+    return frequency.argsort(kind="stable").argsort()
 
 
-def _slot(gram: Column) -> Column:
-    return F.pmod(F.hash(gram), F.lit(FREQUENCY_SLOTS))
+def _gram_pairs(rows: np.ndarray, grams: np.ndarray, max_overlaps: np.ndarray) -> Postings:
+    """Combine each of a name's ordered grams with every earlier one of its class."""
+    groups = rows * GRAM_CLASSES + grams % GRAM_CLASSES
+    order = groups.argsort(kind="stable")
+    earlier_counts = _places(np.bincount(groups))
+    later = np.repeat(np.arange(len(order)), earlier_counts)
+    first, second = order[later - 1 - _places(earlier_counts)], order[later]
+    return rows[second], grams[first] << 15 ^ grams[second], max_overlaps[second]
 
 
-def _posting(signature: Column, spare: Column) -> Column:
-    return F.struct(signature.alias("signature"), spare.alias("spare"))
+def _places(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... within each of consecutive runs of these lengths."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)

@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if size <= EDGES_PER_TASK:
             return labels
         edges = materialize(
-            _relabel(_relabel(edges, "a", "b", groups), "b", "a", groups, census=edges)
+            _relabel(_relabel(edges, "a", "b", groups), "b", "a", groups, sample_from=edges)
             .where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
@@ -64,8 +64,8 @@ def _merge_step(edges: DataFrame, size: int, seed: int) -> DataFrame:
 
 
 def _relabel(
-    rows: DataFrame, column: str, other: str, groups: DataFrame, census: DataFrame | None = None
+    rows: DataFrame, column: str, other: str, groups: DataFrame, sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Replace the nodes in ``column`` by their groups, where they have one."""
-    joined = salted_join(rows, groups.toDF(column, "_group"), column, [other], "left", census)
+    joined = salted_join(rows, groups.toDF(column, "_group"), column, [other], "left", sample_from)
     return joined.withColumn(column, F.coalesce("_group", column)).select(*rows.columns)

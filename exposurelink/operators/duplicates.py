@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exposurelink.functions.names import name_grams, norm_name
+from exposurelink.functions.names import gram_hashes, name_grams, norm_name
 from exposurelink.operators.components import connected_components
 from exposurelink.operators.joins import salted_join
 from exposurelink.operators.rows import with_computed
@@ -47,7 +47,7 @@ def name_clusters(companies: DataFrame, threshold: float = DUPLICATE_THRESHOLD)
         .where(F.col("size") > 1)
     )
     per_form = salted_join(
-        forms.select("norm_name", "component"), clusters, "component", ["norm_name"], census=components
+        forms.select("norm_name", "component"), clusters, "component", ["norm_name"], sample_from=components
     )
     return salted_join(named, per_form, "norm_name", ["id"], "left").select(
         "id",
@@ -63,5 +63,5 @@ def _normal_forms(named: DataFrame) -> DataFrame:
         named.where(F.col("norm_name").isNotNull())
         .groupBy("norm_name")
         .agg(F.min("id").alias("id"), F.min_by("name", "id").alias("name"), F.count("*").alias("count"))
-        .withColumn("grams", name_grams("norm_name"))
+        .withColumn("gram_hashes", gram_hashes(name_grams("norm_name")))
     )

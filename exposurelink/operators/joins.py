@@ -5,25 +5,35 @@ is joined whatever it shows.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from exposurelink.sources.workspace import materialize
 
-CENSUS_FRACTION = 0.01
+SAMPLE_FRACTION = 0.01
+
+# A hot key is cut into parts of about this many rows, but into no more parts than a cluster has use for.
 ROWS_PER_PART = 20_000
-MAX_PARTS = 4096
+MAX_PARTS = 16_384
 
-# Bounds the broadcast list of hot keys. Any further key holds less than this fraction's share of the rows.
+# Bounds the broadcast list of hot keys. Any further key holds less than a 100,000th of the rows.
 MAX_HOT_KEYS = 100_000
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def census_sample(rows: DataFrame) -> DataFrame:
+def key_sample(rows: DataFrame) -> DataFrame:
     """The share of the rows in which hot keys are looked for."""
-    return rows.sample(CENSUS_FRACTION, seed=0)
+    return rows.sample(SAMPLE_FRACTION, seed=0)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows measure at most ``BROADCAST_BYTES``. They are read for this, so store them first."""
+    size = rows.agg(F.sum(sum(map(_byte_size, rows.schema), F.lit(8)))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
 
 
 def salted_join(
@@ -32,14 +42,14 @@ def salted_join(
     on: str,
     spread_by: Sequence[str],
     how: str = "inner",
-    census: DataFrame | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join of ``rows``, which may have hot keys, to a ``table`` with few rows per key.
 
     The rows of a hot key are spread by the hash of ``spread_by``, and only that key's table rows are
-    copied. ``census`` is a frame with about the same keys as ``rows`` that is cheaper to scan.
+    copied. ``sample_from`` is a frame with about the same keys as ``rows`` that is cheaper to scan.
     """
-    hot = _hot_keys(on, census_sample(rows if census is None else census))
+    hot = _hot_keys(on, key_sample(rows if sample_from is None else sample_from))
     if hot is None:
         return rows.join(table, on, how)
     rows = _with_parts(rows, on, hot).select(*rows.columns, _own_part(spread_by, 0))
@@ -52,8 +62,7 @@ def dimension_join(
 ) -> DataFrame:
     """Join to a derived table that is normally small: broadcast if it measures so, else ``salted_join``."""
     dimension = materialize(dimension)
-    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if (size or 0) <= BROADCAST_BYTES:
+    if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), on, how)
     return salted_join(rows, dimension, on, spread_by, how)
 
@@ -63,14 +72,15 @@ def tiled_join(
     right: DataFrame,
     on: str,
     spread_by: tuple[str, str],
-    samples: tuple[DataFrame, DataFrame],
+    samples: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Inner join in which a key may be hot on both sides; such a key is cut into tiles of bounded size.
 
-    ``spread_by`` and ``samples`` hold an identifying column and the ``census_sample`` of each side.
+    ``spread_by`` names an identifying column of each side. ``samples`` may supply each side's ``key_sample``
+    where there is a cheaper way to get it than computing the side.
     """
     keys = [on]
-    hot = _hot_keys(on, *samples)
+    hot = _hot_keys(on, *(samples or map(key_sample, (left, right))))
     if hot is not None:
         left = _with_parts(left, on, hot).select(*left.columns, _own_part(spread_by[:1], 0), _every_part(1))
         right = _with_parts(right, on, hot).select(*right.columns, _every_part(0), _own_part(spread_by[1:], 1))
@@ -79,6 +89,14 @@ def tiled_join(
     return left.hint("merge").join(right, keys).drop("_part0", "_part1")
 
 
+def _byte_size(field: StructField) -> Column:
+    """About the bytes that a row's value takes in memory."""
+    if isinstance(field.dataType, NumericType):
+        return F.lit(8)
+    text = F.col(field.name) if isinstance(field.dataType, StringType) else F.to_json(F.struct(field.name))
+    return 8 + F.coalesce(F.octet_length(text), F.lit(0))
+
+
 def _hot_keys(on: str, *samples: DataFrame) -> DataFrame | None:
     """Per hot key, its hash and into how many parts each side is cut; None if no key is hot."""
     tagged = [
@@ -86,11 +104,10 @@ def _hot_keys(on: str, *samples: DataFrame) -> DataFrame | None:
         for side, sample in enumerate(samples)
     ]
     parts = [
-        F.ceil(F.count_if(F.col("side") == side) / (CENSUS_FRACTION * ROWS_PER_PART))
-        for side in range(len(samples))
+        F.ceil(F.count_if(F.col("side") == side) / (SAMPLE_FRACTION * ROWS_PER_PART)) for side in range(len(samples))
     ]
     hot = (
-        (tagged[0] if len(tagged) == 1 else tagged[0].union(tagged[1]))
+        reduce(lambda first, second: first.union(second), tagged)
         .groupBy("_key_hash")
         .agg(F.array(*parts).alias("_parts"))
         .where(F.array_max("_parts") > 1)

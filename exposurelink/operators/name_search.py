@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposurelink.functions.binding import bind
-from exposurelink.functions.names import acronym, name_grams, name_tokens, norm_name, only_token
+from exposurelink.functions.names import acronym, gram_hashes, name_grams, name_tokens, norm_name, only_token
 from exposurelink.operators.blocking import Blocking, rare_grams
 from exposurelink.operators.joins import salted_join
-from exposurelink.operators.rows import in_rank_order, top_per_group, with_computed
+from exposurelink.operators.rows import in_rank_order, spread, top_per_group, with_computed
 from exposurelink.operators.similarity import SimilarityJoin
 from exposurelink.sources.workspace import materialize
 from exposurelink.vocabulary import DEFAULT_CANDIDATES
@@ -36,16 +36,19 @@ class NameSearch:
         threshold: float = MATCH_THRESHOLD,
         blocking: Blocking = rare_grams,
     ):
-        entries = top_per_group(index.where(F.col("norm_name").isNotNull()), ["norm_name"], ["id"], count)
+        named = index.where(F.col("norm_name").isNotNull()).withColumn("gram_hashes", gram_hashes("grams"))
+        entries = top_per_group(named, ["norm_name"], ["id"], count).select("id", "name", "gram_hashes")
         self._count = count
-        self._join = SimilarityJoin(materialize(entries.select("id", "name", "grams")), threshold, blocking)
+        self._join = SimilarityJoin(materialize(entries), threshold, blocking)
 
     def with_hits(self, requests: DataFrame) -> DataFrame:
         """Add ``hits``, the ranked ``(rank, company_id, candidate, similarity)`` of ``master_entity``."""
         asked = materialize(requests.withColumn("norm_name", norm_name("master_entity")))
-        queries = asked.select("norm_name").dropna().distinct()
-        queries = queries.withColumns({"id": F.monotonically_increasing_id(), "grams": name_grams("norm_name")})
-        pairs = self._join.pairs_with(materialize(queries)).select(
+        forms = spread(asked.select("norm_name").dropna().distinct(), "norm_name")
+        queries = materialize(
+            forms.withColumns({"id": F.monotonically_increasing_id(), "gram_hashes": gram_hashes(name_grams("norm_name"))})
+        )
+        pairs = self._join.pairs_with(queries).select(
             F.col("norm_name_a").alias("norm_name"),
             F.col("id_b").alias("company_id"),
             F.col("name_b").alias("candidate"),
@@ -79,7 +82,7 @@ def acronym_matches(requests: DataFrame, companies: DataFrame, count: int = DEFA
     known = totals.join(first.groupBy("acronym").agg(in_rank_order("id", "name").alias("first")), "acronym")
     asked = with_computed(requests, "acronym", bind(name_tokens("master_entity"), only_token))
     asked = asked.select("request_id", "acronym").dropna()
-    return salted_join(asked.distinct(), known, "acronym", ["request_id"], census=asked).select(
+    return salted_join(asked.distinct(), known, "acronym", ["request_id"], sample_from=asked).select(
         "request_id",
         "acronym",
         "company_count",

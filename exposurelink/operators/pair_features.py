@@ -12,13 +12,13 @@ FEATURES = ("same_norm", "is_acronym", "tokens_contained", "edit_distance", "edi
 
 
 def with_names(
-    pairs: DataFrame, requests: DataFrame, companies: DataFrame, census: DataFrame | None = None
+    pairs: DataFrame, requests: DataFrame, companies: DataFrame, sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Join rows of ``(request_id, company_id)`` to both sides; pairs with an unknown side are left out."""
-    census = pairs if census is None else census
-    asked = salted_join(pairs, requests.distinct(), "request_id", pairs.columns, census=census)
+    sample_from = pairs if sample_from is None else sample_from
+    asked = salted_join(pairs, requests.distinct(), "request_id", pairs.columns, sample_from=sample_from)
     registered = companies.withColumnRenamed("id", "company_id")
-    return salted_join(asked, registered, "company_id", pairs.columns, census=census)
+    return salted_join(asked, registered, "company_id", pairs.columns, sample_from=sample_from)
 
 
 def with_features(pairs: DataFrame) -> DataFrame:

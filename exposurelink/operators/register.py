@@ -127,7 +127,7 @@ def former_name_matches(requests: DataFrame, history: DataFrame) -> DataFrame:
         .where(~F.col("norm_name").eqNullSafe(F.col("current_norm")))
     )
     asked = with_computed(requests, "norm_name", norm_name("master_entity")).select("request_id", "norm_name")
-    return salted_join(asked.distinct(), aliases, "norm_name", ["request_id"], census=asked).select(
+    return salted_join(asked.distinct(), aliases, "norm_name", ["request_id"], sample_from=asked).select(
         "request_id",
         F.col("id").alias("company_id"),
         F.col("name").alias("former_name"),

@@ -97,17 +97,17 @@ def latest_attempts(replies: DataFrame, endpoint: str = SMALL_MODEL) -> DataFram
 class StoredAnswers:
     """A classifier that looks headlines up in ``answers``, which has one row per text.
 
-    A headline without an answer has no relevance. ``census`` is as in ``salted_join``, and ``extra``
+    A headline without an answer has no relevance. ``sample_from`` is as in ``salted_join``, and ``extra``
     names further columns of the answers to bring along.
     """
 
     answers: DataFrame
-    census: DataFrame | None = None
+    sample_from: DataFrame | None = None
     extra: tuple[str, ...] = ()
 
     def __call__(self, news: DataFrame) -> DataFrame:
         """Add ``is_relevant`` and ``exposure_asset`` to rows among which a text may recur often."""
-        joined = salted_join(news, self._classes(), "headline", news.columns, "left", self.census)
+        joined = salted_join(news, self._classes(), "headline", news.columns, "left", self.sample_from)
         return self._completed(joined, news)
 
     def for_texts(self, texts: DataFrame) -> DataFrame:

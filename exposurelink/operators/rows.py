@@ -19,6 +19,14 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows out to a full set of tasks, by the hash of ``keys`` or else in turn.
+
+    Spark sizes tasks by their bytes, which leaves too few of them when each row costs much work.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """Per key, the row with the greatest ``order``, plus any ``extra`` aggregates over all its rows."""
     others = [name for name in rows.columns if name not in keys]

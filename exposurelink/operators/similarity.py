@@ -1,91 +1,111 @@
 """The join of names on the similarity of their gram sets."""
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposurelink.functions.names import gram_similarity
-from exposurelink.operators.blocking import SLACK, Blocking, rare_grams
-from exposurelink.operators.joins import census_sample, tiled_join
+from exposurelink.operators.blocking import NAMES_PER_BATCH, SLACK, Blocking, Signer, rare_grams
+from exposurelink.operators.joins import fits_broadcast, key_sample, tiled_join
 from exposurelink.operators.rows import with_computed
+from exposurelink.sources.workspace import materialize
 
-# A name's grams are hashed into a bitmap of this many 64-bit words.
-BITMAP_WORDS = 2
+MAX_BITMAP_WORDS = 8
 
 
 class SimilarityJoin:
     """Finds the ``names`` whose gram similarity to other names reaches ``threshold``.
 
-    Every input has a unique ``id`` and non-empty ``grams``, and should be materialized, as it is read
-    several times. Names meet under the signatures of ``blocking``, as a few fixed-width numbers each.
-    Bounds on their overlap discard nearly all meetings inside the join; the rest are scored in full.
-    In the results, the columns of a pair's two sides end in ``_a`` and ``_b``.
+    Every input has a unique ``id`` and non-empty ``gram_hashes``, and should be materialized, as it is read
+    several times. In the results, the columns of a pair's two sides end in ``_a`` and ``_b``.
+
+    A name is posted under each signature that ``blocking`` gives it, as a few numbers and a bitmap of its
+    grams. Bounds on the overlap discard nearly all pairs inside the join on signatures, without losing any
+    that reach the threshold. The rest are scored on their whole gram sets.
     """
 
     def __init__(self, names: DataFrame, threshold: float, blocking: Blocking = rare_grams):
         if not 0 < threshold <= 1:
             raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-        self.names = names
-        self.threshold = threshold
-        self._signatures = blocking(names, threshold)
+        self._names = names
+        self._name_count = names.count()
+        self._threshold = threshold
+        self._blocking = blocking
+        # The lower the threshold, the less it stands out from chance overlap, and the more bits it takes.
+        self._bitmap_words = min(math.ceil(1 / threshold**2), MAX_BITMAP_WORDS)
 
     def pairs_with(self, queries: DataFrame) -> DataFrame:
         """Each query (side a) with each similar stored name (side b), and their ``similarity``."""
-        return self._scored(self._meetings(queries, F.lit(True)), queries)
+        sign = self._blocking(self._names, self._threshold, min(queries.count(), self._name_count))
+        return self._scored(self._candidates(queries, sign, F.lit(True)), queries)
 
     def pairs_within(self) -> DataFrame:
         """Each unordered pair of similar stored names once."""
-        # Side b is the shorter name, so it needs only the signatures under which it can meet a longer one.
-        meets_longer = self._suffices(F.col("spare_b"), 2 * F.col("size_b"))
-        meetings = self._meetings(self.names, meets_longer)
-        shorter = F.col("size_b") < F.col("size_a")
-        tied = (F.col("size_b") == F.col("size_a")) & (F.col("id_b") < F.col("id_a"))
-        return self._scored(meetings.where(shorter | tied), self.names)
-
-    def _meetings(self, queries: DataFrame, is_needed_b: Column) -> DataFrame:
-        def postings(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
-            return self._postings(a, "a"), self._postings(b, "b").where(is_needed_b)
-
-        def overlap_bound(own: str, other: str) -> Column:
-            """Each bit that only this side has stands for a gram that the other side lacks."""
-            lacking = (F.col(f"bits{word}_{own}").bitwiseAND(F.bitwise_not(f"bits{word}_{other}"))
-                       for word in range(BITMAP_WORDS))
-            return F.least(F.col(f"spare_{own}"), F.col(f"size_{own}") - sum(map(F.bit_count, lacking)))
-
-        samples = postings(census_sample(queries), census_sample(self.names))
-        met = tiled_join(*postings(queries, self.names), "signature", ("id_a", "id_b"), samples)
-        overlap = F.least(overlap_bound("a", "b"), overlap_bound("b", "a"))
-        return met.where(self._suffices(overlap, F.col("size_a") + F.col("size_b")))
-
-    def _suffices(self, overlap: Column, summed_sizes: Column) -> Column:
-        return overlap >= summed_sizes * (self.threshold / (1 + self.threshold) - SLACK)
-
-    def _postings(self, names: DataFrame, side: str) -> DataFrame:
-        summary = F.struct(
-            F.size("grams").alias("size"),
-            *(_bitmap_word(word).alias(f"bits{word}") for word in range(BITMAP_WORDS)),
+        sign = self._blocking(self._names, self._threshold, self._name_count)
+        size_a, size_b = F.col("size_a"), F.col("size_b")
+        # Side a is the shorter name, so it needs only the signatures under which it can meet a longer one.
+        candidates = self._candidates(self._names, sign, F.col("max_overlap_a") >= self._least_overlap(2 * size_a))
+        is_ordered = (size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
+        return self._scored(candidates.where(is_ordered), self._names)
+
+    def _candidates(self, queries: DataFrame, sign: Signer, is_needed: Column) -> DataFrame:
+        """The pairs that share a signature and may overlap enough, once per signature."""
+        post = self._poster(sign)
+        asked, stored = materialize(post(queries, "a").where(is_needed)), post(self._names, "b")
+        if fits_broadcast(asked):
+            # Sorting puts a signature's postings next to each other in the hash table's memory.
+            pairs = stored.join(F.broadcast(asked.sortWithinPartitions("signature")), "signature")
+        else:
+            samples = key_sample(asked), post(key_sample(self._names), "b")
+            pairs = tiled_join(asked, stored, "signature", ("id_a", "id_b"), samples)
+        summed_sizes = F.col("size_a") + F.col("size_b")
+        needed = self._least_overlap(summed_sizes)
+        # Each bit that only one side has set stands for a gram that the other lacks.
+        unshared = sum(
+            F.bit_count(F.col(f"bits{word}_a").bitwiseXOR(F.col(f"bits{word}_b"))) for word in range(self._bitmap_words)
         )
-        summarised = with_computed(names, "summary", summary)
-        postings = summarised.select("id", "summary.*", F.inline(self._signatures))
-        return _suffixed(postings, side).withColumnRenamed(f"signature_{side}", "signature")
-
-    def _scored(self, meetings: DataFrame, queries: DataFrame) -> DataFrame:
+        is_in_reach = (F.col("max_overlap_a") >= needed) & (F.col("max_overlap_b") >= needed)
+        return pairs.where(is_in_reach & (summed_sizes - unshared >= 2 * needed))
+
+    def _least_overlap(self, summed_sizes: Column) -> Column:
+        return summed_sizes * (self._threshold / (1 + self._threshold) - SLACK)
+
+    def _poster(self, sign: Signer) -> Callable[[DataFrame, str], DataFrame]:
+        """The function that turns the names of one side into their postings."""
+        words = self._bitmap_words
+        columns = ["signature", "max_overlap", "id", "size", *(f"bits{word}" for word in range(words))]
+
+        def postings(batches):
+            for batch in batches:
+                for names in pa.table(batch).to_batches(NAMES_PER_BATCH):
+                    hashes = names["gram_hashes"].flatten().to_numpy()
+                    sizes = names["gram_hashes"].value_lengths().to_numpy().astype(np.int64)
+                    bitmaps = np.zeros((len(sizes), 64 * words), bool)
+                    bitmaps[np.repeat(np.arange(len(sizes)), sizes), (hashes >> 16) % (64 * words)] = True
+                    rows, signatures, max_overlaps = sign(hashes, sizes)
+                    per_name = names["id"].to_numpy(), sizes, *np.packbits(bitmaps, axis=1).view(np.int64).T
+                    yield pa.record_batch([signatures, max_overlaps, *(column[rows] for column in per_name)], columns)
+
+        def post(names: DataFrame, side: str) -> DataFrame:
+            schema = ", ".join(f"{name} bigint" for name in columns)
+            posted = _suffixed(names.select("id", "gram_hashes").mapInArrow(postings, schema), side)
+            return posted.withColumnRenamed(f"signature_{side}", "signature")
+
+        return post
+
+    def _scored(self, candidates: DataFrame, queries: DataFrame) -> DataFrame:
         pairs = (
-            meetings.select("id_a", "id_b")
+            candidates.select("id_a", "id_b")
             .distinct()
-            .join(_suffixed(self.names, "b"), "id_b")
+            .join(_suffixed(self._names, "b"), "id_b")
             .join(_suffixed(queries, "a"), "id_a")
         )
-        scored = with_computed(pairs, "similarity", gram_similarity(F.col("grams_a"), F.col("grams_b")))
-        return scored.where(F.col("similarity") >= self.threshold)
-
-
-def _bitmap_word(word: int) -> Column:
-    def with_gram(bits: Column, gram: Column) -> Column:
-        place = F.pmod(F.hash(gram), F.lit(64 * BITMAP_WORDS)) - 64 * word
-        bit = F.call_function("shiftleft", place.between(0, 63).cast("bigint"), place)
-        return bits.bitwiseOR(bit)
-
-    return F.aggregate("grams", F.lit(0).cast("bigint"), with_gram)
+        scored = with_computed(pairs, "similarity", gram_similarity(F.col("gram_hashes_a"), F.col("gram_hashes_b")))
+        return scored.where(F.col("similarity") >= self._threshold)
 
 
 def _suffixed(rows: DataFrame, side: str) -> DataFrame:

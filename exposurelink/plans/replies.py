@@ -55,7 +55,7 @@ def asset_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def priority_ranked_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All headlines, numbered in the order in which analysts read them."""
     headlines, replies = read_datasets(spark, data_dir, *_NEWS_AND_REPLIES)
-    answers = StoredAnswers(latest_attempts(replies), census=headlines)
+    answers = StoredAnswers(latest_attempts(replies), sample_from=headlines)
     return reports.reading_order(classify(unique_headlines(headlines), answers))
 
 

@@ -47,7 +47,7 @@ def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence for a match on each labelled pair of a request and a company."""
     labels, requests, companies = read_datasets(spark, data_dir, "match_labels", *_REQUESTS_AND_REGISTER)
     pairs = labels.select("request_id", "company_id").distinct()
-    named = with_names(pairs, requests.select("request_id", "master_entity"), companies, census=labels)
+    named = with_names(pairs, requests.select("request_id", "master_entity"), companies, sample_from=labels)
     return with_features(named).select(*pairs.columns, *FEATURES)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from exposurelink.sources.workspace import shared_folder, side_by_side
+from exposurelink.sources.workspace import run_concurrently, shared_folder
 
 
 class SchemaMismatch(ValueError):
@@ -100,7 +100,7 @@ class Store:
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Publish independent tables side by side, and return their stored rows in the given order."""
-        return side_by_side(self.spark, *(partial(self.publish, *table) for table in tables.items()))
+        return run_concurrently(self.spark, *(partial(self.publish, *table) for table in tables.items()))
 
     def publish_with_quarantine(
         self, table: str, rows: DataFrame, is_good: Column, good: Sequence[str], bad: Sequence[str]

@@ -10,7 +10,7 @@ from exposurelink.operators.rows import latest
 from exposurelink.sources.batches import UpsertTable
 from exposurelink.sources.datasets import SCHEMAS
 from exposurelink.sources.store import Store
-from exposurelink.sources.workspace import side_by_side
+from exposurelink.sources.workspace import run_concurrently
 from exposurelink.streaming.runs import run_available
 
 
@@ -31,7 +31,7 @@ def upsert_answers(store: Store, replies: DataFrame, table: str = "model_answers
 
     def handle(checked: DataFrame, batch_id: int) -> None:
         is_sound = F.col("reason").isNull()
-        side_by_side(
+        run_concurrently(
             store.spark,
             partial(answers.upsert, latest(checked.where(is_sound), keys, ATTEMPT_ORDER), batch_id),
             partial(quarantine.upsert, checked.where(~is_sound), batch_id),

@@ -7,8 +7,8 @@ import pytest
 
 from exposurelink.session import build_session
 from exposurelink.sources.store import Store
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests import awkward
+from tests.helpers import write_datasets
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +39,13 @@ def data_root():
 @pytest.fixture(scope="session")
 def sample_dir(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, spark):
+    return write_datasets(tmp_path_factory.mktemp("awkward"), **awkward.TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, spark):
+    return write_datasets(tmp_path_factory.mktemp("empty"))

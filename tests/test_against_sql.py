@@ -21,3 +21,8 @@ def check(spark, name, data_dir):
 @pytest.mark.parametrize("name", EXACT)
 def test_sample_data(spark, sample_dir, name):
     assert check(spark, name, sample_dir).num_rows > 0
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_awkward_rows(spark, awkward_dir, name):
+    assert check(spark, name, awkward_dir).num_rows > 0
