@@ -1,5 +1,6 @@
-"""Naming a value inside an expression."""
+"""Naming a value inside an expression, and putting a small table into one."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -12,3 +13,8 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     Spark recomputes an expression for every element when it is used inside an array lambda.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def lookup_table(entries: dict[str, object], value_type: str) -> Column:
+    """A constant map from texts to values of the given DDL type, which costs one node in the plan."""
+    return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")

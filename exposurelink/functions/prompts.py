@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from exposurelink.vocabulary import ASSET_CLASSES, NO_MATCHING
+from exposurelink.vocabulary import ASSET_CLASSES, NO_MATCHING, RELEVANCE_CLASSES
 
 # The wording of the two classification requests. Logged replies were given to exactly these texts.
 RELEVANCE_INSTRUCTION = (
@@ -45,31 +45,29 @@ class Question:
         """The instruction, a space and the whole subject; null for a null subject."""
         return F.concat(F.lit(f"{self.instruction} "), subject)
 
-    def request(self, prompt: Column | str, model: str | None = None) -> Column:
-        """The body of a chat request for the prompt, as a struct."""
+    def request(self, prompt: Column | str, **settings) -> Column:
+        """The JSON body of a chat request for the prompt, with further ``settings`` such as ``model``."""
         schema = {
             "type": "object",
             "properties": self.fields,
             "required": list(self.fields),
             "additionalProperties": False,
         }
-        response_format = F.struct(
-            F.lit("json_schema").alias("type"),
-            F.parse_json(F.lit(json.dumps({"name": self.name, "schema": schema, "strict": True}))).alias(
-                "json_schema"
-            ),
-        )
+        response_format = {"type": "json_schema", "json_schema": {"name": self.name, "schema": schema, "strict": True}}
         message = F.named_struct(F.lit("role"), F.lit("user"), F.lit("content"), prompt)
-        return F.struct(
-            F.lit(model).cast("string").alias("model"),
-            F.array(message).alias("messages"),
-            F.lit(self.max_tokens).alias("max_tokens"),
-            response_format.alias("response_format"),
-        )
+        fixed = {**settings, "max_tokens": self.max_tokens, "response_format": response_format}
+        return json_text(fixed, messages=F.to_json(F.array(message)))
+
+
+def json_text(fixed: dict, **varying: Column) -> Column:
+    """A JSON object of ``varying`` fields, which hold JSON already, and ``fixed`` ones, rendered just once."""
+    fields = [F.concat(F.lit(f'"{name}":'), value) for name, value in varying.items()]
+    fields += [F.lit(f'"{name}":{json.dumps(value, separators=(",", ":"))}') for name, value in fixed.items()]
+    return F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}"))
 
 
 RELEVANCE = Question(
-    "relevance_classification", RELEVANCE_INSTRUCTION, {"relevant": {"type": "string", "enum": ["0", "1"]}}
+    "relevance_classification", RELEVANCE_INSTRUCTION, {"relevant": {"type": "string", "enum": RELEVANCE_CLASSES}}
 )
 ASSET = Question(
     "asset_classification", ASSET_INSTRUCTION, {"exposure_asset": {"type": "string", "enum": ASSET_CLASSES}}

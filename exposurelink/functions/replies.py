@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from exposurelink.functions.binding import bind
+from exposurelink.functions.binding import bind, lookup_table
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -18,13 +18,21 @@ def json_object(raw: Column | str, fields: Sequence[str]) -> Column:
     """
     checksum = F.xxhash64(raw).cast("string")
     document = F.concat(F.lit("["), raw, F.lit(',{"_checksum":"'), checksum, F.lit('"}]'))
-    columns = ", ".join(f"{field} string" for field in (*fields, "_checksum"))
     return bind(
-        F.from_json(document, f"array<struct<{columns}>>", _STANDARD_JSON),
+        F.from_json(document, f"array<{_object_type(fields)}>", _STANDARD_JSON),
         lambda values: F.when(F.get(values, 1)["_checksum"] == checksum, F.get(values, 0)),
     )
 
 
+def json_choice(raw: Column, field: str, allowed: Sequence[str]) -> Column:
+    """``json_object`` for one field with a few ``allowed`` values.
+
+    Nearly all such replies are one of a handful of texts, which are recognised without parsing them.
+    """
+    usual = {f'{{"{field}":{space}"{value}"}}': {field: value} for value in allowed for space in (" ", "")}
+    return F.coalesce(lookup_table(usual, _object_type([field]))[raw], json_object(raw, [field]))
+
+
 def quoted_fields(raw: Column | str, fields: Sequence[str]) -> Column:
     """A struct that tells for each named top-level field whether its value is a JSON string."""
     columns = ", ".join(f"{field} variant" for field in fields)
@@ -34,3 +42,7 @@ def quoted_fields(raw: Column | str, fields: Sequence[str]) -> Column:
             *(F.schema_of_variant(values[field]).eqNullSafe("STRING").alias(field) for field in fields)
         ),
     )
+
+
+def _object_type(fields: Sequence[str]) -> str:
+    return "struct<" + ", ".join(f"{field} string" for field in (*fields, "_checksum")) + ">"

@@ -1,17 +1,32 @@
 """Tokens and keys of headlines, phrases and desk spellings."""
 
 import string
+from collections.abc import Iterable
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spelt out because the JVM matches listed characters several times faster than ranges.
 _LETTERS_AND_DIGITS = string.ascii_lowercase + string.digits
+_IN_TOKEN = f"[{_LETTERS_AND_DIGITS}/]"
+_BETWEEN_TOKENS = f"[^{_LETTERS_AND_DIGITS}/]"
 
 
 def headline_tokens(text: Column | str) -> Column:
     """The runs of a-z, 0-9 and / in the lower-cased text, so that 'EUR/USD' is one token."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[{_LETTERS_AND_DIGITS}/]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_IN_TOKEN}+"), 0)
+
+
+def longest_phrases(text: Column | str, phrases: Iterable[str]) -> Column:
+    """For each token of the text at which any of the phrases starts, the longest that does.
+
+    A phrase is given as its ``headline_tokens`` joined by spaces. One pass over the text finds them all.
+    """
+    pattern = f"{_BETWEEN_TOKENS}(?=({_any_phrase(sorted(set(phrases), reverse=True))}))"
+    as_written = F.regexp_extract_all(padded(F.lower(text)), F.lit(pattern), 1)
+    return F.transform(as_written, lambda found: F.regexp_replace(found, f"{_BETWEEN_TOKENS}+", " "))
 
 
 def spelling_key(text: Column | str) -> Column:
@@ -27,3 +42,16 @@ def is_blank(text: Column | str) -> Column:
 def padded(text: Column | str) -> Column:
     """The text with a space at each end, which makes its first and last word look like the others."""
     return F.concat(F.lit(" "), text, F.lit(" "))
+
+
+def _any_phrase(phrases: list[str]) -> str:
+    """A pattern for phrases in descending order. What they start with alike is matched only once."""
+    if not phrases:
+        return "(?!)"
+    start = commonprefix(phrases)
+    if len(phrases) == 1:
+        ending = f"(?!{_IN_TOKEN})"
+    else:
+        branches = groupby((phrase.removeprefix(start) for phrase in phrases), lambda rest: rest[:1])
+        ending = "(?:" + "|".join(_any_phrase(list(branch)) for _, branch in branches) + ")"
+    return start.replace(" ", f"{_BETWEEN_TOKENS}++") + ending

@@ -10,8 +10,10 @@ from exposurelink.vocabulary import VECTOR_SIZE
 
 def is_usable(vector: Column | str, size: int = VECTOR_SIZE) -> Column:
     """Whether the vector has a direction: ``size`` finite elements that are not all zero."""
-    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    usable = (F.size(vector) == size) & finite & F.exists(vector, lambda value: value != 0)
+    # Spark orders NaN above infinity, and looking for an absent value among nulls yields null.
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    usable = (F.size(vector) == size) & ~F.array_contains(vector, F.lit(math.inf).cast("float"))
+    usable &= (largest > 0) & (largest < math.inf)
     return F.coalesce(usable, F.lit(False))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exposurelink.functions.prompts import ASSET, RELEVANCE, Question
+from exposurelink.functions.prompts import ASSET, RELEVANCE, Question, json_text
 from exposurelink.operators.news import distinct_texts
 from exposurelink.operators.replies import (
     MATCH_FIELDS,
@@ -74,9 +74,9 @@ def validate_match_replies(store: Store, replies: str = "match_replies") -> Data
 
 
 def _write_requests(requests: DataFrame, name: Column, question: Question, endpoint: str, folder: str) -> None:
-    requests.where(F.col("prompt").isNotNull()).select(
-        name.alias("custom_id"),
-        F.lit("POST").alias("method"),
-        F.lit("/v1/chat/completions").alias("url"),
-        question.request("prompt", endpoint).alias("body"),
-    ).write.json(folder)
+    line = json_text(
+        {"method": "POST", "url": "/v1/chat/completions"},
+        custom_id=F.concat(F.lit('"'), name, F.lit('"')),
+        body=question.request("prompt", model=endpoint),
+    )
+    requests.where(F.col("prompt").isNotNull()).select(line).write.text(folder)

@@ -67,26 +67,25 @@ def dimension_join(
     return salted_join(rows, dimension, on, spread_by, how)
 
 
-def tiled_join(
+def tiles(
     left: DataFrame,
     right: DataFrame,
     on: str,
     spread_by: tuple[str, str],
     samples: tuple[DataFrame, DataFrame] | None = None,
-) -> DataFrame:
-    """Inner join in which a key may be hot on both sides; such a key is cut into tiles of bounded size.
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the keys to join or cogroup them on, where ``on`` may be hot on both.
 
+    A hot key is cut into tiles of bounded size, and any two of its rows meet in exactly one tile.
     ``spread_by`` names an identifying column of each side. ``samples`` may supply each side's ``key_sample``
     where there is a cheaper way to get it than computing the side.
     """
-    keys = [on]
     hot = _hot_keys(on, *(samples or map(key_sample, (left, right))))
-    if hot is not None:
-        left = _with_parts(left, on, hot).select(*left.columns, _own_part(spread_by[:1], 0), _every_part(1))
-        right = _with_parts(right, on, hot).select(*right.columns, _every_part(0), _own_part(spread_by[1:], 1))
-        keys += ["_part0", "_part1"]
-    # Spark underestimates exploded inputs and might otherwise broadcast one of them.
-    return left.hint("merge").join(right, keys).drop("_part0", "_part1")
+    if hot is None:
+        return left, right, [on]
+    left = _with_parts(left, on, hot).select(*left.columns, _own_part(spread_by[:1], 0), _every_part(1))
+    right = _with_parts(right, on, hot).select(*right.columns, _every_part(0), _own_part(spread_by[1:], 1))
+    return left, right, [on, "_part0", "_part1"]
 
 
 def _byte_size(field: StructField) -> Column:

@@ -19,6 +19,7 @@ from exposurelink.functions.vectors import is_usable
 from exposurelink.operators.adjudication import by_replies
 from exposurelink.operators.joins import salted_join
 from exposurelink.operators.replies import StoredAnswers, check_asset, check_relevance
+from exposurelink.operators.rows import spread
 from exposurelink.sources.workspace import materialize
 from exposurelink.vocabulary import ERROR_PREFIX
 
@@ -86,9 +87,7 @@ def call_in_batches(
         starts = range(0, len(arguments), batch_size)
         return pa.concat_arrays([outcomes(arguments.slice(start, batch_size).to_pylist()) for start in starts])
 
-    # The work lies in the calls, so it is spread over all tasks however few bytes the inputs take.
-    spread = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    answered = spread.withColumn("_outcome", called.asNondeterministic()(argument))
+    answered = spread(rows).withColumn("_outcome", called.asNondeterministic()(argument))
     return materialize(answered.select(*rows.columns, "_outcome.*"))
 
 
@@ -148,7 +147,7 @@ class LanguageModel:
 
     def _ask(self, rows: DataFrame, question: Question, subject: str, reply: str) -> DataFrame:
         chat = self.chat
-        request = F.to_json(question.request(question.prompt(subject)), {"ignoreNullFields": "true"})
+        request = question.request(question.prompt(subject))
         call = one_by_one(lambda body: chat(json.loads(body)), self.threads)
         return call_in_batches(rows, request, call, reply)
 

@@ -1,14 +1,14 @@
 """Classifying headlines by a hand-kept list of weighted phrases."""
 
-import json
 from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from exposurelink.functions.binding import bind
+from exposurelink.functions.binding import lookup_table
 from exposurelink.functions.news import gated_asset
-from exposurelink.functions.text import headline_tokens, padded
+from exposurelink.functions.text import headline_tokens, longest_phrases
 from exposurelink.operators.joins import salted_join
 from exposurelink.operators.rows import with_computed
 from exposurelink.operators.sequences import find_sequences
@@ -38,8 +38,10 @@ class PhraseScorer:
 
     def __call__(self, news: DataFrame) -> DataFrame:
         """Add ``is_relevant`` and ``exposure_asset`` to rows with a ``headline``."""
-        is_relevant = F.when(F.col("headline").isNotNull(), (F.size("hits") > 0).cast("int"))
-        best = F.coalesce(F.array_min(_weighed_assets(F.col("hits")))["asset"], F.lit(NO_ASSET))
+        hits = F.col("hits")
+        is_relevant = F.when(F.col("headline").isNotNull(), (F.size(hits) > 0).cast("int"))
+        heaviest = F.coalesce(F.array_min(_weighed_assets(hits))["asset"], F.lit(NO_ASSET))
+        best = F.when(F.size(hits) == 1, hits[0]["asset"]).otherwise(heaviest)
         scored = self.with_hits(news).withColumn("is_relevant", is_relevant)
         return with_computed(scored, "exposure_asset", gated_asset(F.col("is_relevant"), best)).drop("hits")
 
@@ -95,21 +97,16 @@ def hit_report(headlines: DataFrame, scorer: PhraseScorer) -> DataFrame:
 
 
 def _inline_hits(rules: list[Row]) -> Column:
-    """The matching rules as an expression. Only rules that start with one of the tokens are tried."""
-    by_first_word = defaultdict(list)
+    """The matching rules as an expression. Where a phrase matches, so do those that it starts with."""
+    by_phrase = defaultdict(list)
     for rule in rules:
-        by_first_word[rule.phrase.split(" ")[0]].append(rule.asDict())
-    lookup = F.from_json(F.lit(json.dumps(by_first_word)), f"map<string, {_HITS}>")
-
-    def hits(tokens: Column) -> Column:
-        starts = F.array_distinct(F.filter(tokens, lambda token: token.isin(*by_first_word)))
-        tried = F.flatten(F.transform(starts, lambda word: lookup[word]))
-        return bind(
-            padded(F.concat_ws(" ", tokens)),
-            lambda text: F.filter(tried, lambda rule: text.contains(padded(rule["phrase"]))),
-        )
-
-    return bind(headline_tokens("headline"), hits)
+        by_phrase[rule.phrase].append(rule.asDict())
+    implied = {
+        phrase: [rule for start in accumulate(phrase.split(" "), "{} {}".format) for rule in by_phrase.get(start, [])]
+        for phrase in by_phrase
+    }
+    lookup = lookup_table(implied, _HITS)
+    return F.array_distinct(F.flatten(F.transform(longest_phrases("headline", implied), lambda found: lookup[found])))
 
 
 def _weighed_assets(hits: Column) -> Column:

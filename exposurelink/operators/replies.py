@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from exposurelink.functions.measures import percentage
 from exposurelink.functions.news import gated_asset
-from exposurelink.functions.replies import json_object, quoted_fields
+from exposurelink.functions.replies import json_choice, json_object, quoted_fields
 from exposurelink.operators.joins import salted_join
 from exposurelink.operators.news import distinct_texts
 from exposurelink.operators.rows import latest, with_computed
-from exposurelink.vocabulary import ASSET_CLASSES, LARGE_MODEL, NO_MATCHING, SMALL_MODEL
+from exposurelink.vocabulary import ASSET_CLASSES, LARGE_MODEL, NO_MATCHING, RELEVANCE_CLASSES, SMALL_MODEL
 
 OK = "ok"
 
@@ -25,9 +25,9 @@ MATCH_FIELDS = ("best_match", "score", "justification")
 def check_relevance(replies: DataFrame) -> DataFrame:
     """Add ``relevance_verdict`` on ``relevance_pred_raw`` and, if it is ok, ``is_relevant``."""
     raw = F.col("relevance_pred_raw")
-    verdict, value = _judge_choice(raw, "relevant", ("0", "1"))
+    verdict, value = _judge_choice(raw, "relevant", RELEVANCE_CLASSES)
     return (
-        with_computed(replies, "_reply", json_object(raw, ["relevant"]))
+        with_computed(replies, "_reply", json_choice(raw, "relevant", RELEVANCE_CLASSES))
         .withColumns({"relevance_verdict": verdict, "is_relevant": value.try_cast("int")})
         .drop("_reply")
     )
@@ -41,7 +41,7 @@ def check_asset(replies: DataFrame) -> DataFrame:
     raw, is_relevant = F.col("asset_pred_raw"), F.col("is_relevant")
     verdict, value = _judge_choice(raw, "exposure_asset", ASSET_CLASSES)
     return (
-        with_computed(replies, "_reply", F.when(is_relevant == 1, json_object(raw, ["exposure_asset"])))
+        with_computed(replies, "_reply", F.when(is_relevant == 1, json_choice(raw, "exposure_asset", ASSET_CLASSES)))
         .withColumn("asset_verdict", F.when(is_relevant == 1, verdict).otherwise("not_asked"))
         .withColumn("exposure_asset", gated_asset(is_relevant, value))
         .withColumn("parse_ok", is_relevant.isNotNull() & F.col("exposure_asset").isNotNull())

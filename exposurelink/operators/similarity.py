@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from exposurelink.functions.names import gram_similarity
 from exposurelink.operators.blocking import NAMES_PER_BATCH, SLACK, Blocking, Signer, rare_grams
-from exposurelink.operators.joins import fits_broadcast, key_sample, tiled_join
+from exposurelink.operators.joins import fits_broadcast, key_sample, tiles
 from exposurelink.operators.rows import with_computed
 from exposurelink.sources.workspace import materialize
 
@@ -61,7 +61,9 @@ class SimilarityJoin:
             pairs = stored.join(F.broadcast(asked.sortWithinPartitions("signature")), "signature")
         else:
             samples = key_sample(asked), post(key_sample(self._names), "b")
-            pairs = tiled_join(asked, stored, "signature", ("id_a", "id_b"), samples)
+            asked, stored, keys = tiles(asked, stored, "signature", ("id_a", "id_b"), samples)
+            # Spark underestimates exploded inputs and might otherwise broadcast one of them.
+            pairs = stored.hint("merge").join(asked, keys)
         summed_sizes = F.col("size_a") + F.col("size_b")
         needed = self._least_overlap(summed_sizes)
         # Each bit that only one side has set stands for a gram that the other lacks.
@@ -86,7 +88,10 @@ class SimilarityJoin:
                     sizes = names["gram_hashes"].value_lengths().to_numpy().astype(np.int64)
                     bitmaps = np.zeros((len(sizes), 64 * words), bool)
                     bitmaps[np.repeat(np.arange(len(sizes)), sizes), (hashes >> 16) % (64 * words)] = True
-                    rows, signatures, max_overlaps = sign(hashes, sizes)
+                    signed = sign(hashes, sizes)
+                    # In this order a signature's partners stay in the processor's cache during the join.
+                    by_signature = signed[1].argsort()
+                    rows, signatures, max_overlaps = (column[by_signature] for column in signed)
                     per_name = names["id"].to_numpy(), sizes, *np.packbits(bitmaps, axis=1).view(np.int64).T
                     yield pa.record_batch([signatures, max_overlaps, *(column[rows] for column in per_name)], columns)
 

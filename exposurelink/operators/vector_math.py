@@ -1,7 +1,7 @@
 """The array arithmetic that vector tasks apply to their own share of the rows."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,9 @@ from pyspark import cloudpickle
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most scores that a task holds at a time.
-SCORES_PER_STEP = 2_000_000
+# A task holds about this many scores at a time, but those of enough rows to keep a matrix product fast.
+SCORES_PER_STEP = 250_000
+MIN_ROWS_PER_STEP = 32
 
 # A matrix product may round equal rows differently, though by far less than this many decimals.
 SAFE_DECIMALS = 9
@@ -43,21 +44,16 @@ def nearest_cells(points: np.ndarray, means: np.ndarray, count: int = 1) -> np.n
 
 
 def best_matches(queries: pa.Table, companies: pa.Table, count: int) -> pa.Table:
-    """For each query, the ``count`` companies with the greatest cosine, ties going to the smaller id."""
-    left, right = as_matrix(queries["embedding"]), as_matrix(companies["embedding"])
-    left_unit, right_unit, ids = unit(left), unit(right), companies["id"].to_numpy()
-    count = min(count, len(right))
-    found = []
-    for rows in _steps(len(left), len(right)):
-        rough = left_unit[rows] @ right_unit.T
-        cutoff = np.partition(rough, -count, axis=1)[:, [-count]] - 10.0**-SAFE_DECIMALS
-        query, company = np.nonzero(rough >= cutoff)
-        query += rows.start
-        cosine = _cosines(left, query, right, company)
-        order = np.lexsort((ids[company], -cosine, query))
-        kept = order[np.arange(len(query)) - np.searchsorted(query, query) < count]
-        found.append((query[kept], company[kept], cosine[kept]))
-    query, company, cosine = map(np.concatenate, zip(*found))
+    """For each query, the ``count`` nearest companies whose ``cell_id`` is among its ``cell_ids``.
+
+    Nearest means the greatest cosine, with ties going to the smaller id.
+    """
+    left, right, ids = as_matrix(queries["embedding"]), as_matrix(companies["embedding"]), companies["id"].to_numpy()
+    query, company = _contenders(unit(left), unit(right), _rows_by_cell(queries, companies), count)
+    cosine = _cosines(left, query, right, company)
+    order = np.lexsort((ids[company], -cosine, query))
+    kept = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < count]
+    query, company, cosine = query[kept], company[kept], cosine[kept]
     return pa.table(
         {
             "query": queries["query"].take(query),
@@ -68,6 +64,34 @@ def best_matches(queries: pa.Table, companies: pa.Table, count: int) -> pa.Table
     )
 
 
+def _rows_by_cell(queries: pa.Table, companies: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each cell, the row numbers of the queries that probe it and of the companies in it."""
+    probes, cell_ids = queries["cell_ids"].combine_chunks(), companies["cell_id"].to_numpy()
+    probing, probed = probes.value_parent_indices().to_numpy(), probes.flatten().to_numpy()
+    return ((probing[probed == cell], np.flatnonzero(cell_ids == cell)) for cell in np.unique(cell_ids))
+
+
+def _contenders(
+    left: np.ndarray, right: np.ndarray, cells: Iterable[tuple[np.ndarray, np.ndarray]], count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of unit vectors that may be among a left row's ``count`` best, by a fast matrix product."""
+    floor = np.full(len(left), -np.inf)
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for probing, listed in cells:
+        cell = right[listed].T
+        for step in _steps(len(probing), len(listed)):
+            rows = probing[step]
+            rough = left[rows] @ cell
+            if len(listed) >= count:
+                reached = np.partition(rough, -count, axis=1)[:, -count] - 10.0**-SAFE_DECIMALS
+                floor[rows] = np.maximum(floor[rows], reached)
+            row, column = np.divmod(np.flatnonzero(rough >= floor[rows, None]), len(listed))
+            found.append((rows[row], listed[column], rough[row, column]))
+    left_rows, right_rows, rough = map(np.concatenate, zip(*found))
+    stays = rough >= floor[left_rows]
+    return left_rows[stays], right_rows[stays]
+
+
 def _cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     """Cosines of pairs of rows, summed in a fixed order so that equal vectors tie exactly in every task."""
     dot, left_square, right_square = np.zeros((3, len(left_rows)))
@@ -80,5 +104,5 @@ def _cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_r
 
 
 def _steps(rows: int, columns: int) -> Iterator[slice]:
-    step = max(1, SCORES_PER_STEP // columns)
+    step = max(MIN_ROWS_PER_STEP, SCORES_PER_STEP // columns)
     return (slice(start, start + step) for start in range(0, rows, step))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposurelink.functions.vectors import is_usable
-from exposurelink.operators.rows import in_rank_order, top_per_group
+from exposurelink.operators.joins import tiles
+from exposurelink.operators.rows import in_rank_order, spread, top_per_group
 from exposurelink.operators.vector_index import VectorIndex
 from exposurelink.operators.vector_math import as_matrix, best_matches, nearest_cells, unit
 from exposurelink.sources.workspace import materialize
@@ -21,8 +22,9 @@ from exposurelink.vocabulary import DEFAULT_CANDIDATES
 # Up to this many queries (some 1.5 MB) are sent to the companies, which then need no shuffle.
 MAX_BROADCAST_QUERIES = 10_000
 
-# A task compares about this many queries with about this many companies, however full their cell is.
-ROWS_PER_TILE = 20_000
+# Small cells are searched together, in shards of about this many vectors. A query travels once to each
+# shard that it probes, rather than once to each cell.
+VECTORS_PER_SHARD = 15_000
 
 # A query reads this many times the root of the number of cells, which finds some 96% of its neighbours.
 PROBE_FACTOR = 1.75
@@ -35,12 +37,11 @@ def exact_neighbours(
     queries: DataFrame, key: str, companies: DataFrame, count: int = DEFAULT_CANDIDATES
 ) -> DataFrame:
     """Compare every query with every company."""
-    queries = _usable_queries(queries, key)
-    companies = companies.where(is_usable("embedding")).select("id", "name", "embedding")
+    queries = _usable_queries(queries, key).withColumns({"shard": F.lit(0), "cell_ids": F.array(F.lit(0))})
+    companies = companies.where(is_usable("embedding")).select("id", "name", "embedding", F.lit(0).alias("cell_id"))
     first_queries = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
     if not 0 < first_queries.num_rows <= MAX_BROADCAST_QUERIES:
-        everywhere = queries.withColumn("cell_ids", F.array(F.lit(0)))
-        return _ranked(_search_cells(everywhere, companies.withColumn("cell_id", F.lit(0)), count), key, count)
+        return _ranked(_search_shards(queries, companies.withColumn("shard", F.lit(0)), count), key, count)
     shared = queries.sparkSession.sparkContext.broadcast(first_queries)
 
     def scan(batches):
@@ -54,22 +55,18 @@ def approximate_neighbours(
     queries: DataFrame, key: str, index: VectorIndex, count: int = DEFAULT_CANDIDATES, probes: int | None = None
 ) -> DataFrame:
     """Compare each query with the companies in its ``probes`` nearest cells. Similarities are exact."""
-    queries = _usable_queries(queries, key)
+    spark, queries = queries.sparkSession, _usable_queries(queries, key)
     cells = index.cells.toArrow().sort_by("cell_id")
     if not cells.num_rows:
-        return _ranked(queries.sparkSession.createDataFrame([], _hit_schema(queries)), key, count)
+        return _ranked(spark.createDataFrame([], _hit_schema(queries)), key, count)
+    cells = _with_shards(cells)
     wanted = max(PROBE_FACTOR * math.sqrt(cells.num_rows), MIN_VECTORS_PROBED / np.mean(cells["size"]))
-    probes = min(probes or math.ceil(wanted), cells.num_rows)
-    shared = queries.sparkSession.sparkContext.broadcast((cells["cell_id"].to_numpy(), as_matrix(cells["mean"])))
-
-    @F.arrow_udf("array<int>")
-    def probed_cells(embeddings: pa.Array) -> pa.Array:
-        cell_ids, means = shared.value
-        nearest = cell_ids[nearest_cells(unit(as_matrix(embeddings)), means, probes)]
-        return pa.ListArray.from_arrays(np.arange(0, nearest.size + 1, probes, np.int32), nearest.ravel())
-
-    probing = queries.withColumn("cell_ids", probed_cells("embedding"))
-    return _ranked(_search_cells(probing, index.vectors, count), key, count)
+    routed = materialize(_route(queries, cells, min(probes or math.ceil(wanted), cells.num_rows)))
+    # As a plain condition the probed cells reach the scan of a stored index, which then skips all others.
+    probed = routed.select(F.explode("cell_ids")).distinct().toArrow().column(0).to_pylist()
+    companies = index.vectors.where(f"cell_id IN ({', '.join(map(str, probed)) or 'NULL'})")
+    shards = F.broadcast(spark.createDataFrame(cells.select(["cell_id", "shard"])))
+    return _ranked(_search_shards(routed, companies.join(shards, "cell_id"), count), key, count)
 
 
 def with_vector_candidates(requests: DataFrame, index: VectorIndex, count: int = DEFAULT_CANDIDATES) -> DataFrame:
@@ -88,44 +85,48 @@ def with_vector_candidates(requests: DataFrame, index: VectorIndex, count: int =
     )
 
 
-def _search_cells(queries: DataFrame, companies: DataFrame, count: int) -> DataFrame:
-    """Each query's best companies in each tile of the cells in its ``cell_ids``; other cells are not read."""
-    spark = queries.sparkSession
-    queries = materialize(queries).select("query", "embedding", F.explode("cell_ids").alias("cell_id"))
-    query_parts = _parts_per_cell(queries)
-    # Ties go to the smaller id, so further copies of one vector can never be hits.
-    companies = companies.where(F.col("cell_id").isin(*query_parts))
-    companies = top_per_group(companies, ["cell_id", "embedding"], ["id"], count)
-    companies = materialize(companies.select("id", "name", "embedding", "cell_id"))
-    company_parts = _parts_per_cell(companies)
-    tiling = spark.createDataFrame(
-        [(cell, query_parts[cell], parts) for cell, parts in company_parts.items()],
-        "cell_id int, query_parts int, company_parts int",
-    )
+def _with_shards(cells: pa.Table) -> pa.Table:
+    """Line the cells up so that similar ones are neighbours, and cut that line into ascending ``shard``s."""
+    means, sizes = as_matrix(cells["mean"]), cells["size"].to_numpy()
+    line = nearest_cells(means, means[: math.isqrt(len(means))])[:, 0].argsort(kind="stable")
+    vectors_before = sizes[line].cumsum() - sizes[line]
+    return cells.take(line).append_column("shard", pa.array(vectors_before // VECTORS_PER_SHARD))
 
-    def tiles(rows: DataFrame, identity: str, own: str, other: str):
-        return (
-            rows.join(F.broadcast(tiling), "cell_id")
-            .withColumn(f"{own}_part", F.pmod(F.hash(identity), F.col(f"{own}_parts")))
-            .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
-            .drop("query_parts", "company_parts")
-            .groupBy("cell_id", "query_part", "company_part")
-        )
+
+def _route(queries: DataFrame, cells: pa.Table, probes: int) -> DataFrame:
+    """One row per query and ``shard`` that holds any of its nearest cells, with those ``cell_ids``."""
+    layout = cells["cell_id"].to_numpy(), cells["shard"].to_numpy(), as_matrix(cells["mean"])
+    shared = queries.sparkSession.sparkContext.broadcast(layout)
+
+    def route(batches):
+        cell_ids, shards, means = shared.value
+        for batch in batches:
+            nearest = np.sort(nearest_cells(unit(as_matrix(batch["embedding"])), means, probes))
+            starts = np.flatnonzero(np.diff(shards[nearest], prepend=-1))
+            probed = pa.ListArray.from_arrays(np.append(starts, nearest.size), cell_ids[nearest.ravel()])
+            rows = batch.take(starts // probes).append_column("shard", pa.array(shards[nearest.flat[starts]]))
+            yield rows.append_column("cell_ids", probed)
+
+    return queries.mapInArrow(route, f"{queries.schema.toDDL()}, shard bigint, cell_ids array<int>")
+
+
+def _search_shards(queries: DataFrame, companies: DataFrame, count: int) -> DataFrame:
+    """Each query's best companies in each tile of its ``shard``, however full that shard is."""
+    # Ties go to the smaller id, so further copies of one vector can never be hits. Its hash sorts faster.
+    hashed = companies.withColumn("vector_hash", F.xxhash64("embedding"))
+    distinct_enough = top_per_group(hashed, ["vector_hash", "embedding"], ["id"], count)
+    companies = materialize(distinct_enough.select("id", "name", "embedding", "cell_id", "shard"))
 
     def compare(tile_queries: pa.Table, tile_companies: pa.Table) -> pa.Table:
         if not (tile_queries.num_rows and tile_companies.num_rows):
             return pa.table({})
         return best_matches(tile_queries, tile_companies, count)
 
-    paired = tiles(queries, "query", "query", "company").cogroup(tiles(companies, "id", "company", "query"))
+    asking, listed, keys = tiles(queries, companies, "shard", ("query", "id"))
+    paired = spread(asking, *keys).groupBy(*keys).cogroup(spread(listed, *keys).groupBy(*keys))
     return paired.applyInArrow(compare, _hit_schema(queries))
 
 
-def _parts_per_cell(rows: DataFrame) -> dict[int, int]:
-    """Into how many parts each cell's rows are cut. The index bounds the number of cells."""
-    return dict(rows.groupBy("cell_id").agg(F.ceil(F.count("*") / ROWS_PER_TILE)).collect())
-
-
 def _usable_queries(queries: DataFrame, key: str) -> DataFrame:
     return queries.where(is_usable("embedding")).select(F.col(key).alias("query"), "embedding")
 

@@ -1,5 +1,8 @@
 """The closed sets of values that appear in published tables."""
 
+# How a model answers whether a headline is relevant.
+RELEVANCE_CLASSES = ("0", "1")
+
 # The asset classes that a headline can be given.
 ASSETS = ("Eurostoxx50", "VSTOXX", "Bund_Futures", "DAX", "CAC40", "EUR_USD", "Oil", "iTraxx_Europe")
 NO_ASSET = "None"
