@@ -1,11 +1,9 @@
 """Building, storing and reading the two indexes over the register: by spelling and by vector."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exposurelink.operators.model_calls import DEFAULT_BATCH_SIZE, fill_embeddings
+from exposurelink.operators.model_calls import EmbeddingModel
 from exposurelink.operators.name_search import index_names
 from exposurelink.operators.register import CHANGE_ORDER, apply_log, compact_log
 from exposurelink.operators.vector_index import MAX_STEPS, VectorIndex, build_index
@@ -13,6 +11,7 @@ from exposurelink.sources.batches import UpsertTable
 from exposurelink.sources.datasets import SCHEMAS
 from exposurelink.sources.store import Store
 from exposurelink.sources.workspace import materialize
+from exposurelink.vocabulary import VECTOR_SIZE
 
 
 class BadKey(ValueError):
@@ -52,30 +51,35 @@ def read_name_index(store: Store, register: str = "company_names") -> DataFrame:
 
 
 def build_vector_index(
-    store: Store, register: str = "company_names", cell_count: int | None = None, max_steps: int = MAX_STEPS
+    store: Store,
+    register: str = "company_names",
+    cell_count: int | None = None,
+    max_steps: int = MAX_STEPS,
+    vector_size: int = VECTOR_SIZE,
 ) -> VectorIndex:
     """Publish the vector index as ``<register>_cells`` and ``<register>_cell_vectors``.
 
     The vectors are stored in cell order, so a filter on ``cell_id`` skips the other cells' row groups,
     while a very full cell still spreads over many files.
     """
-    index = build_index(store.read(register, SCHEMAS["company_names"]), cell_count, max_steps)
+    index = build_index(store.read(register, SCHEMAS["company_names"]), cell_count, max_steps, vector_size)
     by_cell = index.vectors.orderBy("cell_id", "id")
-    return VectorIndex(*store.publish_all({f"{register}_cells": index.cells, f"{register}_cell_vectors": by_cell}))
+    cells, vectors = store.publish_all({f"{register}_cells": index.cells, f"{register}_cell_vectors": by_cell})
+    return VectorIndex(cells, vectors, vector_size)
 
 
 def refresh_embeddings(
-    store: Store,
-    embed: Callable[[list[str]], list],
-    register: str = "company_names",
-    changes: str = "company_changes",
-    batch_size: int = DEFAULT_BATCH_SIZE,
+    store: Store, embedder: EmbeddingModel, register: str = "company_names", changes: str | None = None
 ) -> DataFrame:
-    """Apply the change log to ``<register>_embedded`` and embed the names that are left without a vector.
+    """Bring ``<register>_embedded`` up to date: one vector per id, by a hosted embedding model.
 
-    The table starts out as the register. A name whose call fails is tried again on the next run.
+    The table starts out as the register, which need not have vectors, and follows the change log
+    ``changes``. Only names without a usable vector are sent; one whose call fails is tried again next time.
     """
     target = f"{register}_embedded"
-    companies = store.read(target if store.exists(target) else register, SCHEMAS["company_names"])
-    entries = materialize(compact_log(store.read(changes, SCHEMAS["company_changes"]), companies))
-    return store.publish(target, fill_embeddings(apply_log(companies, entries), embed, batch_size))
+    companies = store.read(target if store.exists(target) else register)
+    companies = companies.select("id", "name", *{"embedding"}.intersection(companies.columns))
+    if changes is not None:
+        entries = materialize(compact_log(store.read(changes, SCHEMAS["company_changes"]), companies))
+        companies = apply_log(companies, entries)
+    return store.publish(target, embedder.fill(companies, "name"))

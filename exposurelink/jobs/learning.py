@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposurelink.jobs.news import publish_risk_analysis
+from exposurelink.jobs.resolution import resolve_by_spelling
 from exposurelink.operators import learning
 from exposurelink.operators.evaluation import binary_quality, class_quality
 from exposurelink.sources.datasets import SCHEMAS
 from exposurelink.sources.models import load_model, save_model
 from exposurelink.sources.store import Store
 from exposurelink.sources.workspace import materialize, run_concurrently
+from exposurelink.vocabulary import DEFAULT_CANDIDATES
 
 _LABELLED = "headline_id bigint, headline string, relevant int, asset_label string, received_at timestamp_ntz"
 
@@ -69,6 +71,25 @@ def train_entity_matcher(
     return scored
 
 
+def resolve_with_learned_matcher(
+    store: Store,
+    test_from: date,
+    labels: str = "match_labels",
+    requests: str = "master_entities",
+    register: str = "company_names",
+    candidates: int = DEFAULT_CANDIDATES,
+) -> DataFrame:
+    """Resolve the requests with the saved matcher as the adjudicator, training it first if it is missing."""
+    if not store.exists(f"{labels}_model"):
+        train_entity_matcher(store, test_from, labels, requests, register)
+    adjudicator = learning.LearnedAdjudicator(
+        load_model(store, f"{labels}_model"),
+        store.read(requests, SCHEMAS["master_entities"]),
+        store.read(register, SCHEMAS["company_names"]),
+    )
+    return resolve_by_spelling(store, requests, register, candidates, adjudicator)
+
+
 def _held_out(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("split") == learning.TEST)
 

@@ -5,14 +5,19 @@ a justification, and returns its rows with those three fields spread out.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from exposurelink.jobs.indexes import build_vector_index, read_name_index
+from exposurelink.jobs.indexes import build_vector_index, read_name_index, refresh_embeddings
 from exposurelink.operators.adjudication import Adjudicator, by_replies, by_rules, final_attempts, nested
-from exposurelink.operators.name_search import NameSearch
+from exposurelink.operators.aliases import current_names, improve_by_aliases
+from exposurelink.operators.model_calls import EmbeddingModel, LanguageModel
+from exposurelink.operators.name_search import NameSearch, index_names
+from exposurelink.operators.register import name_history
 from exposurelink.operators.vector_index import ROUGH_STEPS
 from exposurelink.operators.vector_search import with_vector_candidates
 from exposurelink.sources.datasets import SCHEMAS
 from exposurelink.sources.store import Store
+from exposurelink.sources.workspace import materialize
 from exposurelink.vocabulary import DEFAULT_CANDIDATES
 
 _REQUESTS = "request_id bigint, master_entity string"
@@ -31,6 +36,21 @@ def resolve_by_spelling(
     return _publish(store, requests, adjudicator(search.with_candidates(asked)))
 
 
+def resolve_with_aliases(
+    store: Store,
+    requests: str = "master_entities",
+    register: str = "company_names",
+    changes: str = "company_changes",
+    candidates: int = DEFAULT_CANDIDATES,
+) -> DataFrame:
+    """Resolve against the register after its changes: by spelling, by initials and by former names."""
+    companies = store.read(register, "id bigint, name string")
+    history = materialize(name_history(companies, store.read(changes, SCHEMAS["company_changes"])))
+    search = NameSearch(index_names(current_names(history)), candidates)
+    by_spelling = materialize(by_rules(search.with_candidates(store.read(requests, _REQUESTS).distinct())))
+    return _publish(store, requests, improve_by_aliases(by_spelling, history))
+
+
 def resolve_by_vector(
     store: Store,
     requests: str = "master_entities",
@@ -44,6 +64,24 @@ def resolve_by_vector(
     return _publish(store, requests, adjudicator(with_vector_candidates(asked, index, candidates)))
 
 
+def resolve_with_models(
+    store: Store,
+    embedder: EmbeddingModel,
+    model: LanguageModel,
+    requests: str = "master_entities",
+    register: str = "company_names",
+    changes: str | None = None,
+    candidates: int = DEFAULT_CANDIDATES,
+) -> DataFrame:
+    """Resolve plain names by hosted models: embed what lacks a vector, search by vector, ask the adjudicator."""
+    refresh_embeddings(store, embedder, register, changes)
+    index = build_vector_index(store, f"{register}_embedded", None, ROUGH_STEPS, embedder.vector_size)
+    asked = embedder.fill(store.read(requests).distinct(), "master_entity").withColumnRenamed("error_text", "cause")
+    shortlists = with_vector_candidates(asked, index, candidates).drop("embedding")
+    shortlists = shortlists.withColumn("error_text", F.coalesce("cause", "error_text"))
+    return _publish(store, requests, model.adjudicate(shortlists))
+
+
 def resolve_from_replies(
     store: Store, requests: str = "master_entities", replies: str = "match_replies"
 ) -> DataFrame:

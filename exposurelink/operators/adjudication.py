@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposurelink.functions.binding import bind
-from exposurelink.functions.measures import money_total
+from exposurelink.functions.measures import money_total, ratio
 from exposurelink.functions.names import MATCH_REASONS, match_score, name_tokens
 from exposurelink.operators.joins import salted_join
 from exposurelink.operators.name_search import NameSearch
@@ -51,19 +51,48 @@ def by_replies(requests: DataFrame) -> DataFrame:
     match = F.col("best_match")
     place = F.when(match != NO_MATCHING, F.array_position("candidates", match))
     decision = F.when(F.col("verdict") == OK, _decision(place, F.col("score"), F.col("justification")))
-    return _resolved(
-        check_match_replies(requests), decision.otherwise(_failure("verdict")), requests.columns
-    )
+    return _resolved(check_match_replies(requests), decision.otherwise(_failure("verdict")), requests.columns)
+
+
+def by_probabilities(requests: DataFrame) -> DataFrame:
+    """The adjudicator that follows a matcher's ``probabilities``, one per candidate.
 
+    The likeliest candidate matches from a half on, and each further eighth raises its score from 2 by one.
+    """
+    best = F.array_max("probabilities")
+    place = F.when(best >= 0.5, F.array_position("probabilities", best))
+    score = F.least(F.greatest(F.floor(best * 8) - 2, F.lit(1)), F.lit(5)).cast("int")
+    reason = F.format_string("The learned matcher gives the likeliest candidate %.0f%%", best * 100)
+    return _resolved(requests, _decision(place, score, reason), requests.columns)
 
-def logged_attempts(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Every logged attempt with the name that was requested, ready for an adjudicator."""
-    attempts = replies.select("reply_id", "request_id", "candidates").distinct()
+
+def logged_attempts(requests: DataFrame, replies: DataFrame, *columns: str) -> DataFrame:
+    """Every logged list of candidates, with further ``columns`` of the log, ready for an adjudicator."""
+    attempts = replies.select("reply_id", "request_id", "candidates", *columns).distinct()
     names = requests.select("request_id", "master_entity").distinct()
     joined = salted_join(attempts, names, "request_id", ["reply_id"], sample_from=replies)
     return _from_log(joined).withColumn("error_text", F.lit(None).cast("string"))
 
 
+def rules_against_model(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per score that the rules give, what the hosted adjudicator's sound replies say of the same candidates."""
+    attempts = logged_attempts(requests, replies.where(F.col("error_text").isNull()), "reply")
+    decided = by_replies(attempts).where(F.col("status").isin(MATCHED, NO_MATCHING))
+    model_match = F.col("model_match")
+    agrees = model_match == F.col("best_match")
+    return (
+        by_rules(decided.select(*attempts.columns, F.col("best_match").alias("model_match")))
+        .groupBy(F.col("score").alias("rule_score"))
+        .agg(
+            F.count("*").alias("attempt_count"),
+            F.count_if(agrees).alias("agreed_count"),
+            F.count_if(~agrees & (model_match != NO_MATCHING)).alias("other_match_count"),
+            F.count_if(~agrees & (model_match == NO_MATCHING)).alias("no_match_count"),
+        )
+        .withColumn("agreement", ratio(F.col("agreed_count"), F.col("attempt_count")))
+    )
+
+
 def final_attempts(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Each request with its latest logged attempt, sound or not, ready for ``by_replies``."""
     names = requests.select("request_id", "master_entity").distinct()
@@ -79,7 +108,7 @@ def nested(resolutions: DataFrame) -> DataFrame:
 
 
 def exposure_per_company(book: DataFrame, search: NameSearch) -> DataFrame:
-    """Total positions per LEI and the company that their reported name resolves to, null if none."""
+    """Total positions per LEI and the company that their ``reported_name`` resolves to, null if none."""
     spellings = book.groupBy("lei", F.col("reported_name").alias("master_entity")).agg(
         F.count("*").alias("positions"), money_total("exposure_value").alias("value")
     )

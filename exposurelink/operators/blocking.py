@@ -1,38 +1,28 @@
 """Blocking: the signatures under which similar names meet in an equi-join.
 
-Two names are compared only if they share a signature. A blocking inspects the names once and returns a
-``Signer``, which tasks then apply to their own batches of names.
+Two names are compared only if they share a signature. A blocking is set up once for the stored names and
+the least similarity of interest; tasks then apply it to their own batches of names.
 """
 
 import math
 import sys
-from collections.abc import Callable
+from typing import NamedTuple, Protocol
 
 import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Tasks carry these functions with them, so executors need not have the package installed.
+# Tasks carry these classes with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Per posting: the name's row in its batch, a signature, and ``max_overlap``, the most grams that the name
-# can share with a partner that it meets under none of its earlier signatures.
-Postings = tuple[np.ndarray, np.ndarray, np.ndarray]
-
-# Takes the gram hashes of up to ``NAMES_PER_BATCH`` names end to end, and how many each name has.
-Signer = Callable[[np.ndarray, np.ndarray], Postings]
-
-# Takes the stored names, the least similarity of interest, and the rows on the smaller side of the join.
-Blocking = Callable[[DataFrame, float, int], Signer]
-
-NAMES_PER_BATCH = 4096
+NAMES_PER_BATCH = 8192
 
 # Gram frequencies are counted in this many hash slots, so the table that tasks receive has a fixed size.
 FREQUENCY_SLOTS = 1 << 16
 
-# Comparisons grow with the product of the two sides, signatures only with their sum. From these sizes on,
-# more selective signatures save more than their greater number costs.
+# Comparisons grow with the product of the two sides, signatures only with their sum. From these sizes of
+# the smaller side on, more selective signatures save more than their greater number costs.
 GRAM_PAIRS_FROM = 300_000
 LONG_BANDS_FROM = 1_000_000
 
@@ -49,7 +39,28 @@ MISS_RATE_AT_THRESHOLD = 0.12
 SLACK = 1e-9
 
 
-def rare_grams(names: DataFrame, threshold: float, smaller_side: int) -> Signer:
+class Postings(NamedTuple):
+    """One element per name and signature.
+
+    ``rows`` is the name's place in its batch. ``max_overlaps`` is the most grams that it can share with a
+    partner that it meets under none of its earlier signatures.
+    """
+
+    rows: np.ndarray
+    signatures: np.ndarray
+    max_overlaps: np.ndarray
+
+
+class Blocking(Protocol):
+    """A way of giving names their signatures."""
+
+    def __init__(self, names: DataFrame, threshold: float): ...
+
+    def sign(self, hashes: np.ndarray, sizes: np.ndarray, smaller_side: int) -> Postings:
+        """Post a batch of names, given their gram hashes end to end and how many of them each has."""
+
+
+class RareGrams:
     """Exact blocking by prefix filtering: no pair that reaches the threshold is missed.
 
     With all grams in one order, rarest first, a name that shares the fraction ``threshold`` of its grams
@@ -58,49 +69,48 @@ def rare_grams(names: DataFrame, threshold: float, smaller_side: int) -> Signer:
     There are only some thousand different grams, so in a large join even the rare ones are crowded. Pairs
     of grams are used then: among any ``GRAM_CLASSES + 1`` shared grams, two are of the same class.
     """
-    rarity = _slot_rarity(names)
-    least_share = threshold - SLACK
 
-    def sign(hashes: np.ndarray, sizes: np.ndarray) -> Postings:
+    def __init__(self, names: DataFrame, threshold: float):
+        grams = names.select(F.explode("gram_hashes").alias("gram"))
+        slots, counts = grams.groupBy(F.pmod("gram", F.lit(FREQUENCY_SLOTS))).count().toArrow().columns
+        frequency = np.bincount(slots.to_numpy(), counts.to_numpy(), FREQUENCY_SLOTS)
+        self._rarity = frequency.argsort(kind="stable").argsort().astype(np.uint16)
+        self._least_share = threshold - SLACK
+
+    def sign(self, hashes: np.ndarray, sizes: np.ndarray, smaller_side: int) -> Postings:
+        """Post each name under its rarest grams, or in a large join under pairs of them."""
         rows, size = np.repeat(np.arange(len(sizes)), sizes), np.repeat(sizes, sizes)
+        rarity = self._rarity[hashes % FREQUENCY_SLOTS].astype(np.int64)
         # Row, rarity and hash are packed into one integer, so that a single sort orders every name's grams.
-        packed = np.sort(rows << 48 | rarity[hashes % FREQUENCY_SLOTS] << 32 | (hashes >> 32) % (1 << 32))
+        packed = np.sort(rows << 48 | rarity << 32 | (hashes >> 32) % (1 << 32))
         grams, remaining = packed % (1 << 48), size - _places(sizes)
-        least_overlap = size * least_share
+        least_overlap = size * self._least_share
         single = remaining >= least_overlap
         if smaller_side < GRAM_PAIRS_FROM:
-            return rows[single], grams[single], remaining[single]
+            return Postings(rows[single], grams[single], remaining[single])
         # Single grams stay where a partner may share too few grams to make a pair, or be too long for pairs.
-        single &= (least_overlap <= GRAM_CLASSES) | (size >= MAX_PAIRED_GRAMS * least_share)
+        single &= (least_overlap <= GRAM_CLASSES) | (size >= MAX_PAIRED_GRAMS * self._least_share)
         paired = (remaining + GRAM_CLASSES >= least_overlap) & (size <= MAX_PAIRED_GRAMS)
         pairs = _gram_pairs(rows[paired], grams[paired], remaining[paired] + GRAM_CLASSES)
-        return tuple(map(np.concatenate, zip((rows[single], grams[single], remaining[single]), pairs)))
-
-    return sign
+        return Postings(*map(np.concatenate, zip((rows[single], grams[single], remaining[single]), pairs)))
 
 
-def minhash_bands(names: DataFrame, threshold: float, smaller_side: int) -> Signer:
+class MinHashBands:
     """Approximate blocking by banded MinHash: far fewer comparisons, and a few weak pairs missed."""
-    band_size = 3 if smaller_side >= LONG_BANDS_FROM else 2
-    collision = min(threshold**band_size, 1 - MISS_RATE_AT_THRESHOLD)
-    band_count = math.ceil(math.log(MISS_RATE_AT_THRESHOLD) / math.log(1 - collision))
-    multipliers = np.random.default_rng(0).integers(1 << 63, size=(band_count, band_size)) | 1
 
-    def sign(hashes: np.ndarray, sizes: np.ndarray) -> Postings:
+    def __init__(self, names: DataFrame, threshold: float):
+        self._threshold = threshold
+
+    def sign(self, hashes: np.ndarray, sizes: np.ndarray, smaller_side: int) -> Postings:
+        """Post each name under enough bands to keep to ``MISS_RATE_AT_THRESHOLD``."""
+        band_size = 3 if smaller_side >= LONG_BANDS_FROM else 2
+        collision = min(self._threshold**band_size, 1 - MISS_RATE_AT_THRESHOLD)
+        band_count = math.ceil(math.log(MISS_RATE_AT_THRESHOLD) / math.log(1 - collision))
+        multipliers = np.random.default_rng(0).integers(1 << 63, size=(band_count, band_size)) | 1
         starts = np.cumsum(sizes) - sizes
         bands = [sum(np.minimum.reduceat(hashes * factor, starts) for factor in band) for band in multipliers]
         rows = np.tile(np.arange(len(sizes)), band_count)
-        return rows, np.concatenate(bands), sizes[rows]
-
-    return sign
-
-
-def _slot_rarity(names: DataFrame) -> np.ndarray:
-    """The rank of each hash slot by how often its grams occur, 0 being the rarest."""
-    grams = names.select(F.explode("gram_hashes").alias("gram"))
-    slots, counts = grams.groupBy(F.pmod("gram", F.lit(FREQUENCY_SLOTS))).count().toArrow().columns
-    frequency = np.bincount(slots.to_numpy(), counts.to_numpy(), FREQUENCY_SLOTS)
-    return frequency.argsort(kind="stable").argsort()
+        return Postings(rows, np.concatenate(bands), sizes[rows])
 
 
 def _gram_pairs(rows: np.ndarray, grams: np.ndarray, max_overlaps: np.ndarray) -> Postings:
@@ -110,7 +120,7 @@ def _gram_pairs(rows: np.ndarray, grams: np.ndarray, max_overlaps: np.ndarray) -
     earlier_counts = _places(np.bincount(groups))
     later = np.repeat(np.arange(len(order)), earlier_counts)
     first, second = order[later - 1 - _places(earlier_counts)], order[later]
-    return rows[second], grams[first] << 15 ^ grams[second], max_overlaps[second]
+    return Postings(rows[second], grams[first] << 15 ^ grams[second], max_overlaps[second])
 
 
 def _places(lengths: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from exposurelink.functions.binding import lookup_table
 from exposurelink.functions.measures import money_total
 from exposurelink.functions.names import norm_name
 from exposurelink.functions.replies import json_object, quoted_fields
@@ -48,16 +49,14 @@ def with_asset_class(rows: DataFrame, phrases: DataFrame) -> DataFrame:
 def book_of(positions: DataFrame, members: DataFrame, phrases: DataFrame) -> DataFrame:
     """The positions of current members, with ``asset_class``, ``side`` and ``instrument``.
 
-    ``member_name`` becomes the listed name and ``reported_name`` the one typed on the position. Rows that
-    repeat an ``exposure_id`` count once; uploaded positions have no id, so all of them count.
+    ``member_name`` becomes the listed name. Rows that repeat an ``exposure_id`` count once; uploaded
+    positions have no id, so all of them count.
     """
+    positions = positions.drop("member_name")
     if "exposure_id" in positions.columns:
         positions = positions.distinct()
-    listed = positions.withColumnRenamed("member_name", "reported_name").join(
-        members.select("lei", "member_name"), "lei"
-    )
-    kinds = F.map_from_arrays(F.lit(list(EXPOSURE_TYPES)), F.lit(list(map(list, EXPOSURE_TYPES.values()))))
-    kind = kinds[spelling_key("exposure_type")]
+    listed = positions.join(members.select("lei", "member_name"), "lei")
+    kind = lookup_table(EXPOSURE_TYPES, "array<string>")[spelling_key("exposure_type")]
     return with_asset_class(listed, phrases).withColumns({"side": kind[0], "instrument": kind[1]})
 
 

@@ -16,6 +16,13 @@ from exposurelink.vocabulary import NOT_APPLICABLE
 
 _HOLDER = ("lei", "member_name", "exposure_value")
 
+# A day's news is a burst if it is this many times the daily mean over so many days before it.
+BURST_FACTOR = 2
+BASELINE_DAYS = 14
+
+# Fewer texts than this double by chance all the time.
+MIN_BURST_TEXTS = 5
+
 
 def headline_impact(news: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each headline with every holder of its asset; one that hits nobody stays, with null members."""
@@ -94,12 +101,10 @@ def largest_holders(stories: DataFrame, holdings: DataFrame, count: int = 5) ->
 
 def daily_impact(stories: DataFrame, holdings: DataFrame) -> DataFrame:
     """Per day and member, the exposure that the day's news touched and its share of the member's book."""
-    per_day = stories.groupBy(F.to_date(news_time()).alias("news_date"), "exposure_asset").agg(
-        F.count_distinct("headline").alias("texts")
-    )
     whole_book = F.sum("exposure_value").over(Window.partitionBy("lei"))
     return (
-        per_day.join(holdings.withColumn("whole_book", whole_book), "exposure_asset")
+        _texts_per_day(stories)
+        .join(holdings.withColumn("whole_book", whole_book), "exposure_asset")
         .groupBy("news_date", "lei")
         .agg(
             F.count("*").cast("int").alias("asset_count"),
@@ -108,3 +113,33 @@ def daily_impact(stories: DataFrame, holdings: DataFrame) -> DataFrame:
             ratio(F.sum("exposure_value"), F.max("whole_book")).alias("book_share"),
         )
     )
+
+
+def news_bursts(stories: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The days on which an asset drew unusually many distinct texts, with the exposure at stake.
+
+    ``usual_count`` is the daily mean before that day, silent days included, since the asset's first news.
+    """
+    day = F.unix_date("news_date")
+    by_day = Window.partitionBy("exposure_asset").orderBy(day)
+    days_before = F.least(day - F.min(day).over(by_day), F.lit(BASELINE_DAYS))
+    texts_before = F.coalesce(F.sum("texts").over(by_day.rangeBetween(-BASELINE_DAYS, -1)), F.lit(0))
+    bursts = (
+        _texts_per_day(stories)
+        .withColumn("usual_count", ratio(texts_before, days_before))
+        .where((F.col("texts") >= MIN_BURST_TEXTS) & (F.col("texts") >= BURST_FACTOR * F.col("usual_count")))
+    )
+    held = holdings.groupBy("exposure_asset").agg(F.count("*").alias("members"), F.sum("exposure_value").alias("total"))
+    return bursts.join(held, "exposure_asset", "left").select(
+        "news_date",
+        "exposure_asset",
+        F.col("texts").alias("headline_count"),
+        "usual_count",
+        F.coalesce("members", F.lit(0)).alias("member_count"),
+        money(F.col("total")).alias("total_exposure"),
+    )
+
+
+def _texts_per_day(stories: DataFrame) -> DataFrame:
+    days = stories.groupBy(F.to_date(news_time()).alias("news_date"), "exposure_asset")
+    return days.agg(F.count_distinct("headline").alias("texts"))

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from exposurelink.functions.names import is_short_form, is_spelling_variant
 from exposurelink.functions.news import gated_asset
 from exposurelink.functions.vectors import cosine
+from exposurelink.operators.adjudication import by_probabilities
 from exposurelink.operators.news import unique_headlines
 from exposurelink.operators.pair_features import with_features, with_names
-from exposurelink.operators.rows import with_computed
+from exposurelink.operators.rows import in_rank_order, with_computed
 from exposurelink.sources.workspace import materialize
 from exposurelink.vocabulary import ASSET_CLASSES
 
@@ -45,12 +46,9 @@ def asset_examples(headlines: DataFrame, test_from: date) -> DataFrame:
 
 def match_examples(labels: DataFrame, requests: DataFrame, companies: DataFrame, test_from: date) -> DataFrame:
     """Every label on a known pair, with its ``split`` and the pair's ``evidence``."""
-    pairs = with_names(
-        labels.withColumn("split", _split(F.col("same_entity").isin(0, 1), "labelled_at", test_from)),
-        requests.select("request_id", "master_entity", F.col("embedding").alias("request_embedding")),
-        companies.select("id", "name", F.col("embedding").alias("company_embedding")),
-    )
-    return with_evidence(pairs).select("label_id", "request_id", "company_id", "same_entity", "split", "evidence")
+    pairs = labels.withColumn("split", _split(F.col("same_entity").isin(0, 1), "labelled_at", test_from))
+    examples = _with_pair_evidence(pairs, requests, companies)
+    return examples.select("label_id", "request_id", "company_id", "same_entity", "split", "evidence")
 
 
 def train_text_model(examples: DataFrame, label: str) -> PipelineModel | None:
@@ -154,6 +152,39 @@ def predict_match(pairs: DataFrame, model: PipelineModel | None) -> DataFrame:
     return scored.select(*pairs.columns, probability.alias("probability")).withColumn("is_match", is_match)
 
 
+@dataclass(frozen=True)
+class LearnedAdjudicator:
+    """The matcher as an adjudicator of rows with a unique ``request_id``.
+
+    ``requests`` and ``companies`` are the two tables, which supply each pair's names and vectors.
+    """
+
+    model: PipelineModel | None
+    requests: DataFrame
+    companies: DataFrame
+
+    def __call__(self, shortlists: DataFrame) -> DataFrame:
+        """Add the resolution to each row. Without a model, a row with candidates is an error."""
+        shortlists = materialize(shortlists)
+        pairs = shortlists.select("request_id", F.posexplode("candidate_ids").alias("rank", "company_id"))
+        scored = predict_match(_with_pair_evidence(pairs, self.requests, self.companies), self.model)
+        in_order = in_rank_order("probability")["probability"].alias("probabilities")
+        judged = shortlists.join(scored.groupBy("request_id").agg(in_order), "request_id", "left")
+        if self.model is None:
+            failure = F.when(F.size("candidates") > 0, "no matcher could be trained")
+            judged = judged.withColumn("error_text", F.coalesce("error_text", failure))
+        return by_probabilities(judged).drop("probabilities")
+
+
+def _with_pair_evidence(pairs: DataFrame, requests: DataFrame, companies: DataFrame) -> DataFrame:
+    named = with_names(
+        pairs,
+        requests.select("request_id", "master_entity", F.col("embedding").alias("request_embedding")),
+        companies.select("id", "name", F.col("embedding").alias("company_embedding")),
+    )
+    return with_evidence(named)
+
+
 def _split(is_labelled: Column, time: str, test_from: date) -> Column:
     """Labels are split by time, as in use: the model learns from the past and is tested on later rows."""
     return F.when(is_labelled, F.when(F.to_date(time) < test_from, TRAIN).otherwise(TEST)).otherwise(UNLABELLED)

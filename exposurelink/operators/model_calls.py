@@ -21,7 +21,7 @@ from exposurelink.operators.joins import salted_join
 from exposurelink.operators.replies import StoredAnswers, check_asset, check_relevance
 from exposurelink.operators.rows import spread
 from exposurelink.sources.workspace import materialize
-from exposurelink.vocabulary import ERROR_PREFIX
+from exposurelink.vocabulary import ERROR_PREFIX, VECTOR_SIZE
 
 DEFAULT_BATCH_SIZE = 256
 
@@ -152,13 +152,21 @@ class LanguageModel:
         return call_in_batches(rows, request, call, reply)
 
 
-def fill_embeddings(
-    companies: DataFrame, embed: Callable[[list[str]], list], batch_size: int = DEFAULT_BATCH_SIZE
-) -> DataFrame:
-    """Embed the names that lack a usable vector. Where that fails, ``error_text`` says why."""
-    is_pending = F.col("name").isNotNull() & ~is_usable("embedding")
-    pending = materialize(companies.where(is_pending).drop("embedding"))
-    names = pending.select("name").distinct()
-    vectors = call_in_batches(names, F.col("name"), embed, "embedding", batch_size, "array<float>")
-    embedded = salted_join(pending, vectors, "name", pending.columns)
-    return companies.where(~is_pending).unionByName(embedded, allowMissingColumns=True)
+@dataclass(frozen=True)
+class EmbeddingModel:
+    """A model that turns up to ``batch_size`` texts into vectors per call, as ``Endpoint.embed`` does."""
+
+    embed: Callable[[list[str]], list]
+    vector_size: int = VECTOR_SIZE
+    batch_size: int = DEFAULT_BATCH_SIZE
+
+    def fill(self, rows: DataFrame, text: str) -> DataFrame:
+        """Embed the ``text`` of rows that lack a usable ``embedding``; ``error_text`` tells of failures."""
+        if "embedding" not in rows.columns:
+            rows = rows.withColumn("embedding", F.lit(None).cast("array<float>"))
+        is_pending = F.col(text).isNotNull() & ~is_usable("embedding", self.vector_size)
+        pending = materialize(rows.where(is_pending).drop("embedding"))
+        texts = pending.select(text).distinct()
+        vectors = call_in_batches(texts, F.col(text), self.embed, "embedding", self.batch_size, "array<float>")
+        embedded = salted_join(pending, vectors, text, pending.columns)
+        return rows.where(~is_pending).unionByName(embedded, allowMissingColumns=True)

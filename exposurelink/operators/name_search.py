@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exposurelink.functions.binding import bind
-from exposurelink.functions.names import acronym, gram_hashes, name_grams, name_tokens, norm_name, only_token
-from exposurelink.operators.blocking import Blocking, rare_grams
+from exposurelink.functions.names import gram_hashes, name_grams, norm_name
+from exposurelink.operators.blocking import Blocking, RareGrams
 from exposurelink.operators.joins import salted_join
 from exposurelink.operators.rows import in_rank_order, spread, top_per_group, with_computed
 from exposurelink.operators.similarity import SimilarityJoin
@@ -34,7 +33,7 @@ class NameSearch:
         index: DataFrame,
         count: int = DEFAULT_CANDIDATES,
         threshold: float = MATCH_THRESHOLD,
-        blocking: Blocking = rare_grams,
+        blocking: type[Blocking] = RareGrams,
     ):
         named = index.where(F.col("norm_name").isNotNull()).withColumn("gram_hashes", gram_hashes("grams"))
         entries = top_per_group(named, ["norm_name"], ["id"], count).select("id", "name", "gram_hashes")
@@ -45,18 +44,14 @@ class NameSearch:
         """Add ``hits``, the ranked ``(rank, company_id, candidate, similarity)`` of ``master_entity``."""
         asked = materialize(requests.withColumn("norm_name", norm_name("master_entity")))
         forms = spread(asked.select("norm_name").dropna().distinct(), "norm_name")
-        queries = materialize(
-            forms.withColumns({"id": F.monotonically_increasing_id(), "gram_hashes": gram_hashes(name_grams("norm_name"))})
-        )
-        pairs = self._join.pairs_with(queries).select(
-            F.col("norm_name_a").alias("norm_name"),
-            F.col("id_b").alias("company_id"),
-            F.col("name_b").alias("candidate"),
-            "similarity",
+        numbered = forms.withColumn("id", F.monotonically_increasing_id())
+        queries = materialize(numbered.withColumn("gram_hashes", gram_hashes(name_grams("norm_name"))))
+        pairs = self._join.pairs_with(queries).withColumnsRenamed(
+            {"norm_name_a": "norm_name", "id_b": "company_id", "name_b": "candidate"}
         )
         hits = (
-            top_per_group(pairs, ["norm_name"], [F.desc("similarity"), "company_id"], self._count)
-            .groupBy("norm_name")
+            top_per_group(pairs, ["id_a"], [F.desc("similarity"), "company_id"], self._count)
+            .groupBy("id_a", "norm_name")
             .agg(in_rank_order("company_id", "candidate", "similarity").alias("hits"))
         )
         joined = salted_join(asked, hits, "norm_name", requests.columns, "left")
@@ -71,21 +66,3 @@ class NameSearch:
             F.col("hits.company_id").alias("candidate_ids"),
             failure.alias("error_text"),
         )
-
-
-def acronym_matches(requests: DataFrame, companies: DataFrame, count: int = DEFAULT_CANDIDATES) -> DataFrame:
-    """For each one-word request, how many companies have it as their initials, and the first of them."""
-    abbreviated = with_computed(companies, "acronym", bind(name_tokens("name"), acronym))
-    abbreviated = abbreviated.select("acronym", "id", "name").dropna(subset="acronym")
-    totals = abbreviated.groupBy("acronym").agg(F.count("*").alias("company_count"))
-    first = top_per_group(abbreviated, ["acronym"], ["id"], count)
-    known = totals.join(first.groupBy("acronym").agg(in_rank_order("id", "name").alias("first")), "acronym")
-    asked = with_computed(requests, "acronym", bind(name_tokens("master_entity"), only_token))
-    asked = asked.select("request_id", "acronym").dropna()
-    return salted_join(asked.distinct(), known, "acronym", ["request_id"], sample_from=asked).select(
-        "request_id",
-        "acronym",
-        "company_count",
-        F.col("first.id").alias("candidate_ids"),
-        F.col("first.name").alias("candidates"),
-    )

@@ -75,27 +75,6 @@ def asset_mentions(headlines: DataFrame, scorer: PhraseScorer) -> DataFrame:
     )
 
 
-def hit_report(headlines: DataFrame, scorer: PhraseScorer) -> DataFrame:
-    """Per rule, how many headlines it matches, how many it alone matches, and how those are labelled."""
-    hits = scorer.with_hits(headlines.select("headline_id", "headline", "relevant"))
-    counts = {
-        "hit_count": F.count("*"),
-        "sole_hit_count": F.count_if("is_sole"),
-        "relevant_count": F.count_if(F.col("relevant") == 1),
-        "irrelevant_count": F.count_if(F.col("relevant") == 0),
-    }
-    fired = (
-        hits.where(F.size("hits") > 0)
-        .select("headline_id", "relevant", "hits")
-        .distinct()
-        .withColumn("is_sole", F.size(F.array_distinct("hits.phrase")) == 1)
-        .select("relevant", "is_sole", F.inline("hits"))
-        .groupBy("phrase", "asset")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
-    return scorer.rules.join(fired, ["phrase", "asset"], "left").fillna(0, list(counts))
-
-
 def _inline_hits(rules: list[Row]) -> Column:
     """The matching rules as an expression. Where a phrase matches, so do those that it starts with."""
     by_phrase = defaultdict(list)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exposurelink.sources.workspace import materialize
@@ -11,6 +11,11 @@ from exposurelink.sources.workspace import materialize
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
 
 
+def no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    """An empty frame with the given DDL columns, which the optimizer knows to be empty."""
+    return spark.createDataFrame([], columns).limit(0)
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column such that it is computed once per row.
 

@@ -1,7 +1,6 @@
 """The join of names on the similarity of their gram sets."""
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposurelink.functions.names import gram_similarity
-from exposurelink.operators.blocking import NAMES_PER_BATCH, SLACK, Blocking, Signer, rare_grams
+from exposurelink.operators.blocking import NAMES_PER_BATCH, SLACK, Blocking, RareGrams
 from exposurelink.operators.joins import fits_broadcast, key_sample, tiles
 from exposurelink.operators.rows import with_computed
 from exposurelink.sources.workspace import materialize
@@ -28,39 +27,38 @@ class SimilarityJoin:
     that reach the threshold. The rest are scored on their whole gram sets.
     """
 
-    def __init__(self, names: DataFrame, threshold: float, blocking: Blocking = rare_grams):
+    def __init__(self, names: DataFrame, threshold: float, blocking: type[Blocking] = RareGrams):
         if not 0 < threshold <= 1:
             raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
         self._names = names
         self._name_count = names.count()
         self._threshold = threshold
-        self._blocking = blocking
+        self._blocking = blocking(names, threshold)
         # The lower the threshold, the less it stands out from chance overlap, and the more bits it takes.
         self._bitmap_words = min(math.ceil(1 / threshold**2), MAX_BITMAP_WORDS)
 
     def pairs_with(self, queries: DataFrame) -> DataFrame:
         """Each query (side a) with each similar stored name (side b), and their ``similarity``."""
-        sign = self._blocking(self._names, self._threshold, min(queries.count(), self._name_count))
-        return self._scored(self._candidates(queries, sign, F.lit(True)), queries)
+        smaller_side = min(queries.count(), self._name_count)
+        return self._scored(self._candidates(self._postings(queries, "a", smaller_side), smaller_side), queries)
 
     def pairs_within(self) -> DataFrame:
         """Each unordered pair of similar stored names once."""
-        sign = self._blocking(self._names, self._threshold, self._name_count)
+        postings = self._postings(self._names, "a", self._name_count)
         size_a, size_b = F.col("size_a"), F.col("size_b")
         # Side a is the shorter name, so it needs only the signatures under which it can meet a longer one.
-        candidates = self._candidates(self._names, sign, F.col("max_overlap_a") >= self._least_overlap(2 * size_a))
+        asked = postings.where(F.col("max_overlap_a") >= self._least_overlap(2 * size_a))
         is_ordered = (size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
-        return self._scored(candidates.where(is_ordered), self._names)
+        return self._scored(self._candidates(asked, self._name_count).where(is_ordered), self._names)
 
-    def _candidates(self, queries: DataFrame, sign: Signer, is_needed: Column) -> DataFrame:
-        """The pairs that share a signature and may overlap enough, once per signature."""
-        post = self._poster(sign)
-        asked, stored = materialize(post(queries, "a").where(is_needed)), post(self._names, "b")
+    def _candidates(self, asked: DataFrame, smaller_side: int) -> DataFrame:
+        """The stored names that share a signature with ``asked`` postings and may overlap enough."""
+        asked, stored = materialize(asked), self._postings(self._names, "b", smaller_side)
         if fits_broadcast(asked):
             # Sorting puts a signature's postings next to each other in the hash table's memory.
             pairs = stored.join(F.broadcast(asked.sortWithinPartitions("signature")), "signature")
         else:
-            samples = key_sample(asked), post(key_sample(self._names), "b")
+            samples = key_sample(asked), self._postings(key_sample(self._names), "b", smaller_side)
             asked, stored, keys = tiles(asked, stored, "signature", ("id_a", "id_b"), samples)
             # Spark underestimates exploded inputs and might otherwise broadcast one of them.
             pairs = stored.hint("merge").join(asked, keys)
@@ -76,31 +74,26 @@ class SimilarityJoin:
     def _least_overlap(self, summed_sizes: Column) -> Column:
         return summed_sizes * (self._threshold / (1 + self._threshold) - SLACK)
 
-    def _poster(self, sign: Signer) -> Callable[[DataFrame, str], DataFrame]:
-        """The function that turns the names of one side into their postings."""
-        words = self._bitmap_words
+    def _postings(self, names: DataFrame, side: str, smaller_side: int) -> DataFrame:
+        """One row per name and ``signature``; the other columns carry the side's suffix."""
+        blocking, words = self._blocking, self._bitmap_words
         columns = ["signature", "max_overlap", "id", "size", *(f"bits{word}" for word in range(words))]
 
-        def postings(batches):
-            for batch in batches:
-                for names in pa.table(batch).to_batches(NAMES_PER_BATCH):
-                    hashes = names["gram_hashes"].flatten().to_numpy()
-                    sizes = names["gram_hashes"].value_lengths().to_numpy().astype(np.int64)
-                    bitmaps = np.zeros((len(sizes), 64 * words), bool)
-                    bitmaps[np.repeat(np.arange(len(sizes)), sizes), (hashes >> 16) % (64 * words)] = True
-                    signed = sign(hashes, sizes)
-                    # In this order a signature's partners stay in the processor's cache during the join.
-                    by_signature = signed[1].argsort()
-                    rows, signatures, max_overlaps = (column[by_signature] for column in signed)
-                    per_name = names["id"].to_numpy(), sizes, *np.packbits(bitmaps, axis=1).view(np.int64).T
-                    yield pa.record_batch([signatures, max_overlaps, *(column[rows] for column in per_name)], columns)
-
-        def post(names: DataFrame, side: str) -> DataFrame:
-            schema = ", ".join(f"{name} bigint" for name in columns)
-            posted = _suffixed(names.select("id", "gram_hashes").mapInArrow(postings, schema), side)
-            return posted.withColumnRenamed(f"signature_{side}", "signature")
-
-        return post
+        def post(batches):
+            for batch in (part for whole in batches for part in pa.table(whole).to_batches(NAMES_PER_BATCH)):
+                hashes = batch["gram_hashes"].flatten().to_numpy()
+                sizes = batch["gram_hashes"].value_lengths().to_numpy().astype(np.int64)
+                bitmaps = np.zeros((len(sizes), 64 * words), bool)
+                bitmaps[np.repeat(np.arange(len(sizes)), sizes), (hashes >> 16) % (64 * words)] = True
+                postings = blocking.sign(hashes, sizes, smaller_side)
+                # In this order a signature's partners stay in the processor's cache during the join.
+                by_signature = postings.signatures.argsort()
+                rows, signatures, max_overlaps = (column[by_signature] for column in postings)
+                per_name = batch["id"].to_numpy(), sizes, *np.packbits(bitmaps, axis=1).view(np.int64).T
+                yield pa.record_batch([signatures, max_overlaps, *(column[rows] for column in per_name)], columns)
+
+        posted = names.select("id", "gram_hashes").mapInArrow(post, ", ".join(f"{name} bigint" for name in columns))
+        return _suffixed(posted, side).withColumnRenamed(f"signature_{side}", "signature")
 
     def _scored(self, candidates: DataFrame, queries: DataFrame) -> DataFrame:
         pairs = (

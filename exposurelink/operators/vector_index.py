@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposurelink.functions.vectors import is_usable
+from exposurelink.operators.rows import no_rows
 from exposurelink.operators.vector_math import as_matrix, nearest_cells, unit
 from exposurelink.sources.workspace import materialize
 from exposurelink.vocabulary import VECTOR_SIZE
 
-# Bounds the cell means, which every task receives, to 16 MB.
-MAX_CELLS = 65_536
+# The cell means travel to every task. This bounds them to 16 MB: 65,536 cells of 32 values.
+MAX_MEAN_VALUES = 1 << 21
 
 # Cells are learned from about this many vectors each; more would barely move their means.
 TRAINING_VECTORS_PER_CELL = 2000
@@ -36,21 +37,25 @@ class VectorIndex:
 
     cells: DataFrame
     vectors: DataFrame
+    vector_size: int = VECTOR_SIZE
 
 
-def build_index(companies: DataFrame, cell_count: int | None = None, max_steps: int = MAX_STEPS) -> VectorIndex:
+def build_index(
+    companies: DataFrame, cell_count: int | None = None, max_steps: int = MAX_STEPS, vector_size: int = VECTOR_SIZE
+) -> VectorIndex:
     """Index the companies with a usable vector in at most ``cell_count`` cells, by default their root."""
-    if cell_count is not None and not 1 <= cell_count <= MAX_CELLS:
-        raise ValueError(f"cell_count must be from 1 to {MAX_CELLS}, not {cell_count}")
+    max_cells = MAX_MEAN_VALUES // vector_size
+    if cell_count is not None and not 1 <= cell_count <= max_cells:
+        raise ValueError(f"cell_count must be from 1 to {max_cells}, not {cell_count}")
     spark = companies.sparkSession
-    vectors = materialize(companies.where(is_usable("embedding")).select("id", "name", "embedding"))
+    vectors = materialize(companies.where(is_usable("embedding", vector_size)).select("id", "name", "embedding"))
     total = vectors.count()
     cells_schema = "cell_id int, mean array<double>, size bigint"
     vectors_schema = "id bigint, name string, embedding array<float>, cell_id int, distance double"
     if not total:
-        return VectorIndex(spark.createDataFrame([], cells_schema), spark.createDataFrame([], vectors_schema))
+        return VectorIndex(no_rows(spark, cells_schema), no_rows(spark, vectors_schema), vector_size)
 
-    centres, means, sizes = _learn(vectors, total, cell_count or min(math.isqrt(total), MAX_CELLS), max_steps)
+    centres, means, sizes = _learn(vectors, total, cell_count or min(math.isqrt(total), max_cells), max_steps)
     shared = spark.sparkContext.broadcast((centres, means))
 
     def place(batches):
@@ -63,7 +68,8 @@ def build_index(companies: DataFrame, cell_count: int | None = None, max_steps:
 
     used = np.flatnonzero(sizes).astype(np.int32)
     cells = pa.table({"cell_id": used, "mean": list(means[used]), "size": sizes[used]})
-    return VectorIndex(spark.createDataFrame(cells, cells_schema), vectors.mapInArrow(place, vectors_schema))
+    placed = vectors.mapInArrow(place, vectors_schema)
+    return VectorIndex(spark.createDataFrame(cells, cells_schema), placed, vector_size)
 
 
 def _learn(vectors: DataFrame, total: int, cell_count: int, max_steps: int) -> tuple[np.ndarray, ...]:
@@ -87,10 +93,12 @@ def _learn(vectors: DataFrame, total: int, cell_count: int, max_steps: int) -> t
 def _step(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """The means and sizes of the cells around ``centres``, and how many vectors ``earlier`` put elsewhere."""
     shared = vectors.sparkSession.sparkContext.broadcast((centres, earlier))
+    # Per cell: the sum of its vectors, their number, and how many of them moved.
+    shape = len(centres), centres.shape[1] + 2
 
     def add_up(batches):
         centres, earlier = shared.value
-        totals = np.zeros((len(centres), VECTOR_SIZE + 2))
+        totals = np.zeros(shape)
         for batch in batches:
             points = unit(as_matrix(batch["embedding"]))
             cell = nearest_cells(points, centres)
@@ -102,7 +110,7 @@ def _step(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple
     partial = vectors.select("embedding").mapInArrow(add_up, "place bigint, total double")
     places, values = partial.groupBy("place").sum("total").toArrow().columns
     shared.unpersist()
-    totals = np.zeros((len(centres), VECTOR_SIZE + 2))
+    totals = np.zeros(shape)
     totals.flat[places.to_numpy()] = values.to_numpy()
     sums, sizes, moved = totals[:, :-2], totals[:, [-2]], totals[:, -1]
     means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from exposurelink.functions.vectors import is_usable
 from exposurelink.operators.joins import tiles
-from exposurelink.operators.rows import in_rank_order, spread, top_per_group
+from exposurelink.operators.rows import in_rank_order, no_rows, spread, top_per_group
 from exposurelink.operators.vector_index import VectorIndex
 from exposurelink.operators.vector_math import as_matrix, best_matches, nearest_cells, unit
 from exposurelink.sources.workspace import materialize
-from exposurelink.vocabulary import DEFAULT_CANDIDATES
+from exposurelink.vocabulary import DEFAULT_CANDIDATES, VECTOR_SIZE
 
-# Up to this many queries (some 1.5 MB) are sent to the companies, which then need no shuffle.
+# Up to this many queries are sent to the companies, which then need no shuffle.
 MAX_BROADCAST_QUERIES = 10_000
 
 # Small cells are searched together, in shards of about this many vectors. A query travels once to each
@@ -34,14 +34,15 @@ MIN_VECTORS_PROBED = 500
 
 
 def exact_neighbours(
-    queries: DataFrame, key: str, companies: DataFrame, count: int = DEFAULT_CANDIDATES
+    queries: DataFrame, key: str, companies: DataFrame, count: int = DEFAULT_CANDIDATES, vector_size: int = VECTOR_SIZE
 ) -> DataFrame:
     """Compare every query with every company."""
-    queries = _usable_queries(queries, key).withColumns({"shard": F.lit(0), "cell_ids": F.array(F.lit(0))})
-    companies = companies.where(is_usable("embedding")).select("id", "name", "embedding", F.lit(0).alias("cell_id"))
+    queries = _usable_queries(queries, key, vector_size).withColumns({"shard": F.lit(0), "cell_ids": F.lit([0])})
+    companies = companies.where(is_usable("embedding", vector_size)).select("id", "name", "embedding")
+    companies = companies.withColumns({"shard": F.lit(0), "cell_id": F.lit(0)})
     first_queries = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
     if not 0 < first_queries.num_rows <= MAX_BROADCAST_QUERIES:
-        return _ranked(_search_shards(queries, companies.withColumn("shard", F.lit(0)), count), key, count)
+        return _ranked(_search_shards(queries, companies, count), key, count)
     shared = queries.sparkSession.sparkContext.broadcast(first_queries)
 
     def scan(batches):
@@ -55,10 +56,10 @@ def approximate_neighbours(
     queries: DataFrame, key: str, index: VectorIndex, count: int = DEFAULT_CANDIDATES, probes: int | None = None
 ) -> DataFrame:
     """Compare each query with the companies in its ``probes`` nearest cells. Similarities are exact."""
-    spark, queries = queries.sparkSession, _usable_queries(queries, key)
+    spark, queries = queries.sparkSession, _usable_queries(queries, key, index.vector_size)
     cells = index.cells.toArrow().sort_by("cell_id")
     if not cells.num_rows:
-        return _ranked(spark.createDataFrame([], _hit_schema(queries)), key, count)
+        return _ranked(no_rows(spark, _hit_schema(queries)), key, count)
     cells = _with_shards(cells)
     wanted = max(PROBE_FACTOR * math.sqrt(cells.num_rows), MIN_VECTORS_PROBED / np.mean(cells["size"]))
     routed = materialize(_route(queries, cells, min(probes or math.ceil(wanted), cells.num_rows)))
@@ -81,7 +82,7 @@ def with_vector_candidates(requests: DataFrame, index: VectorIndex, count: int =
         *requests.columns,
         F.coalesce("hits.candidate", F.array()).alias("candidates"),
         F.coalesce("hits.company_id", F.array()).alias("candidate_ids"),
-        F.when(~is_usable("embedding"), "the name has no usable vector").alias("error_text"),
+        F.when(~is_usable("embedding", index.vector_size), "the name has no usable vector").alias("error_text"),
     )
 
 
@@ -127,8 +128,8 @@ def _search_shards(queries: DataFrame, companies: DataFrame, count: int) -> Data
     return paired.applyInArrow(compare, _hit_schema(queries))
 
 
-def _usable_queries(queries: DataFrame, key: str) -> DataFrame:
-    return queries.where(is_usable("embedding")).select(F.col(key).alias("query"), "embedding")
+def _usable_queries(queries: DataFrame, key: str, vector_size: int) -> DataFrame:
+    return queries.where(is_usable("embedding", vector_size)).select(F.col(key).alias("query"), "embedding")
 
 
 def _hit_schema(queries: DataFrame) -> str:

@@ -72,9 +72,16 @@ def daily_member_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_daily_impact(scratch_store(spark, data_dir, "news_headlines", *_BOOK))
 
 
+def asset_news_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which an asset drew at least twice its usual news, with the exposure at stake."""
+    return impact.news_bursts(_stories(spark, data_dir), _holdings(spark, data_dir))
+
+
 def resolved_entity_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exposure in the news per LEI and per registered company that its typed names resolve to."""
-    touched = _book(spark, data_dir).join(impact.assets_in_news(_stories(spark, data_dir)), "asset_class")
+    positions, members, phrases = read_datasets(spark, data_dir, *_BOOK)
+    book = exposures.book_of(positions.withColumnRenamed("member_name", "reported_name"), members, phrases)
+    touched = book.join(impact.assets_in_news(_stories(spark, data_dir)), "asset_class")
     return exposure_per_company(touched, NameSearch(index_names(read_dataset(spark, data_dir, "company_names"))))
 
 

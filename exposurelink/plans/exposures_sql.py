@@ -127,6 +127,23 @@ JOIN (SELECT lei, sum(held) AS whole FROM holdings GROUP BY lei) USING (lei)
 GROUP BY news_date, lei, whole
 """
 
+ASSET_NEWS_BURSTS = f"""
+WITH {NEWS_AND_HOLDINGS},
+days AS (
+    SELECT coalesce(published_at, received_at)::DATE AS news_date, exposure_asset,
+        count(DISTINCT headline) AS headline_count
+    FROM stories GROUP BY ALL
+),
+compared AS (
+    SELECT d.*, coalesce(sum(e.headline_count) FILTER (e.news_date >= d.news_date - 14), 0)
+        / least(max(d.news_date - e.news_date), 14) AS usual_count
+    FROM days d JOIN days e ON e.exposure_asset = d.exposure_asset AND e.news_date < d.news_date GROUP BY ALL
+)
+SELECT c.*, count(lei) AS member_count, {total("held")} AS total_exposure
+FROM compared c LEFT JOIN holdings ON asset_class = exposure_asset
+WHERE headline_count >= greatest(5, 2 * usual_count) GROUP BY ALL
+"""
+
 RESOLVED_ENTITY_EXPOSURE = f"""
 WITH {NEWS_AND_HOLDINGS},
 touched AS (

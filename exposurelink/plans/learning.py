@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exposurelink.jobs.learning import (
     analyse_with_learned_models,
+    resolve_with_learned_matcher,
     train_asset,
     train_entity_matcher,
     train_relevance,
 )
+from exposurelink.operators.adjudication import RESOLUTION
 from exposurelink.operators.learning import asset_examples, predict_asset, predict_relevance, relevance_examples
 from exposurelink.sources.datasets import scratch_store
 
@@ -43,3 +45,10 @@ def learned_entity_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, data_dir, "match_labels", "master_entities", "company_names")
     scored = train_entity_matcher(store, TEST_FROM)
     return scored.select("label_id", "request_id", "company_id", "split", "probability", "is_match")
+
+
+def learned_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's five candidates by spelling and the one that the learned matcher picks, published."""
+    store = scratch_store(spark, data_dir, "match_labels", "master_entities", "company_names")
+    resolutions = resolve_with_learned_matcher(store, TEST_FROM)
+    return resolutions.select("request_id", "master_entity", "candidates", *RESOLUTION)

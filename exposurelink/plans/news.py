@@ -7,7 +7,8 @@ from exposurelink.jobs.monthly import analyse_month, read_monthly_analysis
 from exposurelink.jobs.news import analyse_with_phrases, phrase_scorer, publish_text_scores
 from exposurelink.operators.evaluation import asset_confusion
 from exposurelink.operators.feed import frequent_texts, scoring_volume
-from exposurelink.operators.phrases import PhraseScorer, asset_mentions, hit_report
+from exposurelink.operators.phrase_upkeep import hit_report, suggest_phrases
+from exposurelink.operators.phrases import PhraseScorer, asset_mentions
 from exposurelink.operators.rows import preview
 from exposurelink.sources.datasets import read_dataset, scratch_store
 
@@ -57,6 +58,11 @@ def phrase_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return hit_report(*_news_and_scorer(spark, data_dir))
 
 
+def phrase_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten wordings per asset that would let the phrase list catch the most labelled texts it gets wrong."""
+    return suggest_phrases(*_news_and_scorer(spark, data_dir))
+
+
 def asset_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which assets the phrase list mixes up, against the analysts' labels."""
     return asset_confusion(*_news_and_scorer(spark, data_dir))

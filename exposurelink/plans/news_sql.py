@@ -1,6 +1,7 @@
 """The results of the exact news queries, stated in DuckDB SQL."""
 
-from exposurelink.plans.shared_sql import PHRASE_SCORED_NEWS
+from exposurelink.plans.shared_sql import PHRASE_SCORED_NEWS, words
+from exposurelink.vocabulary import ASSET_CLASSES, ASSETS
 
 HEADLINE_PREVIEW = "SELECT DISTINCT * FROM news_headlines ORDER BY headline_id LIMIT 10"
 
@@ -44,6 +45,29 @@ SELECT phrase, asset, weight, count(headline_id) AS hit_count,
 FROM rules LEFT JOIN fired USING (phrase, asset) GROUP BY ALL
 """
 
+PHRASE_SUGGESTIONS = f"""
+WITH {PHRASE_SCORED_NEWS},
+labelled AS (
+    SELECT DISTINCT headline, string_split({words("headline")}, ' ') AS t, exposure_asset,
+        CASE relevant WHEN 1 THEN asset_label ELSE 'N/A' END AS asset
+    FROM news WHERE relevant = 0 OR relevant = 1 AND asset_label IN {ASSET_CLASSES}
+),
+wordings AS (
+    SELECT DISTINCT headline, asset, exposure_asset, array_to_string(t[place:place + more], ' ') AS phrase
+    FROM (SELECT *, generate_subscripts(t, 1) AS place FROM labelled), (VALUES (0), (1), (2)) AS v(more)
+),
+tallies AS (
+    SELECT asset, phrase, count(*) FILTER (asset <> exposure_asset) AS missed_count, count(*) AS text_count,
+        count(*) / sum(count(*)) OVER (PARTITION BY phrase) AS "precision"
+    FROM wordings WHERE phrase <> '' GROUP BY asset, phrase
+)
+SELECT asset, (row_number() OVER (PARTITION BY asset ORDER BY missed_count DESC, phrase))::INT AS rank,
+    phrase, missed_count, text_count, "precision"
+FROM tallies ANTI JOIN rules USING (phrase, asset)
+WHERE asset IN {ASSETS} AND "precision" >= 0.85::DOUBLE AND missed_count > 0
+QUALIFY rank <= 10
+"""
+
 ASSET_CONFUSION_MATRIX = f"""
 WITH {PHRASE_SCORED_NEWS}
 SELECT asset_label, exposure_asset AS predicted, count(*) AS headline_count,

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from exposurelink.jobs.register import compact_changes, merge_extract, write_change_set
-from exposurelink.operators.register import former_name_matches, name_history
+from exposurelink.operators.aliases import former_name_matches
+from exposurelink.operators.register import name_history
 from exposurelink.operators.rows import preview
 from exposurelink.sources.datasets import read_dataset, read_datasets, scratch_store
 

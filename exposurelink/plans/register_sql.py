@@ -19,7 +19,7 @@ deciding AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY commit_version DESC, change_id DESC) = 1
 )"""
 
-_HISTORY = f"""{DECIDING_CHANGES},
+HISTORY = f"""{DECIDING_CHANGES},
 states AS (
     SELECT id, 0 AS valid_from, false AS is_deleted, name FROM company_names
     UNION ALL
@@ -68,10 +68,10 @@ SELECT d.id, commit_version, is_deleted, d.name, change_count,
 FROM deciding d LEFT JOIN company_names c ON c.id = d.id
 """
 
-COMPANY_NAME_HISTORY = f"WITH {_HISTORY} SELECT * FROM history"
+COMPANY_NAME_HISTORY = f"WITH {HISTORY} SELECT * FROM history"
 
 FORMER_NAME_LOOKUP = f"""
-WITH {_HISTORY},
+WITH {HISTORY},
 forms AS (SELECT *, {norm("name")} AS form FROM history)
 SELECT request_id, past.id AS company_id, past.name AS former_name, past.valid_to AS ended_version,
     present.name AS current_name

@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from exposurelink.jobs.replies import validate_match_replies
-from exposurelink.jobs.resolution import resolve_by_spelling, resolve_by_vector, resolve_from_replies
-from exposurelink.operators.adjudication import RESOLUTION, by_rules, logged_attempts
+from exposurelink.jobs.resolution import (
+    resolve_by_spelling,
+    resolve_by_vector,
+    resolve_from_replies,
+    resolve_with_aliases,
+)
+from exposurelink.operators.adjudication import RESOLUTION, by_rules, logged_attempts, rules_against_model
 from exposurelink.operators.evaluation import resolution_outcomes
 from exposurelink.operators.name_search import NameSearch, index_names
 from exposurelink.operators.pair_features import FEATURES, with_features, with_names
@@ -20,6 +25,12 @@ def entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolutions.select("request_id", "master_entity", "candidates", *RESOLUTION)
 
 
+def entity_resolution_with_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request resolved against today's register by spelling, initials or a former name, published."""
+    resolutions = resolve_with_aliases(scratch_store(spark, data_dir, *_REQUESTS_AND_REGISTER, "company_changes"))
+    return resolutions.select("request_id", "master_entity", *RESOLUTION)
+
+
 def entity_resolution_by_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's five candidates by vector and the one that is the same entity, published."""
     resolutions = resolve_by_vector(scratch_store(spark, data_dir, *_REQUESTS_AND_REGISTER))
@@ -43,6 +54,11 @@ def candidate_adjudication(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_rules(attempts).select("reply_id", "request_id", *MATCH_FIELDS)
 
 
+def adjudicator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the hosted adjudicator agrees with the rules, per score: where its calls could be saved."""
+    return rules_against_model(*read_datasets(spark, data_dir, "master_entities", "match_replies"))
+
+
 def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence for a match on each labelled pair of a request and a company."""
     labels, requests, companies = read_datasets(spark, data_dir, "match_labels", *_REQUESTS_AND_REGISTER)

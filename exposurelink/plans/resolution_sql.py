@@ -1,12 +1,15 @@
 """The results of the exact resolution queries, stated in DuckDB SQL."""
 
 from exposurelink.functions.names import MATCH_REASONS
+from exposurelink.operators.aliases import FORMER_NAME_REASON
+from exposurelink.plans.register_sql import HISTORY
 from exposurelink.plans.shared_sql import (
     REQUESTS,
     as_object,
     edits,
     grams,
     initials,
+    norm,
     resolved,
     rule_scores,
     tokens,
@@ -42,6 +45,28 @@ WITH {resolved(REQUESTS)}
 SELECT * EXCLUDE (requested_at), {_JUSTIFICATION} FROM resolved
 """
 
+ENTITY_RESOLUTION_WITH_ALIASES = f"""
+WITH {HISTORY},
+present AS (SELECT id, name, {tokens("name")} AS t FROM history WHERE valid_to IS NULL),
+{resolved(REQUESTS, "present")},
+aliases AS (
+    SELECT {initials("t")} AS alias, id, name, 3 AS points, '{MATCH_REASONS[3]}' AS why FROM present
+    UNION ALL
+    SELECT {norm("h.name")}, id, p.name, 4, '{FORMER_NAME_REASON}'
+    FROM history h JOIN present p USING (id) WHERE {norm("h.name")} IS DISTINCT FROM {norm("p.name")}
+),
+offers AS (
+    SELECT * FROM aliases
+    QUALIFY count(DISTINCT id) OVER (PARTITION BY alias) = 1
+        AND row_number() OVER (PARTITION BY alias ORDER BY points DESC) = 1
+)
+SELECT request_id, master_entity, if(id IS NULL, status, 'matched') AS status,
+    if(id IS NULL, best_match, name) AS best_match, coalesce(id, company_id) AS company_id,
+    coalesce(points, score) AS score, coalesce(why, justification) AS justification
+FROM (SELECT *, {norm("master_entity")} AS form, {_JUSTIFICATION} FROM resolved)
+LEFT JOIN offers ON alias = form AND points > score
+"""
+
 MATCH_REPLY_VALIDATION = f"""
 WITH {_CHECKED}
 SELECT reply_id, request_id, verdict, best_match, score, justification FROM checked
@@ -84,6 +109,18 @@ SELECT reply_id, request_id,
 FROM attempts LEFT JOIN judged USING (reply_id)
 """
 
+ADJUDICATOR_AGREEMENT = f"""
+WITH {_CHECKED}
+SELECT r.score AS rule_score, count(*) AS attempt_count,
+    count(*) FILTER (m.best_match = r.best_match) AS agreed_count,
+    count(*) FILTER (m.best_match NOT IN (r.best_match, 'no_matching')) AS other_match_count,
+    attempt_count - agreed_count - other_match_count AS no_match_count,
+    agreed_count / attempt_count AS agreement
+FROM ({CANDIDATE_ADJUDICATION}) r JOIN checked m USING (reply_id)
+WHERE verdict = 'ok' AND error_text IS NULL AND r.score > 0
+GROUP BY r.score
+"""
+
 CANDIDATE_FEATURES = f"""
 WITH pairs AS (
     SELECT DISTINCT request_id, company_id, {tokens("master_entity")} AS a, {tokens("name")} AS b

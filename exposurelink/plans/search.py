@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from exposurelink.functions.vectors import is_usable
 from exposurelink.jobs.indexes import build_name_index, build_vector_index
-from exposurelink.operators.blocking import minhash_bands
+from exposurelink.operators.aliases import acronym_matches
+from exposurelink.operators.blocking import MinHashBands
 from exposurelink.operators.duplicates import name_clusters, near_duplicates
 from exposurelink.operators.evaluation import search_recall
-from exposurelink.operators.name_search import WIDE_THRESHOLD, NameSearch, acronym_matches, index_names
+from exposurelink.operators.name_search import WIDE_THRESHOLD, NameSearch, index_names
 from exposurelink.operators.news import classify, company_mentions
 from exposurelink.operators.phrases import PhraseScorer
 from exposurelink.operators.vector_index import ROUGH_STEPS, build_index
@@ -28,7 +29,7 @@ def name_search_top5(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wider and cheaper search for each requested name, which may miss a few weak hits."""
-    hits = _name_hits(spark, data_dir, threshold=WIDE_THRESHOLD, blocking=minhash_bands)
+    hits = _name_hits(spark, data_dir, threshold=WIDE_THRESHOLD, blocking=MinHashBands)
     return hits.select("request_id", "company_id", "candidate", "similarity", "rank")
 
 

@@ -94,7 +94,7 @@ aliases AS (
 )"""
 
 
-def name_hits(source: str, threshold: float = 0.5) -> str:
+def name_hits(source: str, threshold: float = 0.5, register: str = "company_names") -> str:
     """Table expressions that end in ``name_hits``: the five best companies per ``master_entity``."""
     return f"""
 asked_grams AS (
@@ -104,7 +104,7 @@ asked_grams AS (
 ),
 listed_grams AS (
     SELECT id, len(g) AS size, unnest(g) AS gram
-    FROM (SELECT id, {grams("form")} AS g FROM (SELECT id, {norm("name")} AS form FROM company_names))
+    FROM (SELECT id, {grams("form")} AS g FROM (SELECT id, {norm("name")} AS form FROM {register}))
 ),
 name_hits AS (
     SELECT master_entity, id AS company_id, name AS candidate, similarity,
@@ -112,7 +112,7 @@ name_hits AS (
     FROM (
         SELECT master_entity, id, count(*) / (a.size + l.size - count(*)) AS similarity
         FROM asked_grams a JOIN listed_grams l USING (gram) GROUP BY master_entity, id, a.size, l.size
-    ) JOIN company_names USING (id)
+    ) JOIN {register} USING (id)
     WHERE similarity >= {threshold}::DOUBLE
     QUALIFY rank <= 5
 )"""
@@ -141,9 +141,9 @@ def edits(left: str, right: str) -> str:
     return f"levenshtein(translate({left}, {alphabet}, {codes}), translate({right}, {alphabet}, {codes}))"
 
 
-def resolved(source: str) -> str:
+def resolved(source: str, register: str = "company_names") -> str:
     """Table expressions that end in ``resolved``: the rows of ``source`` with their name's resolution."""
-    return f"""{name_hits(source)},
+    return f"""{name_hits(source, register=register)},
 judged AS (
     SELECT master_entity, list(candidate ORDER BY rank) AS candidates, max(score) AS best,
         first(candidate ORDER BY score DESC, rank) AS winner,

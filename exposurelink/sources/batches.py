@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from exposurelink.sources.store import Store, quoted
 
+# After this many batches an upsert table's log is folded, which keeps reading it cheap.
+BATCHES_PER_COMPACTION = 64
+
 
 class AppendTable:
     """A table to which each batch adds its rows exactly once."""
@@ -50,6 +53,8 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Offer the batch's rows as the new values of their keys."""
         self._log.append(rows, batch_id)
+        if batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
+            self._compact(batch_id)
 
     def read(self) -> DataFrame:
         """The current row of each key."""
@@ -59,19 +64,16 @@ class UpsertTable:
         """The table as it was before the batch, which is the same when that batch is replayed."""
         return self.store.spark.sql(self._winners(f"batch_id < {batch_id:d}"))
 
-    def compact(self) -> None:
-        """Fold the log into one partition, so that reading it stays cheap. Run it between stream runs.
+    def _compact(self, last: int) -> None:
+        """Fold all batches before ``last``, which may yet be replayed, into one partition.
 
-        The last batch may yet be replayed and stays apart. The view is right at every step on the way.
+        The view is right at every step on the way.
         """
-        log = self._log.name
-        partitions = self.store.spark.sql(f"SHOW PARTITIONS {self.store.name(log)}").collect()
-        batch_ids = sorted(int(row.partition.removeprefix("batch_id=")) for row in partitions)
-        if len(batch_ids) > 2:
-            *folded, target, last = batch_ids
-            self._log.append(self.before(last), target)
-            dropped = ", ".join(f"PARTITION (batch_id = {batch_id})" for batch_id in folded)
-            self.store.spark.sql(f"ALTER TABLE {self.store.name(log)} DROP {dropped}")
+        log, target = self.store.name(self._log.name), last - 1
+        self._log.append(self.before(last), target)
+        for row in self.store.spark.sql(f"SHOW PARTITIONS {log}").collect():
+            if int(row.partition.removeprefix("batch_id=")) < target:
+                self.store.spark.sql(f"ALTER TABLE {log} DROP PARTITION ({row.partition})")
 
     def _winners(self, condition: str) -> str:
         def listed(names: Sequence[str]) -> str:

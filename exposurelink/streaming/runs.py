@@ -1,11 +1,14 @@
 """Reading Parquet folders as streams, and running a stream over whatever has arrived."""
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exposurelink.operators.rows import no_rows
 from exposurelink.sources.datasets import SCHEMAS, dataset_path, read_dataset
 from exposurelink.sources.store import Store
 from exposurelink.sources.workspace import materialize
@@ -19,6 +22,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def file_stream(
@@ -59,13 +63,12 @@ def run_available(store: Store, name: str, stream: DataFrame, handle: Callable[[
     Progress is saved under ``name`` in the schema's folder, and the next run goes on from there. After a
     stop the last batch may be handled again with the same id, so ``handle`` must be safe to repeat.
     """
-    spark = store.spark
-    no_rows = spark.createDataFrame([], stream.schema).limit(0)
+    in_own_session = no_rows(store.spark, stream.schema.toDDL())
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
         # Storing the batch advances the stream's state once, however often the handler reads it. The union
         # hands it to the caller's session, as the stream's own has adaptive execution switched off.
-        handle(no_rows.union(materialize(batch)), batch_id)
+        handle(in_own_session.union(materialize(batch)), batch_id)
 
     writer = (
         stream.writeStream.outputMode("update")
@@ -73,15 +76,23 @@ def run_available(store: Store, name: str, stream: DataFrame, handle: Callable[[
         .trigger(availableNow=True)
         .foreachBatch(handle_once)
     )
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
+    with _default_settings(store.spark, STATE_SETTINGS):
         query = writer.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Supply the settings that the session lacks, just while a stream starts and copies them."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -61,6 +61,7 @@ HEADLINES = [
     )
     for number in range(60)
 ]
+BURST = [(200 + number, f"Oil port {number} shut", 1, "Oil", "wire", None, at(31, month=3)) for number in range(6)]
 
 RELEVANCE_REPLIES = [
     '{"relevant": "1"}',
@@ -343,7 +344,7 @@ UPLOAD_LINES = [
 
 TABLES = {
     "asset_phrases": PHRASES,
-    "news_headlines": HEADLINES + HEADLINES[:20] + [HEADLINES[-1]] * 120,
+    "news_headlines": HEADLINES + BURST + HEADLINES[:20] + [HEADLINES[-1]] * 120,
     "headline_replies": HEADLINE_REPLIES[::-1] + HEADLINE_REPLIES[-40:],
     "clearing_members": MEMBERS,
     "member_exposures": POSITIONS + POSITIONS[::2],

@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from exposurelink.operators import joins
 from exposurelink.session import build_session
 from exposurelink.sources.store import Store
 from tests import awkward
-from tests.helpers import write_datasets
+from tests.helpers import settings, write_datasets
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -31,6 +33,16 @@ def store(spark):
     return Store.scratch(spark)
 
 
+@pytest.fixture
+def hot_keys(spark, monkeypatch):
+    """Make small inputs take the paths of large ones: keys of over 20 rows are cut, and nothing is broadcast."""
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 20)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

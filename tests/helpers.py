@@ -1,13 +1,16 @@
 """Building small inputs, and comparing results regardless of row order."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,6 +38,11 @@ def write_datasets(folder, **tables):
     return str(folder)
 
 
+def publish(store, table, rows, columns=None):
+    """Make the rows a table of the store, by default under the schema of the dataset of that name."""
+    return store.publish(table, frame(store.spark, columns or table, rows).coalesce(1))
+
+
 def deliver(folder, dataset, rows):
     """Add one Parquet file to a folder that a stream watches."""
     Path(folder).mkdir(exist_ok=True)
@@ -67,6 +75,26 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+class Stopped(Exception):
+    """Stands for the loss of the process that runs a job."""
+
+
+@contextmanager
+def stopping(owner, method, call=1, afterwards=False):
+    """Expect the block to stop at the given call of a method: before that call, or just after it."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def interrupted(*arguments, **options):
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if afterwards:
+            original(*arguments, **options)
+        raise Stopped("stopped by the test")
+
+    with patch.object(owner, method, interrupted), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def plan_of(result):
     """The physical plan as text; after an action on ``result``, the one that was finally executed."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -1,5 +1,7 @@
 """Every query whose result can be stated in SQL returns exactly that, in the same columns and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from exposurelink.plans.listing import QUERIES, equivalent_sql
@@ -7,6 +9,9 @@ from tests.helpers import assert_same_table, run_sql
 
 EXACT = [name for name in QUERIES if equivalent_sql(name)]
 
+# Small queries mostly wait for planning, so several run at once.
+QUERIES_AT_ONCE = 6
+
 
 def check(spark, name, data_dir):
     actual, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, equivalent_sql(name))
@@ -15,14 +20,24 @@ def check(spark, name, data_dir):
         assert len(actual["analysis_timestamp"].unique()) <= 1
         actual, expected = (table.drop_columns("analysis_timestamp") for table in (actual, expected))
     assert_same_table(actual, expected)
-    return actual
+    return actual.num_rows
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_sample_data(spark, sample_dir, name):
-    assert check(spark, name, sample_dir).num_rows > 0
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The running comparison of each selected test."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        yield {
+            (case["name"], case["data"]): pool.submit(check, spark, case["name"], folders[case["data"]])
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", EXACT)
-def test_awkward_rows(spark, awkward_dir, name):
-    assert check(spark, name, awkward_dir).num_rows > 0
+def test_query_equals_its_sql(checks, name, data):
+    row_count = checks[name, data].result()
+    assert row_count > 0 or data == "empty"
