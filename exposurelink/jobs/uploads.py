@@ -18,12 +18,13 @@ def load_uploads(store: Store, folder: str, dataset: str, table: str, archive: s
     """Replace ``table`` with the good lines of the folder's files; the rest go to ``<table>_quarantine``.
 
     ``dataset`` is 'exposures' or 'headlines'. If the uploads are kept line by line in the table
-    ``archive``, they are first laid out as files in ``folder``, which must then be new.
+    ``archive``, they are first laid out as files in a new subfolder of ``folder``.
     """
     upload_format = FORMATS[dataset]
     if archive is None:
         lines = read_lines(store.spark, folder)
     else:
+        folder = f"{folder}/{run_name()}"
         archived = store.read(archive, "file_name string, dataset string, line_text string")
         unwritable = write_lines(archived.where(F.col("dataset") == dataset).drop("dataset"), folder)
         lines = read_lines(store.spark, folder).unionByName(unwritable)
@@ -47,11 +48,9 @@ def trace_uploads(
     """Load ``folder/headlines`` and ``folder/exposures``, classify the news and publish ``member_impact``.
 
     Also publishes ``headlines``, ``exposures``, their quarantines and ``headlines_risk_analysis``. Every
-    step replaces its tables, so the workflow can be run again after a stop. With an ``archive`` of lines,
-    each run lays the files out in a new subfolder.
+    step replaces its tables, so the workflow can be run again after a stop. ``archive`` is as in
+    ``load_uploads``.
     """
-    if archive is not None:
-        folder = f"{folder}/{run_name()}"
     loads = (partial(load_uploads, store, f"{folder}/{name}", name, name, archive) for name in FORMATS)
     run_concurrently(store.spark, *loads)
     news = publish_risk_analysis(store, HEADLINES.dataset, phrase_scorer(store, phrases))
