@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from exposurelink.functions.binding import bind
 from exposurelink.functions.measures import ratio
 from exposurelink.functions.text import padded
 
@@ -53,8 +54,8 @@ def gram_hashes(grams: Column | str) -> Column:
 
 def gram_similarity(left: Column, right: Column) -> Column:
     """Grams in both sets divided by grams in either."""
-    shared = F.size(F.array_intersect(left, right))
-    return ratio(shared, F.size(left) + F.size(right) - shared)
+    summed_sizes = F.size(left) + F.size(right)
+    return bind(F.size(F.array_intersect(left, right)), lambda shared: ratio(shared, summed_sizes - shared))
 
 
 def acronym(tokens: Column) -> Column:

@@ -9,7 +9,7 @@ from exposurelink.jobs.exposures import read_holdings
 from exposurelink.jobs.news import phrase_scorer, publish_risk_analysis
 from exposurelink.operators.impact import holdings_hit
 from exposurelink.sources.store import Store, run_name
-from exposurelink.sources.uploads import EXPOSURES, FORMATS, HEADLINES, parse_lines, read_lines, write_lines
+from exposurelink.sources.uploads import EXPOSURES, FORMATS, HEADLINES, parse_lines, read_lines, restore_files
 from exposurelink.sources.workspace import run_concurrently
 from exposurelink.vocabulary import HIGH_PRIORITY
 
@@ -24,10 +24,8 @@ def load_uploads(store: Store, folder: str, dataset: str, table: str, archive: s
     if archive is None:
         lines = read_lines(store.spark, folder)
     else:
-        folder = f"{folder}/{run_name()}"
         archived = store.read(archive, "file_name string, dataset string, line_text string")
-        unwritable = write_lines(archived.where(F.col("dataset") == dataset).drop("dataset"), folder)
-        lines = read_lines(store.spark, folder).unionByName(unwritable)
+        lines = restore_files(archived.where(F.col("dataset") == dataset).drop("dataset"), f"{folder}/{run_name()}")
     loaded, _ = store.publish_with_quarantine(
         table,
         parse_lines(lines, upload_format),

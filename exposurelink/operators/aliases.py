@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from exposurelink.functions.binding import bind
 from exposurelink.functions.names import MATCH_REASONS, acronym, name_tokens, norm_name
-from exposurelink.operators.joins import salted_join
+from exposurelink.operators.joins import salted_join, tiles
 from exposurelink.operators.rows import in_rank_order, latest, top_per_group, with_computed
 from exposurelink.sources.workspace import materialize
 from exposurelink.vocabulary import DEFAULT_CANDIDATES, ERROR, MATCHED
@@ -18,6 +18,9 @@ ACRONYM_SCORE = 3
 FORMER_NAME_SCORE = 4
 FORMER_NAME_REASON = "The company used to bear this name"
 
+# A popular former name of many companies yields a row for every pair, so its tiles are kept small.
+ROWS_PER_ALIAS_PART = 2000
+
 
 def acronym_matches(requests: DataFrame, companies: DataFrame, count: int = DEFAULT_CANDIDATES) -> DataFrame:
     """For each one-word request, how many companies have it as their initials, and the first of them."""
@@ -25,7 +28,8 @@ def acronym_matches(requests: DataFrame, companies: DataFrame, count: int = DEFA
     totals = acronyms.groupBy("alias").agg(F.count("*").alias("company_count"))
     first = top_per_group(acronyms, ["alias"], ["id"], count)
     known = totals.join(first.groupBy("alias").agg(in_rank_order("id", "name").alias("first")), "alias")
-    return _look_up(requests, known).select(
+    asked = _asked_forms(requests)
+    return salted_join(asked.distinct(), known, "alias", ["request_id"], sample_from=asked).select(
         "request_id",
         F.col("alias").alias("acronym"),
         "company_count",
@@ -36,7 +40,9 @@ def acronym_matches(requests: DataFrame, companies: DataFrame, count: int = DEFA
 
 def former_name_matches(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Point each request that uses a company's former name to that company and its current name."""
-    return _look_up(requests, _former_names(materialize(history))).select(
+    asked, former = materialize(_asked_forms(requests).distinct()), materialize(_former_names(materialize(history)))
+    asked, former, keys = tiles(asked, former, "alias", ("request_id", "id"), rows_per_part=ROWS_PER_ALIAS_PART)
+    return asked.join(former, keys).select(
         "request_id",
         F.col("id").alias("company_id"),
         "former_name",
@@ -86,6 +92,5 @@ def _former_names(history: DataFrame) -> DataFrame:
     )
 
 
-def _look_up(requests: DataFrame, aliases: DataFrame) -> DataFrame:
-    asked = with_computed(requests, "alias", norm_name("master_entity")).select("request_id", "alias")
-    return salted_join(asked.distinct(), aliases, "alias", ["request_id"], sample_from=asked)
+def _asked_forms(requests: DataFrame) -> DataFrame:
+    return with_computed(requests, "alias", norm_name("master_entity")).select("request_id", "alias").dropna()

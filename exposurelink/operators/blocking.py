@@ -21,8 +21,8 @@ NAMES_PER_BATCH = 8192
 # Gram frequencies are counted in this many hash slots, so the table that tasks receive has a fixed size.
 FREQUENCY_SLOTS = 1 << 16
 
-# Comparisons grow with the product of the two sides, signatures only with their sum. From these sizes of
-# the smaller side on, more selective signatures save more than their greater number costs.
+# Comparisons grow with the product of the two sides, signatures only with their sum. From these numbers
+# of queries on, more selective signatures save more than their greater number costs.
 GRAM_PAIRS_FROM = 300_000
 LONG_BANDS_FROM = 1_000_000
 
@@ -56,7 +56,7 @@ class Blocking(Protocol):
 
     def __init__(self, names: DataFrame, threshold: float): ...
 
-    def sign(self, hashes: np.ndarray, sizes: np.ndarray, smaller_side: int) -> Postings:
+    def sign(self, hashes: np.ndarray, sizes: np.ndarray, query_count: int) -> Postings:
         """Post a batch of names, given their gram hashes end to end and how many of them each has."""
 
 
@@ -77,7 +77,7 @@ class RareGrams:
         self._rarity = frequency.argsort(kind="stable").argsort().astype(np.uint16)
         self._least_share = threshold - SLACK
 
-    def sign(self, hashes: np.ndarray, sizes: np.ndarray, smaller_side: int) -> Postings:
+    def sign(self, hashes: np.ndarray, sizes: np.ndarray, query_count: int) -> Postings:
         """Post each name under its rarest grams, or in a large join under pairs of them."""
         rows, size = np.repeat(np.arange(len(sizes)), sizes), np.repeat(sizes, sizes)
         rarity = self._rarity[hashes % FREQUENCY_SLOTS].astype(np.int64)
@@ -86,7 +86,7 @@ class RareGrams:
         grams, remaining = packed % (1 << 48), size - _places(sizes)
         least_overlap = size * self._least_share
         single = remaining >= least_overlap
-        if smaller_side < GRAM_PAIRS_FROM:
+        if query_count < GRAM_PAIRS_FROM:
             return Postings(rows[single], grams[single], remaining[single])
         # Single grams stay where a partner may share too few grams to make a pair, or be too long for pairs.
         single &= (least_overlap <= GRAM_CLASSES) | (size >= MAX_PAIRED_GRAMS * self._least_share)
@@ -101,9 +101,9 @@ class MinHashBands:
     def __init__(self, names: DataFrame, threshold: float):
         self._threshold = threshold
 
-    def sign(self, hashes: np.ndarray, sizes: np.ndarray, smaller_side: int) -> Postings:
+    def sign(self, hashes: np.ndarray, sizes: np.ndarray, query_count: int) -> Postings:
         """Post each name under enough bands to keep to ``MISS_RATE_AT_THRESHOLD``."""
-        band_size = 3 if smaller_side >= LONG_BANDS_FROM else 2
+        band_size = 3 if query_count >= LONG_BANDS_FROM else 2
         collision = min(self._threshold**band_size, 1 - MISS_RATE_AT_THRESHOLD)
         band_count = math.ceil(math.log(MISS_RATE_AT_THRESHOLD) / math.log(1 - collision))
         multipliers = np.random.default_rng(0).integers(1 << 63, size=(band_count, band_size)) | 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from exposurelink.functions.measures import money, money_total, ratio
 from exposurelink.functions.news import news_time
-from exposurelink.operators.joins import dimension_join
+from exposurelink.operators.joins import Dimension
 from exposurelink.operators.rows import top_per_group
 from exposurelink.vocabulary import NOT_APPLICABLE
 
@@ -27,14 +27,13 @@ MIN_BURST_TEXTS = 5
 def headline_impact(news: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each headline with every holder of its asset; one that hits nobody stays, with null members."""
     holders = holdings.where(F.col("exposure_asset") != NOT_APPLICABLE).select("exposure_asset", *_HOLDER)
-    joined = dimension_join(news, holders, "exposure_asset", ["headline_id"], "left")
+    joined = Dimension(holders).join(news, "exposure_asset", ["headline_id"], "left")
     return joined.select("headline_id", "headline", "is_relevant", "exposure_asset", *_HOLDER)
 
 
-def member_alerts(stories: DataFrame, holdings: DataFrame) -> DataFrame:
+def member_alerts(stories: DataFrame, holdings: Dimension) -> DataFrame:
     """One row for each story and member that holds its asset."""
-    holders = holdings.select("exposure_asset", *_HOLDER)
-    joined = dimension_join(stories, holders, "exposure_asset", ["headline"])
+    joined = holdings.join(stories, "exposure_asset", ["headline"])
     return joined.select("headline", "lei", "member_name", "exposure_asset", "exposure_value")
 
 
@@ -73,7 +72,8 @@ def exposure_at_risk(stories: DataFrame, holdings: DataFrame) -> DataFrame:
         F.min_by("lei", F.struct(-F.col("exposure_value"), "lei")).alias("top_lei"),
         F.max("exposure_value").alias("top_exposure"),
     )
-    return dimension_join(texts, per_asset, "exposure_asset", ["headline"], "left").select(
+    sized = Dimension(per_asset).join(texts, "exposure_asset", ["headline"], "left")
+    return sized.select(
         *texts.columns,
         F.coalesce("members", F.lit(0)).alias("member_count"),
         money(F.col("total")).alias("total_exposure"),

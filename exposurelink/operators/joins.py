@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
+from exposurelink.operators.rows import spread
 from exposurelink.sources.workspace import materialize
 
 SAMPLE_FRACTION = 0.01
@@ -49,7 +50,7 @@ def salted_join(
     The rows of a hot key are spread by the hash of ``spread_by``, and only that key's table rows are
     copied. ``sample_from`` is a frame with about the same keys as ``rows`` that is cheaper to scan.
     """
-    hot = _hot_keys(on, key_sample(rows if sample_from is None else sample_from))
+    hot = _hot_keys(on, [key_sample(rows if sample_from is None else sample_from)], ROWS_PER_PART)
     if hot is None:
         return rows.join(table, on, how)
     rows = _with_parts(rows, on, hot).select(*rows.columns, _own_part(spread_by, 0))
@@ -57,14 +58,18 @@ def salted_join(
     return rows.join(table, [on, "_part0"], how).drop("_part0")
 
 
-def dimension_join(
-    rows: DataFrame, dimension: DataFrame, on: str, spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join to a derived table that is normally small: broadcast if it measures so, else ``salted_join``."""
-    dimension = materialize(dimension)
-    if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), on, how)
-    return salted_join(rows, dimension, on, spread_by, how)
+class Dimension:
+    """A derived table that is normally small. It is stored and measured once, however often it is joined."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = materialize(rows)
+        self._is_small = fits_broadcast(self.rows)
+
+    def join(self, facts: DataFrame, on: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``facts`` to the table: by broadcast if it measures small, else by ``salted_join``."""
+        if self._is_small:
+            return facts.join(F.broadcast(self.rows), on, how)
+        return salted_join(facts, self.rows, on, spread_by, how)
 
 
 def tiles(
@@ -73,6 +78,7 @@ def tiles(
     on: str,
     spread_by: tuple[str, str],
     samples: tuple[DataFrame, DataFrame] | None = None,
+    rows_per_part: int | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides and the keys to join or cogroup them on, where ``on`` may be hot on both.
 
@@ -80,12 +86,13 @@ def tiles(
     ``spread_by`` names an identifying column of each side. ``samples`` may supply each side's ``key_sample``
     where there is a cheaper way to get it than computing the side.
     """
-    hot = _hot_keys(on, *(samples or map(key_sample, (left, right))))
-    if hot is None:
-        return left, right, [on]
-    left = _with_parts(left, on, hot).select(*left.columns, _own_part(spread_by[:1], 0), _every_part(1))
-    right = _with_parts(right, on, hot).select(*right.columns, _every_part(0), _own_part(spread_by[1:], 1))
-    return left, right, [on, "_part0", "_part1"]
+    hot = _hot_keys(on, samples or (key_sample(left), key_sample(right)), rows_per_part or ROWS_PER_PART)
+    keys = [on]
+    if hot is not None:
+        left = _with_parts(left, on, hot).select(*left.columns, _own_part(spread_by[:1], 0), _every_part(1))
+        right = _with_parts(right, on, hot).select(*right.columns, _every_part(0), _own_part(spread_by[1:], 1))
+        keys += ["_part0", "_part1"]
+    return spread(left, *keys), spread(right, *keys), keys
 
 
 def _byte_size(field: StructField) -> Column:
@@ -96,14 +103,14 @@ def _byte_size(field: StructField) -> Column:
     return 8 + F.coalesce(F.octet_length(text), F.lit(0))
 
 
-def _hot_keys(on: str, *samples: DataFrame) -> DataFrame | None:
+def _hot_keys(on: str, samples: Sequence[DataFrame], rows_per_part: int) -> DataFrame | None:
     """Per hot key, its hash and into how many parts each side is cut; None if no key is hot."""
     tagged = [
         sample.select(F.xxhash64(on).alias("_key_hash"), F.lit(side).alias("side"))
         for side, sample in enumerate(samples)
     ]
     parts = [
-        F.ceil(F.count_if(F.col("side") == side) / (SAMPLE_FRACTION * ROWS_PER_PART)) for side in range(len(samples))
+        F.ceil(F.count_if(F.col("side") == side) / (SAMPLE_FRACTION * rows_per_part)) for side in range(len(samples))
     ]
     hot = (
         reduce(lambda first, second: first.union(second), tagged)

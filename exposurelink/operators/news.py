@@ -9,7 +9,6 @@ from exposurelink.functions.names import name_tokens, norm_name
 from exposurelink.functions.news import risk_priority
 from exposurelink.operators.rows import with_computed
 from exposurelink.operators.sequences import find_sequences
-from exposurelink.sources.workspace import materialize
 from exposurelink.vocabulary import HIGH_PRIORITY
 
 # Adds ``is_relevant`` and ``exposure_asset`` to rows that have a ``headline``, and keeps every row.
@@ -53,6 +52,6 @@ def company_mentions(news: DataFrame, companies: DataFrame) -> DataFrame:
     )
     relevant = with_computed(news.where(F.col("is_relevant") == 1), "tokens", name_tokens("headline"))
     texts = relevant.select("headline_id", "exposure_asset", "risk_priority", "tokens")
-    return find_sequences(texts, "headline_id", materialize(names), "norm_name").select(
+    return find_sequences(texts, "headline_id", names, "norm_name").select(
         "headline_id", "norm_name", "company_id", "company_count", "exposure_asset", "risk_priority"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from exposurelink.functions.measures import ratio
 from exposurelink.functions.names import gram_similarity, is_acronym, name_grams, name_tokens
 from exposurelink.operators.joins import salted_join
-from exposurelink.operators.rows import with_computed
+from exposurelink.operators.rows import spread, with_computed
 
 FEATURES = ("same_norm", "is_acronym", "tokens_contained", "edit_distance", "edit_ratio", "gram_similarity")
 
@@ -24,10 +24,12 @@ def with_names(
 def with_features(pairs: DataFrame) -> DataFrame:
     """Add the ``FEATURES`` of ``master_entity`` against ``name``, all null if either has no tokens.
 
-    The two token lists stay as ``request_tokens`` and ``company_tokens``.
+    Takes the rows of ``with_names``. The two token lists stay as ``request_tokens`` and ``company_tokens``.
     """
-    pairs = with_computed(pairs, "request_tokens", name_tokens("master_entity"))
-    pairs = with_computed(pairs, "company_tokens", name_tokens("name"))
+    pairs = spread(pairs, "request_id", "company_id")
+    for side, name in (("request", "master_entity"), ("company", "name")):
+        pairs = with_computed(pairs, f"{side}_tokens", name_tokens(name))
+        pairs = with_computed(pairs, f"{side}_grams", name_grams(F.array_join(f"{side}_tokens", " ")))
     asked, listed = F.col("request_tokens"), F.col("company_tokens")
     asked_norm, listed_norm = F.array_join(asked, " "), F.array_join(listed, " ")
     features = {
@@ -35,7 +37,7 @@ def with_features(pairs: DataFrame) -> DataFrame:
         "is_acronym": is_acronym(asked, listed),
         "tokens_contained": F.size(F.array_except(asked, listed)) == 0,
         "edit_distance": F.levenshtein(asked_norm, listed_norm),
-        "gram_similarity": gram_similarity(name_grams(asked_norm), name_grams(listed_norm)),
+        "gram_similarity": gram_similarity(F.col("request_grams"), F.col("company_grams")),
     }
     is_comparable = (F.size(asked) > 0) & (F.size(listed) > 0)
     longer = F.greatest(F.length(asked_norm), F.length(listed_norm))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exposurelink.operators.joins import dimension_join
+from exposurelink.operators.joins import Dimension
 
 
 def find_sequences(texts: DataFrame, key: str, dictionary: DataFrame, entry: str) -> DataFrame:
@@ -13,17 +13,18 @@ def find_sequences(texts: DataFrame, key: str, dictionary: DataFrame, entry: str
     A stretch of text is looked up only if some entry has its first token and its length, so entries that
     start alike are never paired with all the texts that hold their common start.
     """
-    words = F.split(entry, " ")
-    starts = dictionary.groupBy(words[0].alias("_word")).agg(F.collect_set(F.size(words)).alias("_lengths"))
-    longest = dictionary.agg(F.max(F.size(words))).first()[0] or 1
+    entries, words = Dimension(dictionary), F.split(entry, " ")
+    starts = entries.rows.groupBy(words[0].alias("_word")).agg(F.collect_set(F.size(words)).alias("_lengths"))
+    longest = entries.rows.agg(F.max(F.size(words))).first()[0] or 1
     kept = [name for name in texts.columns if name != "tokens"]
     places = texts.select("*", F.posexplode("tokens").alias("_place", "_word")).select(
         *kept, "_word", F.slice("tokens", F.col("_place") + 1, longest).alias("_ahead")
     )
     stretches = (
-        dimension_join(places, starts, "_word", [key])
+        Dimension(starts)
+        .join(places, "_word", [key])
         .withColumn("_length", F.explode("_lengths"))
         .where(F.col("_length") <= F.size("_ahead"))
         .select(*kept, F.array_join(F.slice("_ahead", 1, F.col("_length")), " ").alias(entry))
     )
-    return dimension_join(stretches, dictionary, entry, [key]).distinct()
+    return entries.join(stretches, entry, [key]).distinct()

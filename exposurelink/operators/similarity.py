@@ -31,7 +31,6 @@ class SimilarityJoin:
         if not 0 < threshold <= 1:
             raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
         self._names = names
-        self._name_count = names.count()
         self._threshold = threshold
         self._blocking = blocking(names, threshold)
         # The lower the threshold, the less it stands out from chance overlap, and the more bits it takes.
@@ -39,26 +38,27 @@ class SimilarityJoin:
 
     def pairs_with(self, queries: DataFrame) -> DataFrame:
         """Each query (side a) with each similar stored name (side b), and their ``similarity``."""
-        smaller_side = min(queries.count(), self._name_count)
-        return self._scored(self._candidates(self._postings(queries, "a", smaller_side), smaller_side), queries)
+        query_count = queries.count()
+        return self._scored(self._candidates(self._postings(queries, "a", query_count), query_count), queries)
 
     def pairs_within(self) -> DataFrame:
         """Each unordered pair of similar stored names once."""
-        postings = self._postings(self._names, "a", self._name_count)
+        query_count = self._names.count()
+        postings = self._postings(self._names, "a", query_count)
         size_a, size_b = F.col("size_a"), F.col("size_b")
         # Side a is the shorter name, so it needs only the signatures under which it can meet a longer one.
         asked = postings.where(F.col("max_overlap_a") >= self._least_overlap(2 * size_a))
         is_ordered = (size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
-        return self._scored(self._candidates(asked, self._name_count).where(is_ordered), self._names)
+        return self._scored(self._candidates(asked, query_count).where(is_ordered), self._names)
 
-    def _candidates(self, asked: DataFrame, smaller_side: int) -> DataFrame:
+    def _candidates(self, asked: DataFrame, query_count: int) -> DataFrame:
         """The stored names that share a signature with ``asked`` postings and may overlap enough."""
-        asked, stored = materialize(asked), self._postings(self._names, "b", smaller_side)
+        asked, stored = materialize(asked), self._postings(self._names, "b", query_count)
         if fits_broadcast(asked):
             # Sorting puts a signature's postings next to each other in the hash table's memory.
             pairs = stored.join(F.broadcast(asked.sortWithinPartitions("signature")), "signature")
         else:
-            samples = key_sample(asked), self._postings(key_sample(self._names), "b", smaller_side)
+            samples = key_sample(asked), self._postings(key_sample(self._names), "b", query_count)
             asked, stored, keys = tiles(asked, stored, "signature", ("id_a", "id_b"), samples)
             # Spark underestimates exploded inputs and might otherwise broadcast one of them.
             pairs = stored.hint("merge").join(asked, keys)
@@ -74,7 +74,7 @@ class SimilarityJoin:
     def _least_overlap(self, summed_sizes: Column) -> Column:
         return summed_sizes * (self._threshold / (1 + self._threshold) - SLACK)
 
-    def _postings(self, names: DataFrame, side: str, smaller_side: int) -> DataFrame:
+    def _postings(self, names: DataFrame, side: str, query_count: int) -> DataFrame:
         """One row per name and ``signature``; the other columns carry the side's suffix."""
         blocking, words = self._blocking, self._bitmap_words
         columns = ["signature", "max_overlap", "id", "size", *(f"bits{word}" for word in range(words))]
@@ -85,7 +85,7 @@ class SimilarityJoin:
                 sizes = batch["gram_hashes"].value_lengths().to_numpy().astype(np.int64)
                 bitmaps = np.zeros((len(sizes), 64 * words), bool)
                 bitmaps[np.repeat(np.arange(len(sizes)), sizes), (hashes >> 16) % (64 * words)] = True
-                postings = blocking.sign(hashes, sizes, smaller_side)
+                postings = blocking.sign(hashes, sizes, query_count)
                 # In this order a signature's partners stay in the processor's cache during the join.
                 by_signature = postings.signatures.argsort()
                 rows, signatures, max_overlaps = (column[by_signature] for column in postings)

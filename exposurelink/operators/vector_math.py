@@ -75,23 +75,32 @@ def _contenders(
     left: np.ndarray, right: np.ndarray, cells: Iterable[tuple[np.ndarray, np.ndarray]], count: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of unit vectors that may be among a left row's ``count`` best, by a fast matrix product."""
-    floor = np.full(len(left), -np.inf)
+    left, right = left.astype(np.float32), right.astype(np.float32)
+    # Twice the most by which a single-precision dot product of unit vectors can be off.
+    tolerance = 2 * left.shape[1] * np.finfo(np.float32).eps
+    floor = np.full(len(left), -np.inf, np.float32)
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for probing, listed in cells:
-        cell = right[listed].T
+        cell = right[listed]
         for step in _steps(len(probing), len(listed)):
             rows = probing[step]
-            rough = left[rows] @ cell
+            rough = cell @ left[rows].T
             if len(listed) >= count:
-                reached = np.partition(rough, -count, axis=1)[:, -count] - 10.0**-SAFE_DECIMALS
-                floor[rows] = np.maximum(floor[rows], reached)
-            row, column = np.divmod(np.flatnonzero(rough >= floor[rows, None]), len(listed))
-            found.append((rows[row], listed[column], rough[row, column]))
+                floor[rows] = np.maximum(floor[rows], _reached_by(count, rough) - tolerance)
+            company, query = np.divmod(np.flatnonzero(rough >= floor[rows]), len(rows))
+            found.append((rows[query], listed[company], rough[company, query]))
     left_rows, right_rows, rough = map(np.concatenate, zip(*found))
     stays = rough >= floor[left_rows]
     return left_rows[stays], right_rows[stays]
 
 
+def _reached_by(count: int, scores: np.ndarray) -> np.ndarray:
+    """For each column, a high score that ``count`` rows reach. Only the best of a few groups are sorted."""
+    groups = min(8 * count, len(scores))
+    best = scores[: len(scores) // groups * groups].reshape(-1, groups, scores.shape[1]).max(axis=0)
+    return np.sort(best, axis=0)[-count]
+
+
 def _cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     """Cosines of pairs of rows, summed in a fixed order so that equal vectors tie exactly in every task."""
     dot, left_square, right_square = np.zeros((3, len(left_rows)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from exposurelink.functions.vectors import is_usable
 from exposurelink.operators.joins import tiles
-from exposurelink.operators.rows import in_rank_order, no_rows, spread, top_per_group
+from exposurelink.operators.rows import in_rank_order, no_rows, top_per_group
 from exposurelink.operators.vector_index import VectorIndex
 from exposurelink.operators.vector_math import as_matrix, best_matches, nearest_cells, unit
 from exposurelink.sources.workspace import materialize
@@ -124,8 +124,7 @@ def _search_shards(queries: DataFrame, companies: DataFrame, count: int) -> Data
         return best_matches(tile_queries, tile_companies, count)
 
     asking, listed, keys = tiles(queries, companies, "shard", ("query", "id"))
-    paired = spread(asking, *keys).groupBy(*keys).cogroup(spread(listed, *keys).groupBy(*keys))
-    return paired.applyInArrow(compare, _hit_schema(queries))
+    return asking.groupBy(*keys).cogroup(listed.groupBy(*keys)).applyInArrow(compare, _hit_schema(queries))
 
 
 def _usable_queries(queries: DataFrame, key: str, vector_size: int) -> DataFrame:

@@ -6,6 +6,7 @@ from exposurelink.jobs.news import analyse_from_replies
 from exposurelink.jobs.replies import validate_headline_replies, write_asset_requests, write_relevance_requests
 from exposurelink.operators import reports
 from exposurelink.operators.evaluation import relevance_quality
+from exposurelink.operators.model_calls import score_relevance
 from exposurelink.operators.news import classify, distinct_texts, unique_headlines
 from exposurelink.operators.phrases import PhraseScorer
 from exposurelink.operators.replies import StoredAnswers, agreement, backlog, disagreements, latest_attempts
@@ -27,6 +28,20 @@ def asset_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_asset_requests(store, store.new_folder("asset_requests"))
 
 
+def batch_scorer_with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every headline as judged by a simple example of a caller's own scorer; its failures become error rows."""
+
+    def looks_for_percent_sign(text: str | None) -> str:
+        if not (text or "").strip(" "):
+            raise ValueError("empty input")
+        if len(text) > 512:
+            raise ValueError("input too long")
+        return '{"relevant":"1"}' if "%" in text else '{"relevant":"0"}'
+
+    headlines = unique_headlines(read_dataset(spark, data_dir, "news_headlines"))
+    return score_relevance(headlines, looks_for_percent_sign, batch_size=1000).drop("headline")
+
+
 def headline_reply_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every logged classifier reply; bad ones are quarantined."""
     return validate_headline_replies(scratch_store(spark, data_dir, "headline_replies"))

@@ -54,6 +54,20 @@ SELECT headline, count(*) AS headline_count, '{ASSET_INSTRUCTION} ' || headline
 FROM answered WHERE is_relevant = 1 GROUP BY headline
 """
 
+BATCH_SCORER_WITH_ERRORS = """
+WITH judged AS (
+    SELECT DISTINCT headline_id, contains(headline, '%')::INT AS digit,
+        CASE WHEN coalesce(trim(headline, ' '), '') = '' THEN 'empty input'
+             WHEN length(headline) > 512 THEN 'input too long' END AS failure
+    FROM news_headlines
+)
+SELECT headline_id,
+    CASE WHEN failure IS NULL THEN '{"relevant":"' || digit || '"}' END AS relevance_pred_raw,
+    CASE WHEN failure IS NULL THEN digit END AS is_relevant,
+    'Error occurred: ' || failure AS error_text
+FROM judged
+"""
+
 HEADLINE_REPLY_VALIDATION = f"""
 WITH {CHECKED_REPLIES}
 SELECT reply_id, relevance_verdict, is_relevant, asset_verdict, exposure_asset, parse_ok FROM checked

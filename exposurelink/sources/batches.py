@@ -7,7 +7,6 @@ its own rows, and the cost of a batch does not grow with the table.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from exposurelink.sources.store import Store, quoted

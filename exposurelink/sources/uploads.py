@@ -83,30 +83,24 @@ FORMATS = {upload_format.dataset: upload_format for upload_format in (EXPOSURES,
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line in the folder.
-
-    An upload is a file, or a subfolder ``file_name=<name>`` that holds one large upload in parts.
-    """
-    lines = spark.read.text(folder)
-    if "file_name" in lines.columns:
-        lines = spark.read.schema("value string, file_name string").text(folder)
-        file_name = F.coalesce("file_name", F.lit(""))
-    else:
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return lines.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+    """``file_name`` and ``line_text`` of every line of the files in the folder."""
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return spark.read.text(folder).select(file_name.alias("file_name"), F.col("value").alias("line_text"))
 
 
-def write_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Lay archived lines out as CSV files in a new folder, in the form that ``read_lines`` reads.
+def restore_files(lines: DataFrame, folder: str) -> DataFrame:
+    """Lay archived lines out as CSV files in a new folder, and read them as ``read_lines`` does.
 
-    Returns the lines left out because they hold a line break: in a file they would turn into two.
+    An upload becomes a subfolder ``file_name=<name>``, so a large one is written and read in parts. A line
+    that holds a line break would turn into two in a file; it is passed on as it is, to be rejected whole.
     """
     text = F.col("line_text")
     is_broken = text.contains("\n") | text.contains("\r")
     # Readers drop a byte order mark that opens a file; an empty line before it keeps it in the text.
     guarded = F.when(text.startswith("\N{BOM}"), F.concat(F.lit("\n"), text)).otherwise(text)
     lines.where(~is_broken).select("file_name", guarded).write.partitionBy("file_name").text(folder)
-    return lines.where(is_broken)
+    restored = lines.sparkSession.read.schema("line_text string, file_name string").text(folder)
+    return restored.fillna("", ["file_name"]).unionByName(lines.where(is_broken))
 
 
 def parse_lines(lines: DataFrame, upload_format: UploadFormat) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from exposurelink.functions.news import hour_start, news_time
 from exposurelink.operators.impact import member_alerts
+from exposurelink.operators.joins import Dimension
 from exposurelink.operators.news import Classifier, classify, high_priority
 from exposurelink.operators.reports import share_of_all
 from exposurelink.sources.batches import AppendTable, UpsertTable
 from exposurelink.sources.store import Store
-from exposurelink.sources.workspace import materialize
 from exposurelink.streaming.runs import first_sightings, run_available
 
 
@@ -40,10 +40,10 @@ def alert_members(
         table,
         "headline string, lei string, member_name string, exposure_asset string, exposure_value decimal(38,2)",
     )
-    holdings = materialize(holdings)
+    holders = Dimension(holdings)
 
     def handle(texts: DataFrame, batch_id: int) -> None:
-        output.append(member_alerts(high_priority(texts, classifier), holdings), batch_id)
+        output.append(member_alerts(high_priority(texts, classifier), holders), batch_id)
 
     run_available(store, table, first_sightings(headlines, "headline"), handle)
     return output.read()

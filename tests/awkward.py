@@ -297,7 +297,7 @@ EXPOSURE_LINES = [
     f'"Gamma, ""Brokers""","{GAMMA}"," DAX","Short","-9999999999999999.99"',
     f"Gone,{FORMER},Oil,Long,007",
     f" ,{BETA},Gold,Flat,0",
-    *(f"Bad Amount,{ALPHA},Oil,Long,{amount}" for amount in ("1.", ".5", "1.234", "+1", " 1", "1e3", "٣", "1" * 17, "")),
+    *(f"Amount,{ALPHA},Oil,Long,{amount}" for amount in ("1.", ".5", "1.234", "+1", " 1", "1e3", "٣", "1" * 17, "")),
     f'"",{ALPHA},Oil,Long,1',
     f'Stray "quote",{ALPHA},Oil,Long,1',
     f'"Unclosed,{ALPHA},Oil,Long,1',

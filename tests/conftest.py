@@ -11,11 +11,14 @@ from exposurelink.sources.store import Store
 from tests import awkward
 from tests.helpers import settings, write_datasets
 
+# As on a cluster, a task that is lost runs again.
+ATTEMPTS_PER_TASK = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        f"local[*,{ATTEMPTS_PER_TASK}]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -22,7 +22,8 @@ def test_distinct_texts_per_day_and_overall(spark, folder):
 
 
 def test_frequent_texts_are_found_and_rare_ones_left_out(spark, folder):
-    counts = rows_of(run_sql(folder, "SELECT headline, count(*) FROM news_headlines WHERE headline NOT NULL GROUP BY 1"))
+    sql = "SELECT headline, count(*) FROM news_headlines WHERE headline IS NOT NULL GROUP BY 1"
+    counts = rows_of(run_sql(folder, sql))
     total = sum(count for _, count in counts)
     assert rows_of(news.frequent_headlines(spark, folder)) == [row for row in counts if row[1] >= 0.0015 * total]
 

@@ -6,13 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from exposurelink.operators import joins
-from exposurelink.operators.joins import dimension_join, salted_join, tiles
+from exposurelink.operators.joins import Dimension, salted_join, tiles
 from tests.helpers import frame, plan_of, rows_of, settings
 
 EVENTS = [(number, ["hot", None, f"key{number % 50}"][number % 3]) for number in range(900)]
 DETAILS = [("hot", 1), ("hot", 2), (None, 3), ("unused", 4), *((f"key{number}", number) for number in range(25))]
 
 
+def dimension_join(facts, table, *arguments):
+    return Dimension(table).join(facts, *arguments)
+
+
 @pytest.fixture
 def events(spark):
     return frame(spark, "id bigint, key string", EVENTS)

@@ -30,7 +30,8 @@ def held_out_accuracy(predicted, labels, key, prediction, label):
 
 
 def test_relevance_on_held_out_headlines(spark, sample_dir):
-    predicted, headlines = learning.learned_relevance(spark, sample_dir), read_dataset(spark, sample_dir, "news_headlines")
+    predicted = learning.learned_relevance(spark, sample_dir)
+    headlines = read_dataset(spark, sample_dir, "news_headlines")
     assert held_out_accuracy(predicted, headlines, "headline_id", "is_relevant", "relevant") >= 0.93
     scored = rows_of(predicted.join(headlines.distinct(), "headline_id", "full"), "headline", "probability")
     assert all(chance is None if text is None else 0 <= chance <= 1 for text, chance in scored)
@@ -45,7 +46,8 @@ def test_assets_on_held_out_headlines(spark, data_root, scale, least_accuracy):
 
 
 def test_the_matcher_on_held_out_pairs(spark, sample_dir):
-    predicted, labels = learning.learned_entity_matcher(spark, sample_dir), read_dataset(spark, sample_dir, "match_labels")
+    predicted = learning.learned_entity_matcher(spark, sample_dir)
+    labels = read_dataset(spark, sample_dir, "match_labels")
     assert held_out_accuracy(predicted, labels, "label_id", "is_match", "same_entity") >= 0.83
 
 
@@ -61,7 +63,10 @@ def test_held_out_labels_bear_out_the_matches_of_the_learned_adjudicator(spark,
 
 def test_held_out_labels_are_reported_on_but_never_learned_from(store, monkeypatch):
     contrary = [(100 + number, "Crude climbs", 0, None, "wire", None, at(20, month=3)) for number in range(50)]
-    others = [(200, "Frankfurt slides", 1, "DAX", "wire", None, at(20, month=3)), (201, None, 1, "Oil", None, None, at(1))]
+    others = [
+        (200, "Frankfurt slides", 1, "DAX", "wire", None, at(20, month=3)),
+        (201, None, 1, "Oil", "wire", None, at(1)),
+    ]
     publish(store, "news_headlines", TRAINING + contrary + others + others)
     classes = ("headline_id", "is_relevant", "exposure_asset", "risk_priority")
     analysis = rows_of(jobs.analyse_with_learned_models(store, learning.TEST_FROM), *classes)
@@ -94,6 +99,7 @@ def test_models_without_training_rows_predict_nothing(spark, awkward_dir):
     store = scratch_store(spark, awkward_dir, "news_headlines", "match_labels", "master_entities", "company_names")
     analysis = jobs.analyse_with_learned_models(store, BEFORE_ALL_LABELS)
     assert set(rows_of(analysis, "is_relevant", "exposure_asset", "risk_priority")) == {(None, "N/A", "LOW_PRIORITY")}
-    assert set(rows_of(jobs.train_entity_matcher(store, BEFORE_ALL_LABELS), "probability", "is_match")) == {(None, None)}
+    scored = jobs.train_entity_matcher(store, BEFORE_ALL_LABELS)
+    assert set(rows_of(scored, "probability", "is_match")) == {(None, None)}
     resolved = jobs.resolve_with_learned_matcher(store, BEFORE_ALL_LABELS)
     assert set(rows_of(resolved, "status", "score")) == {("error", 0), ("no_candidates", 0)}

@@ -2,9 +2,11 @@
 
 import io
 import json
+import os
 from urllib.error import HTTPError, URLError
 
 import pytest
+from pyspark import TaskContext
 
 from exposurelink.jobs.indexes import refresh_embeddings
 from exposurelink.jobs.news import analyse_with_model
@@ -69,6 +71,19 @@ def test_batches_keep_to_their_size_and_a_bad_input_fails_alone(spark):
     assert [row for row in answers if row[2]] == [(13, None, "TimeoutError"), (77, None, "0 answers to 1 inputs")]
 
 
+def test_a_worker_that_dies_midway_loses_and_doubles_no_row(spark):
+    def call(numbers):
+        attempt = TaskContext.get().attemptNumber()
+        if 150 in numbers and attempt == 0:
+            os._exit(1)
+        return [str(attempt)] * len(numbers)
+
+    numbers = spark.range(200)
+    answers = rows_of(call_in_batches(numbers, numbers.id, call, "attempt", batch_size=4))
+    assert [row[0] for row in answers] == list(range(200))
+    assert answers[150] == (150, "1", None)
+
+
 def test_the_asset_is_asked_only_of_relevant_texts(spark, store):
     calls = spark.sparkContext.accumulator(0)
 
@@ -81,7 +96,8 @@ def test_the_asset_is_asked_only_of_relevant_texts(spark, store):
             return json.dumps({"relevant": "0" if text == "Cake" else "1"})
         return json.dumps({"exposure_asset": text})
 
-    publish(store, "news", [(text,) for text in ["Oil", "Oil", "Gold", "None", "Cake", "Outage", None]], "Headline string")
+    texts = ["Oil", "Oil", "Gold", "None", "Cake", "Outage", None]
+    publish(store, "news", [(text,) for text in texts], "Headline string")
     analysis = analyse_with_model(store, LanguageModel(chat, threads=1), "news")
     assert rows_of(analysis.drop("analysis_timestamp")) == [
         (None, None, "N/A", "LOW_PRIORITY"),

@@ -33,7 +33,8 @@ def tables(spark, awkward_dir):
 
 
 def requests_in(spark, folder):
-    return {line["custom_id"]: line["body"] for line in (json.loads(row.value) for row in spark.read.text(folder).collect())}
+    lines = (json.loads(row.value) for row in spark.read.text(folder).collect())
+    return {line["custom_id"]: line["body"] for line in lines}
 
 
 def test_summaries_and_the_sql_name_describe_the_published_rows(spark, tables):
@@ -63,7 +64,10 @@ def test_the_unusable_attempts_behind_an_analysis_are_quarantined(tables):
 
 @pytest.mark.parametrize(
     ("validate", "log", "raw"),
-    [(validate_headline_replies, "headline_replies", "relevance_pred_raw"), (validate_match_replies, "match_replies", "reply")],
+    [
+        (validate_headline_replies, "headline_replies", "relevance_pred_raw"),
+        (validate_match_replies, "match_replies", "reply"),
+    ],
 )
 def test_each_reply_lands_among_the_good_or_in_quarantine_with_its_raw_text(tables, validate, log, raw):
     validate(tables)
@@ -130,7 +134,8 @@ def test_uploaded_files_are_traced_to_members_even_after_a_stop(tables, tmp_path
         (tmp_path / name).write_bytes(text.encode())
     with stopping(Store, "publish", call=2):
         trace_uploads(tables, str(tmp_path))
-    assert rows_of(trace_uploads(tables, str(tmp_path))) == [("Oil", ALPHA, "Northwind Trading Ltd", 2, 2, Decimal("3.5"))]
+    impact = trace_uploads(tables, str(tmp_path))
+    assert rows_of(impact) == [("Oil", ALPHA, "Northwind Trading Ltd", 2, 2, Decimal("3.5"))]
     assert rows_of(tables.read("headlines_quarantine")) == [("monday + tuesday.csv", '"Unclosed,1')]
     assert rows_of(tables.read("exposures_quarantine")) == [("desk.csv", f"North,{ALPHA},Oil")]
     assert rows_of(tables.read("headlines_risk_analysis"), "headline") == [("Crude down",), ("Oil, up",)]

@@ -25,9 +25,9 @@ def tables(spark, awkward_dir):
 @pytest.mark.parametrize("versions_per_slice", [1, 4, 1000])
 def test_history_equals_replaying_the_changes_version_by_version(spark, monkeypatch, versions_per_slice):
     monkeypatch.setattr(register, "VERSIONS_PER_SLICE", versions_per_slice)
-    chance, kinds = random.Random(5), ["insert", "update_postimage", "update_preimage", "delete"]
+    pick, kinds = random.Random(5).choice, ["insert", "update_postimage", "update_preimage", "delete"]
     changes = [
-        (number, chance.randrange(40), chance.choice(["A", "A", "B", None]), chance.choice(kinds), chance.randint(1, 30))
+        (number, pick(range(40)), pick(["A", "A", "B", None]), pick(kinds), pick(range(1, 31)))
         for number in range(1500)
     ]
     expected = []
@@ -38,7 +38,8 @@ def test_history_equals_replaying_the_changes_version_by_version(spark, monkeypa
             states.append(states[-1] if not own else [] if own[-1][3] == "delete" else [own[-1][2]])
         for state, run in itertools.groupby(range(32), states.__getitem__):
             versions = list(run)
-            expected += [(company, versions[0], versions[-1] + 1 if versions[-1] < 31 else None, name) for name in state]
+            valid_to = versions[-1] + 1 if versions[-1] < 31 else None
+            expected += [(company, versions[0], valid_to, name) for name in state]
     companies = frame(spark, "company_names", [(company, "A") for company in range(1, 42, 2)])
     assert_same_rows(rows_of(register.name_history(companies, frame(spark, "company_changes", changes))), expected)
 
@@ -54,7 +55,8 @@ def test_merging_the_same_copy_again_changes_nothing(tables):
 def test_a_written_change_set_brings_the_index_up_to_the_new_copy(spark, tables, awkward_dir, tmp_path):
     write_change_set(tables, str(tmp_path), commit_version=1)
     index = sync_name_index(tables, file_stream(spark, str(tmp_path), "company_changes"))
-    assert rows_of(index, "id", "name") == rows_of(run_sql(awkward_dir, register_sql.COMPANY_EXTRACT_MERGE), "id", "name")
+    new_copy = run_sql(awkward_dir, register_sql.COMPANY_EXTRACT_MERGE)
+    assert rows_of(index, "id", "name") == rows_of(new_copy, "id", "name")
 
 
 def test_the_snapshot_of_a_compacted_log_equals_applying_the_whole_log(tables, awkward_dir):

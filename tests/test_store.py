@@ -24,7 +24,7 @@ def test_publishing_replaces_rows_and_schema_even_of_the_table_being_read(spark,
 
 def test_a_write_that_fails_leaves_the_old_rows_readable(spark, store):
     store.publish("numbers", spark.range(2))
-    failing = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error("lost")).otherwise(F.col("id")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id = 99, raise_error('lost'), id) AS id")
     with pytest.raises(Exception, match="lost"):
         store.publish("numbers", failing)
     assert rows_of(store.read("numbers")) == [(0,), (1,)]

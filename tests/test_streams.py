@@ -41,10 +41,10 @@ def test_a_batch_that_was_written_but_not_committed_is_replayed_harmlessly(
 
 
 def test_an_alert_is_raised_in_the_batch_that_first_brings_its_text(tables, tmp_path):
-    folder = str(tmp_path)
-    deliver(folder, "news_headlines", [(1, "Oil up", None, None, None, None, at(9))])
+    folder, unlabelled = str(tmp_path), (None, None, "wire", None)
+    deliver(folder, "news_headlines", [(1, "Oil up", *unlabelled, at(9))])
     commands.stream_member_alerts(tables, folder)
-    deliver(folder, "news_headlines", [(2, "Oil up", None, None, None, None, at(9)), (3, "Oil down", *[None] * 4, at(1))])
+    deliver(folder, "news_headlines", [(2, "Oil up", *unlabelled, at(9)), (3, "Oil down", *unlabelled, at(1))])
     with stopping(Store, "publish_partition"):
         commands.stream_member_alerts(tables, folder)
     commands.stream_member_alerts(tables, folder)
@@ -67,7 +67,7 @@ def test_a_sync_without_new_changes_leaves_the_index_files_as_they_are(tables, t
 
 
 def test_a_stored_table_is_replayed_whole_in_several_batches(store, awkward_dir):
-    sizes = []
-    run_available(store, "sizes", replay(store, awkward_dir, "company_changes"), lambda rows, _: sizes.append(rows.count()))
+    changes, sizes = replay(store, awkward_dir, "company_changes"), []
+    run_available(store, "sizes", changes, lambda rows, _: sizes.append(rows.count()))
     assert len(sizes) > 1
     assert sum(sizes) == len(awkward.TABLES["company_changes"])

@@ -72,7 +72,8 @@ def test_probing_every_cell_of_many_shards_is_exact(monkeypatch, hot_keys, queri
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_the_approximate_search_finds_most_neighbours(request, spark, data):
     folder = request.getfixturevalue(data)
-    assert_recall(rows_of(search.vector_search_approx(spark, folder), "request_id", "company_id"), complete_search(folder))
+    found = rows_of(search.vector_search_approx(spark, folder), "request_id", "company_id")
+    assert_recall(found, complete_search(folder))
 
 
 def test_the_recall_report_agrees_with_its_lists(spark, data_root):
@@ -114,7 +115,7 @@ def test_resolving_by_vector_applies_the_rules_to_the_neighbours(spark, awkward_
     assert sorted((row.request_id, row.master_entity) for row in resolved) == list(enumerate(awkward.ASKED))
     assert_recall([(row.request_id, company) for row in resolved for company in row.candidate_ids], exact)
 
-    every_pair = "(SELECT DISTINCT request_id, master_entity, id, name AS candidate FROM master_entities, company_names)"
+    every_pair = "(SELECT request_id, master_entity, id, name AS candidate FROM master_entities, company_names)"
     scores = defaultdict(dict)
     for request, company, score in rows_of(run_sql(awkward_dir, rule_scores(every_pair)), "request_id", "id", "score"):
         scores[request][company] = score
