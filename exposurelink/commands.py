@@ -48,10 +48,10 @@ def embed_register(
     token_variable: str | None = None,
     register: str = "company_names",
     changes: str | None = None,
-) -> DataFrame:
-    """Embed the new and changed company names with a hosted model, into ``<register>_embedded``."""
+) -> None:
+    """Embed the new and changed company names with a hosted model, and upsert them into the vector index."""
     embedder = EmbeddingModel(Endpoint(url, embedding_model, token_variable).embed, vector_size)
-    return indexes.refresh_embeddings(store, embedder, register, changes)
+    indexes.embed_and_index(store, embedder, register, changes)
 
 
 def resolve_with_hosted_models(
@@ -134,6 +134,7 @@ JOBS = (
     compact_changes,
     indexes.build_name_index,
     indexes.build_vector_index,
+    indexes.sync_vector_index,
     embed_register,
     resolution.resolve_by_spelling,
     resolution.resolve_with_aliases,

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from exposurelink.operators.model_calls import EmbeddingModel
 from exposurelink.operators.name_search import index_names
 from exposurelink.operators.register import CHANGE_ORDER, apply_log, compact_log
-from exposurelink.operators.vector_index import MAX_STEPS, VectorIndex, build_index
+from exposurelink.operators.vector_index import ROUGH_STEPS, VectorIndex, build_index, update_index
 from exposurelink.sources.batches import UpsertTable
 from exposurelink.sources.datasets import SCHEMAS
-from exposurelink.sources.store import Store
+from exposurelink.sources.store import Store, run_name
 from exposurelink.sources.workspace import materialize
 from exposurelink.vocabulary import VECTOR_SIZE
 
@@ -51,21 +51,26 @@ def read_name_index(store: Store, register: str = "company_names") -> DataFrame:
 
 
 def build_vector_index(
-    store: Store,
-    register: str = "company_names",
-    cell_count: int | None = None,
-    max_steps: int = MAX_STEPS,
-    vector_size: int = VECTOR_SIZE,
+    store: Store, register: str = "company_names", cell_count: int | None = None, vector_size: int = VECTOR_SIZE
 ) -> VectorIndex:
-    """Publish the vector index as ``<register>_cells`` and ``<register>_cell_vectors``.
+    """Learn the vector index anew and publish it as ``<register>_cells`` and ``<register>_cell_vectors``.
 
     The vectors are stored in cell order, so a filter on ``cell_id`` skips the other cells' row groups,
     while a very full cell still spreads over many files.
     """
-    index = build_index(store.read(register, SCHEMAS["company_names"]), cell_count, max_steps, vector_size)
-    by_cell = index.vectors.orderBy("cell_id", "id")
-    cells, vectors = store.publish_all({f"{register}_cells": index.cells, f"{register}_cell_vectors": by_cell})
-    return VectorIndex(cells, vectors, vector_size)
+    companies = store.read(register, SCHEMAS["company_names"])
+    return _publish_vector_index(store, register, build_index(companies, cell_count, vector_size=vector_size))
+
+
+def sync_vector_index(store: Store, register: str = "company_names", vector_size: int = VECTOR_SIZE) -> VectorIndex:
+    """Upsert the register's new and changed vectors into the stored index, and remove those that are gone.
+
+    A missing index is built. The cells stay as they are, so build again once the register has much grown.
+    """
+    companies = store.read(register, SCHEMAS["company_names"])
+    if stored := _read_vector_index(store, register, vector_size):
+        return _publish_vector_index(store, register, update_index(stored, companies))
+    return _publish_vector_index(store, register, build_index(companies, None, ROUGH_STEPS, vector_size))
 
 
 def refresh_embeddings(
@@ -83,3 +88,32 @@ def refresh_embeddings(
         entries = materialize(compact_log(store.read(changes, SCHEMAS["company_changes"]), companies))
         companies = apply_log(companies, entries)
     return store.publish(target, embedder.fill(companies, "name"))
+
+
+def embed_and_index(
+    store: Store, embedder: EmbeddingModel, register: str = "company_names", changes: str | None = None
+) -> VectorIndex:
+    """Run ``refresh_embeddings``, then upsert the vectors into the index of ``<register>_embedded``."""
+    refresh_embeddings(store, embedder, register, changes)
+    return sync_vector_index(store, f"{register}_embedded", embedder.vector_size)
+
+
+def _publish_vector_index(store: Store, register: str, index: VectorIndex) -> VectorIndex:
+    """Both tables are stamped with the run, because a stop may leave only one of them replaced."""
+    stamp = F.lit(run_name())
+    cells, vectors = store.publish_all(
+        {
+            f"{register}_cells": index.cells.withColumn("run", stamp),
+            f"{register}_cell_vectors": index.vectors.orderBy("cell_id", "id").withColumn("run", stamp),
+        }
+    )
+    return VectorIndex(cells, vectors, index.vector_size)
+
+
+def _read_vector_index(store: Store, register: str, vector_size: int) -> VectorIndex | None:
+    """The stored cells and the vectors that were placed in them; None if there are no cells of this size."""
+    if not (store.exists(f"{register}_cells") and store.exists(f"{register}_cell_vectors")):
+        return None
+    cells, vectors = store.read(f"{register}_cells"), store.read(f"{register}_cell_vectors")
+    cell = cells.where(F.size("mean") == vector_size).first()
+    return VectorIndex(cells, vectors.where(F.col("run") == cell.run), vector_size) if cell else None

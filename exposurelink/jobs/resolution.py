@@ -7,13 +7,12 @@ a justification, and returns its rows with those three fields spread out.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exposurelink.jobs.indexes import build_vector_index, read_name_index, refresh_embeddings
+from exposurelink.jobs.indexes import embed_and_index, read_name_index, sync_vector_index
 from exposurelink.operators.adjudication import Adjudicator, by_replies, by_rules, final_attempts, nested
 from exposurelink.operators.aliases import current_names, improve_by_aliases
 from exposurelink.operators.model_calls import EmbeddingModel, LanguageModel
 from exposurelink.operators.name_search import NameSearch, index_names
 from exposurelink.operators.register import name_history
-from exposurelink.operators.vector_index import ROUGH_STEPS
 from exposurelink.operators.vector_search import with_vector_candidates
 from exposurelink.sources.datasets import SCHEMAS
 from exposurelink.sources.store import Store
@@ -58,8 +57,8 @@ def resolve_by_vector(
     candidates: int = DEFAULT_CANDIDATES,
     adjudicator: Adjudicator = by_rules,
 ) -> DataFrame:
-    """Fetch the candidates from a fresh vector index, which also finds names spelt quite differently."""
-    index = build_vector_index(store, register, max_steps=ROUGH_STEPS)
+    """Sync the vector index and fetch the candidates from it, which also finds names spelt quite differently."""
+    index = sync_vector_index(store, register)
     asked = store.read(requests, f"{_REQUESTS}, embedding array<float>").distinct()
     return _publish(store, requests, adjudicator(with_vector_candidates(asked, index, candidates)))
 
@@ -74,8 +73,7 @@ def resolve_with_models(
     candidates: int = DEFAULT_CANDIDATES,
 ) -> DataFrame:
     """Resolve plain names by hosted models: embed what lacks a vector, search by vector, ask the adjudicator."""
-    refresh_embeddings(store, embedder, register, changes)
-    index = build_vector_index(store, f"{register}_embedded", None, ROUGH_STEPS, embedder.vector_size)
+    index = embed_and_index(store, embedder, register, changes)
     asked = embedder.fill(store.read(requests).distinct(), "master_entity").withColumnRenamed("error_text", "cause")
     shortlists = with_vector_candidates(asked, index, candidates).drop("embedding")
     shortlists = shortlists.withColumn("error_text", F.coalesce("cause", "error_text"))

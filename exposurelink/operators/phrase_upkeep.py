@@ -7,7 +7,7 @@ from exposurelink.functions.binding import bind
 from exposurelink.functions.measures import ratio
 from exposurelink.functions.text import headline_tokens
 from exposurelink.operators.phrases import PhraseScorer
-from exposurelink.operators.rows import top_per_group
+from exposurelink.operators.rows import spread, top_per_group
 from exposurelink.vocabulary import ASSET_CLASSES, ASSETS, NOT_APPLICABLE
 
 MAX_SUGGESTED_WORDS = 3
@@ -44,7 +44,8 @@ def suggest_phrases(headlines: DataFrame, scorer: PhraseScorer, count: int = 10)
     """
     is_classed = (F.col("relevant") == 1) & F.col("asset_label").isin(*ASSET_CLASSES)
     label = F.when(is_classed, F.col("asset_label")).when(F.col("relevant") == 0, NOT_APPLICABLE)
-    wordings = scorer(headlines.select("headline", label.alias("label")).dropna().distinct()).select(
+    texts = headlines.select("headline", label.alias("label")).dropna().distinct()
+    wordings = scorer(spread(texts, "headline", "label")).select(
         "label",
         (F.col("exposure_asset") != F.col("label")).alias("is_missed"),
         F.explode(bind(headline_tokens("headline"), _word_sequences)).alias("phrase"),

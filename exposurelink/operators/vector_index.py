@@ -27,12 +27,16 @@ MAX_STEPS = 50
 # A search probes many neighbouring cells, so for it roughly placed cells do as well as settled ones.
 ROUGH_STEPS = 1
 
+CELL_COLUMNS = "cell_id int, mean array<double>, size bigint"
+VECTOR_COLUMNS = "id bigint, name string, embedding array<float>, cell_id int, distance double"
+
 
 @dataclass(frozen=True)
 class VectorIndex:
     """``cells`` holds ``(cell_id, mean, size)``, ``vectors`` holds ``(id, name, embedding, cell_id, distance)``.
 
-    A mean is that of the cell's vectors at unit length, and ``distance`` is a vector's distance from it.
+    A mean is that of the cell's vectors at unit length when the index was built, and ``distance`` is a
+    vector's distance from it.
     """
 
     cells: DataFrame
@@ -48,28 +52,54 @@ def build_index(
     if cell_count is not None and not 1 <= cell_count <= max_cells:
         raise ValueError(f"cell_count must be from 1 to {max_cells}, not {cell_count}")
     spark = companies.sparkSession
-    vectors = materialize(companies.where(is_usable("embedding", vector_size)).select("id", "name", "embedding"))
+    vectors = materialize(usable_companies(companies, vector_size))
     total = vectors.count()
-    cells_schema = "cell_id int, mean array<double>, size bigint"
-    vectors_schema = "id bigint, name string, embedding array<float>, cell_id int, distance double"
     if not total:
-        return VectorIndex(no_rows(spark, cells_schema), no_rows(spark, vectors_schema), vector_size)
+        return VectorIndex(no_rows(spark, CELL_COLUMNS), no_rows(spark, VECTOR_COLUMNS), vector_size)
 
     centres, means, sizes = _learn(vectors, total, cell_count or min(math.isqrt(total), max_cells), max_steps)
-    shared = spark.sparkContext.broadcast((centres, means))
+    used = np.flatnonzero(sizes).astype(np.int32)
+    cells = pa.table({"cell_id": used, "mean": list(means[used]), "size": sizes[used]})
+    placed = _place(vectors, used, centres[used], means[used])
+    return VectorIndex(spark.createDataFrame(cells, CELL_COLUMNS), placed, vector_size)
+
+
+def update_index(index: VectorIndex, companies: DataFrame) -> VectorIndex:
+    """Make an index with at least one cell hold just these companies, without learning its cells anew.
+
+    A company whose vector is unchanged keeps its place; the others go to their nearest cell.
+    """
+    vector_hash = F.xxhash64("embedding").alias("vector_hash")
+    places = index.vectors.select("id", vector_hash, "cell_id", "distance")
+    usable = usable_companies(companies, index.vector_size)
+    known = materialize(usable.select("*", vector_hash).join(places, ["id", "vector_hash"], "left").drop("vector_hash"))
+
+    cells, is_new = index.cells.toArrow(), F.col("cell_id").isNull()
+    means = as_matrix(cells["mean"])
+    added = _place(known.where(is_new).select(*usable.columns), cells["cell_id"].to_numpy(), means, means)
+    vectors = known.where(~is_new).unionByName(materialize(added))
+    sizes = vectors.groupBy("cell_id").agg(F.count("*").alias("size"))
+    return VectorIndex(index.cells.select("cell_id", "mean").join(sizes, "cell_id"), vectors, index.vector_size)
+
+
+def usable_companies(companies: DataFrame, vector_size: int) -> DataFrame:
+    """The ``id``, ``name`` and ``embedding`` of the companies that can be found by vector."""
+    return companies.where(is_usable("embedding", vector_size)).select("id", "name", "embedding")
+
+
+def _place(vectors: DataFrame, cell_ids: np.ndarray, centres: np.ndarray, means: np.ndarray) -> DataFrame:
+    """Add the ``cell_id`` of each vector's nearest centre, and its ``distance`` from that cell's mean."""
+    shared = vectors.sparkSession.sparkContext.broadcast((cell_ids, centres, means))
 
     def place(batches):
-        centres, means = shared.value
+        cell_ids, centres, means = shared.value
         for batch in batches:
             points = unit(as_matrix(batch["embedding"]))
-            cell = nearest_cells(points, centres)[:, 0]
-            distance = np.linalg.norm(points - means[cell], axis=1)
-            yield batch.append_column("cell_id", pa.array(cell)).append_column("distance", pa.array(distance))
+            nearest = nearest_cells(points, centres)[:, 0]
+            distance = pa.array(np.linalg.norm(points - means[nearest], axis=1))
+            yield batch.append_column("cell_id", pa.array(cell_ids[nearest])).append_column("distance", distance)
 
-    used = np.flatnonzero(sizes).astype(np.int32)
-    cells = pa.table({"cell_id": used, "mean": list(means[used]), "size": sizes[used]})
-    placed = vectors.mapInArrow(place, vectors_schema)
-    return VectorIndex(spark.createDataFrame(cells, cells_schema), placed, vector_size)
+    return vectors.mapInArrow(place, VECTOR_COLUMNS)
 
 
 def _learn(vectors: DataFrame, total: int, cell_count: int, max_steps: int) -> tuple[np.ndarray, ...]:

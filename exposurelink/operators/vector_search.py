@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from exposurelink.functions.vectors import is_usable
 from exposurelink.operators.joins import tiles
 from exposurelink.operators.rows import in_rank_order, no_rows, top_per_group
-from exposurelink.operators.vector_index import VectorIndex
+from exposurelink.operators.vector_index import VectorIndex, usable_companies
 from exposurelink.operators.vector_math import as_matrix, best_matches, nearest_cells, unit
 from exposurelink.sources.workspace import materialize
 from exposurelink.vocabulary import DEFAULT_CANDIDATES, VECTOR_SIZE
@@ -38,8 +38,7 @@ def exact_neighbours(
 ) -> DataFrame:
     """Compare every query with every company."""
     queries = _usable_queries(queries, key, vector_size).withColumns({"shard": F.lit(0), "cell_ids": F.lit([0])})
-    companies = companies.where(is_usable("embedding", vector_size)).select("id", "name", "embedding")
-    companies = companies.withColumns({"shard": F.lit(0), "cell_id": F.lit(0)})
+    companies = usable_companies(companies, vector_size).withColumns({"shard": F.lit(0), "cell_id": F.lit(0)})
     first_queries = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
     if not 0 < first_queries.num_rows <= MAX_BROADCAST_QUERIES:
         return _ranked(_search_shards(queries, companies, count), key, count)

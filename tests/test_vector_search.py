@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from exposurelink.jobs.indexes import build_vector_index
+from exposurelink.jobs.indexes import build_vector_index, sync_vector_index
 from exposurelink.operators import vector_index, vector_search
 from exposurelink.operators.vector_index import build_index
 from exposurelink.operators.vector_search import approximate_neighbours, exact_neighbours
@@ -13,7 +13,7 @@ from exposurelink.plans import resolution, search, search_sql
 from exposurelink.plans.shared_sql import rule_scores
 from exposurelink.sources.datasets import scratch_store
 from tests import awkward
-from tests.helpers import assert_same_rows, frame, plan_of, rows_of, run_sql
+from tests.helpers import assert_same_rows, frame, plan_of, publish, rows_of, run_sql
 
 SIZE = 6
 RANDOM = np.random.default_rng(4).normal(size=(400, SIZE)).astype(np.float32)
@@ -109,6 +109,27 @@ def test_a_stored_index_keeps_equal_vectors_together_and_is_read_by_cell(spark,
     assert "EqualTo(cell_id,3)" in plan_of(index.vectors.where("cell_id = 3"))
 
 
+def test_a_sync_follows_the_register_and_keeps_the_cells(store, companies, queries):
+    outdated = [(number, "Old name", vector) for number, vector in enumerate(STORED[:200].tolist())]
+    publish(store, "company_names", [*outdated, (200, "Moves", [1.0] * SIZE), (999, "Leaves", ASKED[0].tolist())])
+    before = sync_vector_index(store, vector_size=SIZE)
+    cells, places = rows_of(before.cells, "cell_id", "mean"), rows_of(before.vectors, "id", "cell_id")
+    store.publish("company_names", companies)
+    after = sync_vector_index(store, vector_size=SIZE)
+    assert rows_of(after.cells, "cell_id", "mean") == cells
+    assert rows_of(after.vectors, "id", "cell_id")[:200] == places[:200]
+    assert rows_of(after.cells, "cell_id", "size") == rows_of(after.vectors.groupBy("cell_id").count())
+    assert_same_rows(rows_of(approximate_neighbours(queries, "key", after, probes=99)), nearest_by_brute_force())
+
+
+def test_a_sync_repairs_a_rebuild_that_stopped_between_the_two_tables(store, companies):
+    store.publish("company_names", companies)
+    earlier = build_vector_index(store, cell_count=9, vector_size=SIZE).vectors.checkpoint()
+    build_vector_index(store, cell_count=1, vector_size=SIZE)
+    store.publish("company_names_cell_vectors", earlier)
+    assert rows_of(sync_vector_index(store, vector_size=SIZE).vectors, "cell_id") == [(0,)] * len(STORED)
+
+
 def test_resolving_by_vector_applies_the_rules_to_the_neighbours(spark, awkward_dir):
     resolved = resolution.entity_resolution_by_vector(spark, awkward_dir).collect()
     exact = complete_search(awkward_dir)
