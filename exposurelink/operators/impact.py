@@ -82,9 +82,9 @@ def exposure_at_risk(stories: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
 
-def assets_in_news(stories: DataFrame) -> DataFrame:
-    """The distinct ``asset_class`` values that the stories concern."""
-    return stories.select(F.col("exposure_asset").alias("asset_class")).distinct()
+def positions_hit(stories: DataFrame, book: DataFrame) -> DataFrame:
+    """The positions of the book whose asset is in the news, each once."""
+    return Dimension(_assets_in_news(stories)).join(book, "asset_class", book.columns)
 
 
 def largest_holders(stories: DataFrame, holdings: DataFrame, count: int = 5) -> DataFrame:
@@ -92,7 +92,7 @@ def largest_holders(stories: DataFrame, holdings: DataFrame, count: int = 5) ->
     value = F.col("exposure_value")
     shares = (
         holdings.withColumnRenamed("exposure_asset", "asset_class")
-        .join(assets_in_news(stories), "asset_class")
+        .join(_assets_in_news(stories), "asset_class")
         .withColumn("share", ratio(value, F.sum(value).over(Window.partitionBy("asset_class"))))
     )
     ranked = top_per_group(shares, ["asset_class"], [value.desc(), "lei"], count)
@@ -140,6 +140,10 @@ def news_bursts(stories: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
 
+def _assets_in_news(stories: DataFrame) -> DataFrame:
+    return stories.select(F.col("exposure_asset").alias("asset_class")).distinct()
+
+
 def _texts_per_day(stories: DataFrame) -> DataFrame:
     days = stories.groupBy(F.to_date(news_time()).alias("news_date"), "exposure_asset")
     return days.agg(F.count_distinct("headline").alias("texts"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from exposurelink.functions.names import gram_similarity
 from exposurelink.operators.blocking import NAMES_PER_BATCH, SLACK, Blocking, RareGrams
-from exposurelink.operators.joins import fits_broadcast, key_sample, tiles
-from exposurelink.operators.rows import with_computed
+from exposurelink.operators.joins import fits_broadcast, key_sample, salted_join, tiles
+from exposurelink.operators.rows import spread, with_computed
 from exposurelink.sources.workspace import materialize
 
 MAX_BITMAP_WORDS = 8
@@ -96,12 +96,10 @@ class SimilarityJoin:
         return _suffixed(posted, side).withColumnRenamed(f"signature_{side}", "signature")
 
     def _scored(self, candidates: DataFrame, queries: DataFrame) -> DataFrame:
-        pairs = (
-            candidates.select("id_a", "id_b")
-            .distinct()
-            .join(_suffixed(self._names, "b"), "id_b")
-            .join(_suffixed(queries, "a"), "id_a")
-        )
+        """One name may be a candidate for a large share of the other side, so both look-ups are salted."""
+        ids = materialize(spread(candidates.select("id_a", "id_b").distinct(), "id_a", "id_b"))
+        pairs = salted_join(ids, _suffixed(self._names, "b"), "id_b", ["id_a"])
+        pairs = salted_join(pairs, _suffixed(queries, "a"), "id_a", ["id_b"], sample_from=ids)
         scored = with_computed(pairs, "similarity", gram_similarity(F.col("gram_hashes_a"), F.col("gram_hashes_b")))
         return scored.where(F.col("similarity") >= self._threshold)
 

@@ -26,7 +26,7 @@ MAX_BROADCAST_QUERIES = 10_000
 # shard that it probes, rather than once to each cell.
 VECTORS_PER_SHARD = 15_000
 
-# A query reads this many times the root of the number of cells, which finds some 96% of its neighbours.
+# A query reads this many times the root of the number of cells, which finds over 90% of its neighbours.
 PROBE_FACTOR = 1.75
 
 # It also reads enough cells to see about this many vectors; in a small index, cells say little.

@@ -81,7 +81,7 @@ def resolved_entity_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exposure in the news per LEI and per registered company that its typed names resolve to."""
     positions, members, phrases = read_datasets(spark, data_dir, *_BOOK)
     book = exposures.book_of(positions.withColumnRenamed("member_name", "reported_name"), members, phrases)
-    touched = book.join(impact.assets_in_news(_stories(spark, data_dir)), "asset_class")
+    touched = impact.positions_hit(_stories(spark, data_dir), book)
     return exposure_per_company(touched, NameSearch(index_names(read_dataset(spark, data_dir, "company_names"))))
 
 

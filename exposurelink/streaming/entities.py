@@ -9,7 +9,7 @@ from exposurelink.operators.register import CHANGE_ORDER, effective_changes
 from exposurelink.operators.rows import latest
 from exposurelink.sources.batches import AppendTable
 from exposurelink.sources.store import Store
-from exposurelink.streaming.runs import run_available
+from exposurelink.streaming.runs import first_sightings, run_available
 from exposurelink.vocabulary import DEFAULT_CANDIDATES
 
 
@@ -48,6 +48,6 @@ def append_resolutions(
     def handle(batch: DataFrame, batch_id: int) -> None:
         output.append(adjudicator(search.with_candidates(batch)), batch_id)
 
-    new_requests = requests.select("request_id", "master_entity", "requested_at").dropDuplicates(["request_id"])
+    new_requests = first_sightings(requests.select("request_id", "master_entity", "requested_at"), "request_id")
     run_available(store, table, new_requests, handle)
     return output.read()

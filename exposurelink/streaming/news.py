@@ -45,7 +45,7 @@ def alert_members(
     def handle(texts: DataFrame, batch_id: int) -> None:
         output.append(member_alerts(high_priority(texts, classifier), holders), batch_id)
 
-    run_available(store, table, first_sightings(headlines, "headline"), handle)
+    run_available(store, table, first_sightings(headlines.select("headline"), "headline"), handle)
     return output.read()
 
 
@@ -114,4 +114,4 @@ def track_hourly_counts(
 
 
 def _new_headlines(headlines: DataFrame, *columns: str) -> DataFrame:
-    return headlines.select("headline_id", "headline", *columns).dropDuplicates(["headline_id"])
+    return first_sightings(headlines.select("headline_id", "headline", *columns), "headline_id")

@@ -5,8 +5,8 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from exposurelink.operators.rows import no_rows
 from exposurelink.sources.datasets import SCHEMAS, dataset_path, read_dataset
@@ -46,15 +46,18 @@ def replay(store: Store, data_dir: str, dataset: str, batches: int = 3) -> DataF
     return file_stream(store.spark, folder, dataset, files_per_batch)
 
 
-def first_sightings(stream: DataFrame, column: str) -> DataFrame:
-    """Each value of the column, in the batch that first brings it.
+def first_sightings(stream: DataFrame, key: str) -> DataFrame:
+    """One row per key, in the batch that first brings it.
 
-    Unlike ``dropDuplicates`` this merges copies before the shuffle, so a flood of one value stays cheap.
-    A stream's ``current_timestamp`` is the batch's own time, which a replay of that batch keeps.
+    On a stream ``dropDuplicates`` shuffles every copy, so a flood of one key would fall to a single task.
+    Each task therefore thins out the copies among its own rows first.
     """
-    seen = stream.select(column, F.current_timestamp().alias("batch_time"))
-    spans = seen.groupBy(column).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return spans.where("is_new").select(column)
+
+    def thin_out(batches):
+        for rows in batches:
+            yield rows.take(pc.index_in(rows[key].unique(), value_set=rows[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
 def run_available(store: Store, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:

@@ -6,7 +6,7 @@ from exposurelink import commands
 from exposurelink.plans import streams_sql
 from exposurelink.sources.datasets import scratch_store
 from exposurelink.sources.store import Store
-from exposurelink.streaming.runs import replay, run_available
+from exposurelink.streaming.runs import file_stream, first_sightings, replay, run_available
 from tests import awkward
 from tests.helpers import at, deliver, rows_of, run_sql, stopping
 
@@ -66,6 +66,16 @@ def test_a_sync_without_new_changes_leaves_the_index_files_as_they_are(tables, t
     assert first == second
 
 
+def test_a_flood_of_one_row_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
+    deliver(tmp_path / "feed", "company_extract", [(1, "Flood"), (None, "No id")] * 30_000 + [(2, "Other")])
+    new_rows = first_sightings(file_stream(spark, f"{tmp_path}/feed", "company_extract"), "id")
+    writer = new_rows.writeStream.option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True)
+    query = writer.start(f"{tmp_path}/output")
+    query.awaitTermination()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/output"), "id") == [(None,), (1,), (2,)]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100
+
+
 def test_a_stored_table_is_replayed_whole_in_several_batches(store, awkward_dir):
     changes, sizes = replay(store, awkward_dir, "company_changes"), []
     run_available(store, "sizes", changes, lambda rows, _: sizes.append(rows.count()))
