@@ -101,10 +101,12 @@ def embed_and_index(
 def _publish_vector_index(store: Store, register: str, index: VectorIndex) -> VectorIndex:
     """Both tables are stamped with the run, because a stop may leave only one of them replaced."""
     stamp = F.lit(run_name())
+    # Sorting reads its input twice, and placing the vectors is the costly part.
+    by_cell = materialize(index.vectors).orderBy("cell_id", "id")
     cells, vectors = store.publish_all(
         {
             f"{register}_cells": index.cells.withColumn("run", stamp),
-            f"{register}_cell_vectors": index.vectors.orderBy("cell_id", "id").withColumn("run", stamp),
+            f"{register}_cell_vectors": by_cell.withColumn("run", stamp),
         }
     )
     return VectorIndex(cells, vectors, index.vector_size)

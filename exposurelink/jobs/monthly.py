@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from exposurelink.operators.news import Classifier, classify, unique_headlines
 from exposurelink.operators.replies import StoredAnswers
 from exposurelink.sources.store import Store
+from exposurelink.sources.workspace import materialize
 
 _SCORES = "headline string, is_relevant int, exposure_asset string, scored_month date"
 _ANALYSIS = (
@@ -45,10 +46,14 @@ def read_monthly_analysis(store: Store, news: str = "news_headlines") -> DataFra
 
 
 def _extend_scores(store: Store, table: str, news: DataFrame, classifier: Classifier, month: date) -> DataFrame:
-    """Score the texts that the table lacks, add them under ``month``, and return the whole table."""
+    """Add the texts that the table lacks under ``month``, and return scores that cover all of the news.
+
+    The table grows with every month, so it is joined only once.
+    """
     store.ensure_partitioned(table, _SCORES, "scored_month")
-    known = store.read(table)
-    unseen = news.select("headline").dropna().distinct().join(known, "headline", "left_anti")
-    kept = known.where(F.col("scored_month") == month).drop("scored_month")
-    store.publish_partition(table, kept.unionByName(classifier(unseen)), "scored_month", month)
-    return store.read(table)
+    known, scored_month = store.read(table), F.col("scored_month")
+    texts = materialize(news.select("headline").dropna().distinct().join(known, "headline", "left"))
+    added = classifier(texts.where(scored_month.isNull()).select("headline"))
+    kept = known.where(scored_month == month).drop("scored_month")
+    store.publish_partition(table, kept.unionByName(added), "scored_month", month)
+    return texts.where(scored_month != month).unionByName(store.read(table).where(scored_month == month))

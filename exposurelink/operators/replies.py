@@ -12,7 +12,14 @@ from exposurelink.functions.replies import json_choice, json_object, quoted_fiel
 from exposurelink.operators.joins import salted_join
 from exposurelink.operators.news import distinct_texts
 from exposurelink.operators.rows import latest, with_computed
-from exposurelink.vocabulary import ASSET_CLASSES, LARGE_MODEL, NO_MATCHING, RELEVANCE_CLASSES, SMALL_MODEL
+from exposurelink.vocabulary import (
+    ASSET_CLASSES,
+    LARGE_MODEL,
+    NO_MATCHING,
+    NOT_APPLICABLE,
+    RELEVANCE_CLASSES,
+    SMALL_MODEL,
+)
 
 OK = "ok"
 
@@ -145,22 +152,26 @@ def backlog(headlines: DataFrame, replies: DataFrame, endpoint: str = SMALL_MODE
 
 def disagreements(replies: DataFrame) -> DataFrame:
     """The texts to which one endpoint gave different sound answers, with the majority and the latest."""
-    per_outcome = (
+    outcomes, counts = sorted((*ASSET_CLASSES, NOT_APPLICABLE)), F.col("counts")
+    tallies = (
         _sound_outcomes(replies)
         .distinct()
-        .groupBy("endpoint", "headline", "outcome")
-        .agg(F.count("*").alias("attempts"), F.max(F.struct(*ATTEMPT_ORDER)).alias("last"))
-    )
-    return (
-        per_outcome.groupBy("endpoint", "headline")
+        .groupBy("endpoint", "headline")
         .agg(
-            F.sum("attempts").alias("attempt_count"),
-            F.count("*").cast("int").alias("outcome_count"),
-            F.min_by("outcome", F.struct(-F.col("attempts"), "outcome")).alias("majority_outcome"),
-            F.max("attempts").alias("majority_count"),
-            F.max_by("outcome", "last").alias("latest_outcome"),
+            F.count("*").alias("attempt_count"),
+            F.array(*(F.count_if(F.col("outcome") == outcome) for outcome in outcomes)).alias("counts"),
+            F.max_by("outcome", F.struct(*ATTEMPT_ORDER)).alias("latest_outcome"),
         )
-        .where(F.col("outcome_count") > 1)
+    )
+    majority = F.array_max(counts)
+    return tallies.where(majority < F.col("attempt_count")).select(
+        "endpoint",
+        "headline",
+        "attempt_count",
+        F.size(F.array_remove(counts, 0)).alias("outcome_count"),
+        F.element_at(F.lit(outcomes), F.array_position(counts, majority).cast("int")).alias("majority_outcome"),
+        majority.alias("majority_count"),
+        "latest_outcome",
     )
 
 

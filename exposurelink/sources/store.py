@@ -22,6 +22,10 @@ class SchemaMismatch(ValueError):
     """A table lacks a column that a job needs, or holds it in another type."""
 
 
+class ManagedTable(ValueError):
+    """An output's name is taken by a table whose files the catalog would delete if it were replaced."""
+
+
 def quoted(*parts: str) -> str:
     """A dotted SQL name whose parts are safe to splice into a statement."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
@@ -123,14 +127,15 @@ class Store:
 
     def ensure_partitioned(self, table: str, columns: str, partition_by: str) -> None:
         """Create an empty partitioned table, unless it exists."""
-        if not self.exists(table):
+        if not self._output_details(table):
             self.attach(table, self.new_folder(table), columns, partition_by)
 
     def publish_partition(self, table: str, rows: DataFrame, column: str, value: int | date) -> None:
         """Make ``rows`` the whole content of the partition ``column = value``; the others stay."""
         folder = self.new_folder(table)
         rows.drop(column).write.parquet(folder)
-        self.ensure_partitioned(table, _columns(rows.withColumn(column, F.lit(value))), column)
+        if not self.exists(table):
+            self.attach(table, self.new_folder(table), _columns(rows.withColumn(column, F.lit(value))), column)
         alter, partition = f"ALTER TABLE {self.name(table)}", f"PARTITION ({quoted(column)} = :value)"
         arguments = {"value": value, "folder": folder}
         self.spark.sql(f"{alter} ADD IF NOT EXISTS {partition} LOCATION :folder", arguments)
@@ -143,8 +148,9 @@ class Store:
     def _point(self, table: str, folder: str, like: DataFrame, partition_by: str | None = None) -> None:
         """Make the table read ``folder``: in one catalog update, unless its layout changes too."""
         name = self.name(table)
-        if self.exists(table):
-            if not partition_by and self._is_plain_parquet(table) and self.read(table).dtypes == like.dtypes:
+        if details := self._output_details(table):
+            is_plain_parquet = details.get("Provider") == "parquet" and "# Partition Information" not in details
+            if is_plain_parquet and not partition_by and self.read(table).dtypes == like.dtypes:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": folder})
                 return
             self.spark.sql(f"DROP TABLE {name}")
@@ -152,10 +158,15 @@ class Store:
         if partition_by:
             self.spark.catalog.recoverPartitions(name)
 
-    def _is_plain_parquet(self, table: str) -> bool:
+    def _output_details(self, table: str) -> dict[str, str]:
+        """What the catalog says of a table that is about to be changed; empty if there is none."""
+        if not self.exists(table):
+            return {}
         description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
         details = {row.col_name: row.data_type for row in description}
-        return details.get("Provider") == "parquet" and "# Partition Information" not in details
+        if details.get("Type") == "MANAGED":
+            raise ManagedTable(f"{self.name(table)} is a managed table; rename or drop it first")
+        return details
 
 
 def _columns(rows: DataFrame) -> str:

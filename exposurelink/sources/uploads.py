@@ -96,6 +96,8 @@ def restore_files(lines: DataFrame, folder: str) -> DataFrame:
     """
     text = F.col("line_text")
     is_broken = text.contains("\n") | text.contains("\r")
+    if lines.where(~is_broken).isEmpty():
+        return lines
     # Readers drop a byte order mark that opens a file; an empty line before it keeps it in the text.
     guarded = F.when(text.startswith("\N{BOM}"), F.concat(F.lit("\n"), text)).otherwise(text)
     lines.where(~is_broken).select("file_name", guarded).write.partitionBy("file_name").text(folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from exposurelink.sources import batches
 from exposurelink.sources.batches import UpsertTable
-from exposurelink.sources.store import SchemaMismatch
+from exposurelink.sources.store import ManagedTable, SchemaMismatch
 from exposurelink.sources.workspace import materialize, shared_folder
 from tests.helpers import frame, rows_of
 
@@ -30,6 +30,13 @@ def test_a_write_that_fails_leaves_the_old_rows_readable(spark, store):
     assert rows_of(store.read("numbers")) == [(0,), (1,)]
 
 
+def test_a_table_whose_files_would_be_deleted_is_not_replaced(spark, store):
+    spark.range(2).write.saveAsTable(store.name("numbers"))
+    with pytest.raises(ManagedTable):
+        store.publish("numbers", spark.range(5).toDF("other"))
+    assert rows_of(store.read("numbers")) == [(0,), (1,)]
+
+
 def test_a_partition_is_replaced_without_touching_the_others(spark, store):
     first, second = date(2025, 1, 1), date(2025, 1, 2)
     store.publish("days", frame(spark, "id bigint, day date", [(1, first), (2, second)]), partition_by="day")
