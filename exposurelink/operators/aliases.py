@@ -18,9 +18,6 @@ ACRONYM_SCORE = 3
 FORMER_NAME_SCORE = 4
 FORMER_NAME_REASON = "The company used to bear this name"
 
-# A popular former name of many companies yields a row for every pair, so its tiles are kept small.
-ROWS_PER_ALIAS_PART = 2000
-
 
 def acronym_matches(requests: DataFrame, companies: DataFrame, count: int = DEFAULT_CANDIDATES) -> DataFrame:
     """For each one-word request, how many companies have it as their initials, and the first of them."""
@@ -41,7 +38,8 @@ def acronym_matches(requests: DataFrame, companies: DataFrame, count: int = DEFA
 def former_name_matches(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Point each request that uses a company's former name to that company and its current name."""
     asked, former = materialize(_asked_forms(requests).distinct()), materialize(_former_names(materialize(history)))
-    asked, former, keys = tiles(asked, former, "alias", ("request_id", "id"), rows_per_part=ROWS_PER_ALIAS_PART)
+    # A popular former name of many companies is hot on both sides.
+    asked, former, keys = tiles(asked, former, "alias", ("request_id", "id"))
     return asked.join(former, keys).select(
         "request_id",
         F.col("id").alias("company_id"),

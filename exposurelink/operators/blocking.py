@@ -23,7 +23,7 @@ FREQUENCY_SLOTS = 1 << 16
 
 # Comparisons grow with the product of the two sides, signatures only with their sum. From these numbers
 # of queries on, more selective signatures save more than their greater number costs.
-GRAM_PAIRS_FROM = 300_000
+GRAM_PAIRS_FROM = 150_000
 LONG_BANDS_FROM = 1_000_000
 
 # Only grams of one class are paired. More classes give fewer pairs but reach further into common grams.

@@ -20,6 +20,9 @@ SAMPLE_FRACTION = 0.01
 ROWS_PER_PART = 20_000
 MAX_PARTS = 16_384
 
+# A tile costs the product of its two sides, so these are shorter than a part.
+ROWS_PER_TILE_SIDE = 2500
+
 # Bounds the broadcast list of hot keys. Any further key holds less than a 100,000th of the rows.
 MAX_HOT_KEYS = 100_000
 
@@ -78,7 +81,7 @@ def tiles(
     on: str,
     spread_by: tuple[str, str],
     samples: tuple[DataFrame, DataFrame] | None = None,
-    rows_per_part: int | None = None,
+    rows_per_side: int | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides and the keys to join or cogroup them on, where ``on`` may be hot on both.
 
@@ -86,7 +89,7 @@ def tiles(
     ``spread_by`` names an identifying column of each side. ``samples`` may supply each side's ``key_sample``
     where there is a cheaper way to get it than computing the side.
     """
-    hot = _hot_keys(on, samples or (key_sample(left), key_sample(right)), rows_per_part or ROWS_PER_PART)
+    hot = _hot_keys(on, samples or (key_sample(left), key_sample(right)), rows_per_side or ROWS_PER_TILE_SIDE)
     keys = [on]
     if hot is not None:
         left = _with_parts(left, on, hot).select(*left.columns, _own_part(spread_by[:1], 0), _every_part(1))

@@ -26,6 +26,9 @@ MAX_BROADCAST_QUERIES = 10_000
 # shard that it probes, rather than once to each cell.
 VECTORS_PER_SHARD = 15_000
 
+# A task compares about this many queries with about this many companies, however full their shard is.
+VECTORS_PER_TILE_SIDE = 20_000
+
 # A query reads this many times the root of the number of cells, which finds over 90% of its neighbours.
 PROBE_FACTOR = 1.75
 
@@ -122,7 +125,7 @@ def _search_shards(queries: DataFrame, companies: DataFrame, count: int) -> Data
             return pa.table({})
         return best_matches(tile_queries, tile_companies, count)
 
-    asking, listed, keys = tiles(queries, companies, "shard", ("query", "id"))
+    asking, listed, keys = tiles(queries, companies, "shard", ("query", "id"), rows_per_side=VECTORS_PER_TILE_SIDE)
     return asking.groupBy(*keys).cogroup(listed.groupBy(*keys)).applyInArrow(compare, _hit_schema(queries))
 
 

@@ -1,15 +1,16 @@
 """Queries that index the register and search it, by spelling and by vector."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposurelink.functions.vectors import is_usable
 from exposurelink.jobs.indexes import build_name_index, build_vector_index
 from exposurelink.operators.aliases import acronym_matches
-from exposurelink.operators.blocking import MinHashBands
 from exposurelink.operators.duplicates import name_clusters, near_duplicates
 from exposurelink.operators.evaluation import search_recall
-from exposurelink.operators.name_search import WIDE_THRESHOLD, NameSearch, index_names
+from exposurelink.operators.name_search import NameSearch, index_names
 from exposurelink.operators.news import classify, company_mentions
 from exposurelink.operators.phrases import PhraseScorer
 from exposurelink.operators.vector_index import ROUGH_STEPS, build_index
@@ -24,12 +25,12 @@ def name_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_search_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five registered names most like each requested one; no hit is missed."""
-    return _name_hits(spark, data_dir)
+    return _name_hits(spark, data_dir, NameSearch)
 
 
 def name_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A wider and cheaper search for each requested name, which may miss a few weak hits."""
-    hits = _name_hits(spark, data_dir, threshold=WIDE_THRESHOLD, blocking=MinHashBands)
+    """A wider search for each requested name, which saves comparisons by missing a few weak hits."""
+    hits = _name_hits(spark, data_dir, NameSearch.wide)
     return hits.select("request_id", "company_id", "candidate", "similarity", "rank")
 
 
@@ -82,9 +83,7 @@ def vector_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_recall(members.where(is_usable("embedding")), "lei", exact, approximate)
 
 
-def _name_hits(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def _name_hits(spark: SparkSession, data_dir: str, search_of: Callable[[DataFrame], NameSearch]) -> DataFrame:
     requests, companies = read_datasets(spark, data_dir, "master_entities", "company_names")
-    search = NameSearch(index_names(companies), **options)
-    return search.with_hits(requests.select("request_id", "master_entity").distinct()).select(
-        "request_id", F.inline("hits")
-    )
+    asked = requests.select("request_id", "master_entity").distinct()
+    return search_of(index_names(companies)).with_hits(asked).select("request_id", F.inline("hits"))

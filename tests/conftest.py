@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from exposurelink.operators import joins
+from exposurelink.operators import joins, vector_search
 from exposurelink.session import build_session
 from exposurelink.sources.store import Store
 from tests import awkward
@@ -41,6 +41,8 @@ def hot_keys(spark, monkeypatch):
     """Make small inputs take the paths of large ones: keys of over 20 rows are cut, and nothing is broadcast."""
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "ROWS_PER_PART", 20)
+    monkeypatch.setattr(joins, "ROWS_PER_TILE_SIDE", 20)
+    monkeypatch.setattr(vector_search, "VECTORS_PER_TILE_SIDE", 20)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -65,4 +65,4 @@ def test_rows_of_a_key_that_is_hot_on_both_sides_meet_once_in_small_tiles(hot_ke
     left, right, keys = tiles(events, others, "key", ("id", "other_id"))
     assert rows_of(left.join(right, keys), "id", "other_id") == rows_of(events.join(others, "key"), "id", "other_id")
     for side in (left, right):
-        assert max(Counter(rows_of(side, *keys)).values()) < 2 * joins.ROWS_PER_PART
+        assert max(Counter(rows_of(side, *keys)).values()) < 2 * joins.ROWS_PER_TILE_SIDE

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from exposurelink.operators import blocking, components
+from exposurelink.operators import blocking, components, name_search
 from exposurelink.operators.components import connected_components
 from exposurelink.operators.duplicates import near_duplicates
 from exposurelink.operators.name_search import NameSearch, index_names
@@ -46,11 +46,11 @@ def any_join_size(request, monkeypatch):
         monkeypatch.setattr(blocking, "GRAM_PAIRS_FROM", 0)
 
 
-def test_the_search_misses_no_hit(spark, any_join_size):
+def assert_search_equals_brute_force(spark, **options):
     names = list(enumerate(crowded_names(1, 400) + awkward.NAMES + ["Karo Bank"] * 200))
     asked = list(enumerate(crowded_names(2, 150) + awkward.ASKED + ["karo bank"] * 80))
-    index = index_names(frame(spark, "id bigint, name string", names))
-    hits = NameSearch(index, count=7).with_hits(frame(spark, "request_id bigint, master_entity string", asked))
+    prepared = NameSearch(index_names(frame(spark, "id bigint, name string", names)), count=7, **options)
+    hits = prepared.with_hits(frame(spark, "request_id bigint, master_entity string", asked))
 
     stored, expected = [(company, name, grams(name)) for company, name in names], []
     for request, text in asked:
@@ -60,6 +60,15 @@ def test_the_search_misses_no_hit(spark, any_join_size):
     assert_same_rows(rows_of(hits.selectExpr("request_id", "inline(hits)")), expected)
 
 
+def test_the_search_misses_no_hit(spark, any_join_size):
+    assert_search_equals_brute_force(spark)
+
+
+def test_searching_a_crowded_index_strictly_first_changes_no_hit(spark, monkeypatch):
+    monkeypatch.setattr(name_search, "CROWDED_FROM", 0)
+    assert_search_equals_brute_force(spark, strict_first=[0.8, 0.6])
+
+
 @pytest.mark.parametrize("threshold", [0.4, 0.75])
 def test_no_pair_of_near_duplicates_is_missed(spark, any_join_size, threshold):
     names = list(enumerate(crowded_names(3, 400) + awkward.NAMES))
