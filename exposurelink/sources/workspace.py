@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A frame that is made while this is set frees its shuffle files as soon as it has been computed.
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_setting_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -25,8 +30,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder; later steps and retries read them from there."""
+    """Compute the rows once into the shared folder; later steps and retries read them from there.
+
+    The shuffles behind them are then of no more use, and are freed without waiting for a garbage collection.
+    """
     shared_folder(rows.sparkSession)
+    settings = rows.sparkSession.conf
+    with _setting_lock:
+        before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+        settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            rows = rows.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP_SETTING, before)
     return rows.checkpoint()
 
 
