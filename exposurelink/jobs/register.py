@@ -39,9 +39,11 @@ def merge_extract(
 ) -> DataFrame:
     """Merge a full copy into ``target``, which starts out as ``register``.
 
-    Rows of the copy without an id go to ``<extract>_quarantine``.
+    Rows of the copy without an id go to ``<extract>_quarantine``. A stop leaves the old or the new target.
     """
-    stored = store.read(target if store.exists(target) else register, SCHEMAS["company_names"])
+    if not store.exists(target):
+        store.publish(target, store.read(register, SCHEMAS["company_names"]))
+    stored = store.read(target, SCHEMAS["company_names"])
     copy = store.read(extract, SCHEMAS["company_extract"])
     merged, _ = store.publish_all(
         {target: merge_copy(stored, current_copy(copy)), f"{extract}_quarantine": copy.where(F.col("id").isNull())}

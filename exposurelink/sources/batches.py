@@ -4,9 +4,11 @@ Each batch becomes the partition of its ``batch_id``. A batch that is replayed a
 its own rows, and the cost of a batch does not grow with the table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from exposurelink.sources.store import Store, quoted
@@ -72,7 +74,7 @@ class UpsertTable:
         self._log.append(self.before(last), target)
         for row in self.store.spark.sql(f"SHOW PARTITIONS {log}").collect():
             if int(row.partition.removeprefix("batch_id=")) < target:
-                self.store.spark.sql(f"ALTER TABLE {log} DROP PARTITION ({row.partition})")
+                self.store.forget_partition(self._log.name, row.partition)
 
     def _winners(self, condition: str) -> str:
         def listed(names: Sequence[str]) -> str:
@@ -88,3 +90,44 @@ class UpsertTable:
                 WHERE {condition}
                 GROUP BY {listed(self._keys)}
             )"""
+
+
+class SyncedTable:
+    """A table with one row per ``id`` that is built from a register and then follows its change feed.
+
+    ``name`` shows the built rows, overlaid by the entries of ``<name>_changes`` that are later than the version
+    which the build covers. Deletions are kept as entries, so that an older change cannot bring an id back.
+    """
+
+    def __init__(self, store: Store, name: str):
+        self.store = store
+        self.name = name
+        self._changes = f"{name}_changes"
+
+    def replace(self, rows: DataFrame, version: int | None = None, notes: Mapping | None = None) -> DataFrame:
+        """Publish a new build as of ``version``, by default the last one known, which becomes its commit version."""
+        follows = self.store.exists(self._changes)
+        if version is None:
+            synced = self.store.read(self._changes).agg(F.max("commit_version")).first()[0] if follows else None
+            version = max({synced, self.store.notes(self.name).get("version")} - {None}, default=None)
+        rows = rows.withColumn("commit_version", F.lit(version or 0).cast("bigint"))
+        view = partial(self._overlay, columns=rows.columns, version=version) if follows else None
+        return self.store.publish(self.name, rows, notes={**(notes or {}), "version": version}, view=view)
+
+    def changes(self) -> UpsertTable:
+        """Where to upsert changed rows, with their ``change_id`` and ``is_deleted``. The table must be built."""
+        rows = self.store.read(self.name)
+        columns = f"{rows.schema.toNullable().toDDL()}, change_id bigint, is_deleted boolean"
+        changes = UpsertTable(self.store, self._changes, columns, ["id"], ["commit_version", "change_id"])
+        version = self.store.notes(self.name)["version"]
+        self.store.publish_view(self.name, self._overlay(self.store.rows_name(self.name), rows.columns, version))
+        return changes
+
+    def _overlay(self, built: str, columns: Sequence[str], version: int | None) -> str:
+        listed = ", ".join(map(quoted, columns))
+        is_later = "true" if version is None else f"commit_version > {version:d}"
+        return f"""
+            WITH later AS (SELECT * FROM {self.store.name(self._changes)} WHERE {is_later})
+            SELECT {listed} FROM {built} LEFT ANTI JOIN later USING (id)
+            UNION ALL
+            SELECT {listed} FROM later WHERE NOT is_deleted"""

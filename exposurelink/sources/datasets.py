@@ -25,6 +25,7 @@ SCHEMAS = {
         "change_id bigint, id bigint, name string, change_type string, commit_version bigint, "
         "committed_at timestamp_ntz"
     ),
+    "company_change_vectors": "change_id bigint, embedding array<float>",
     "company_extract": "id bigint, name string, extracted_at timestamp_ntz",
     "master_entities": (
         "request_id bigint, master_entity string, requested_at timestamp_ntz, embedding array<float>"

@@ -1,11 +1,14 @@
 """Reading and publishing the tables of one catalog schema.
 
-Rows are always written to a new folder first, and the catalog is pointed at it afterwards. Readers thus
-never see half a result, a job may read the table that it replaces, and a stopped job can simply be run
-again. Nothing here deletes files; superseded folders are left to the schema's retention policy.
+Rows are always written to a new folder first, which becomes an external table ``<name>__<version>``. The published
+name is a view, which one catalog update then switches to that table, whatever its columns. Readers thus never see
+half a result or none, a job may read the table that it replaces, and a stopped job can simply be run again.
+Nothing here deletes files; superseded folders are left to the schema's retention policy.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import cached_property, partial
@@ -17,15 +20,13 @@ from pyspark.sql.types import StructType
 
 from exposurelink.sources.workspace import run_concurrently, shared_folder
 
+_NARROW_INTEGERS = ("tinyint", "smallint", "int")
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a column that a job needs, or holds it in another type."""
 
 
-class ManagedTable(ValueError):
-    """An output's name is taken by a table whose files the catalog would delete if it were replaced."""
-
-
 def quoted(*parts: str) -> str:
     """A dotted SQL name whose parts are safe to splice into a statement."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
@@ -68,11 +69,19 @@ class Store:
         return f"{self.location}/{label}.runs/{run_name()}"
 
     def exists(self, table: str) -> bool:
-        """Whether a table or view of this name has been published."""
-        return self.spark.catalog.tableExists(self.name(table))
+        """Whether a table or view of this name has been published. A stopped ``_take_over`` is completed first."""
+        if self.spark.catalog.tableExists(self.name(table)):
+            return True
+        incoming = self.name(f"{table}__incoming")
+        if is_waiting := self.spark.catalog.tableExists(incoming):
+            self.spark.sql(f"ALTER VIEW {incoming} RENAME TO {quoted(self.schema, table)}")
+        return is_waiting
 
     def read(self, table: str, columns: str | None = None) -> DataFrame:
-        """The table's rows; with ``columns`` in DDL form, just those, after checking their types."""
+        """The table's rows; with ``columns`` in DDL form, just those, after checking their types.
+
+        A narrower integer is accepted for a bigint.
+        """
         rows = self.spark.table(self.name(table))
         if columns is None:
             return rows
@@ -81,25 +90,44 @@ class Store:
         faults = [
             f"{name} should be {kind} but is {found.get(name, 'missing')}"
             for name, kind in wanted.items()
-            if found.get(name) != kind
+            if found.get(name) != kind and not (kind == "bigint" and found.get(name) in _NARROW_INTEGERS)
         ]
         if faults:
             raise SchemaMismatch(f"{self.name(table)}: {'; '.join(faults)}")
-        return rows.select(*wanted)
+        return rows.select(*(name if found[name] == kind else F.col(name).cast(kind) for name, kind in wanted.items()))
+
+    def notes(self, table: str) -> dict:
+        """What was noted when the table was published; empty if nothing was, or if there is no such table."""
+        version = _version_behind(table, self._details(table))
+        return json.loads(self._details(version).get("Comment") or "{}") if version else {}
+
+    def rows_name(self, table: str) -> str:
+        """The full SQL name of the table that holds the rows behind a published name."""
+        return self.name(_version_behind(table, self._details(table)) or table)
 
-    def attach(self, table: str, path: str, columns: str, partition_by: str | None = None) -> None:
+    def attach(self, table: str, path: str, columns: str, partition_by: str | None = None, comment: str = "") -> None:
         """Give existing Parquet files a table name."""
         partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE {self.name(table)} ({columns}) USING parquet {partitioning} LOCATION :path",
-            {"path": path},
+            f"CREATE TABLE {self.name(table)} ({columns}) USING parquet {partitioning} LOCATION :path COMMENT :comment",
+            {"path": path, "comment": comment},
         )
 
-    def publish(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace the table's rows and schema, and return the stored rows."""
+    def publish(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        notes: Mapping | None = None,
+        view: Callable[[str], str] | None = None,
+    ) -> DataFrame:
+        """Replace the table's rows, schema and ``notes`` in one step, and return the stored rows.
+
+        ``view`` may give the query that readers see, from the SQL name of the new rows.
+        """
         folder = self.new_folder(table)
         rows.write.parquet(folder, partitionBy=partition_by)
-        self._point(table, folder, rows, partition_by)
+        self._point(table, folder, rows, partition_by, notes, view)
         return self.read(table).select(*map(quoted, rows.columns))
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -127,7 +155,7 @@ class Store:
 
     def ensure_partitioned(self, table: str, columns: str, partition_by: str) -> None:
         """Create an empty partitioned table, unless it exists."""
-        if not self._output_details(table):
+        if not self.exists(table):
             self.attach(table, self.new_folder(table), columns, partition_by)
 
     def publish_partition(self, table: str, rows: DataFrame, column: str, value: int | date) -> None:
@@ -135,38 +163,80 @@ class Store:
         folder = self.new_folder(table)
         rows.drop(column).write.parquet(folder)
         if not self.exists(table):
-            self.attach(table, self.new_folder(table), _columns(rows.withColumn(column, F.lit(value))), column)
-        alter, partition = f"ALTER TABLE {self.name(table)}", f"PARTITION ({quoted(column)} = :value)"
+            self.publish(table, rows.withColumn(column, F.lit(value)).limit(0), column)
+        alter, partition = f"ALTER TABLE {self.rows_name(table)}", f"PARTITION ({quoted(column)} = :value)"
         arguments = {"value": value, "folder": folder}
         self.spark.sql(f"{alter} ADD IF NOT EXISTS {partition} LOCATION :folder", arguments)
         self.spark.sql(f"{alter} {partition} SET LOCATION :folder", arguments)
 
+    def forget_partition(self, table: str, partition: str) -> None:
+        """Take a partition, given as ``column=value``, out of an external table. Its files stay."""
+        if self._details(table).get("Type") == "EXTERNAL":
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP PARTITION ({partition})")
+
     def publish_view(self, view: str, query: str) -> None:
-        """Create or replace a view."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
-
-    def _point(self, table: str, folder: str, like: DataFrame, partition_by: str | None = None) -> None:
-        """Make the table read ``folder``: in one catalog update, unless its layout changes too."""
-        name = self.name(table)
-        if details := self._output_details(table):
-            is_plain_parquet = details.get("Provider") == "parquet" and "# Partition Information" not in details
-            if is_plain_parquet and not partition_by and self.read(table).dtypes == like.dtypes:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": folder})
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        self.attach(table, folder, _columns(like), partition_by)
+        """Create a view, or make an existing name show this query."""
+        kind = self._details(view).get("Type")
+        if kind in (None, "VIEW"):
+            self.spark.sql(f"{'ALTER' if kind else 'CREATE'} VIEW {self.name(view)} AS {query}")
+        else:
+            self._take_over(view, query)
+
+    def _point(
+        self,
+        table: str,
+        folder: str,
+        like: DataFrame,
+        partition_by: str | None = None,
+        notes: Mapping | None = None,
+        view: Callable[[str], str] | None = None,
+    ) -> None:
+        """Make the name read ``folder``."""
+        details = self._details(table)
+        is_plain_parquet = details.get("Provider") == "parquet" and "# Partition Information" not in details
+        if is_plain_parquet and not (partition_by or notes or view) and self._extend_in_place(table, folder, like):
+            return
+        version = f"{table}__{uuid4().hex[:12]}"
+        self.attach(version, folder, _columns(like), partition_by, json.dumps(notes or {}))
         if partition_by:
-            self.spark.catalog.recoverPartitions(name)
+            self.spark.catalog.recoverPartitions(self.name(version))
+        self.publish_view(table, view(self.name(version)) if view else f"SELECT * FROM {self.name(version)}")
+        superseded = _version_behind(table, details)
+        if superseded and self._details(superseded).get("Type") == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {self.name(superseded)}")
+
+    def _extend_in_place(self, table: str, folder: str, like: DataFrame) -> bool:
+        """Point someone else's Parquet table at the folder, if that keeps all its columns. It stays readable."""
+        old = self.read(table)
+        if not set(old.dtypes) <= set(like.dtypes):
+            return False
+        if added := _columns(like.drop(*old.columns)):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({added})")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION :folder", {"folder": folder})
+        return True
+
+    def _take_over(self, table: str, query: str) -> None:
+        """Put a view in the place of someone else's table, which is kept under another name.
+
+        Dropping a managed table would delete its files. No catalog swaps a table for a view in one step, so the
+        view waits under a name of its own, where ``exists`` finds it after a stop.
+        """
+        self.publish_view(f"{table}__incoming", query)
+        aside = quoted(self.schema, f"{table}_replaced_{uuid4().hex[:8]}")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {aside}")
+        self.exists(table)
 
-    def _output_details(self, table: str) -> dict[str, str]:
-        """What the catalog says of a table that is about to be changed; empty if there is none."""
+    def _details(self, table: str) -> dict[str, str]:
+        """What the catalog says of a table or view; empty if there is none."""
         if not self.exists(table):
             return {}
         description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
-        details = {row.col_name: row.data_type for row in description}
-        if details.get("Type") == "MANAGED":
-            raise ManagedTable(f"{self.name(table)} is a managed table; rename or drop it first")
-        return details
+        return {row.col_name: row.data_type for row in description}
+
+
+def _version_behind(table: str, details: Mapping[str, str]) -> str | None:
+    match = re.search(rf"`({re.escape(table)}__[0-9a-f]{{12}})`", details.get("View Text", ""), re.IGNORECASE)
+    return match and match[1]
 
 
 def _columns(rows: DataFrame) -> str:

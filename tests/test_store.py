@@ -1,17 +1,18 @@
 """Publishing tables so that reruns and stops do no harm, and the shared folder behind them."""
 
+import itertools
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from exposurelink.sources import batches
 from exposurelink.sources.batches import UpsertTable
-from exposurelink.sources.store import ManagedTable, SchemaMismatch
+from exposurelink.sources.store import SchemaMismatch
 from exposurelink.sources.workspace import materialize, shared_folder
-from tests.helpers import frame, rows_of
+from tests.helpers import Stopped, frame, rows_of
 
 
 def test_publishing_replaces_rows_and_schema_even_of_the_table_being_read(spark, store):
@@ -30,11 +31,43 @@ def test_a_write_that_fails_leaves_the_old_rows_readable(spark, store):
     assert rows_of(store.read("numbers")) == [(0,), (1,)]
 
 
-def test_a_table_whose_files_would_be_deleted_is_not_replaced(spark, store):
+def publish_until(store, table, rows, statements):
+    """Publish, but stop before running more SQL statements than this. Returns whether the publishing ended."""
+    run, left = store.spark.sql, iter(range(statements))
+
+    def limited(*arguments):
+        if next(left, None) is None:
+            raise Stopped
+        return run(*arguments)
+
+    with patch.object(store.spark, "sql", limited):
+        try:
+            store.publish(table, rows)
+        except Stopped:
+            return False
+    return True
+
+
+@pytest.mark.parametrize(("is_managed", "columns"), [(False, ["other"]), (True, ["id", "more"]), (True, ["other"])])
+def test_a_stop_at_any_catalog_call_leaves_the_old_or_the_new_rows(spark, store, is_managed, columns):
+    old, new = spark.range(0, 2, 1, 1), spark.range(0, 3, 1, 1).selectExpr(*(f"id AS {name}" for name in columns))
+    for statements in itertools.count():
+        table = f"numbers{statements}"
+        old.write.saveAsTable(store.name(table)) if is_managed else store.publish(table, old)
+        is_done = publish_until(store, table, new, statements)
+        if is_managed and "id" not in columns:
+            assert store.exists(table)
+        assert spark.table(store.name(table)).count() in (2, 3)
+        if is_done:
+            break
+    assert (store.read(table).columns, store.read(table).count()) == (columns, 3)
+
+
+def test_a_managed_table_that_is_replaced_keeps_its_rows_under_another_name(spark, store):
     spark.range(2).write.saveAsTable(store.name("numbers"))
-    with pytest.raises(ManagedTable):
-        store.publish("numbers", spark.range(5).toDF("other"))
-    assert rows_of(store.read("numbers")) == [(0,), (1,)]
+    store.publish("numbers", spark.range(1).toDF("other"), notes={"by": "test"})
+    [aside] = [table.name for table in spark.catalog.listTables(store.schema) if "_replaced_" in table.name]
+    assert (rows_of(store.read(aside)), store.notes("numbers")) == ([(0,), (1,)], {"by": "test"})
 
 
 def test_a_partition_is_replaced_without_touching_the_others(spark, store):
