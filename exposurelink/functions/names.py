@@ -47,11 +47,6 @@ def name_grams(norm: Column | str) -> Column:
     return F.coalesce(F.sort_array(F.array_distinct(windows)), F.array())
 
 
-def gram_hashes(grams: Column | str) -> Column:
-    """The grams as 64-bit hashes, which are half the size and intersect several times faster."""
-    return F.transform(grams, lambda gram: F.xxhash64(gram))
-
-
 def gram_similarity(left: Column, right: Column) -> Column:
     """Grams in both sets divided by grams in either."""
     summed_sizes = F.size(left) + F.size(right)

@@ -1,128 +1,76 @@
-"""Blocking: the signatures under which similar names meet in an equi-join.
+"""Blocking: the signatures under which similar names meet. Two names are compared only if they share one."""
 
-Two names are compared only if they share a signature. A blocking is set up once for the stored names and
-the least similarity of interest; tasks then apply it to their own batches of names.
-"""
-
-import math
 import sys
-from typing import NamedTuple, Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Tasks carry these classes with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from exposurelink.operators.gram_math import SLACK, GramSets, Postings, places
 
-NAMES_PER_BATCH = 8192
+# Tasks carry this class with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Gram frequencies are counted in this many hash slots, so the table that tasks receive has a fixed size.
 FREQUENCY_SLOTS = 1 << 16
 
-# Comparisons grow with the product of the two sides, signatures only with their sum. From these numbers
-# of queries on, more selective signatures save more than their greater number costs.
-GRAM_PAIRS_FROM = 150_000
-LONG_BANDS_FROM = 1_000_000
-
 # Only grams of one class are paired. More classes give fewer pairs but reach further into common grams.
 GRAM_CLASSES = 3
 
 # A name with more grams than this would have too many pairs, and keeps single grams as its signatures.
 MAX_PAIRED_GRAMS = 128
 
-# The chance that MinHash misses a pair right at the threshold; it falls steeply above it.
-MISS_RATE_AT_THRESHOLD = 0.12
-
-# Keeps floating-point error from tightening a bound.
-SLACK = 1e-9
-
-
-class Postings(NamedTuple):
-    """One element per name and signature.
-
-    ``rows`` is the name's place in its batch. ``max_overlaps`` is the most grams that it can share with a
-    partner that it meets under none of its earlier signatures.
-    """
-
-    rows: np.ndarray
-    signatures: np.ndarray
-    max_overlaps: np.ndarray
-
-
-class Blocking(Protocol):
-    """A way of giving names their signatures."""
-
-    def __init__(self, names: DataFrame, threshold: float): ...
-
-    def sign(self, hashes: np.ndarray, sizes: np.ndarray, query_count: int) -> Postings:
-        """Post a batch of names, given their gram hashes end to end and how many of them each has."""
-
 
 class RareGrams:
-    """Exact blocking by prefix filtering: no pair that reaches the threshold is missed.
+    """Exact blocking by prefix filtering, for batches of up to 32,768 names: no pair that reaches its floor is missed.
 
-    With all grams in one order, rarest first, a name that shares the fraction ``threshold`` of its grams
-    with another must share one of its first ``1 - threshold``. Common grams thus seldom become keys.
+    With all grams in one order, rarest in the stored names first, a name that shares the fraction ``floor`` of its
+    grams with another must share one of its first ``1 - floor``. Common grams thus seldom become keys.
 
     There are only some thousand different grams, so in a large join even the rare ones are crowded. Pairs
     of grams are used then: among any ``GRAM_CLASSES + 1`` shared grams, two are of the same class.
     """
 
-    def __init__(self, names: DataFrame, threshold: float):
-        grams = names.select(F.explode("gram_hashes").alias("gram"))
-        slots, counts = grams.groupBy(F.pmod("gram", F.lit(FREQUENCY_SLOTS))).count().toArrow().columns
-        frequency = np.bincount(slots.to_numpy(), counts.to_numpy(), FREQUENCY_SLOTS)
-        self._rarity = frequency.argsort(kind="stable").argsort().astype(np.uint16)
-        self._least_share = threshold - SLACK
-
-    def sign(self, hashes: np.ndarray, sizes: np.ndarray, query_count: int) -> Postings:
-        """Post each name under its rarest grams, or in a large join under pairs of them."""
-        rows, size = np.repeat(np.arange(len(sizes)), sizes), np.repeat(sizes, sizes)
-        rarity = self._rarity[hashes % FREQUENCY_SLOTS].astype(np.int64)
+    def __init__(self, names: DataFrame):
+        def count(batches):
+            counts = np.zeros(FREQUENCY_SLOTS, np.int64)
+            for batch in batches:
+                np.add.at(counts, GramSets(batch["norm_name"].to_pylist()).hashes % FREQUENCY_SLOTS, 1)
+            yield pa.record_batch({"slot": np.flatnonzero(counts), "uses": counts[counts > 0]})
+
+        counted = names.select("norm_name").mapInArrow(count, "slot bigint, uses bigint")
+        slots, uses = counted.groupBy("slot").sum("uses").toArrow().columns
+        self._frequency = np.bincount(slots.to_numpy(), uses.to_numpy(), FREQUENCY_SLOTS).astype(np.float32)
+        self._rarity = self._frequency.argsort(kind="stable").argsort().astype(np.uint16)
+        self.gram_count = int(uses.to_numpy().sum())
+
+    def crowds(self, names: GramSets, floors: np.ndarray) -> np.ndarray:
+        """About how many stored names each name would meet under single grams."""
+        posted = self.sign(names, floors, np.zeros(len(floors), bool))
+        return np.bincount(posted.rows, np.sort(self._frequency)[posted.signatures >> 32], len(floors))
+
+    def sign(self, names: GramSets, floors: np.ndarray, by_pairs: np.ndarray, keep_single: bool = False) -> Postings:
+        """Post each name under its rarest grams or, where ``by_pairs``, under pairs of them; or else under both."""
+        rows, size = names.rows, names.sizes[names.rows]
+        rarity = self._rarity[names.hashes % FREQUENCY_SLOTS].astype(np.int64)
         # Row, rarity and hash are packed into one integer, so that a single sort orders every name's grams.
-        packed = np.sort(rows << 48 | rarity << 32 | (hashes >> 32) % (1 << 32))
-        grams, remaining = packed % (1 << 48), size - _places(sizes)
-        least_overlap = size * self._least_share
-        single = remaining >= least_overlap
-        if query_count < GRAM_PAIRS_FROM:
-            return Postings(rows[single], grams[single], remaining[single])
+        packed = np.sort(rows << 48 | rarity << 32 | (names.hashes >> 32) % (1 << 32))
+        grams, least_share = Postings(rows, packed % (1 << 48), places(names.sizes)), floors[rows] - SLACK
+        spare = size - size * least_share - grams.skipped
         # Single grams stay where a partner may share too few grams to make a pair, or be too long for pairs.
-        single &= (least_overlap <= GRAM_CLASSES) | (size >= MAX_PAIRED_GRAMS * self._least_share)
-        paired = (remaining + GRAM_CLASSES >= least_overlap) & (size <= MAX_PAIRED_GRAMS)
-        pairs = _gram_pairs(rows[paired], grams[paired], remaining[paired] + GRAM_CLASSES)
-        return Postings(*map(np.concatenate, zip((rows[single], grams[single], remaining[single]), pairs)))
-
+        needs_single = (size * least_share <= GRAM_CLASSES) | (size >= MAX_PAIRED_GRAMS * least_share)
+        single = grams.take((spare >= 0) & (keep_single | ~by_pairs[rows] | needs_single))
+        pairs = _gram_pairs(grams.take((spare >= -GRAM_CLASSES) & by_pairs[rows] & (size <= MAX_PAIRED_GRAMS)))
+        return Postings(*map(np.concatenate, zip(single, pairs)))
 
-class MinHashBands:
-    """Approximate blocking by banded MinHash: far fewer comparisons, and a few weak pairs missed."""
 
-    def __init__(self, names: DataFrame, threshold: float):
-        self._threshold = threshold
-
-    def sign(self, hashes: np.ndarray, sizes: np.ndarray, query_count: int) -> Postings:
-        """Post each name under enough bands to keep to ``MISS_RATE_AT_THRESHOLD``."""
-        band_size = 3 if query_count >= LONG_BANDS_FROM else 2
-        collision = min(self._threshold**band_size, 1 - MISS_RATE_AT_THRESHOLD)
-        band_count = math.ceil(math.log(MISS_RATE_AT_THRESHOLD) / math.log(1 - collision))
-        multipliers = np.random.default_rng(0).integers(1 << 63, size=(band_count, band_size)) | 1
-        starts = np.cumsum(sizes) - sizes
-        bands = [sum(np.minimum.reduceat(hashes * factor, starts) for factor in band) for band in multipliers]
-        rows = np.tile(np.arange(len(sizes)), band_count)
-        return Postings(rows, np.concatenate(bands), sizes[rows])
-
-
-def _gram_pairs(rows: np.ndarray, grams: np.ndarray, max_overlaps: np.ndarray) -> Postings:
+def _gram_pairs(grams: Postings) -> Postings:
     """Combine each of a name's ordered grams with every earlier one of its class."""
-    groups = rows * GRAM_CLASSES + grams % GRAM_CLASSES
+    groups = grams.rows * GRAM_CLASSES + grams.signatures % GRAM_CLASSES
     order = groups.argsort(kind="stable")
-    earlier_counts = _places(np.bincount(groups))
+    earlier_counts = places(np.bincount(groups))
     later = np.repeat(np.arange(len(order)), earlier_counts)
-    first, second = order[later - 1 - _places(earlier_counts)], order[later]
-    return Postings(rows[second], grams[first] << 15 ^ grams[second], max_overlaps[second])
-
-
-def _places(lengths: np.ndarray) -> np.ndarray:
-    """0, 1, 2, ... within each of consecutive runs of these lengths."""
-    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    first, second = grams.take(order[later - 1 - places(earlier_counts)]), grams.take(order[later])
+    signatures = (first.signatures << 15 ^ second.signatures) | -(1 << 63)
+    return Postings(second.rows, signatures, np.maximum(second.skipped - GRAM_CLASSES, 0))

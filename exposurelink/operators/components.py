@@ -2,15 +2,20 @@
 
 import itertools
 import math
+import sys
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposurelink.operators.joins import salted_join
 from exposurelink.sources.workspace import materialize
 
+# Tasks carry ``merged_roots`` with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # How many edges a task joins up in memory at a time.
 EDGES_PER_TASK = 1_000_000
 
@@ -38,6 +43,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         size = edges.count()
 
 
+def merged_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's least linked node, given that before some further edges within one task."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _merge_step(edges: DataFrame, size: int, seed: int) -> DataFrame:
     """Join up even shares of the edges separately; a node then takes the first group that it was put in."""
     scramble = np.random.default_rng(seed).integers(1 << 64, dtype=np.uint64) | np.uint64(1)
@@ -51,11 +65,7 @@ def _merge_step(edges: DataFrame, size: int, seed: int) -> DataFrame:
             (ends.view(np.uint64) * scramble).view(np.int64), return_index=True, return_inverse=True
         )
         nodes, (a, b) = ends.ravel()[first], places.reshape(ends.shape)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = merged_roots(np.arange(len(nodes)), a, b)
         yield pa.record_batch({"node": nodes, "group": nodes[root], "priority": priority[root]})
 
     shares = edges.repartition(max(1, math.ceil(size / EDGES_PER_TASK)), "a", "b")

@@ -1,9 +1,9 @@
 """Finding companies that the register may list more than once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exposurelink.functions.names import gram_hashes, name_grams, norm_name
+from exposurelink.functions.names import norm_name
 from exposurelink.operators.components import connected_components
 from exposurelink.operators.joins import salted_join
 from exposurelink.operators.rows import with_computed
@@ -16,14 +16,10 @@ DUPLICATE_THRESHOLD = 0.75
 
 def near_duplicates(companies: DataFrame, threshold: float = DUPLICATE_THRESHOLD) -> DataFrame:
     """Every pair of different normal forms that are near-identical; each stands for all its ids."""
-
-    def side(suffix: str) -> Column:
-        return F.struct(*(F.col(f"{name}_{suffix}").alias(name) for name in ("id", "norm_name", "count")))
-
-    a, b = F.least(side("a"), side("b")), F.greatest(side("a"), side("b"))
+    a, b = F.least("a", "b"), F.greatest("a", "b")
     forms = _normal_forms(with_computed(companies, "norm_name", norm_name("name")))
     return (
-        SimilarityJoin(forms, threshold)
+        SimilarityJoin(forms.select("id", "norm_name", "count"), threshold)
         .pairs_within()
         .select(a["id"], b["id"], a["norm_name"], b["norm_name"], a["count"], b["count"], "similarity")
         .toDF("id_a", "id_b", "name_a", "name_b", "count_a", "count_b", "similarity")
@@ -34,7 +30,7 @@ def name_clusters(companies: DataFrame, threshold: float = DUPLICATE_THRESHOLD)
     """Group the companies that chains of near-identical names link; the smallest id is canonical."""
     named = materialize(companies.select("id", "name", norm_name("name").alias("norm_name")))
     forms = _normal_forms(named)
-    links = SimilarityJoin(forms, threshold).pairs_within().select("id_a", "id_b").toDF("a", "b")
+    links = SimilarityJoin(forms.select("id", "norm_name"), threshold).spanning_links()
     components = connected_components(links).toDF("id", "component")
     forms = forms.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     clusters = (
@@ -63,5 +59,4 @@ def _normal_forms(named: DataFrame) -> DataFrame:
         named.where(F.col("norm_name").isNotNull())
         .groupBy("norm_name")
         .agg(F.min("id").alias("id"), F.min_by("name", "id").alias("name"), F.count("*").alias("count"))
-        .withColumn("gram_hashes", gram_hashes(name_grams("norm_name")))
     )

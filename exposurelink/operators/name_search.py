@@ -1,16 +1,12 @@
 """The name index over the company register, and searching it by spelling."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exposurelink.functions.names import gram_hashes, name_grams, norm_name
-from exposurelink.operators.blocking import Blocking, MinHashBands, RareGrams
+from exposurelink.functions.names import name_grams, norm_name
 from exposurelink.operators.joins import salted_join
-from exposurelink.operators.rows import in_rank_order, spread, top_per_group, with_computed
-from exposurelink.operators.similarity import SimilarityJoin
+from exposurelink.operators.rows import top_per_group, with_computed
+from exposurelink.operators.similarity import NearestNames
 from exposurelink.sources.workspace import materialize
 from exposurelink.vocabulary import DEFAULT_CANDIDATES
 
@@ -18,11 +14,8 @@ from exposurelink.vocabulary import DEFAULT_CANDIDATES
 MATCH_THRESHOLD = 0.5
 WIDE_THRESHOLD = 0.3
 
-# Names that share only a trade word ('Textiles') often reach the wide threshold, but seldom this one.
-ABOVE_COMMON_WORD = 0.38
-
-# In an index with fewer entries, weak hits are too few to be worth a pass that avoids them.
-CROWDED_FROM = 500_000
+# The wide search misses no hit from this similarity on.
+WIDE_CERTAIN_FROM = 0.6
 
 
 def index_names(companies: DataFrame) -> DataFrame:
@@ -35,9 +28,6 @@ class NameSearch:
 
     Ties go to the smaller id, so of the companies that share a normal form only the first ``count`` can
     ever be hits. Each distinct normal form among the queries is searched once.
-
-    A crowded index is searched at the descending thresholds ``strict_first`` beforehand. A name that has
-    ``count`` hits there is done, and its far more numerous weaker hits are never scored.
     """
 
     def __init__(
@@ -45,33 +35,21 @@ class NameSearch:
         index: DataFrame,
         count: int = DEFAULT_CANDIDATES,
         threshold: float = MATCH_THRESHOLD,
-        blocking: type[Blocking] = RareGrams,
-        strict_first: Sequence[float] = (),
+        certain_from: float | None = None,
     ):
-        named = index.where(F.col("norm_name").isNotNull()).withColumn("gram_hashes", gram_hashes("grams"))
-        entries = materialize(top_per_group(named, ["norm_name"], ["id"], count).select("id", "name", "gram_hashes"))
-        if strict_first and entries.count() < CROWDED_FROM:
-            strict_first = ()
-        self._count = count
-        self._strict_joins = [SimilarityJoin(entries, strict, blocking) for strict in strict_first]
-        self._join = SimilarityJoin(entries, threshold, blocking)
+        named = index.select("id", "name", "norm_name").where(F.col("norm_name").isNotNull())
+        entries = materialize(top_per_group(named, ["norm_name"], ["id"], count).drop("rank"))
+        self._nearest = NearestNames(entries, count, threshold, certain_from or threshold)
 
     @classmethod
     def wide(cls, index: DataFrame, count: int = DEFAULT_CANDIDATES) -> "NameSearch":
-        """An approximate search that also returns weak hits."""
-        return cls(index, count, WIDE_THRESHOLD, MinHashBands, [ABOVE_COMMON_WORD])
+        """An approximate search that also returns most weak hits, with fewer comparisons than the exact one."""
+        return cls(index, count, WIDE_THRESHOLD, WIDE_CERTAIN_FROM)
 
     def with_hits(self, requests: DataFrame) -> DataFrame:
         """Add ``hits``, the ranked ``(rank, company_id, candidate, similarity)`` of ``master_entity``."""
         asked = materialize(requests.withColumn("norm_name", norm_name("master_entity")))
-        forms = spread(asked.select("norm_name").dropna().distinct(), "norm_name")
-        numbered = forms.withColumn("id", F.monotonically_increasing_id())
-        queries = materialize(numbered.withColumn("gram_hashes", gram_hashes(name_grams("norm_name"))))
-        settled = []
-        for join in self._strict_joins:
-            settled.append(materialize(self._best_hits(join, queries).where(F.size("hits") == self._count)))
-            queries = materialize(queries.join(settled[-1], "norm_name", "left_anti"))
-        hits = reduce(lambda first, second: first.union(second), settled, self._best_hits(self._join, queries))
+        hits = self._nearest.hits(materialize(asked.select("norm_name").dropna().distinct()))
         joined = salted_join(asked, hits, "norm_name", requests.columns, "left")
         return joined.select(*requests.columns, F.coalesce("hits", F.array()).alias("hits"))
 
@@ -84,14 +62,3 @@ class NameSearch:
             F.col("hits.company_id").alias("candidate_ids"),
             failure.alias("error_text"),
         )
-
-    def _best_hits(self, join: SimilarityJoin, queries: DataFrame) -> DataFrame:
-        pairs = join.pairs_with(queries).withColumnsRenamed(
-            {"norm_name_a": "norm_name", "id_b": "company_id", "name_b": "candidate"}
-        )
-        return (
-            top_per_group(pairs, ["id_a"], [F.desc("similarity"), "company_id"], self._count)
-            .groupBy("id_a", "norm_name")
-            .agg(in_rank_order("company_id", "candidate", "similarity").alias("hits"))
-            .drop("id_a")
-        )

@@ -1,108 +1,163 @@
 """The join of names on the similarity of their gram sets."""
 
 import math
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exposurelink.functions.names import gram_similarity
-from exposurelink.operators.blocking import NAMES_PER_BATCH, SLACK, Blocking, RareGrams
-from exposurelink.operators.joins import fits_broadcast, key_sample, salted_join, tiles
-from exposurelink.operators.rows import spread, with_computed
+from exposurelink.operators.blocking import RareGrams
+from exposurelink.operators.gram_math import GramSets, Tile
+from exposurelink.operators.joins import tiles
 from exposurelink.sources.workspace import materialize
 
-MAX_BITMAP_WORDS = 8
+NAMES_PER_BATCH = 8192
+
+# Signatures are dealt into one shard for about this many stored grams. A task compares a shard's names, or a tile
+# of them if either side has more than the second number.
+GRAMS_PER_SHARD = 50_000
+NAMES_PER_TILE_SIDE = 150_000
+
+# The next two numbers choose between plans with the same result. From so many stored grams on, pairs of grams save
+# more comparisons than their greater number costs.
+GRAM_PAIRS_FROM = 50_000_000
+
+# A name that would meet more partners than this first finds out how good its hits are at least.
+SCOUTING_FROM = 20_000
 
 
 class SimilarityJoin:
     """Finds the ``names`` whose gram similarity to other names reaches ``threshold``.
 
-    Every input has a unique ``id`` and non-empty ``gram_hashes``, and should be materialized, as it is read
-    several times. In the results, the columns of a pair's two sides end in ``_a`` and ``_b``.
-
-    A name is posted under each signature that ``blocking`` gives it, as a few numbers and a bitmap of its
-    grams. Bounds on the overlap discard nearly all pairs inside the join on signatures, without losing any
-    that reach the threshold. The rest are scored on their whole gram sets.
+    ``names`` has a unique ``id`` and a ``norm_name`` that is not null, and should be materialized. A name travels
+    once to each shard that holds any of its signatures. Pairs are bounded and scored there, and only what a result
+    needs of them is ever shuffled.
     """
 
-    def __init__(self, names: DataFrame, threshold: float, blocking: type[Blocking] = RareGrams):
+    def __init__(self, names: DataFrame, threshold: float):
         if not 0 < threshold <= 1:
             raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
         self._names = names
-        self._threshold = threshold
-        self._blocking = blocking(names, threshold)
-        # The lower the threshold, the less it stands out from chance overlap, and the more bits it takes.
-        self._bitmap_words = min(math.ceil(1 / threshold**2), MAX_BITMAP_WORDS)
-
-    def pairs_with(self, queries: DataFrame) -> DataFrame:
-        """Each query (side a) with each similar stored name (side b), and their ``similarity``."""
-        query_count = queries.count()
-        return self._scored(self._candidates(self._postings(queries, "a", query_count), query_count), queries)
+        self._threshold = float(threshold)
+        self._blocking = RareGrams(names)
+        self._has_pairs = self._blocking.gram_count >= GRAM_PAIRS_FROM
 
     def pairs_within(self) -> DataFrame:
-        """Each unordered pair of similar stored names once."""
-        query_count = self._names.count()
-        postings = self._postings(self._names, "a", query_count)
-        size_a, size_b = F.col("size_a"), F.col("size_b")
-        # Side a is the shorter name, so it needs only the signatures under which it can meet a longer one.
-        asked = postings.where(F.col("max_overlap_a") >= self._least_overlap(2 * size_a))
-        is_ordered = (size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
-        return self._scored(self._candidates(asked, query_count).where(is_ordered), self._names)
-
-    def _candidates(self, asked: DataFrame, query_count: int) -> DataFrame:
-        """The stored names that share a signature with ``asked`` postings and may overlap enough."""
-        asked, stored = materialize(asked), self._postings(self._names, "b", query_count)
-        if fits_broadcast(asked):
-            # Sorting puts a signature's postings next to each other in the hash table's memory.
-            pairs = stored.join(F.broadcast(asked.sortWithinPartitions("signature")), "signature")
-        else:
-            samples = key_sample(asked), self._postings(key_sample(self._names), "b", query_count)
-            asked, stored, keys = tiles(asked, stored, "signature", ("id_a", "id_b"), samples)
-            # Spark underestimates exploded inputs and might otherwise broadcast one of them.
-            pairs = stored.hint("merge").join(asked, keys)
-        summed_sizes = F.col("size_a") + F.col("size_b")
-        needed = self._least_overlap(summed_sizes)
-        # Each bit that only one side has set stands for a gram that the other lacks.
-        unshared = sum(
-            F.bit_count(F.col(f"bits{word}_a").bitwiseXOR(F.col(f"bits{word}_b"))) for word in range(self._bitmap_words)
+        """Each unordered pair of similar names once: their rows as ``a`` and ``b``, and their ``similarity``."""
+        threshold, columns, row = self._threshold, self._names.columns, self._names.schema.simpleString()
+
+        def compare(asked: pa.Table, stored: pa.Table) -> pa.Table:
+            ids = np.concatenate([asked["id"], stored["id"]])
+            left, right, scores = Tile(asked, stored).similar_pairs(ids, threshold)
+            a, b = (side.select(columns).to_struct_array() for side in (asked, stored))
+            return pa.table({"a": a.take(left), "b": b.take(right), "similarity": scores})
+
+        return self._within(compare, f"a {row}, b {row}, similarity double").distinct()
+
+    def spanning_links(self) -> DataFrame:
+        """Pairs of ids ``(a, b)`` that connect the same names as all similar pairs do, and are linear in number."""
+        threshold = self._threshold
+
+        def compare(asked: pa.Table, stored: pa.Table) -> pa.Table:
+            links = Tile(asked, stored).spanning_links(np.concatenate([asked["id"], stored["id"]]), threshold)
+            return pa.table(list(links), ["a", "b"])
+
+        return self._within(compare, "a bigint, b bigint")
+
+    def _within(self, compare: Callable, schema: str) -> DataFrame:
+        posted = self._post(self._names, self._has_pairs)
+        return _in_tiles(posted, posted.toDF(*posted.columns), compare, schema)
+
+    def _post(self, names: DataFrame, by_pairs: bool, keep_single: bool = False, min_crowd: int = 0) -> DataFrame:
+        """One stored row per name and ``shard``, with the name's ``signatures`` there and their ``skipped`` grams.
+
+        A name with a ``floor`` above the threshold needs so few single grams that it keeps to those. With
+        ``min_crowd``, only names that would meet so many partners are posted.
+        """
+        blocking, threshold, batch_size = self._blocking, self._threshold, NAMES_PER_BATCH
+        shard_count = blocking.gram_count // GRAMS_PER_SHARD + 1
+
+        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (part for whole in batches for part in pa.table(whole).to_batches(batch_size)):
+                grams = GramSets(batch["norm_name"].to_pylist())
+                floors = batch["floor"].to_numpy() if "floor" in batch.schema.names else np.full(len(batch), threshold)
+                posted = blocking.sign(grams, floors, by_pairs & (floors == threshold), keep_single)
+                if min_crowd:
+                    posted = posted.take((blocking.crowds(grams, floors) >= min_crowd)[posted.rows])
+                keys = posted.rows * shard_count + posted.signatures % shard_count
+                order = keys.argsort()
+                keys, starts = np.unique(keys[order], return_index=True)
+                offsets, posted = np.append(starts, len(order)), posted.take(order)
+                lists = (pa.ListArray.from_arrays(offsets, values) for values in (posted.signatures, posted.skipped))
+                columns = [*batch.take(keys // shard_count).columns, keys % shard_count, *lists]
+                yield pa.record_batch(columns, [*batch.schema.names, "shard", "signatures", "skipped"])
+
+        added = "shard bigint, signatures array<bigint>, skipped array<bigint>"
+        return materialize(names.mapInArrow(post, f"{names.schema.toNullable().toDDL()}, {added}"))
+
+
+class NearestNames(SimilarityJoin):
+    """Finds the ``count`` stored names, which also have a ``name``, that are most similar to each of many others.
+
+    No hit from ``certain_from`` on is missed. If that lies above the threshold, a weaker hit is found only if it
+    shares one of the rarest grams or is among the most promising partners under another. The stored names are
+    posted once for all searches, and no name's hits depend on which others are searched with it.
+    """
+
+    def __init__(self, names: DataFrame, count: int, threshold: float, certain_from: float):
+        super().__init__(names, threshold)
+        self._count = count
+        self._certain_from = certain_from
+        self._has_pairs &= certain_from <= threshold
+
+    def hits(self, forms: DataFrame) -> DataFrame:
+        """The ranked ``hits`` of each distinct ``norm_name`` that has any. ``forms`` should be materialized.
+
+        In a family of similar names nearly every pair reaches the threshold. So a name with many partners scouts
+        the most promising ones first, and is then searched only for hits as good as the last of those.
+        """
+        floor = F.lit(self._threshold)
+        scouts = self._post(forms.withColumn("floor", floor), by_pairs=False, min_crowd=SCOUTING_FROM)
+        if not scouts.isEmpty():
+            last = F.get("hits", self._count - 1)["similarity"]
+            forms = forms.join(self._best(scouts, math.inf).where(last >= self._certain_from), "norm_name", "left")
+            floor = F.coalesce(last, floor)
+        asked = self._post(forms.select("norm_name", floor.alias("floor")), self._has_pairs)
+        return self._best(asked, self._certain_from)
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return self._post(self._names, self._has_pairs, keep_single=True)
+
+    def _best(self, asked: DataFrame, certain_from: float) -> DataFrame:
+        count = self._count
+
+        def compare(asked: pa.Table, stored: pa.Table) -> pa.Table:
+            stored = stored.sort_by("id")
+            left, right, scores = Tile(asked, stored).best_partners(asked["floor"].to_numpy(), certain_from, count)
+            partners = {name: stored[name].take(right) for name in ("id", "name")}
+            return pa.table({"norm_name": asked["norm_name"].take(left), **partners, "similarity": scores})
+
+        schema = f"norm_name string, id {dict(self._names.dtypes)['id']}, name string, similarity double"
+        best_first = F.sort_array(F.collect_set(F.struct(-F.col("similarity"), "id", "name", "similarity")))
+        ranked = F.transform(
+            F.slice(best_first, 1, count),
+            lambda hit, place: F.struct(
+                (place + 1).alias("rank"),
+                hit["id"].alias("company_id"),
+                hit["name"].alias("candidate"),
+                hit["similarity"].alias("similarity"),
+            ),
         )
-        is_in_reach = (F.col("max_overlap_a") >= needed) & (F.col("max_overlap_b") >= needed)
-        return pairs.where(is_in_reach & (summed_sizes - unshared >= 2 * needed))
-
-    def _least_overlap(self, summed_sizes: Column) -> Column:
-        return summed_sizes * (self._threshold / (1 + self._threshold) - SLACK)
-
-    def _postings(self, names: DataFrame, side: str, query_count: int) -> DataFrame:
-        """One row per name and ``signature``; the other columns carry the side's suffix."""
-        blocking, words = self._blocking, self._bitmap_words
-        columns = ["signature", "max_overlap", "id", "size", *(f"bits{word}" for word in range(words))]
-
-        def post(batches):
-            for batch in (part for whole in batches for part in pa.table(whole).to_batches(NAMES_PER_BATCH)):
-                hashes = batch["gram_hashes"].flatten().to_numpy()
-                sizes = batch["gram_hashes"].value_lengths().to_numpy().astype(np.int64)
-                bitmaps = np.zeros((len(sizes), 64 * words), bool)
-                bitmaps[np.repeat(np.arange(len(sizes)), sizes), (hashes >> 16) % (64 * words)] = True
-                postings = blocking.sign(hashes, sizes, query_count)
-                # In this order a signature's partners stay in the processor's cache during the join.
-                by_signature = postings.signatures.argsort()
-                rows, signatures, max_overlaps = (column[by_signature] for column in postings)
-                per_name = batch["id"].to_numpy(), sizes, *np.packbits(bitmaps, axis=1).view(np.int64).T
-                yield pa.record_batch([signatures, max_overlaps, *(column[rows] for column in per_name)], columns)
-
-        posted = names.select("id", "gram_hashes").mapInArrow(post, ", ".join(f"{name} bigint" for name in columns))
-        return _suffixed(posted, side).withColumnRenamed(f"signature_{side}", "signature")
-
-    def _scored(self, candidates: DataFrame, queries: DataFrame) -> DataFrame:
-        """One name may be a candidate for a large share of the other side, so both look-ups are salted."""
-        ids = materialize(spread(candidates.select("id_a", "id_b").distinct(), "id_a", "id_b"))
-        pairs = salted_join(ids, _suffixed(self._names, "b"), "id_b", ["id_a"])
-        pairs = salted_join(pairs, _suffixed(queries, "a"), "id_a", ["id_b"], sample_from=ids)
-        scored = with_computed(pairs, "similarity", gram_similarity(F.col("gram_hashes_a"), F.col("gram_hashes_b")))
-        return scored.where(F.col("similarity") >= self._threshold)
-
-
-def _suffixed(rows: DataFrame, side: str) -> DataFrame:
-    return rows.toDF(*(f"{name}_{side}" for name in rows.columns))
+        return _in_tiles(asked, self._stored, compare, schema).groupBy("norm_name").agg(ranked.alias("hits"))
+
+
+def _in_tiles(asked: DataFrame, stored: DataFrame, compare: Callable, schema: str) -> DataFrame:
+    def compare_filled(left: pa.Table, right: pa.Table) -> pa.Table:
+        return compare(left, right) if left.num_rows and right.num_rows else pa.table({})
+
+    asked, stored, keys = tiles(asked, stored, "shard", ("norm_name", "id"), rows_per_side=NAMES_PER_TILE_SIDE)
+    return asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(compare_filled, schema)

@@ -58,6 +58,11 @@ def sample_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory, spark):
     return write_datasets(tmp_path_factory.mktemp("awkward"), **awkward.TABLES)

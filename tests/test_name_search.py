@@ -6,9 +6,10 @@ import re
 
 import pytest
 
-from exposurelink.operators import blocking, components, name_search
+from exposurelink.operators import components, gram_math
+from exposurelink.operators import similarity as joining
 from exposurelink.operators.components import connected_components
-from exposurelink.operators.duplicates import near_duplicates
+from exposurelink.operators.duplicates import name_clusters, near_duplicates
 from exposurelink.operators.name_search import NameSearch, index_names
 from exposurelink.plans import search, search_sql
 from tests import awkward
@@ -38,18 +39,25 @@ def crowded_names(seed, count):
     return short + long
 
 
-@pytest.fixture(params=["single grams, broadcast", "single grams, tiled", "gram pairs, tiled"])
+@pytest.fixture(params=["single grams", "single grams, tiled", "gram pairs, tiled"])
 def any_join_size(request, monkeypatch):
     if "tiled" in request.param:
-        request.getfixturevalue("hot_keys")
-    if "pairs" in request.param:
-        monkeypatch.setattr(blocking, "GRAM_PAIRS_FROM", 0)
+        request.getfixturevalue("large_join")
+    monkeypatch.setattr(joining, "GRAM_PAIRS_FROM", 0 if "pairs" in request.param else 10**9)
 
 
-def assert_search_equals_brute_force(spark, **options):
+@pytest.fixture
+def large_join(hot_keys, monkeypatch):
+    """Make small inputs take every turn of a large join: shards, tiles, steps, scouting and pairs of grams."""
+    for name, value in dict(GRAMS_PER_SHARD=2500, NAMES_PER_TILE_SIDE=250, SCOUTING_FROM=99, GRAM_PAIRS_FROM=0).items():
+        monkeypatch.setattr(joining, name, value)
+    monkeypatch.setattr(gram_math, "PAIRS_PER_STEP", 500)
+
+
+def test_the_search_misses_no_hit(spark, any_join_size):
     names = list(enumerate(crowded_names(1, 400) + awkward.NAMES + ["Karo Bank"] * 200))
     asked = list(enumerate(crowded_names(2, 150) + awkward.ASKED + ["karo bank"] * 80))
-    prepared = NameSearch(index_names(frame(spark, "id bigint, name string", names)), count=7, **options)
+    prepared = NameSearch(index_names(frame(spark, "id bigint, name string", names)), count=7)
     hits = prepared.with_hits(frame(spark, "request_id bigint, master_entity string", asked))
 
     stored, expected = [(company, name, grams(name)) for company, name in names], []
@@ -60,13 +68,34 @@ def assert_search_equals_brute_force(spark, **options):
     assert_same_rows(rows_of(hits.selectExpr("request_id", "inline(hits)")), expected)
 
 
-def test_the_search_misses_no_hit(spark, any_join_size):
-    assert_search_equals_brute_force(spark)
+def test_doubling_a_fund_series_does_not_quadruple_the_pairs(spark, monkeypatch):
+    compared, bounds = spark.sparkContext.accumulator(0), gram_math.Tile._bounds
+
+    def counting(tile, left, right):
+        compared.add(len(left))
+        return bounds(tile, left, right)
+
+    def pairs_for(size):
+        names = [(number, f"Northwind Global Opportunities Fund Series {number}") for number in range(size)]
+        register, before = frame(spark, "id bigint, name string", names), compared.value
+        asked = register.where("id % 2 = 0").toDF("request_id", "master_entity")
+        hits = dict(rows_of(NameSearch(index_names(register)).with_candidates(asked), "request_id", "candidate_ids"))
+        stored, searched = [grams(name) for _, name in names], compared.value
+        for request in range(0, size, 98):
+            assert hits[request] == sorted(range(size), key=lambda row: -similarity(stored[request], stored[row]))[:5]
+        assert set(rows_of(name_clusters(register), "cluster_id", "cluster_size")) == {(0, size)}
+        return searched - before, compared.value - searched
+
+    monkeypatch.setattr(gram_math.Tile, "_bounds", counting)
+    assert all(0 < large < 3 * small for small, large in zip(pairs_for(2000), pairs_for(4000)))
 
 
-def test_searching_a_crowded_index_strictly_first_changes_no_hit(spark, monkeypatch):
-    monkeypatch.setattr(name_search, "CROWDED_FROM", 0)
-    assert_search_equals_brute_force(spark, strict_first=[0.8, 0.6])
+def test_a_wide_search_answers_alike_under_any_plan_and_in_any_company(request, spark):
+    index = index_names(frame(spark, "id bigint, name string", list(enumerate(crowded_names(4, 240)))))
+    asked = frame(spark, "request_id bigint, master_entity string", list(enumerate(crowded_names(5, 100))))
+    together = rows_of(NameSearch.wide(index).with_candidates(asked))
+    request.getfixturevalue("large_join")
+    assert rows_of(NameSearch.wide(index).with_candidates(asked.where("request_id < 30"))) == together[:30]
 
 
 @pytest.mark.parametrize("threshold", [0.4, 0.75])
@@ -78,7 +107,7 @@ def test_no_pair_of_near_duplicates_is_missed(spark, any_join_size, threshold):
     assert_same_rows(rows_of(found, "id_a", "id_b", "similarity"), [pair for pair in pairs if pair[2] >= threshold])
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("data", ["sample_dir", "large_dir", "awkward_dir"])
 def test_the_approximate_search_finds_most_hits_and_invents_none(request, spark, data):
     folder = request.getfixturevalue(data)
     columns = ("request_id", "rank", "company_id", "candidate", "similarity")
@@ -106,7 +135,7 @@ def test_components_span_tasks_however_long_the_chain_or_large_the_star(spark, m
     assert sorted(found) == sorted(groups)
 
 
-def test_clusters_do_not_depend_on_the_join_strategy(spark, hot_keys, awkward_dir):
+def test_clusters_do_not_depend_on_the_join_strategy(spark, large_join, awkward_dir):
     expected = run_sql(awkward_dir, search_sql.COMPANY_CLUSTERS)
     assert_same_table(search.company_clusters(spark, awkward_dir).toArrow(), expected)
 
