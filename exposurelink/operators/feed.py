@@ -1,6 +1,6 @@
-"""Profiles of the news feed as delivered. Both use fixed-size summaries and shuffle no texts in bulk."""
+"""Profiles of the news feed as delivered."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # 2**14 registers give a standard error of 0.8%.
@@ -23,17 +23,8 @@ def scoring_volume(headlines: DataFrame) -> DataFrame:
 def frequent_texts(headlines: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The texts that hold at least ``min_share`` of the rows with a text.
 
-    One pass yields at most ``2 / min_share`` suspects that include every such text; a second counts them.
+    Every task counts its own copies first, so a flood of one text is shuffled as one row per task.
     """
-    texts = headlines.select("headline").dropna()
-    suspects = texts.freqItems(["headline"], min_share / 2).select(
-        F.explode("headline_freqItems").alias("suspect")
-    )
-    return (
-        texts.join(F.broadcast(suspects), F.col("headline") == F.col("suspect"), "left")
-        .groupBy("suspect")
-        .count()
-        .withColumn("total", F.sum("count").over(Window.partitionBy()))
-        .where(F.col("suspect").isNotNull() & (F.col("count") >= min_share * F.col("total")))
-        .select(F.col("suspect").alias("headline"), F.col("count").alias("estimated_count"))
-    )
+    total = headlines.agg(F.count("headline")).scalar()
+    counts = headlines.select("headline").dropna().groupBy("headline").agg(F.count("*").alias("estimated_count"))
+    return counts.where(F.col("estimated_count") >= min_share * total)

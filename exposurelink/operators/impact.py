@@ -20,9 +20,6 @@ _HOLDER = ("lei", "member_name", "exposure_value")
 BURST_FACTOR = 2
 BASELINE_DAYS = 14
 
-# Fewer texts than this double by chance all the time.
-MIN_BURST_TEXTS = 5
-
 
 def headline_impact(news: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each headline with every holder of its asset; one that hits nobody stays, with null members."""
@@ -127,7 +124,7 @@ def news_bursts(stories: DataFrame, holdings: DataFrame) -> DataFrame:
     bursts = (
         _texts_per_day(stories)
         .withColumn("usual_count", ratio(texts_before, days_before))
-        .where((F.col("texts") >= MIN_BURST_TEXTS) & (F.col("texts") >= BURST_FACTOR * F.col("usual_count")))
+        .where(F.col("texts") >= BURST_FACTOR * F.col("usual_count"))
     )
     held = holdings.groupBy("exposure_asset").agg(F.count("*").alias("members"), F.sum("exposure_value").alias("total"))
     return bursts.join(held, "exposure_asset", "left").select(

@@ -66,11 +66,11 @@ class Dimension:
 
     def __init__(self, rows: DataFrame):
         self.rows = materialize(rows)
-        self._is_small = fits_broadcast(self.rows)
+        self.is_small = fits_broadcast(self.rows)
 
     def join(self, facts: DataFrame, on: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``facts`` to the table: by broadcast if it measures small, else by ``salted_join``."""
-        if self._is_small:
+        if self.is_small:
             return facts.join(F.broadcast(self.rows), on, how)
         return salted_join(facts, self.rows, on, spread_by, how)
 

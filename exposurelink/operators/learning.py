@@ -14,19 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exposurelink.functions.names import is_short_form, is_spelling_variant
-from exposurelink.functions.news import gated_asset
 from exposurelink.functions.vectors import cosine
 from exposurelink.operators.adjudication import by_probabilities
 from exposurelink.operators.news import unique_headlines
 from exposurelink.operators.pair_features import with_features, with_names
 from exposurelink.operators.rows import in_rank_order, with_computed
 from exposurelink.sources.workspace import materialize
-from exposurelink.vocabulary import ASSET_CLASSES
+from exposurelink.vocabulary import ASSET_CLASSES, NOT_APPLICABLE
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
-# Bounds the size of a text model. Words seen in a single text, mostly proper names, are left out anyway.
-VOCABULARY_SIZE = 1 << 16
+# Words are hashed into this many slots, which bounds the size of a text model without leaving any word out.
+WORD_SLOTS = 1 << 20
 
 
 def relevance_examples(headlines: DataFrame, test_from: date) -> DataFrame:
@@ -55,7 +54,8 @@ def train_text_model(examples: DataFrame, label: str) -> PipelineModel | None:
     """Naive Bayes on the words of the train rows, which needs a fixed number of passes at any size.
 
     Copies of a text are merged and weigh by the root of their number, so boilerplate cannot drown out the
-    rest. Word vectors have unit length, which tempers the method's overconfidence.
+    rest. Word vectors have unit length, which tempers the method's overconfidence. Every slot that two texts use
+    is a feature; the others hold mostly proper names, and like unseen ones speak for no class.
     """
     copies = F.sum("count").over(Window.partitionBy("headline"))
     texts = materialize(
@@ -68,7 +68,7 @@ def train_text_model(examples: DataFrame, label: str) -> PipelineModel | None:
     if len(classes) < 2:
         return None
     stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=2, binary=True),
+        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=WORD_SLOTS, minDF=2, binary=True),
         Normalizer(inputCol="counts", outputCol="features"),
         NaiveBayes(weightCol="weight", smoothing=0.02),
         IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes),
@@ -86,9 +86,9 @@ def predict_relevance(news: DataFrame, model: PipelineModel | None) -> DataFrame
     )
 
 
-def predict_asset(news: DataFrame, model: PipelineModel | None, is_wanted: Column | bool = True) -> DataFrame:
-    """Add the likeliest ``exposure_asset`` and its ``confidence``; rows that are not wanted get nulls."""
-    predicted = _predict_text(news, model, F.when(F.lit(is_wanted), F.col("headline")))
+def predict_asset(news: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Add the likeliest ``exposure_asset`` and its ``confidence``."""
+    predicted = _predict_text(news, model, F.col("headline"))
     return predicted.select(
         *news.columns,
         F.col("_guess.predicted_class").alias("exposure_asset"),
@@ -105,10 +105,10 @@ class LearnedClassifier:
 
     def __call__(self, news: DataFrame) -> DataFrame:
         """Add ``is_relevant`` and ``exposure_asset`` to rows with a ``headline``."""
-        is_relevant = F.col("is_relevant")
-        judged = predict_relevance(news, self.relevance).drop("probability")
-        asset = gated_asset(is_relevant, F.col("exposure_asset")).alias("exposure_asset")
-        return predict_asset(judged, self.asset, is_relevant == 1).select(*judged.columns, asset)
+        is_relevant = F.col("is_relevant").eqNullSafe(1)
+        judged = materialize(predict_relevance(news, self.relevance).drop("probability"))
+        relevant = predict_asset(judged.where(is_relevant), self.asset).drop("confidence")
+        return relevant.unionByName(judged.where(~is_relevant).withColumn("exposure_asset", F.lit(NOT_APPLICABLE)))
 
 
 def with_evidence(pairs: DataFrame) -> DataFrame:
@@ -191,9 +191,10 @@ def _split(is_labelled: Column, time: str, test_from: date) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """The text's words and percent signs, and the empty word, which keeps any vocabulary from being empty."""
+    """The slots of the text's words and percent signs, and one that all texts share, so that a model has some."""
     words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|%"), 0)
-    return F.concat(F.array(F.lit("")), F.coalesce(words, F.array())).alias("words")
+    slots = F.transform(words, lambda word: F.pmod(F.xxhash64(word), WORD_SLOTS).cast("string"))
+    return F.concat(F.array(F.lit("")), F.coalesce(slots, F.array())).alias("words")
 
 
 def _predict_text(news: DataFrame, model: PipelineModel | None, text: Column) -> DataFrame:

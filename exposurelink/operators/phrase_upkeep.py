@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from exposurelink.functions.binding import bind
 from exposurelink.functions.measures import ratio
 from exposurelink.functions.text import headline_tokens
+from exposurelink.operators.joins import salted_join
 from exposurelink.operators.phrases import PhraseScorer
 from exposurelink.operators.rows import spread, top_per_group
+from exposurelink.sources.workspace import materialize
 from exposurelink.vocabulary import ASSET_CLASSES, ASSETS, NOT_APPLICABLE
 
-MAX_SUGGESTED_WORDS = 3
-
 # A suggestion must point to its asset in this share of the labelled texts that hold it. Some labels are wrong.
 MIN_SUGGESTED_PRECISION = 0.85
 
@@ -37,18 +37,23 @@ def hit_report(headlines: DataFrame, scorer: PhraseScorer) -> DataFrame:
     return scorer.rules.join(fired, ["phrase", "asset"], "left").fillna(0, list(counts))
 
 
-def suggest_phrases(headlines: DataFrame, scorer: PhraseScorer, count: int = 10) -> DataFrame:
+def suggest_phrases(headlines: DataFrame, scorer: PhraseScorer, count: int = 10, max_words: int = 4) -> DataFrame:
     """Per asset, the ``count`` reliable wordings that occur in the most texts which the list gets wrong.
 
-    Distinct labelled texts are counted, so that a much-repeated story does not nominate its own words.
+    Distinct labelled texts are counted, so that a much-repeated story does not nominate its own words. A wording has
+    up to ``max_words`` words, as many as a listed phrase. Its ``new_count`` is the number of those texts that no
+    better-ranked wording catches, and one without any is left out. Of wordings that catch equally many texts the
+    longer ranks first, so a phrase is suggested whole rather than in pieces.
     """
     is_classed = (F.col("relevant") == 1) & F.col("asset_label").isin(*ASSET_CLASSES)
     label = F.when(is_classed, F.col("asset_label")).when(F.col("relevant") == 0, NOT_APPLICABLE)
     texts = headlines.select("headline", label.alias("label")).dropna().distinct()
-    wordings = scorer(spread(texts, "headline", "label")).select(
+    scored = materialize(scorer(spread(texts, "headline", "label")).withColumn("text", F.monotonically_increasing_id()))
+    wordings = scored.select(
+        "text",
         "label",
         (F.col("exposure_asset") != F.col("label")).alias("is_missed"),
-        F.explode(bind(headline_tokens("headline"), _word_sequences)).alias("phrase"),
+        F.explode(bind(headline_tokens("headline"), lambda tokens: _word_sequences(tokens, max_words))).alias("phrase"),
     )
 
     def tally(asset: str) -> Column:
@@ -63,14 +68,23 @@ def suggest_phrases(headlines: DataFrame, scorer: PhraseScorer, count: int = 10)
         .where((F.col("precision") >= MIN_SUGGESTED_PRECISION) & (F.col("missed_count") > 0))
         .join(scorer.rules, ["phrase", "asset"], "left_anti")
     )
-    ranked = top_per_group(reliable, ["asset"], [F.desc("missed_count"), "phrase"], count)
-    return ranked.select("asset", "rank", "phrase", "missed_count", "text_count", "precision")
+    missed = wordings.where(F.col("is_missed") & F.col("label").isin(*ASSETS))
+    catches = salted_join(missed, reliable, "phrase", ["text"]).where(F.col("label") == F.col("asset"))
+    order = F.struct(-F.col("missed_count"), -F.length("phrase"), "phrase")
+    needed = (
+        catches.groupBy("text")
+        .agg(F.min_by(F.struct(*reliable.columns), order).alias("first"))
+        .groupBy("first")
+        .agg(F.count("*").alias("new_count"))
+    )
+    ranked = top_per_group(needed.select("first.*", "new_count"), ["asset"], [order], count)
+    return ranked.select("asset", "rank", "phrase", "missed_count", "new_count", "text_count", "precision")
 
 
-def _word_sequences(tokens: Column) -> Column:
-    """The distinct runs of up to ``MAX_SUGGESTED_WORDS`` consecutive tokens."""
+def _word_sequences(tokens: Column, max_words: int) -> Column:
+    """The distinct runs of up to ``max_words`` consecutive tokens."""
 
     def runs_of(length: int) -> Column:
         return F.transform(tokens, lambda _, place: F.array_join(F.slice(tokens, place + 1, length), " "))
 
-    return F.array_distinct(F.concat(*map(runs_of, range(1, MAX_SUGGESTED_WORDS + 1))))
+    return F.array_distinct(F.concat(*map(runs_of, range(1, max_words + 1))))

@@ -15,16 +15,16 @@ def find_sequences(texts: DataFrame, key: str, dictionary: DataFrame, entry: str
     """
     entries, words = Dimension(dictionary), F.split(entry, " ")
     starts = entries.rows.groupBy(words[0].alias("_word")).agg(F.collect_set(F.size(words)).alias("_lengths"))
-    longest = entries.rows.agg(F.max(F.size(words))).first()[0] or 1
-    kept = [name for name in texts.columns if name != "tokens"]
-    places = texts.select("*", F.posexplode("tokens").alias("_place", "_word")).select(
-        *kept, "_word", F.slice("tokens", F.col("_place") + 1, longest).alias("_ahead")
-    )
+    starts, kept = Dimension(starts), [name for name in texts.columns if name != "tokens"]
+    places = texts.select("*", F.posexplode("tokens").alias("_place", "_word"))
+    if not starts.is_small:
+        # Before a shuffle, each place keeps only as much of its text as the longest entry can cover.
+        longest = entries.rows.agg(F.max(F.size(words))).first()[0] or 1
+        places = places.withColumns({"tokens": F.slice("tokens", F.col("_place") + 1, longest), "_place": F.lit(0)})
     stretches = (
-        Dimension(starts)
-        .join(places, "_word", [key])
+        starts.join(places, "_word", [key])
         .withColumn("_length", F.explode("_lengths"))
-        .where(F.col("_length") <= F.size("_ahead"))
-        .select(*kept, F.array_join(F.slice("_ahead", 1, F.col("_length")), " ").alias(entry))
+        .where(F.col("_place") + F.col("_length") <= F.size("tokens"))
+        .select(*kept, F.array_join(F.slice("tokens", F.col("_place") + 1, F.col("_length")), " ").alias(entry))
     )
     return entries.join(stretches, entry, [key]).distinct()

@@ -54,17 +54,22 @@ labelled AS (
 ),
 wordings AS (
     SELECT DISTINCT headline, asset, exposure_asset, array_to_string(t[place:place + more], ' ') AS phrase
-    FROM (SELECT *, generate_subscripts(t, 1) AS place FROM labelled), (VALUES (0), (1), (2)) AS v(more)
+    FROM (SELECT *, generate_subscripts(t, 1) AS place FROM labelled), range(4) AS v(more)
 ),
 tallies AS (
     SELECT asset, phrase, count(*) FILTER (asset <> exposure_asset) AS missed_count, count(*) AS text_count,
         count(*) / sum(count(*)) OVER (PARTITION BY phrase) AS "precision"
     FROM wordings WHERE phrase <> '' GROUP BY asset, phrase
+),
+first_catches AS (
+    SELECT asset, phrase, missed_count, text_count, "precision"
+    FROM tallies ANTI JOIN rules USING (phrase, asset) JOIN wordings USING (asset, phrase)
+    WHERE asset IN {ASSETS} AND "precision" >= 0.85::DOUBLE AND asset <> exposure_asset
+    QUALIFY row_number() OVER (PARTITION BY headline, asset ORDER BY -missed_count, -length(phrase), phrase) = 1
 )
-SELECT asset, (row_number() OVER (PARTITION BY asset ORDER BY missed_count DESC, phrase))::INT AS rank,
-    phrase, missed_count, text_count, "precision"
-FROM tallies ANTI JOIN rules USING (phrase, asset)
-WHERE asset IN {ASSETS} AND "precision" >= 0.85::DOUBLE AND missed_count > 0
+SELECT asset, (row_number() OVER (PARTITION BY asset ORDER BY -missed_count, -length(phrase), phrase))::INT AS rank,
+    phrase, missed_count, new_count, text_count, "precision"
+FROM (SELECT *, count(*) AS new_count FROM first_catches GROUP BY ALL)
 QUALIFY rank <= 10
 """
 

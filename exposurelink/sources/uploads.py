@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from exposurelink.functions.binding import bind
 from exposurelink.functions.text import is_blank
+from exposurelink.operators.joins import Dimension
 
 SKIPPED, LOADED, REJECTED = "skipped", "loaded", "rejected"
 
@@ -91,8 +92,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def restore_files(lines: DataFrame, folder: str) -> DataFrame:
     """Lay archived lines out as CSV files in a new folder, and read them as ``read_lines`` does.
 
-    An upload becomes a subfolder ``file_name=<name>``, so a large one is written and read in parts. A line
-    that holds a line break would turn into two in a file; it is passed on as it is, to be rejected whole.
+    An upload becomes a subfolder, so a large one is written and read in parts. The folder is named by a hash, as
+    the upload's name may be too long for that. A line that holds a line break would turn into two in a file; it
+    is passed on as it is, to be rejected whole.
     """
     text = F.col("line_text")
     is_broken = text.contains("\n") | text.contains("\r")
@@ -100,9 +102,12 @@ def restore_files(lines: DataFrame, folder: str) -> DataFrame:
         return lines
     # Readers drop a byte order mark that opens a file; an empty line before it keeps it in the text.
     guarded = F.when(text.startswith("\N{BOM}"), F.concat(F.lit("\n"), text)).otherwise(text)
-    lines.where(~is_broken).select("file_name", guarded).write.partitionBy("file_name").text(folder)
-    restored = lines.sparkSession.read.schema("line_text string, file_name string").text(folder)
-    return restored.fillna("", ["file_name"]).unionByName(lines.where(is_broken))
+    upload = F.sha2("file_name", 256).alias("upload")
+    lines.where(~is_broken).select(upload, guarded).write.partitionBy("upload").text(folder)
+    restored = lines.sparkSession.read.schema("line_text string, upload string").text(folder)
+    names = Dimension(lines.select("file_name").distinct().select(upload, "file_name"))
+    named = names.join(restored, "upload", ["line_text"], "left").drop("upload")
+    return named.unionByName(lines.where(is_broken))
 
 
 def parse_lines(lines: DataFrame, upload_format: UploadFormat) -> DataFrame:

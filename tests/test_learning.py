@@ -1,16 +1,17 @@
 """The learned models: their accuracy on held-out labels, and saving and reusing them."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from exposurelink.jobs import learning as jobs
-from exposurelink.operators.learning import match_examples, predict_match
+from exposurelink.operators.learning import LearnedClassifier, match_examples, predict_match, train_text_model
 from exposurelink.plans import learning
 from exposurelink.sources.datasets import read_dataset, read_datasets, scratch_store
 from exposurelink.sources.models import load_model
-from tests.helpers import assert_same_rows, at, publish, rows_of
+from tests.helpers import assert_same_rows, at, frame, publish, rows_of
 
 BEFORE_ALL_LABELS = date(2020, 1, 1)
 
@@ -103,3 +104,10 @@ def test_models_without_training_rows_predict_nothing(spark, awkward_dir):
     assert set(rows_of(scored, "probability", "is_match")) == {(None, None)}
     resolved = jobs.resolve_with_learned_matcher(store, BEFORE_ALL_LABELS)
     assert set(rows_of(resolved, "status", "score")) == {("error", 0), ("no_candidates", 0)}
+
+
+def test_only_relevant_headlines_reach_the_asset_model(spark):
+    examples = frame(spark, "news_headlines", TRAINING).withColumn("split", F.lit("train"))
+    asset = Mock(wraps=train_text_model(examples.where("relevant = 1"), "asset_label"))
+    LearnedClassifier(train_text_model(examples, "relevant"), asset)(examples.select("headline"))
+    assert rows_of(asset.transform.call_args.args[0], "headline") == sorted((row[1],) for row in TRAINING if row[2])
