@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposurelink.operators.news import Classifier, classify, unique_headlines
@@ -10,6 +10,7 @@ from exposurelink.operators.replies import StoredAnswers
 from exposurelink.sources.store import Store
 from exposurelink.sources.workspace import materialize
 
+_DELIVERED = "headline_id bigint, headline string, received_at timestamp_ntz"
 _SCORES = "headline string, is_relevant int, exposure_asset string, scored_month date"
 _ANALYSIS = (
     "headline_id bigint, run_month date, scored_month date, "
@@ -17,24 +18,40 @@ _ANALYSIS = (
 )
 
 
-def analyse_month(store: Store, month: date, classifier: Classifier, news: str = "news_headlines") -> None:
+def lay_out_by_month(store: Store, news: str = "news_headlines") -> DataFrame:
+    """Publish the feed as ``<news>_by_month``, partitioned by ``received_month``, for monthly runs to read.
+
+    A range of times skips no Parquet row group, so without this every run of a backfill scans the whole feed.
+    """
+    dated = store.read(news, _DELIVERED).withColumn("received_month", _received_month())
+    return store.publish(f"{news}_by_month", dated, partition_by="received_month")
+
+
+def headlines_of_month(store: Store, month: date, feed: str) -> DataFrame:
+    """The headlines received in a month: one partition of a feed that has a ``received_month``, else by a scan."""
+    if "received_month" in store.read(feed).columns:
+        dated = store.read(feed, f"{_DELIVERED}, received_month date")
+    else:
+        dated = store.read(feed, _DELIVERED).withColumn("received_month", _received_month())
+    return unique_headlines(dated.where(F.col("received_month") == month.replace(day=1)))
+
+
+def analyse_month(
+    store: Store, month: date, classifier: Classifier, news: str = "news_headlines", feed: str | None = None
+) -> None:
     """Upsert the headlines received in one month into ``<news>_monthly_risk_analysis``.
 
-    Only texts missing from ``<news>_monthly_scores`` are scored. Each of the two tables changes in one
-    step, the scores first, so a run that stopped can be repeated.
+    They are read once, from ``feed`` if the news has been laid out by month. Only texts missing from
+    ``<news>_monthly_scores`` are scored. Each of the two tables changes in one step, the scores first, so a run
+    that stopped can be repeated.
     """
     month = month.replace(day=1)
-    start, end = (F.add_months(F.lit(month), months).cast("timestamp_ntz") for months in (0, 1))
-    delivered = store.read(news, "headline_id bigint, headline string, received_at timestamp_ntz")
-    delivered = delivered.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-
+    delivered = materialize(headlines_of_month(store, month, feed or news))
     scores = _extend_scores(store, f"{news}_monthly_scores", delivered, classifier, month)
-    answers = StoredAnswers(scores, sample_from=delivered, extra=("scored_month",))
-    rows = classify(unique_headlines(delivered), answers).drop("headline")
+    rows = classify(delivered, StoredAnswers(scores, extra=("scored_month",))).drop("headline")
     earlier = read_monthly_analysis(store, news).where(F.col("run_month") == month).drop("run_month")
     if not earlier.isEmpty():
-        replaced = delivered.select("headline_id").distinct()
-        rows = rows.unionByName(earlier.join(replaced, "headline_id", "left_anti"))
+        rows = rows.unionByName(earlier.join(delivered, "headline_id", "left_anti"))
     store.publish_partition(f"{news}_monthly_risk_analysis", rows, "run_month", month)
 
 
@@ -45,6 +62,10 @@ def read_monthly_analysis(store: Store, news: str = "news_headlines") -> DataFra
     return store.read(table, _ANALYSIS)
 
 
+def _received_month() -> Column:
+    return F.trunc(F.to_date("received_at"), "month")
+
+
 def _extend_scores(store: Store, table: str, news: DataFrame, classifier: Classifier, month: date) -> DataFrame:
     """Add the texts that the table lacks under ``month``, and return scores that cover all of the news.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposurelink.jobs.monthly import analyse_month, read_monthly_analysis
+from exposurelink.jobs.monthly import analyse_month, lay_out_by_month, read_monthly_analysis
 from exposurelink.jobs.news import analyse_with_phrases, phrase_scorer, publish_text_scores
 from exposurelink.operators.evaluation import asset_confusion
 from exposurelink.operators.feed import frequent_texts, scoring_volume
@@ -36,10 +36,10 @@ def risk_analysis_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_analysis_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk table built by one run per month of arrival, each scoring only texts not seen before."""
     store = scratch_store(spark, data_dir, "news_headlines", "asset_phrases")
-    months = store.read("news_headlines").agg(F.collect_set(F.trunc(F.to_date("received_at"), "month")))
+    months = lay_out_by_month(store).agg(F.collect_set("received_month"))
     classifier = phrase_scorer(store)
     for month in sorted(months.first()[0]):
-        analyse_month(store, month, classifier)
+        analyse_month(store, month, classifier, feed="news_headlines_by_month")
     return read_monthly_analysis(store)
 
 
@@ -59,7 +59,7 @@ def phrase_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phrase_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten wordings per asset that would let the phrase list catch the most labelled texts it gets wrong."""
+    """Up to ten wordings per asset, each catching further labelled texts that the phrase list gets wrong."""
     return suggest_phrases(*_news_and_scorer(spark, data_dir))
 
 
