@@ -8,10 +8,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from exposurelink.jobs import exposures, indexes, learning, monthly, replies, resolution, uploads
+from exposurelink.jobs import exposures, indexes, learning, monthly, replies, resolution, search, uploads
+from exposurelink.jobs.hosted_news import analyse_with_model
 from exposurelink.jobs.news import (
     analyse_from_replies,
-    analyse_with_model,
     analyse_with_phrases,
     phrase_scorer,
     publish_reports,
@@ -21,23 +21,47 @@ from exposurelink.jobs.register import compact_changes, merge_extract, write_cha
 from exposurelink.operators.model_calls import EmbeddingModel, LanguageModel
 from exposurelink.sources.endpoints import Endpoint
 from exposurelink.sources.store import Store
-from exposurelink.streaming.entities import append_resolutions, sync_name_index
+from exposurelink.streaming.entities import append_resolutions, sync_cell_vectors, sync_name_index
 from exposurelink.streaming.news import alert_members, append_risk_analysis, track_hourly_counts, track_priority_shares
 from exposurelink.streaming.replies import upsert_answers
 from exposurelink.streaming.runs import file_stream
 from exposurelink.vocabulary import DEFAULT_CANDIDATES, VECTOR_SIZE
 
 
-def analyse_month(store: Store, month: date, news: str = "news_headlines", phrases: str = "asset_phrases") -> None:
+def analyse_month(
+    store: Store, month: date, news: str = "news_headlines", phrases: str = "asset_phrases", feed: str | None = None
+) -> None:
     """Upsert one month's headlines into ``<news>_monthly_risk_analysis``, scoring only new texts."""
-    monthly.analyse_month(store, month, phrase_scorer(store, phrases), news)
+    monthly.analyse_month(store, month, phrase_scorer(store, phrases), news, feed)
 
 
 def analyse_with_hosted_model(
-    store: Store, url: str, chat_model: str, token_variable: str | None = None, news: str = "news_headlines"
+    store: Store,
+    url: str,
+    chat_model: str,
+    token_variable: str | None = None,
+    news: str = "news_headlines",
+    replies: str = "headline_replies",
+) -> DataFrame:
+    """Ask a hosted chat model for the answers that its reply log lacks, and publish the risk analysis."""
+    return analyse_with_model(store, _chat_model(url, chat_model, token_variable), news, replies)
+
+
+def search_with_hosted_model(
+    store: Store,
+    url: str,
+    embedding_model: str,
+    vector_size: int = VECTOR_SIZE,
+    token_variable: str | None = None,
+    requests: str = "master_entities",
+    register: str = "company_names",
+    key: str = "id",
+    text: str = "name",
+    count: int = DEFAULT_CANDIDATES,
 ) -> DataFrame:
-    """Classify the news by live calls to a hosted chat model, and publish the risk analysis."""
-    return analyse_with_model(store, LanguageModel(Endpoint(url, chat_model, token_variable).chat), news)
+    """Publish each requested name's nearest entries and their similarity, by a hosted embedding model alone."""
+    embedder = _embedding_model(url, embedding_model, token_variable, vector_size)
+    return search.search_by_text(store, embedder, requests, register, key, text, count)
 
 
 def embed_register(
@@ -48,10 +72,12 @@ def embed_register(
     token_variable: str | None = None,
     register: str = "company_names",
     changes: str | None = None,
+    key: str = "id",
+    text: str = "name",
 ) -> None:
     """Embed the new and changed company names with a hosted model, and upsert them into the vector index."""
-    embedder = EmbeddingModel(Endpoint(url, embedding_model, token_variable).embed, vector_size)
-    indexes.embed_and_index(store, embedder, register, changes)
+    embedder = _embedding_model(url, embedding_model, token_variable, vector_size)
+    indexes.embed_and_index(store, embedder, register, changes, key, text)
 
 
 def resolve_with_hosted_models(
@@ -67,8 +93,8 @@ def resolve_with_hosted_models(
     candidates: int = DEFAULT_CANDIDATES,
 ) -> DataFrame:
     """Resolve plain names with a hosted embedding model for the search and a chat model for the decision."""
-    embedder = EmbeddingModel(Endpoint(url, embedding_model, token_variable).embed, vector_size)
-    model = LanguageModel(Endpoint(url, chat_model, token_variable).chat)
+    embedder = _embedding_model(url, embedding_model, token_variable, vector_size)
+    model = _chat_model(url, chat_model, token_variable)
     return resolution.resolve_with_models(store, embedder, model, requests, register, changes, candidates)
 
 
@@ -103,11 +129,26 @@ def stream_register_changes(store: Store, folder: str, register: str = "company_
     return sync_name_index(store, file_stream(store.spark, folder, "company_changes"), register)
 
 
+def stream_register_vectors(
+    store: Store, folder: str, vectors: str = "company_change_vectors", register: str = "company_names"
+) -> DataFrame:
+    """Apply the register changes that have arrived in a folder, with their supplied vectors, to the vector index."""
+    return sync_cell_vectors(store, file_stream(store.spark, folder, "company_changes"), vectors, register)
+
+
 def stream_resolutions(store: Store, folder: str, register: str = "company_names") -> DataFrame:
     """Resolve the requests that have arrived in a folder, into ``live_resolutions``."""
     return append_resolutions(store, file_stream(store.spark, folder, "master_entities"), register)
 
 
+def _chat_model(url: str, name: str, token_variable: str | None) -> LanguageModel:
+    return LanguageModel(Endpoint(url, name, token_variable).chat, name=name)
+
+
+def _embedding_model(url: str, name: str, token_variable: str | None, vector_size: int) -> EmbeddingModel:
+    return EmbeddingModel(Endpoint(url, name, token_variable).embed, vector_size, name=name)
+
+
 def _arriving_news(store: Store, folder: str) -> DataFrame:
     return file_stream(store.spark, folder, "news_headlines")
 
@@ -119,6 +160,7 @@ JOBS = (
     analyse_from_replies,
     analyse_with_hosted_model,
     learning.analyse_with_learned_models,
+    monthly.lay_out_by_month,
     analyse_month,
     publish_reports,
     publish_text_scores,
@@ -127,6 +169,7 @@ JOBS = (
     replies.validate_headline_replies,
     replies.validate_match_replies,
     exposures.quarantine_positions,
+    exposures.propose_members,
     exposures.publish_impact,
     exposures.publish_daily_impact,
     write_change_set,
@@ -136,12 +179,14 @@ JOBS = (
     indexes.build_vector_index,
     indexes.sync_vector_index,
     embed_register,
+    search_with_hosted_model,
     resolution.resolve_by_spelling,
     resolution.resolve_with_aliases,
     resolution.resolve_by_vector,
     resolution.resolve_from_replies,
     resolve_with_hosted_models,
     learning.resolve_with_learned_matcher,
+    resolution.refresh_stale_resolutions,
     learning.train_relevance,
     learning.train_asset,
     learning.train_entity_matcher,
@@ -151,5 +196,6 @@ JOBS = (
     stream_hourly_counts,
     stream_model_answers,
     stream_register_changes,
+    stream_register_vectors,
     stream_resolutions,
 )

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposurelink.functions.news import news_time
+from exposurelink.jobs.indexes import build_name_index
 from exposurelink.jobs.news import phrase_scorer, publish_risk_analysis
+from exposurelink.operators.adjudication import by_rules_unless_tied
 from exposurelink.operators.exposures import book_of, faulty_positions, holdings_of
 from exposurelink.operators.impact import daily_impact, headline_impact
+from exposurelink.operators.joins import Dimension
+from exposurelink.operators.name_search import NameSearch
 from exposurelink.operators.news import high_priority
 from exposurelink.sources.datasets import SCHEMAS
 from exposurelink.sources.store import Store
@@ -35,6 +39,37 @@ def quarantine_positions(
     return store.publish(f"{exposures}_quarantine", faulty)
 
 
+def propose_members(
+    store: Store,
+    exposures: str = "member_exposures",
+    members: str = "clearing_members",
+    key: str = "lei",
+    text: str = "member_name",
+) -> DataFrame:
+    """Propose a member, by its reported name, for each position whose LEI is missing or unknown.
+
+    The members are indexed by their columns ``key`` and ``text``. Proposals go to ``<exposures>_proposed_members``
+    for review, and the positions stay as reported. Where several members fit equally well, none is proposed.
+    """
+    index = build_name_index(store, members, key, text)
+    known = Dimension(index.select(F.col("id").cast("string").alias("lei"), F.lit(True).alias("is_known")))
+    positions = known.join(store.read(exposures, SCHEMAS["member_exposures"]), "lei", ["exposure_id"], "left")
+    orphans = positions.where(F.col("is_known").isNull()).withColumnRenamed("member_name", "master_entity").distinct()
+    proposals = by_rules_unless_tied(NameSearch(index).with_candidates(orphans)).select(
+        "exposure_id",
+        F.col("lei").alias("reported_lei"),
+        F.col("master_entity").alias("reported_name"),
+        "exposure_asset",
+        "exposure_value",
+        F.col("candidate_ids").alias("candidate_leis"),
+        "status",
+        F.col("company_id").alias("lei"),
+        "best_match",
+        "score",
+    )
+    return store.publish(f"{exposures}_proposed_members", proposals)
+
+
 def publish_impact(
     store: Store,
     news: str = "news_headlines",

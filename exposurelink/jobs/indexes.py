@@ -1,53 +1,62 @@
-"""Building, storing and reading the two indexes over the register: by spelling and by vector."""
+"""Building, storing and reading the two indexes over a register: by spelling and by vector."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from exposurelink.operators.model_calls import EmbeddingModel
 from exposurelink.operators.name_search import index_names
-from exposurelink.operators.register import CHANGE_ORDER, apply_log, compact_log
-from exposurelink.operators.vector_index import ROUGH_STEPS, VectorIndex, build_index, update_index
-from exposurelink.sources.batches import UpsertTable
+from exposurelink.operators.register import apply_log, compact_log
+from exposurelink.operators.rows import fingerprint
+from exposurelink.operators.vector_index import VectorIndex, build_index, update_index
+from exposurelink.sources.batches import SyncedTable
 from exposurelink.sources.datasets import SCHEMAS
-from exposurelink.sources.store import Store, run_name
-from exposurelink.sources.workspace import materialize
+from exposurelink.sources.store import SchemaMismatch, Store, quoted, run_name
+from exposurelink.sources.workspace import materialize, run_concurrently
 from exposurelink.vocabulary import VECTOR_SIZE
 
 
 class BadKey(ValueError):
-    """The register's ``id`` is missing or repeated somewhere, so it cannot key an index."""
+    """A register's key is missing or repeated somewhere, so it cannot key an index."""
 
 
-def build_name_index(store: Store, register: str = "company_names") -> DataFrame:
-    """Replace ``<register>_idx`` with the normal form and grams of each company's name."""
-    companies = store.read(register, "id bigint, name string")
-    bad_keys = companies.groupBy("id").count().where(F.col("id").isNull() | (F.col("count") > 1))
+def keyed_names(store: Store, register: str, key: str = "id", text: str = "name") -> DataFrame:
+    """A table's key, of any integer type or text, as ``id`` and its text as ``name``, after checking the key."""
+    names = store.read(register).select(quoted(key), quoted(text)).toDF("id", "name")
+    key_type, text_type = (field.dataType for field in names.schema)
+    if not (isinstance(key_type, IntegralType | StringType) and isinstance(text_type, StringType)):
+        raise SchemaMismatch(f"{store.name(register)}: {key} should be an integer or a string, and {text} a string")
+    bad_keys = names.groupBy("id").count().where(F.col("id").isNull() | (F.col("count") > 1))
     if examples := bad_keys.take(5):
-        raise BadKey(f"{store.name(register)}: id must be filled and unique, unlike {[row.id for row in examples]}")
-    return store.publish(f"{register}_idx", index_names(companies))
-
-
-def synced_changes(store: Store, register: str = "company_names") -> UpsertTable:
-    """The part of the name index that the change feed fills: each changed id's entry, or its deletion."""
-    return UpsertTable(
-        store,
-        f"{register}_idx_changes",
-        "id bigint, name string, norm_name string, grams array<string>, "
-        "commit_version bigint, change_id bigint, is_deleted boolean",
-        keys=["id"],
-        order=CHANGE_ORDER,
-    )
+        raise BadKey(f"{store.name(register)}: {key} must be filled and unique, unlike {[row.id for row in examples]}")
+    return names.withColumn("id", F.col("id").cast("bigint")) if isinstance(key_type, IntegralType) else names
+
+
+def name_index_table(store: Store, register: str) -> SyncedTable:
+    """``<register>_idx``, which shows the last build with all later changes that were synced."""
+    return SyncedTable(store, f"{register}_idx")
+
+
+def vector_index_table(store: Store, register: str) -> SyncedTable:
+    """``<register>_cell_vectors``, which shows the last build with all later changes that were synced."""
+    return SyncedTable(store, f"{register}_cell_vectors")
+
+
+def build_name_index(
+    store: Store, register: str = "company_names", key: str = "id", text: str = "name", version: int | None = None
+) -> DataFrame:
+    """Replace ``<register>_idx`` with the normal form and grams of each row's text.
+
+    ``version`` is the last commit that the register includes, by default the last one synced so far. Only later
+    changes are applied to the new index.
+    """
+    return name_index_table(store, register).replace(index_names(keyed_names(store, register, key, text)), version)
 
 
 def read_name_index(store: Store, register: str = "company_names") -> DataFrame:
-    """The name index with all synced changes applied. It is built first if it is missing."""
-    built = store.read(f"{register}_idx") if store.exists(f"{register}_idx") else build_name_index(store, register)
-    built = built.withColumn("commit_version", F.lit(0).cast("bigint"))
-    if not store.exists(f"{register}_idx_changes"):
-        return built
-    changes = store.read(f"{register}_idx_changes")
-    written = changes.where(~F.col("is_deleted")).select(*built.columns)
-    return built.join(changes, "id", "left_anti").unionByName(written)
+    """The current name index. It is built first if it is missing."""
+    table = name_index_table(store, register).name
+    return store.read(table) if store.exists(table) else build_name_index(store, register)
 
 
 def build_vector_index(
@@ -58,64 +67,100 @@ def build_vector_index(
     The vectors are stored in cell order, so a filter on ``cell_id`` skips the other cells' row groups,
     while a very full cell still spreads over many files.
     """
-    companies = store.read(register, SCHEMAS["company_names"])
-    return _publish_vector_index(store, register, build_index(companies, cell_count, vector_size=vector_size))
+    companies, notes = _vector_source(store, register, vector_size)
+    return _publish_vector_index(store, register, build_index(companies, cell_count, vector_size), notes, run_name())
+
+
+def read_vector_index(store: Store, register: str = "company_names") -> VectorIndex | None:
+    """The stored vector index; None if there is none, or if a build stopped between its two tables."""
+    tables = f"{register}_cells", vector_index_table(store, register).name
+    of_cells, of_vectors = map(store.notes, tables)
+    if not of_cells or of_cells["learned"] != of_vectors.get("learned"):
+        return None
+    return VectorIndex(*map(store.read, tables), of_vectors["vector_size"])
+
+
+def vector_index_for(store: Store, register: str = "company_names") -> VectorIndex:
+    """The stored vector index, ready to take further vectors. It is built first if it is missing.
+
+    A register without any usable vector has no cells; it gets a single one, around the origin.
+    """
+    index = read_vector_index(store, register) or build_vector_index(store, register)
+    if index.regions.num_rows:
+        return index
+    origin, table = F.array_repeat(F.lit(0.0), index.vector_size), f"{register}_cells"
+    cell = store.spark.range(1).select(F.lit(0), F.lit(0), origin, origin, "id", origin).toDF(*index.cells.columns)
+    return VectorIndex(store.publish(table, cell, notes=store.notes(table)), index.vectors, index.vector_size)
 
 
 def sync_vector_index(store: Store, register: str = "company_names", vector_size: int = VECTOR_SIZE) -> VectorIndex:
     """Upsert the register's new and changed vectors into the stored index, and remove those that are gone.
 
-    A missing index is built. The cells stay as they are, so build again once the register has much grown.
+    If the register has not changed, nothing is written. An index that is missing, or holds another model's vectors,
+    is built. Otherwise the cells stay as they are, so build again once the register has much grown.
     """
-    companies = store.read(register, SCHEMAS["company_names"])
-    if stored := _read_vector_index(store, register, vector_size):
-        return _publish_vector_index(store, register, update_index(stored, companies))
-    return _publish_vector_index(store, register, build_index(companies, None, ROUGH_STEPS, vector_size))
+    companies, notes = _vector_source(store, register, vector_size)
+    stored, before = read_vector_index(store, register), store.notes(vector_index_table(store, register).name)
+    if stored and notes.items() <= before.items():
+        return stored
+    if stored and all(notes[name] == before[name] for name in ("model", "vector_size")) and stored.regions.num_rows:
+        return _publish_vector_index(store, register, update_index(stored, companies), notes, before["learned"])
+    return _publish_vector_index(store, register, build_index(companies, None, vector_size), notes, run_name())
 
 
 def refresh_embeddings(
-    store: Store, embedder: EmbeddingModel, register: str = "company_names", changes: str | None = None
+    store: Store,
+    embedder: EmbeddingModel,
+    register: str = "company_names",
+    changes: str | None = None,
+    key: str = "id",
+    text: str = "name",
 ) -> DataFrame:
-    """Bring ``<register>_embedded`` up to date: one vector per id, by a hosted embedding model.
+    """Make ``<register>_embedded`` hold the register after the log ``changes``, with vectors of a hosted model.
 
-    The table starts out as the register, which need not have vectors, and follows the change log
-    ``changes``. Only names without a usable vector are sent; one whose call fails is tried again next time.
+    A stored vector is reused while its name and its model stay the same; vectors that the register brings along
+    are of an unknown model, and ignored. A name whose call fails is tried again next time.
     """
-    target = f"{register}_embedded"
-    companies = store.read(target if store.exists(target) else register)
-    companies = companies.select("id", "name", *{"embedding"}.intersection(companies.columns))
+    target, companies = f"{register}_embedded", keyed_names(store, register, key, text)
     if changes is not None:
         entries = materialize(compact_log(store.read(changes, SCHEMAS["company_changes"]), companies))
         companies = apply_log(companies, entries)
-    return store.publish(target, embedder.fill(companies, "name"))
+    before = store.notes(target)
+    if before.get("model") == embedder.name:
+        companies = companies.join(store.read(target).select("id", "name", "embedding"), ["id", "name"], "left")
+    embedded = materialize(embedder.fill(companies, "name").select("id", "name", "embedding", "error_text"))
+    notes = {"model": embedder.name, "rows": fingerprint(embedded)}
+    return store.read(target) if notes == before else store.publish(target, embedded, notes=notes)
 
 
 def embed_and_index(
-    store: Store, embedder: EmbeddingModel, register: str = "company_names", changes: str | None = None
+    store: Store,
+    embedder: EmbeddingModel,
+    register: str = "company_names",
+    changes: str | None = None,
+    key: str = "id",
+    text: str = "name",
 ) -> VectorIndex:
     """Run ``refresh_embeddings``, then upsert the vectors into the index of ``<register>_embedded``."""
-    refresh_embeddings(store, embedder, register, changes)
+    refresh_embeddings(store, embedder, register, changes, key, text)
     return sync_vector_index(store, f"{register}_embedded", embedder.vector_size)
 
 
-def _publish_vector_index(store: Store, register: str, index: VectorIndex) -> VectorIndex:
-    """Both tables are stamped with the run, because a stop may leave only one of them replaced."""
-    stamp = F.lit(run_name())
+def _vector_source(store: Store, register: str, vector_size: int) -> tuple[DataFrame, dict]:
+    """The register's vectors, and the notes by which an index tells whether it was made from just these."""
+    key_type = "string" if dict(store.read(register).dtypes).get("id") == "string" else "bigint"
+    companies = store.read(register, f"id {key_type}, name string, embedding array<float>")
+    model = store.notes(register).get("model")
+    return companies, {"source": fingerprint(companies), "model": model, "vector_size": vector_size}
+
+
+def _publish_vector_index(store: Store, register: str, index: VectorIndex, notes: dict, learned: str) -> VectorIndex:
+    """Both tables note the run that ``learned`` the cells, because a stop may leave only one of them replaced."""
     # Sorting reads its input twice, and placing the vectors is the costly part.
     by_cell = materialize(index.vectors).orderBy("cell_id", "id")
-    cells, vectors = store.publish_all(
-        {
-            f"{register}_cells": index.cells.withColumn("run", stamp),
-            f"{register}_cell_vectors": by_cell.withColumn("run", stamp),
-        }
+    cells, vectors = run_concurrently(
+        store.spark,
+        lambda: store.publish(f"{register}_cells", index.cells, notes={"learned": learned}),
+        lambda: vector_index_table(store, register).replace(by_cell, notes={**notes, "learned": learned}),
     )
     return VectorIndex(cells, vectors, index.vector_size)
-
-
-def _read_vector_index(store: Store, register: str, vector_size: int) -> VectorIndex | None:
-    """The stored cells and the vectors that were placed in them; None if there are no cells of this size."""
-    if not (store.exists(f"{register}_cells") and store.exists(f"{register}_cell_vectors")):
-        return None
-    cells, vectors = store.read(f"{register}_cells"), store.read(f"{register}_cell_vectors")
-    cell = cells.where(F.size("mean") == vector_size).first()
-    return VectorIndex(cells, vectors.where(F.col("run") == cell.run), vector_size) if cell else None

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposurelink.operators import reports
-from exposurelink.operators.model_calls import LanguageModel
 from exposurelink.operators.news import Classifier, classify, text_scores
 from exposurelink.operators.phrases import PhraseScorer
 from exposurelink.operators.replies import StoredAnswers, latest_attempts, quarantine_reason
@@ -34,13 +33,14 @@ def publish_risk_analysis(
     """Replace ``<news>_risk_analysis`` with the classifier's view of the news, stamped ``as_of`` or now.
 
     The stored rows are returned and named ``<news>_scored`` for this session's SQL. Whatever reads them
-    sees the same scores, and the classifier does not run again.
+    sees the same scores, and the classifier does not run again. The three summaries are refreshed from them.
     """
     is_identified = "headline_id" in map(str.lower, store.read(news).columns)
     headlines = store.read(news, _IDENTIFIED).distinct() if is_identified else store.read(news, "headline string")
     stamped = classify(headlines, classifier).withColumn("analysis_timestamp", F.lit(as_of or datetime.now(UTC)))
     published = store.publish(f"{news}_risk_analysis", stamped)
     published.createOrReplaceTempView(quoted(f"{news}_scored"))
+    publish_reports(store, news)
     return published
 
 
@@ -60,9 +60,7 @@ def analyse_with_phrases(
     store: Store, news: str = "news_headlines", phrases: str = "asset_phrases"
 ) -> DataFrame:
     """Classify the news by the phrase list; publish the risk analysis and its three summaries."""
-    published = publish_risk_analysis(store, news, phrase_scorer(store, phrases))
-    publish_reports(store, news)
-    return published
+    return publish_risk_analysis(store, news, phrase_scorer(store, phrases))
 
 
 def analyse_from_replies(
@@ -70,12 +68,7 @@ def analyse_from_replies(
 ) -> DataFrame:
     """Classify the news by an endpoint's logged replies; unusable ones go to ``<news>_reply_quarantine``."""
     attempts = latest_attempts(store.read(replies, SCHEMAS["headline_replies"]), endpoint)
-    return _publish_attempts(store, news, attempts)
-
-
-def analyse_with_model(store: Store, model: LanguageModel, news: str = "news_headlines") -> DataFrame:
-    """Classify the news by calling a hosted model; unusable replies go to ``<news>_reply_quarantine``."""
-    return _publish_attempts(store, news, model.attempts(store.read(news, "headline string")))
+    return publish_attempts(store, news, materialize(attempts))
 
 
 def publish_text_scores(
@@ -86,9 +79,8 @@ def publish_text_scores(
     return store.publish(f"{news}_text_scores", scores)
 
 
-def _publish_attempts(store: Store, news: str, attempts: DataFrame) -> DataFrame:
-    """Publish the analysis that one checked attempt per text gives, and the attempts that were of no use."""
-    attempts = materialize(attempts)
+def publish_attempts(store: Store, news: str, attempts: DataFrame) -> DataFrame:
+    """Publish the analysis that one checked, materialized attempt per text gives, and the attempts of no use."""
     texts = store.read(news, "headline string")
     unusable = attempts.where(~F.col("parse_ok")).join(texts.distinct(), "headline")
     published, _ = run_concurrently(

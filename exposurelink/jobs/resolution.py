@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from exposurelink.jobs.indexes import embed_and_index, read_name_index, sync_vector_index
 from exposurelink.operators.adjudication import Adjudicator, by_replies, by_rules, final_attempts, nested
 from exposurelink.operators.aliases import current_names, improve_by_aliases
+from exposurelink.operators.joins import salted_join
 from exposurelink.operators.model_calls import EmbeddingModel, LanguageModel
 from exposurelink.operators.name_search import NameSearch, index_names
-from exposurelink.operators.register import name_history
+from exposurelink.operators.register import apply_log, compact_log, name_history
 from exposurelink.operators.vector_search import with_vector_candidates
 from exposurelink.sources.datasets import SCHEMAS
 from exposurelink.sources.store import Store
 from exposurelink.sources.workspace import materialize
-from exposurelink.vocabulary import DEFAULT_CANDIDATES
+from exposurelink.vocabulary import DEFAULT_CANDIDATES, MATCHED
 
 _REQUESTS = "request_id bigint, master_entity string"
 
@@ -72,9 +73,10 @@ def resolve_with_models(
     changes: str | None = None,
     candidates: int = DEFAULT_CANDIDATES,
 ) -> DataFrame:
-    """Resolve plain names by hosted models: embed what lacks a vector, search by vector, ask the adjudicator."""
+    """Resolve plain names by hosted models: embed both sides, search by vector, ask the adjudicator."""
     index = embed_and_index(store, embedder, register, changes)
-    asked = embedder.fill(store.read(requests).distinct(), "master_entity").withColumnRenamed("error_text", "cause")
+    names = store.read(requests, _REQUESTS).distinct()
+    asked = embedder.fill(names, "master_entity").withColumnRenamed("error_text", "cause")
     shortlists = with_vector_candidates(asked, index, candidates).drop("embedding")
     shortlists = shortlists.withColumn("error_text", F.coalesce("cause", "error_text"))
     return _publish(store, requests, model.adjudicate(shortlists))
@@ -88,6 +90,41 @@ def resolve_from_replies(
     return _publish(store, requests, by_replies(attempts))
 
 
+def refresh_stale_resolutions(
+    store: Store,
+    resolutions: str = "master_entities_resolution",
+    register: str = "company_names",
+    changes: str = "company_changes",
+    candidates: int = DEFAULT_CANDIDATES,
+    adjudicator: Adjudicator = by_rules,
+) -> DataFrame:
+    """Resolve again the stored matches whose company has since been deleted or no longer bears the matched name.
+
+    They are listed in ``<resolutions>_stale`` with the reason and their new resolution, and then replaced in
+    ``resolutions``. All other rows stay as they are, and a second run finds nothing.
+    """
+    companies, stored = store.read(register, "id bigint, name string"), store.read(resolutions)
+    entries = materialize(compact_log(store.read(changes, SCHEMAS["company_changes"]), companies))
+    current = entries.select(F.col("id").alias("company_id"), "is_deleted", "name", "commit_version")
+    matches = stored.where(F.col("status") == MATCHED).select(
+        "request_id", "master_entity", "company_id", "resolution_result.best_match", "resolution_result.score"
+    )
+    reason = F.when(F.col("is_deleted"), "deleted").when(~F.col("name").eqNullSafe(F.col("best_match")), "renamed")
+    stale = materialize(
+        salted_join(matches, current, "company_id", ["request_id"])
+        .select(*matches.columns, reason.alias("reason"), F.col("name").alias("current_name"), "commit_version")
+        .where(F.col("reason").isNotNull())
+    )
+    is_current = stale.isEmpty()
+    search = NameSearch(index_names(companies.limit(0) if is_current else apply_log(companies, entries)), candidates)
+    renewed = materialize(adjudicator(search.with_candidates(stale.select("request_id", "master_entity"))))
+    new = (F.col(name).alias(f"new_{name}") for name in ("status", "best_match", "company_id", "score"))
+    report = store.publish(f"{resolutions}_stale", stale.join(renewed.select("request_id", *new), "request_id"))
+    if not is_current:
+        store.publish(resolutions, stored.join(stale, "request_id", "left_anti").unionByName(nested(renewed)))
+    return report
+
+
 def _publish(store: Store, requests: str, resolutions: DataFrame) -> DataFrame:
     stored = store.publish(f"{requests}_resolution", nested(resolutions))
     return stored.select("*", "resolution_result.*").drop("resolution_result")

@@ -13,6 +13,7 @@ from exposurelink.operators.name_search import NameSearch
 from exposurelink.operators.replies import ATTEMPT_ORDER, MATCH_FIELDS, OK, check_match_replies
 from exposurelink.operators.rows import latest, with_computed
 from exposurelink.vocabulary import (
+    AMBIGUOUS,
     ERROR,
     ERROR_PREFIX,
     MATCHED,
@@ -30,7 +31,19 @@ RESOLUTION = ("status", "best_match", "company_id", "score", "justification")
 
 def by_rules(requests: DataFrame) -> DataFrame:
     """The adjudicator that picks the candidate with the highest ``match_score``, ties to the earliest."""
+    return _scored_by_rules(requests).drop("_scores")
 
+
+def by_rules_unless_tied(requests: DataFrame) -> DataFrame:
+    """As ``by_rules``, but a match whose score several candidates share is ambiguous, and has no ``company_id``."""
+    sharing = F.size(F.filter("_scores", lambda score: score == F.col("score")))
+    is_tied = (F.col("status") == MATCHED) & (sharing > 1)
+    status = F.when(is_tied, AMBIGUOUS).otherwise(F.col("status"))
+    undecided = {"status": status, "company_id": F.when(~is_tied, F.col("company_id"))}
+    return _scored_by_rules(requests).withColumns(undecided).drop("_scores")
+
+
+def _scored_by_rules(requests: DataFrame) -> DataFrame:
     def scores(tokens: Column) -> Column:
         def score(candidate: Column) -> Column:
             return bind(
@@ -43,7 +56,7 @@ def by_rules(requests: DataFrame) -> DataFrame:
     best = F.array_max("_scores")
     place = F.when(best > 1, F.array_position("_scores", best))
     reason = F.element_at(F.lit([MATCH_REASONS[score] for score in sorted(MATCH_REASONS)]), best)
-    return _resolved(scored, _decision(place, best, reason), requests.columns)
+    return _resolved(scored, _decision(place, best, reason), scored.columns)
 
 
 def by_replies(requests: DataFrame) -> DataFrame:

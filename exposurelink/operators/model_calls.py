@@ -5,12 +5,15 @@ answers are stored before anything reads them, and a failed call becomes an ``er
 """
 
 import json
+import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
+from urllib.error import HTTPError
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +24,10 @@ from exposurelink.operators.joins import salted_join
 from exposurelink.operators.replies import StoredAnswers, check_asset, check_relevance
 from exposurelink.operators.rows import spread
 from exposurelink.sources.workspace import materialize
-from exposurelink.vocabulary import ERROR_PREFIX, VECTOR_SIZE
+from exposurelink.vocabulary import ERROR_PREFIX, SMALL_MODEL, VECTOR_SIZE
+
+# Tasks carry these functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_BATCH_SIZE = 256
 
@@ -31,6 +37,28 @@ ANSWER_TYPES = {"string": pa.string(), "array<float>": pa.list_(pa.float32())}
 # Takes the body of a chat request and returns the text of the reply, as ``Endpoint.chat`` does.
 Chat = Callable[[dict], str]
 
+# HTTP statuses by which a service blames the content of a request.
+BAD_INPUT_STATUSES = (400, 413, 422)
+
+
+class ModelOutage(RuntimeError):
+    """A model answered none of its calls, so whatever was published before is better than this run's result."""
+
+
+def is_input_error(error: Exception) -> bool:
+    """Whether a call failed for what it was given, rather than for the state of the service."""
+    if isinstance(error, HTTPError):
+        return error.code in BAD_INPUT_STATUSES
+    return isinstance(error, ValueError | TypeError) and not isinstance(error, OSError | json.JSONDecodeError)
+
+
+def require_service(answers: DataFrame) -> None:
+    """Raise ``ModelOutage`` if no call of ``call_in_batches`` succeeded, unless all inputs were at fault."""
+    cause = F.max(F.when(F.col("is_outage"), F.col("error_text")))
+    succeeded, cause = answers.agg(F.count_if(F.col("error_text").isNull()), cause).first()
+    if cause and not succeeded:
+        raise ModelOutage(f"no call succeeded: {cause}")
+
 
 def one_by_one(call: Callable[[Any], Any], threads: int = 1) -> Callable[[list], list]:
     """Turn a call on one input into a call on a batch, with up to ``threads`` in flight per task."""
@@ -60,15 +88,18 @@ def call_in_batches(
 ) -> DataFrame:
     """Add the column ``result`` with the call's answer to each row's ``argument``, and ``error_text``.
 
-    ``call`` returns an answer or an exception for each input. If it raises instead, the batch is halved
-    until the inputs at fault stand alone, so that they take no others with them.
+    ``call`` returns an answer or an exception for each input. If it raises an input error instead, the batch is
+    halved until the inputs at fault stand alone, so that they take no others with them. Any other error fails
+    the whole batch at once, and sets ``is_outage``.
     """
     if batch_size < 1:
         raise ValueError(f"batch_size must be at least 1, not {batch_size}")
-    outcome = pa.struct([(result, ANSWER_TYPES[result_type]), ("error_text", pa.string())])
+    outcome = pa.struct([(result, ANSWER_TYPES[result_type]), ("error_text", pa.string()), ("is_outage", pa.bool_())])
 
     def entry(answer) -> tuple:
-        return (None, str(answer) or type(answer).__name__) if isinstance(answer, Exception) else (answer, None)
+        if isinstance(answer, Exception):
+            return None, str(answer) or type(answer).__name__, not is_input_error(answer)
+        return answer, None, False
 
     def outcomes(values: list) -> pa.Array:
         try:
@@ -77,12 +108,12 @@ def call_in_batches(
                 raise ValueError(f"{len(answers)} answers to {len(values)} inputs")
             return pa.array([entry(answer) for answer in answers], outcome)
         except Exception as error:
-            if len(values) == 1:
-                return pa.array([entry(error)], outcome)
+            if len(values) == 1 or not is_input_error(error):
+                return pa.array([entry(error)] * len(values), outcome)
             half = len(values) // 2
             return pa.concat_arrays([outcomes(values[:half]), outcomes(values[half:])])
 
-    @F.arrow_udf(f"{result} {result_type}, error_text string")
+    @F.arrow_udf(f"{result} {result_type}, error_text string, is_outage boolean")
     def called(arguments: pa.Array) -> pa.Array:
         starts = range(0, len(arguments), batch_size)
         return pa.concat_arrays([outcomes(arguments.slice(start, batch_size).to_pylist()) for start in starts])
@@ -117,17 +148,25 @@ def score_relevance(
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A chat model, with up to ``threads`` requests in flight per task."""
+    """A chat model, with up to ``threads`` requests in flight per task. Reply logs know it by its ``name``."""
 
     chat: Chat
     threads: int = 8
+    name: str = SMALL_MODEL
+
+    def ask_relevance(self, texts: DataFrame) -> DataFrame:
+        """Add the raw reply on the relevance of each distinct ``headline``, and its verdict."""
+        return check_relevance(self._ask(texts, RELEVANCE, "headline", "relevance_pred_raw"))
+
+    def ask_asset(self, texts: DataFrame) -> DataFrame:
+        """Add the raw reply on the asset of each distinct ``headline``."""
+        return self._ask(texts, ASSET, "headline", "asset_pred_raw")
 
     def attempts(self, news: DataFrame) -> DataFrame:
         """Both raw replies and their verdicts per distinct text; only relevant texts get the second call."""
-        texts = news.select("headline").dropna().distinct()
-        first = check_relevance(self._ask(texts, RELEVANCE, "headline", "relevance_pred_raw"))
+        first = self.ask_relevance(news.select("headline").dropna().distinct())
         is_relevant = F.col("is_relevant").eqNullSafe(1)
-        second = self._ask(first.where(is_relevant).drop("error_text"), ASSET, "headline", "asset_pred_raw")
+        second = self.ask_asset(first.where(is_relevant).drop("error_text", "is_outage"))
         return check_asset(second.unionByName(first.where(~is_relevant), allowMissingColumns=True))
 
     def classify(self, news: DataFrame) -> DataFrame:
@@ -154,19 +193,24 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class EmbeddingModel:
-    """A model that turns up to ``batch_size`` texts into vectors per call, as ``Endpoint.embed`` does."""
+    """A model that turns up to ``batch_size`` texts into vectors per call, as ``Endpoint.embed`` does.
+
+    Vectors of different models cannot be compared, so stored ones are only reused under the same ``name``.
+    """
 
     embed: Callable[[list[str]], list]
     vector_size: int = VECTOR_SIZE
     batch_size: int = DEFAULT_BATCH_SIZE
+    name: str = "embedding_model"
 
     def fill(self, rows: DataFrame, text: str) -> DataFrame:
-        """Embed the ``text`` of rows that lack a usable ``embedding``; ``error_text`` tells of failures."""
+        """Embed the ``text`` of rows that lack a usable ``embedding``; ``error_text`` tells of single failures."""
         if "embedding" not in rows.columns:
             rows = rows.withColumn("embedding", F.lit(None).cast("array<float>"))
         is_pending = F.col(text).isNotNull() & ~is_usable("embedding", self.vector_size)
         pending = materialize(rows.where(is_pending).drop("embedding"))
         texts = pending.select(text).distinct()
         vectors = call_in_batches(texts, F.col(text), self.embed, "embedding", self.batch_size, "array<float>")
-        embedded = salted_join(pending, vectors, text, pending.columns)
+        require_service(vectors)
+        embedded = salted_join(pending, vectors.drop("is_outage"), text, pending.columns)
         return rows.where(~is_pending).unionByName(embedded, allowMissingColumns=True)

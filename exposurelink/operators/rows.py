@@ -40,6 +40,14 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: C
     return grouped.select(*("_winner.*" if name == "_winner" else name for name in grouped.columns))
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes with any value of any row, but not with their order. It takes one scan."""
+    # A hash passes over nulls, so each column's nullness is hashed as well.
+    row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
+    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()
+    return f"{count}:{total}"
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows per key with their ``rank``. Each task prunes to ``k`` before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -1,85 +1,124 @@
-"""The vector index: companies divided among cells of similar name vectors, learned by k-means."""
+"""The vector index: companies divided among cells of similar name vectors, learned by k-means from all of them.
+
+Cells keep their size as the register grows, so there may be more of them than a task can hold. They are therefore
+a table, grouped into regions. Only the regions' centres travel to every task, and a vector then meets the cells of
+its region. Building, syncing and searching all go by the same stored centres.
+"""
 
 import math
-from dataclasses import dataclass
+import warnings
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exposurelink.functions.binding import bind
 from exposurelink.functions.vectors import is_usable
-from exposurelink.operators.rows import no_rows
-from exposurelink.operators.vector_math import as_matrix, nearest_cells, unit
+from exposurelink.operators.joins import key_sample, tiles
+from exposurelink.operators.rows import no_rows, top_per_group
+from exposurelink.operators.vector_math import as_matrix, cell_sums, nearest_cells, unit
 from exposurelink.sources.workspace import materialize
 from exposurelink.vocabulary import VECTOR_SIZE
 
-# The cell means travel to every task. This bounds them to 16 MB: 65,536 cells of 32 values.
-MAX_MEAN_VALUES = 1 << 21
+VECTORS_PER_CELL = 128
+
+# A region has about this many cells, or the root of their number if that is more.
+CELLS_PER_REGION = 256
+
+# Learning ends when a step moves no more than this share of the vectors, and warns if so many steps do not suffice.
+SETTLED_SHARE = 0.05
+MAX_STEPS = 100
 
-# Cells are learned from about this many vectors each; more would barely move their means.
-TRAINING_VECTORS_PER_CELL = 2000
+CELL_COLUMNS = (
+    "cell_id int, region int, centre array<double>, mean array<double>, size bigint, region_centre array<double>"
+)
 
-# Learning ends when a step would move no more than this share of the vectors to another cell.
-SETTLED_SHARE = 0.07
-MAX_STEPS = 50
+# What a task does with some rows and the cells of their region.
+CellWork = Callable[[pa.Table, pa.Table], pa.Table]
 
-# A search probes many neighbouring cells, so for it roughly placed cells do as well as settled ones.
-ROUGH_STEPS = 1
 
-CELL_COLUMNS = "cell_id int, mean array<double>, size bigint"
-VECTOR_COLUMNS = "id bigint, name string, embedding array<float>, cell_id int, distance double"
+class NotSettled(RuntimeWarning):
+    """The cells were still moving at the last step. The index works, but searches may miss more."""
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``cells`` holds ``(cell_id, mean, size)``, ``vectors`` holds ``(id, name, embedding, cell_id, distance)``.
+    """``cells`` holds ``CELL_COLUMNS``, and ``vectors`` holds ``(id, name, embedding, cell_id, distance)``.
 
-    A mean is that of the cell's vectors at unit length when the index was built, and ``distance`` is a
-    vector's distance from it.
+    A vector belongs to the nearest ``centre`` in the region with the nearest ``region_centre``. A ``mean`` is that
+    of the cell's vectors at unit length when the index was built, and ``distance`` is a vector's distance from it.
     """
 
     cells: DataFrame
     vectors: DataFrame
     vector_size: int = VECTOR_SIZE
 
-
-def build_index(
-    companies: DataFrame, cell_count: int | None = None, max_steps: int = MAX_STEPS, vector_size: int = VECTOR_SIZE
-) -> VectorIndex:
-    """Index the companies with a usable vector in at most ``cell_count`` cells, by default their root."""
-    max_cells = MAX_MEAN_VALUES // vector_size
-    if cell_count is not None and not 1 <= cell_count <= max_cells:
-        raise ValueError(f"cell_count must be from 1 to {max_cells}, not {cell_count}")
+    @cached_property
+    def regions(self) -> pa.Table:
+        """Each ``region`` with its ``centre`` and its number of ``cells``. There are fewer than 50,000."""
+        grouped = self.cells.groupBy("region").agg(F.first("region_centre"), F.count("*"))
+        return grouped.toDF("region", "centre", "cells").toArrow().sort_by("region")
+
+    def meet_cells(self, rows: DataFrame, region_count: int, work: CellWork, schema: str) -> DataFrame:
+        """Apply ``work`` to the rows and the cells of each of the regions nearest to their usable ``embedding``."""
+        if not self.regions.num_rows:
+            return no_rows(rows.sparkSession, schema)
+        if self.regions.num_rows == 1 and self.regions["cells"][0].as_py() <= CELLS_PER_REGION:
+            return _meet(rows, self.cells.toArrow(), work, schema)
+        return _meet(_with_regions(rows, self.regions, region_count), self.cells, work, schema)
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add the ``cell_id`` and ``distance`` of each row's usable ``embedding``. The index must have cells."""
+        columns = rows.columns
+
+        def place(own: pa.Table, cells: pa.Table) -> pa.Table:
+            points = unit(as_matrix(own["embedding"]))
+            nearest = nearest_cells(points, as_matrix(cells["centre"]))[:, 0]
+            distance = pa.array(np.linalg.norm(points - as_matrix(cells["mean"])[nearest], axis=1))
+            placed = own.select(columns).append_column("cell_id", cells["cell_id"].take(nearest))
+            return placed.append_column("distance", distance)
+
+        return self.meet_cells(rows, 1, place, f"{rows.schema.toNullable().toDDL()}, cell_id int, distance double")
+
+
+def build_index(companies: DataFrame, cell_count: int | None = None, vector_size: int = VECTOR_SIZE) -> VectorIndex:
+    """Index the companies with a usable vector in at most ``cell_count`` cells, by default of ``VECTORS_PER_CELL``."""
+    if cell_count is not None and not 1 <= cell_count < 2**31:
+        raise ValueError(f"cell_count must be a positive int, not {cell_count}")
     spark = companies.sparkSession
     vectors = materialize(usable_companies(companies, vector_size))
     total = vectors.count()
+    cell_count = cell_count or math.ceil(total / VECTORS_PER_CELL)
     if not total:
-        return VectorIndex(no_rows(spark, CELL_COLUMNS), no_rows(spark, VECTOR_COLUMNS), vector_size)
-
-    centres, means, sizes = _learn(vectors, total, cell_count or min(math.isqrt(total), max_cells), max_steps)
-    used = np.flatnonzero(sizes).astype(np.int32)
-    cells = pa.table({"cell_id": used, "mean": list(means[used]), "size": sizes[used]})
-    placed = _place(vectors, used, centres[used], means[used])
-    return VectorIndex(spark.createDataFrame(cells, CELL_COLUMNS), placed, vector_size)
+        cells = no_rows(spark, CELL_COLUMNS)
+    elif cell_count <= CELLS_PER_REGION:
+        cells = spark.createDataFrame(_learn_level(vectors, total, cell_count, vector_size))
+        cells = cells.withColumn("region_centre", F.array_repeat(F.lit(0.0), vector_size))
+    else:
+        cells = _learn_two_levels(vectors, total, cell_count, vector_size)
+    index = VectorIndex(cells, vectors, vector_size)
+    return replace(index, vectors=index.place(vectors))
 
 
 def update_index(index: VectorIndex, companies: DataFrame) -> VectorIndex:
     """Make an index with at least one cell hold just these companies, without learning its cells anew.
 
-    A company whose vector is unchanged keeps its place; the others go to their nearest cell.
+    A company whose vector is unchanged keeps its place, which is also where any new copy of that vector goes.
     """
     vector_hash = F.xxhash64("embedding").alias("vector_hash")
     places = index.vectors.select("id", vector_hash, "cell_id", "distance")
     usable = usable_companies(companies, index.vector_size)
     known = materialize(usable.select("*", vector_hash).join(places, ["id", "vector_hash"], "left").drop("vector_hash"))
 
-    cells, is_new = index.cells.toArrow(), F.col("cell_id").isNull()
-    means = as_matrix(cells["mean"])
-    added = _place(known.where(is_new).select(*usable.columns), cells["cell_id"].to_numpy(), means, means)
-    vectors = known.where(~is_new).unionByName(materialize(added))
+    is_new = F.col("cell_id").isNull()
+    vectors = known.where(~is_new).unionByName(materialize(index.place(known.where(is_new).select(*usable.columns))))
     sizes = vectors.groupBy("cell_id").agg(F.count("*").alias("size"))
-    return VectorIndex(index.cells.select("cell_id", "mean").join(sizes, "cell_id"), vectors, index.vector_size)
+    cells = index.cells.drop("size").join(sizes, "cell_id", "left").fillna(0, ["size"])
+    return VectorIndex(cells.select(*index.cells.columns), vectors, index.vector_size)
 
 
 def usable_companies(companies: DataFrame, vector_size: int) -> DataFrame:
@@ -87,61 +126,79 @@ def usable_companies(companies: DataFrame, vector_size: int) -> DataFrame:
     return companies.where(is_usable("embedding", vector_size)).select("id", "name", "embedding")
 
 
-def _place(vectors: DataFrame, cell_ids: np.ndarray, centres: np.ndarray, means: np.ndarray) -> DataFrame:
-    """Add the ``cell_id`` of each vector's nearest centre, and its ``distance`` from that cell's mean."""
-    shared = vectors.sparkSession.sparkContext.broadcast((cell_ids, centres, means))
-
-    def place(batches):
-        cell_ids, centres, means = shared.value
-        for batch in batches:
-            points = unit(as_matrix(batch["embedding"]))
-            nearest = nearest_cells(points, centres)[:, 0]
-            distance = pa.array(np.linalg.norm(points - means[nearest], axis=1))
-            yield batch.append_column("cell_id", pa.array(cell_ids[nearest])).append_column("distance", distance)
-
-    return vectors.mapInArrow(place, VECTOR_COLUMNS)
-
-
-def _learn(vectors: DataFrame, total: int, cell_count: int, max_steps: int) -> tuple[np.ndarray, ...]:
-    """The centres that decide a vector's cell, and the means and sizes of the cells that they give."""
-    fraction = TRAINING_VECTORS_PER_CELL * cell_count / total
-    training = vectors if fraction >= 1 else materialize(vectors.select("embedding").sample(fraction, seed=0))
-    # Seeds are distinct, so that a much-copied vector does not claim many cells.
-    seeds = training.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(cell_count)
-    centres = means = unit(as_matrix(seeds.toArrow()["embedding"]))
-    for step in range(max_steps):
-        earlier, centres = centres, means
-        means, sizes, moved = _step(training, centres, earlier)
-        if step and moved <= SETTLED_SHARE * sizes.sum():
-            break
-    if training is not vectors:
-        centres = means
-        means, sizes, _ = _step(vectors, centres, centres)
-    return centres, means, sizes
-
-
-def _step(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """The means and sizes of the cells around ``centres``, and how many vectors ``earlier`` put elsewhere."""
-    shared = vectors.sparkSession.sparkContext.broadcast((centres, earlier))
-    # Per cell: the sum of its vectors, their number, and how many of them moved.
-    shape = len(centres), centres.shape[1] + 2
-
-    def add_up(batches):
-        centres, earlier = shared.value
-        totals = np.zeros(shape)
-        for batch in batches:
-            points = unit(as_matrix(batch["embedding"]))
-            cell = nearest_cells(points, centres)
-            moved = cell != (cell if earlier is centres else nearest_cells(points, earlier))
-            np.add.at(totals, cell[:, 0], np.hstack([points, np.ones_like(moved), moved]))
-        filled = np.flatnonzero(totals)
-        yield pa.record_batch({"place": filled, "total": totals.ravel()[filled]})
-
-    partial = vectors.select("embedding").mapInArrow(add_up, "place bigint, total double")
-    places, values = partial.groupBy("place").sum("total").toArrow().columns
-    shared.unpersist()
-    totals = np.zeros(shape)
-    totals.flat[places.to_numpy()] = values.to_numpy()
-    sums, sizes, moved = totals[:, :-2], totals[:, [-2]], totals[:, -1]
-    means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
-    return means, sizes[:, 0].astype(np.int64), int(moved.sum())
+def _learn_level(vectors: DataFrame, total: int, count: int, vector_size: int) -> pa.Table:
+    """At most ``count`` cells in one region. Seeds are distinct, so that a much-copied vector claims only one."""
+    seeds = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(count)
+    numbered = _as_cells(seeds.withColumn("region", F.lit(0)), F.monotonically_increasing_id())
+    return _settle(vectors.select("id", "embedding"), total, numbered.toArrow(), vector_size).drop_columns("moved")
+
+
+def _learn_two_levels(vectors: DataFrame, total: int, cell_count: int, vector_size: int) -> DataFrame:
+    """Learn the regions, and then within each of them its share of the cells."""
+    region_count = min(math.ceil(cell_count / CELLS_PER_REGION), math.isqrt(cell_count))
+    learned = _learn_level(vectors, total, region_count, vector_size).sort_by("cell_id")
+    shares = 1 + (learned["size"].to_numpy() / total * (cell_count - learned.num_rows)).astype(np.int64)
+    regions = pa.table(
+        {"region": learned["cell_id"], "centre": learned["centre"], "share": shares, "end": np.cumsum(shares)}
+    )
+    listed = F.broadcast(vectors.sparkSession.createDataFrame(regions).withColumnRenamed("centre", "region_centre"))
+
+    divided = _with_regions(vectors.select("id", "embedding"), regions, 1)
+    distinct = divided.select("region", "embedding").distinct()
+    seeds = top_per_group(distinct, ["region"], [F.xxhash64("embedding")], int(shares.max())).join(listed, "region")
+    seeds = materialize(_as_cells(seeds.where(F.col("rank") <= F.col("share")), F.col("end") - F.col("rank")))
+    cells = _settle(divided, total, seeds, vector_size).drop("moved")
+    return materialize(cells.join(listed, "region").select(*cells.columns, "region_centre"))
+
+
+def _as_cells(seeds: DataFrame, cell_id: Column) -> DataFrame:
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
+    direction = bind(length, lambda norm: F.transform("embedding", lambda value: value / norm))
+    return seeds.select(cell_id.cast("int"), "region", direction, direction).toDF("cell_id", "region", "centre", "mean")
+
+
+def _settle(vectors: DataFrame, total: int, cells: pa.Table | DataFrame, vector_size: int) -> pa.Table | DataFrame:
+    """Move the centres to the means of their vectors until few vectors change their cell."""
+    schema = "cell_id int, region int, centre array<double>, total array<double>, size bigint, moved bigint"
+    mean = F.expr(f"array({', '.join(f'sum(total[{axis}]) / sum(size)' for axis in range(vector_size))}) AS mean")
+    counts = [F.sum(name).alias(name) for name in ("size", "moved")]
+    for step in range(MAX_STEPS):
+        summed = _meet(vectors, cells, cell_sums, schema).groupBy("cell_id", "region", "centre").agg(mean, *counts)
+        if isinstance(cells, pa.Table):
+            cells = summed.toArrow()
+            moved = cells["moved"].to_numpy().sum()
+        else:
+            cells = materialize(summed)
+            moved = cells.agg(F.sum("moved")).first()[0]
+        if step and moved <= SETTLED_SHARE * total:
+            return cells
+    warnings.warn(f"{moved} of {total} vectors still changed their cell in step {MAX_STEPS}", NotSettled, stacklevel=2)
+    return cells
+
+
+def _meet(rows: DataFrame, cells: pa.Table | DataFrame, work: CellWork, schema: str) -> DataFrame:
+    """Send a short list of cells to all rows, or bring a table of them together with the rows of their ``region``."""
+    if isinstance(cells, pa.Table):
+        shared = rows.sparkSession.sparkContext.broadcast(cells.sort_by(cells.column_names[0]))
+        return rows.mapInArrow(
+            lambda batches: (part for batch in batches for part in work(pa.table(batch), shared.value).to_batches()),
+            schema,
+        )
+
+    def work_filled(own: pa.Table, listed: pa.Table) -> pa.Table:
+        return work(own, listed.sort_by("cell_id")) if own.num_rows else pa.table({})
+
+    # Only the rows of a full region are divided; each share of them needs all its cells.
+    samples, cells = (key_sample(rows), cells.limit(0)), cells.select("cell_id", "region", "centre", "mean")
+    rows, cells, keys = tiles(rows, cells, "region", (rows.columns[0], "cell_id"), samples, 50_000)
+    return rows.groupBy(*keys).cogroup(cells.groupBy(*keys)).applyInArrow(work_filled, schema)
+
+
+def _with_regions(rows: DataFrame, regions: pa.Table, count: int) -> DataFrame:
+    """Each row once for every one of the ``count`` regions nearest to it."""
+
+    def choose(own: pa.Table, listed: pa.Table) -> pa.Table:
+        nearest = nearest_cells(unit(as_matrix(own["embedding"])), as_matrix(listed["centre"]), count).ravel()
+        return own.take(np.arange(len(nearest)) // count).append_column("region", listed["region"].take(nearest))
+
+    return materialize(_meet(rows, regions, choose, f"{rows.schema.toNullable().toDDL()}, region int"))

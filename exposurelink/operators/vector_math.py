@@ -43,21 +43,47 @@ def nearest_cells(points: np.ndarray, means: np.ndarray, count: int = 1) -> np.n
     return nearest
 
 
+def cell_sums(vectors: pa.Table, cells: pa.Table) -> pa.Table:
+    """One k-means step: with each cell's ``mean`` as its new centre, the ``total`` and ``size`` of its vectors.
+
+    ``moved`` counts those among them that the old ``centre`` put elsewhere.
+    """
+    points = unit(as_matrix(vectors["embedding"]))
+    now, before = (nearest_cells(points, as_matrix(cells[name]))[:, 0] for name in ("mean", "centre"))
+    used, place, sizes = np.unique(now, return_inverse=True, return_counts=True)
+    totals = np.column_stack([np.bincount(place, axis) for axis in points.T])
+    described = cells.select(["cell_id", "region", "mean"]).take(used).columns
+    counted = [list(totals), sizes, np.bincount(place[now != before], minlength=len(used))]
+    return pa.table([*described, *counted], ["cell_id", "region", "centre", "total", "size", "moved"])
+
+
+def nearest_probes(queries: pa.Table, cells: pa.Table, count: int) -> pa.Table:
+    """Each ``query`` with its up to ``count`` nearest cells as ``probes``, a list of ``(distance, cell_id)``."""
+    points, centres = unit(as_matrix(queries["embedding"])), as_matrix(cells["centre"])
+    nearest = nearest_cells(points, centres, min(count, len(centres)))
+    distances = np.column_stack([np.linalg.norm(points - centres[column], axis=1) for column in nearest.T])
+    fields = [distances.ravel(), cells["cell_id"].to_numpy()[nearest.ravel()]]
+    probes = pa.StructArray.from_arrays(fields, ["distance", "cell_id"])
+    offsets = np.arange(0, nearest.size + 1, nearest.shape[1])
+    return pa.table({"query": queries["query"], "probes": pa.ListArray.from_arrays(offsets, probes)})
+
+
 def best_matches(queries: pa.Table, companies: pa.Table, count: int) -> pa.Table:
     """For each query, the ``count`` nearest companies whose ``cell_id`` is among its ``cell_ids``.
 
     Nearest means the greatest cosine, with ties going to the smaller id.
     """
-    left, right, ids = as_matrix(queries["embedding"]), as_matrix(companies["embedding"]), companies["id"].to_numpy()
+    companies = companies.sort_by("id")
+    left, right = as_matrix(queries["embedding"]), as_matrix(companies["embedding"])
     query, company = _contenders(unit(left), unit(right), _rows_by_cell(queries, companies), count)
     cosine = _cosines(left, query, right, company)
-    order = np.lexsort((ids[company], -cosine, query))
+    order = np.lexsort((company, -cosine, query))
     kept = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < count]
     query, company, cosine = query[kept], company[kept], cosine[kept]
     return pa.table(
         {
             "query": queries["query"].take(query),
-            "company_id": ids[company],
+            "company_id": companies["id"].take(company),
             "candidate": companies["name"].take(company),
             "similarity": cosine,
         }

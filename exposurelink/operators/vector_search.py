@@ -5,35 +5,36 @@ have one row per hit: ``(key, rank, company_id, candidate, similarity)``.
 """
 
 import math
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposurelink.functions.vectors import is_usable
-from exposurelink.operators.joins import tiles
-from exposurelink.operators.rows import in_rank_order, no_rows, top_per_group
+from exposurelink.operators.joins import salted_join, tiles
+from exposurelink.operators.rows import in_rank_order, top_per_group
 from exposurelink.operators.vector_index import VectorIndex, usable_companies
-from exposurelink.operators.vector_math import as_matrix, best_matches, nearest_cells, unit
+from exposurelink.operators.vector_math import best_matches, nearest_probes
 from exposurelink.sources.workspace import materialize
 from exposurelink.vocabulary import DEFAULT_CANDIDATES, VECTOR_SIZE
 
+NO_VECTOR = "the name has no usable vector"
+
 # Up to this many queries are sent to the companies, which then need no shuffle.
 MAX_BROADCAST_QUERIES = 10_000
 
-# Small cells are searched together, in shards of about this many vectors. A query travels once to each
-# shard that it probes, rather than once to each cell.
-VECTORS_PER_SHARD = 15_000
+# Neighbouring cells are searched together. A query travels once to each shard that it probes.
+CELLS_PER_SHARD = 64
 
 # A task compares about this many queries with about this many companies, however full their shard is.
 VECTORS_PER_TILE_SIDE = 20_000
 
-# A query reads this many times the root of the number of cells, which finds over 90% of its neighbours.
-PROBE_FACTOR = 1.75
+# Of n regions, and then of n cells, a query reads this many times the cube root of n.
+PROBE_FACTOR = 8
 
-# It also reads enough cells to see about this many vectors; in a small index, cells say little.
-MIN_VECTORS_PROBED = 500
+# Up to this many probed cells are named in the scan of the index, which then skips all others.
+MAX_LISTED_CELLS = 4096
 
 
 def exact_neighbours(
@@ -51,66 +52,67 @@ def exact_neighbours(
         for batch in batches:
             yield from best_matches(shared.value, pa.table(batch), count).to_batches()
 
-    return _ranked(companies.mapInArrow(scan, _hit_schema(queries)), key, count)
+    return _ranked(companies.mapInArrow(scan, _hit_schema(queries, companies)), key, count)
 
 
 def approximate_neighbours(
     queries: DataFrame, key: str, index: VectorIndex, count: int = DEFAULT_CANDIDATES, probes: int | None = None
 ) -> DataFrame:
     """Compare each query with the companies in its ``probes`` nearest cells. Similarities are exact."""
-    spark, queries = queries.sparkSession, _usable_queries(queries, key, index.vector_size)
-    cells = index.cells.toArrow().sort_by("cell_id")
-    if not cells.num_rows:
-        return _ranked(no_rows(spark, _hit_schema(queries)), key, count)
-    cells = _with_shards(cells)
-    wanted = max(PROBE_FACTOR * math.sqrt(cells.num_rows), MIN_VECTORS_PROBED / np.mean(cells["size"]))
-    routed = materialize(_route(queries, cells, min(probes or math.ceil(wanted), cells.num_rows)))
-    # As a plain condition the probed cells reach the scan of a stored index, which then skips all others.
-    probed = routed.select(F.explode("cell_ids")).distinct().toArrow().column(0).to_pylist()
-    companies = index.vectors.where(f"cell_id IN ({', '.join(map(str, probed)) or 'NULL'})")
-    shards = F.broadcast(spark.createDataFrame(cells.select(["cell_id", "shard"])))
-    return _ranked(_search_shards(routed, companies.join(shards, "cell_id"), count), key, count)
+    asked = materialize(queries.select(key, "embedding"))
+    return with_vector_hits(asked, index, count, probes).select(key, F.inline("hits"))
 
 
-def with_vector_candidates(requests: DataFrame, index: VectorIndex, count: int = DEFAULT_CANDIDATES) -> DataFrame:
-    """Add the columns that an adjudicator expects. An unusable vector is a failure, not a miss."""
-    requests = materialize(requests)
+def with_vector_hits(
+    rows: DataFrame, index: VectorIndex, count: int = DEFAULT_CANDIDATES, probes: int | None = None
+) -> DataFrame:
+    """Add the ranked ``hits`` of ``embedding`` to materialized rows. Each distinct vector is searched once."""
+    distinct = rows.select("embedding").where(is_usable("embedding", index.vector_size)).distinct()
+    queries = materialize(distinct.select(F.monotonically_increasing_id().alias("query"), "embedding"))
+    routed = materialize(_route(queries, index, probes))
+    companies = index.vectors.withColumn("shard", F.floor(F.col("cell_id") / CELLS_PER_SHARD))
+    probed = routed.select(F.explode("cell_ids")).distinct().limit(MAX_LISTED_CELLS + 1).toArrow().column(0)
+    if len(probed) <= MAX_LISTED_CELLS:
+        companies = companies.where(f"cell_id IN ({', '.join(map(str, probed.to_pylist())) or 'NULL'})")
     hits = (
-        approximate_neighbours(requests, "request_id", index, count)
-        .groupBy("request_id")
-        .agg(in_rank_order("company_id", "candidate").alias("hits"))
+        _ranked(_search_shards(routed, companies, count), "query", count)
+        .groupBy("query")
+        .agg(in_rank_order("company_id", "candidate", "similarity").alias("hits"))
     )
-    return requests.join(hits, "request_id", "left").select(
+    joined = salted_join(rows, queries.join(hits, "query").drop("query"), "embedding", rows.columns, "left")
+    return joined.select(*rows.columns, F.coalesce("hits", F.array()).alias("hits"))
+
+
+def with_vector_candidates(requests: DataFrame, index: VectorIndex, count: int = DEFAULT_CANDIDATES) -> DataFrame:
+    """Add the columns that an adjudicator expects. An unusable vector is a failure, not a miss."""
+    return with_vector_hits(materialize(requests), index, count).select(
         *requests.columns,
-        F.coalesce("hits.candidate", F.array()).alias("candidates"),
-        F.coalesce("hits.company_id", F.array()).alias("candidate_ids"),
-        F.when(~is_usable("embedding", index.vector_size), "the name has no usable vector").alias("error_text"),
+        F.col("hits.candidate").alias("candidates"),
+        F.col("hits.company_id").alias("candidate_ids"),
+        F.when(~is_usable("embedding", index.vector_size), NO_VECTOR).alias("error_text"),
     )
 
 
-def _with_shards(cells: pa.Table) -> pa.Table:
-    """Line the cells up so that similar ones are neighbours, and cut that line into ascending ``shard``s."""
-    means, sizes = as_matrix(cells["mean"]), cells["size"].to_numpy()
-    line = nearest_cells(means, means[: math.isqrt(len(means))])[:, 0].argsort(kind="stable")
-    vectors_before = sizes[line].cumsum() - sizes[line]
-    return cells.take(line).append_column("shard", pa.array(vectors_before // VECTORS_PER_SHARD))
+def probe_count(choices: int) -> int:
+    """How many of so many regions, or of so many cells, a query reads unless told otherwise."""
+    return math.ceil(PROBE_FACTOR * choices ** (1 / 3))
 
 
-def _route(queries: DataFrame, cells: pa.Table, probes: int) -> DataFrame:
+def _route(queries: DataFrame, index: VectorIndex, probes: int | None) -> DataFrame:
     """One row per query and ``shard`` that holds any of its nearest cells, with those ``cell_ids``."""
-    layout = cells["cell_id"].to_numpy(), cells["shard"].to_numpy(), as_matrix(cells["mean"])
-    shared = queries.sparkSession.sparkContext.broadcast(layout)
-
-    def route(batches):
-        cell_ids, shards, means = shared.value
-        for batch in batches:
-            nearest = np.sort(nearest_cells(unit(as_matrix(batch["embedding"])), means, probes))
-            starts = np.flatnonzero(np.diff(shards[nearest], prepend=-1))
-            probed = pa.ListArray.from_arrays(np.append(starts, nearest.size), cell_ids[nearest.ravel()])
-            rows = batch.take(starts // probes).append_column("shard", pa.array(shards[nearest.flat[starts]]))
-            yield rows.append_column("cell_ids", probed)
-
-    return queries.mapInArrow(route, f"{queries.schema.toDDL()}, shard bigint, cell_ids array<int>")
+    regions = min(probes or probe_count(index.regions.num_rows), index.regions.num_rows)
+    cells = probes or probe_count(sum(index.regions["cells"].to_pylist()))
+    schema = "query bigint, probes array<struct<distance: double, cell_id: int>>"
+    offers = index.meet_cells(queries, regions, partial(nearest_probes, count=cells), schema)
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("probes"))), 1, cells)["cell_id"]
+    shards = F.array_distinct(F.transform("cell_ids", lambda cell: F.floor(cell / CELLS_PER_SHARD)))
+    return (
+        offers.groupBy("query")
+        .agg(nearest.alias("cell_ids"))
+        .join(queries, "query")
+        .withColumn("shard", F.explode(shards))
+        .withColumn("cell_ids", F.filter("cell_ids", lambda cell: F.floor(cell / CELLS_PER_SHARD) == F.col("shard")))
+    )
 
 
 def _search_shards(queries: DataFrame, companies: DataFrame, count: int) -> DataFrame:
@@ -126,15 +128,16 @@ def _search_shards(queries: DataFrame, companies: DataFrame, count: int) -> Data
         return best_matches(tile_queries, tile_companies, count)
 
     asking, listed, keys = tiles(queries, companies, "shard", ("query", "id"), rows_per_side=VECTORS_PER_TILE_SIDE)
-    return asking.groupBy(*keys).cogroup(listed.groupBy(*keys)).applyInArrow(compare, _hit_schema(queries))
+    return asking.groupBy(*keys).cogroup(listed.groupBy(*keys)).applyInArrow(compare, _hit_schema(queries, companies))
 
 
 def _usable_queries(queries: DataFrame, key: str, vector_size: int) -> DataFrame:
     return queries.where(is_usable("embedding", vector_size)).select(F.col(key).alias("query"), "embedding")
 
 
-def _hit_schema(queries: DataFrame) -> str:
-    return f"query {dict(queries.dtypes)['query']}, company_id bigint, candidate string, similarity double"
+def _hit_schema(queries: DataFrame, companies: DataFrame) -> str:
+    query, company = dict(queries.dtypes)["query"], dict(companies.dtypes)["id"]
+    return f"query {query}, company_id {company}, candidate string, similarity double"
 
 
 def _ranked(hits: DataFrame, key: str, count: int) -> DataFrame:

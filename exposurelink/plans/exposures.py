@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exposurelink.jobs.exposures import publish_daily_impact, publish_impact, quarantine_positions
+from exposurelink.jobs.exposures import propose_members, publish_daily_impact, publish_impact, quarantine_positions
 from exposurelink.operators import exposures, impact
 from exposurelink.operators.adjudication import exposure_per_company
 from exposurelink.operators.name_search import NameSearch, index_names
@@ -26,6 +26,11 @@ def exposure_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_positions(store).select("exposure_id", "lei", "faults")
 
 
+def orphan_position_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member that each position with a missing or unknown LEI probably belongs to, published for review."""
+    return propose_members(scratch_store(spark, data_dir, "member_exposures", "clearing_members"))
+
+
 def exposure_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total exposure per asset, split into long and short, outright and volatility."""
     return exposures.totals_by_side(_book(spark, data_dir))

@@ -141,7 +141,7 @@ compared AS (
 )
 SELECT c.*, count(lei) AS member_count, {total("held")} AS total_exposure
 FROM compared c LEFT JOIN holdings ON asset_class = exposure_asset
-WHERE headline_count >= greatest(5, 2 * usual_count) GROUP BY ALL
+WHERE headline_count >= 2 * usual_count GROUP BY ALL
 """
 
 RESOLVED_ENTITY_EXPOSURE = f"""
@@ -155,3 +155,19 @@ SELECT lei, company_id, CASE status WHEN 'matched' THEN best_match END AS compan
     {total("exposure_value")} AS total_exposure
 FROM resolved GROUP BY 1, 2, 3
 """
+
+ORPHAN_POSITION_RESOLUTION = f"""
+WITH orphans AS (
+    SELECT DISTINCT exposure_id, lei AS reported_lei, member_name AS master_entity, exposure_asset, exposure_value
+    FROM member_exposures ANTI JOIN clearing_members USING (lei)
+),
+members AS (SELECT lei AS id, member_name AS name FROM clearing_members),
+{resolved("orphans", "members")}
+SELECT exposure_id, reported_lei, master_entity AS reported_name, exposure_asset, exposure_value,
+    coalesce(candidate_ids, []) AS candidate_leis, if(is_tied, 'ambiguous', status) AS status,
+    if(is_tied, NULL, company_id) AS lei, best_match, score
+FROM resolved LEFT JOIN (
+    SELECT master_entity, candidate_ids, best > 1 AND len(list_filter(scores, lambda s: s = best)) > 1 AS is_tied
+    FROM judged
+) USING (master_entity)
+"""

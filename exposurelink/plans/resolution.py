@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exposurelink.jobs.replies import validate_match_replies
 from exposurelink.jobs.resolution import (
+    refresh_stale_resolutions,
     resolve_by_spelling,
     resolve_by_vector,
     resolve_from_replies,
@@ -43,6 +44,13 @@ def entity_resolution_from_replies(spark: SparkSession, data_dir: str) -> DataFr
     return resolutions.select("request_id", "master_entity", "candidates", "status", *MATCH_FIELDS)
 
 
+def stale_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored matches whose company was since renamed or deleted, and what they resolve to now."""
+    store = scratch_store(spark, data_dir, *_REQUESTS_AND_REGISTER, "company_changes")
+    resolve_by_spelling(store)
+    return refresh_stale_resolutions(store)
+
+
 def match_reply_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every logged adjudicator reply; bad ones are quarantined."""
     return validate_match_replies(scratch_store(spark, data_dir, "match_replies"))

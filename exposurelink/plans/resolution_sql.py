@@ -2,7 +2,7 @@
 
 from exposurelink.functions.names import MATCH_REASONS
 from exposurelink.operators.aliases import FORMER_NAME_REASON
-from exposurelink.plans.register_sql import HISTORY
+from exposurelink.plans.register_sql import COMPANY_LOG_COMPACTION, HISTORY
 from exposurelink.plans.shared_sql import (
     REQUESTS,
     as_object,
@@ -14,6 +14,7 @@ from exposurelink.plans.shared_sql import (
     rule_scores,
     tokens,
 )
+from exposurelink.plans.streams_sql import NAME_INDEX_SYNC
 from exposurelink.vocabulary import NO_CANDIDATES_REASON
 
 _REASONS = " ".join(f"WHEN {score} THEN '{reason}'" for score, reason in MATCH_REASONS.items())
@@ -67,6 +68,22 @@ FROM (SELECT *, {norm("master_entity")} AS form, {_JUSTIFICATION} FROM resolved)
 LEFT JOIN offers ON alias = form AND points > score
 """
 
+STALE_RESOLUTIONS = f"""
+WITH stale AS (
+    SELECT request_id, master_entity, company_id, best_match, score,
+        if(net_effect = 'delete', 'deleted', 'renamed') AS reason, name AS current_name, commit_version
+    FROM ({ENTITY_RESOLUTION}) JOIN ({COMPANY_LOG_COMPACTION}) ON id = company_id
+    WHERE net_effect IN ('update', 'delete')
+),
+renewed AS (
+    WITH present AS ({NAME_INDEX_SYNC}), {resolved("(SELECT request_id, master_entity FROM stale)", "present")}
+    SELECT request_id, status AS new_status, best_match AS new_best_match, company_id AS new_company_id,
+        score AS new_score
+    FROM resolved
+)
+SELECT * FROM stale JOIN renewed USING (request_id)
+"""
+
 MATCH_REPLY_VALIDATION = f"""
 WITH {_CHECKED}
 SELECT reply_id, request_id, verdict, best_match, score, justification FROM checked

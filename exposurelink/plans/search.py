@@ -13,14 +13,14 @@ from exposurelink.operators.evaluation import search_recall
 from exposurelink.operators.name_search import NameSearch, index_names
 from exposurelink.operators.news import classify, company_mentions
 from exposurelink.operators.phrases import PhraseScorer
-from exposurelink.operators.vector_index import ROUGH_STEPS, build_index
+from exposurelink.operators.vector_index import build_index
 from exposurelink.operators.vector_search import approximate_neighbours, exact_neighbours
 from exposurelink.sources.datasets import read_dataset, read_datasets, scratch_store
 
 
 def name_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published name index: each company's normal form and grams."""
-    return build_name_index(scratch_store(spark, data_dir, "company_names"))
+    return build_name_index(scratch_store(spark, data_dir, "company_names")).drop("commit_version")
 
 
 def name_search_top5(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +71,14 @@ def vector_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the five companies nearest to each request by name vector, for when both tables are large."""
     requests, companies = read_datasets(spark, data_dir, "master_entities", "company_names")
     queries = requests.select("request_id", "embedding").distinct()
-    hits = approximate_neighbours(queries, "request_id", build_index(companies, max_steps=ROUGH_STEPS))
+    hits = approximate_neighbours(queries, "request_id", build_index(companies))
     return hits.select("request_id", "company_id", "candidate", "similarity", "rank")
 
 
 def vector_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the approximate vector search misses, with the clearing members as queries."""
     members, companies = read_datasets(spark, data_dir, "clearing_members", "company_names")
-    approximate = approximate_neighbours(members, "lei", build_index(companies, max_steps=ROUGH_STEPS))
+    approximate = approximate_neighbours(members, "lei", build_index(companies))
     exact = exact_neighbours(members, "lei", companies)
     return search_recall(members.where(is_usable("embedding")), "lei", exact, approximate)
 

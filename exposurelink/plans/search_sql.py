@@ -25,7 +25,8 @@ near AS (
 )"""
 
 
-def _usable_vectors(table: str) -> str:
+def usable_vectors(table: str) -> str:
+    """The rows whose ``embedding`` has a direction, which ``v`` holds in double precision."""
     return f"""(
     SELECT DISTINCT *, embedding::DOUBLE[] AS v FROM {table}
     WHERE len(embedding) = 32 AND len(list_filter(embedding, lambda x: isfinite(x))) = 32
@@ -35,7 +36,7 @@ def _usable_vectors(table: str) -> str:
 
 def _nearest_vectors(table: str, key: str) -> str:
     return f"""
-WITH q AS MATERIALIZED {_usable_vectors(table)}, c AS MATERIALIZED {_usable_vectors("company_names")}
+WITH q AS MATERIALIZED {usable_vectors(table)}, c AS MATERIALIZED {usable_vectors("company_names")}
 SELECT {key}, (row_number() OVER (PARTITION BY {key} ORDER BY similarity DESC, id))::INT AS rank,
     id AS company_id, name AS candidate, similarity
 FROM (SELECT {key}, id, name, list_cosine_similarity(q.v, c.v) AS similarity FROM q, c)
@@ -56,9 +57,8 @@ NAME_SEARCH_TOP5 = _nearest_names(0.5)
 
 VECTOR_SEARCH_EXACT = _nearest_vectors("clearing_members", "lei")
 
-# What the two approximate searches would return if they missed nothing.
+# What the wide name search would return if it missed nothing.
 COMPLETE_WIDE_NAME_SEARCH = _nearest_names(0.3)
-COMPLETE_REQUEST_VECTOR_SEARCH = _nearest_vectors("master_entities", "request_id")
 
 ACRONYM_CANDIDATES = f"""
 WITH listed AS (SELECT id, name, {initials("t")} AS acronym FROM (SELECT *, {tokens("name")} AS t FROM company_names))

@@ -146,6 +146,7 @@ def resolved(source: str, register: str = "company_names") -> str:
     return f"""{name_hits(source, register=register)},
 judged AS (
     SELECT master_entity, list(candidate ORDER BY rank) AS candidates, max(score) AS best,
+        list(company_id ORDER BY rank) AS candidate_ids, list(score) AS scores,
         first(candidate ORDER BY score DESC, rank) AS winner,
         first(company_id ORDER BY score DESC, rank) AS winner_id
     FROM ({rule_scores("name_hits")}) GROUP BY master_entity

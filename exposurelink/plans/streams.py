@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from exposurelink.jobs.exposures import read_holdings
-from exposurelink.jobs.indexes import build_name_index
+from exposurelink.jobs.indexes import build_name_index, build_vector_index
 from exposurelink.jobs.news import phrase_scorer
 from exposurelink.sources.datasets import scratch_store
-from exposurelink.streaming.entities import append_resolutions, sync_name_index
+from exposurelink.streaming.entities import append_resolutions, sync_cell_vectors, sync_name_index
 from exposurelink.streaming.news import (
     alert_members,
     append_risk_analysis,
@@ -56,6 +56,14 @@ def name_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync_name_index(store, replay(store, data_dir, "company_changes"))
 
 
+def vector_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vector index with 64 cells after following the register's change feed and its supplied vectors."""
+    store = scratch_store(spark, data_dir, "company_names", "company_change_vectors")
+    build_vector_index(store, cell_count=64)
+    entries = sync_cell_vectors(store, replay(store, data_dir, "company_changes"))
+    return entries.select("id", "name", "commit_version", "embedding", "cell_id")
+
+
 def stream_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resolutions after each arriving request was resolved and appended once."""
     store = scratch_store(spark, data_dir, "company_names")

@@ -3,6 +3,7 @@
 from exposurelink.plans.exposures_sql import NEWS_AND_HOLDINGS
 from exposurelink.plans.register_sql import DECIDING_CHANGES
 from exposurelink.plans.replies_sql import CHECKED_REPLIES
+from exposurelink.plans.search_sql import usable_vectors
 from exposurelink.plans.shared_sql import PHRASE_SCORED_NEWS, REQUESTS, grams, norm, percent, resolved
 
 STREAM_RISK_ANALYSIS = f"""
@@ -47,6 +48,18 @@ SELECT id, name, norm_name, {grams("norm_name")} AS grams, commit_version
 FROM (SELECT *, {norm("name")} AS norm_name FROM final_names)
 """
 
+# The entries of the synced vector index, without their learned cells.
+SYNCED_VECTORS = f"""
+WITH {DECIDING_CHANGES},
+final_vectors AS (
+    SELECT id, name, commit_version, embedding
+    FROM deciding JOIN company_change_vectors USING (change_id) WHERE NOT is_deleted
+    UNION ALL
+    SELECT id, name, 0, embedding FROM company_names WHERE id NOT IN (SELECT id FROM deciding)
+)
+SELECT * EXCLUDE (v) FROM {usable_vectors("final_vectors")}
+"""
+
 STREAM_ENTITY_RESOLUTION = f"""
 WITH {resolved(REQUESTS)}
 SELECT * EXCLUDE (candidates) FROM resolved

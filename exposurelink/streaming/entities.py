@@ -1,25 +1,26 @@
 """Following the register's change feed, and resolving requested names as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from exposurelink.jobs.indexes import read_name_index, synced_changes
+from exposurelink.functions.vectors import is_usable
+from exposurelink.jobs.indexes import name_index_table, read_name_index, vector_index_for, vector_index_table
 from exposurelink.operators.adjudication import Adjudicator, by_rules
 from exposurelink.operators.name_search import NameSearch, index_names
 from exposurelink.operators.register import CHANGE_ORDER, effective_changes
 from exposurelink.operators.rows import latest
 from exposurelink.sources.batches import AppendTable
+from exposurelink.sources.datasets import SCHEMAS
 from exposurelink.sources.store import Store
+from exposurelink.sources.workspace import materialize
 from exposurelink.streaming.runs import first_sightings, run_available
 from exposurelink.vocabulary import DEFAULT_CANDIDATES
 
 
 def sync_name_index(store: Store, changes: DataFrame, register: str = "company_names") -> DataFrame:
-    """Apply the changes that have arrived to the name index, and return the index.
-
-    Only changed ids are indexed and written. Deletions are kept as entries, so that an older change that
-    arrives late cannot bring a company back.
-    """
-    synced = synced_changes(store, register)
+    """Apply the changes that have arrived to the name index, and return it. Only changed ids are indexed."""
+    read_name_index(store, register)
+    synced = name_index_table(store, register).changes()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         synced.upsert(index_names(latest(batch, ["id"], CHANGE_ORDER)), batch_id)
@@ -28,6 +29,28 @@ def sync_name_index(store: Store, changes: DataFrame, register: str = "company_n
     return read_name_index(store, register)
 
 
+def sync_cell_vectors(
+    store: Store, changes: DataFrame, vectors: str = "company_change_vectors", register: str = "company_names"
+) -> DataFrame:
+    """Apply the changes that have arrived to the vector index, and return its entries. Only changed ids are placed.
+
+    The table ``vectors`` holds each change's new vector. A change without a usable one takes its id out of the
+    index, because the old vector belongs to the old name.
+    """
+    index, table = vector_index_for(store, register), vector_index_table(store, register)
+    synced, supplied = table.changes(), store.read(vectors, SCHEMAS["company_change_vectors"])
+    is_gone = F.col("is_deleted") | ~is_usable("embedding", index.vector_size)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        deciding = latest(batch, ["id"], CHANGE_ORDER).join(supplied, "change_id", "left")
+        entries = materialize(deciding.withColumn("is_deleted", is_gone))
+        placed = index.place(entries.where(~F.col("is_deleted")))
+        synced.upsert(placed.unionByName(entries.where("is_deleted"), allowMissingColumns=True), batch_id)
+
+    run_available(store, synced.name, effective_changes(changes), handle)
+    return store.read(table.name)
+
+
 def append_resolutions(
     store: Store,
     requests: DataFrame,

@@ -22,6 +22,7 @@ LARGE_MODEL = "large_model"
 
 # Outcomes of resolving a name, and the fixed texts that explain the last two.
 MATCHED = "matched"
+AMBIGUOUS = "ambiguous"
 NO_MATCHING = "no_matching"
 NO_CANDIDATES = "no_candidates"
 ERROR = "error"

@@ -140,6 +140,8 @@ POSITIONS = [
     (12, "Line end", ALPHA + "\n", " ", "Long", Decimal("4.00")),
     (13, None, None, None, None, None),
     (14, "Northwind Trading", ALPHA, "European equities", "Long", Decimal("6.00")),
+    (15, "Northwind Trading", None, "Oil", "Long", Decimal("8.00")),
+    (16, "Idle Partnars", FORMER, "Oil", "Long", Decimal("9.00")),
 ]
 
 NAMES = [
@@ -351,6 +353,7 @@ TABLES = {
     "upload_lines": UPLOAD_LINES,
     "company_names": COMPANIES,
     "company_changes": CHANGES + CHANGES[:4],
+    "company_change_vectors": [(9, vector(0, 7, 1)), (8, vector(5)), (1, vector(6)), (5, vector()), (13, vector(1, 1))],
     "company_extract": EXTRACT + EXTRACT[-3:],
     "master_entities": REQUESTS + REQUESTS[:6],
     "match_replies": MATCH_REPLIES + MATCH_REPLIES[:9],

@@ -3,27 +3,50 @@
 import io
 import json
 import os
+from datetime import datetime
 from urllib.error import HTTPError, URLError
 
 import pytest
 from pyspark import TaskContext
 
+from exposurelink.jobs.hosted_news import analyse_with_model, resume_analysis
 from exposurelink.jobs.indexes import refresh_embeddings
-from exposurelink.jobs.news import analyse_with_model
 from exposurelink.jobs.resolution import resolve_with_models
-from exposurelink.operators.model_calls import EmbeddingModel, LanguageModel, call_in_batches, score_relevance
+from exposurelink.jobs.search import search_by_text
+from exposurelink.operators.model_calls import (
+    EmbeddingModel,
+    LanguageModel,
+    ModelOutage,
+    call_in_batches,
+    score_relevance,
+)
 from exposurelink.sources.endpoints import Endpoint
-from tests.helpers import at, frame, publish, rows_of
+from tests.helpers import assert_same_rows, at, frame, publish, rows_of, stopping
 
 
-def letter_counter(calls, refused=()):
+def letter_counter(calls, refused=(), letters="aeo"):
     def embed(names):
         calls.add(len(names))
         if set(names) & set(refused):
             raise OSError("refused")
-        return [[float(name.lower().count(letter)) for letter in "aeo"] for name in names]
+        return [[float(name.lower().count(letter)) for letter in letters] for name in names]
 
-    return EmbeddingModel(embed, vector_size=3, batch_size=1)
+    return EmbeddingModel(embed, vector_size=3, batch_size=1, name=letters)
+
+
+def asset_namer(calls):
+    """A chat model to which the last word of a headline is its asset, and only cake is irrelevant."""
+
+    def chat(request):
+        calls.add(1)
+        text = request["messages"][0]["content"].rsplit(" ", 1)[1]
+        if text == "Outage":
+            raise OSError("overloaded")
+        if "relevant" in request["response_format"]["json_schema"]["schema"]["required"]:
+            return json.dumps({"relevant": "0" if text == "Cake" else "1"})
+        return json.dumps({"exposure_asset": text})
+
+    return LanguageModel(chat, threads=1)
 
 
 def endpoint_answering(*responses, **options):
@@ -62,13 +85,25 @@ def test_a_scorer_sees_each_text_once_and_its_failures_become_rows(spark, hot_ke
 def test_batches_keep_to_their_size_and_a_bad_input_fails_alone(spark):
     def call(numbers):
         if 13 in numbers:
-            raise TimeoutError
+            raise ValueError
         return [str(len(numbers)) for number in numbers if number != 77]
 
     numbers = spark.range(200)
-    answers = rows_of(call_in_batches(numbers, numbers.id, call, "size", batch_size=8))
+    answers = rows_of(call_in_batches(numbers, numbers.id, call, "size", batch_size=8).drop("is_outage"))
     assert max(int(size or 0) for _, size, _ in answers) == 8
-    assert [row for row in answers if row[2]] == [(13, None, "TimeoutError"), (77, None, "0 answers to 1 inputs")]
+    assert [row for row in answers if row[2]] == [(13, None, "ValueError"), (77, None, "0 answers to 1 inputs")]
+
+
+def test_an_outage_halves_no_batch(spark):
+    sent = spark.sparkContext.accumulator(0)
+
+    def call(numbers):
+        sent.add(len(numbers))
+        raise HTTPError("", 503, "busy", {}, None)
+
+    numbers = spark.range(2048)
+    answers = rows_of(call_in_batches(numbers, numbers.id, call, "answer"), "error_text", "is_outage")
+    assert (answers, sent.value) == ([("HTTP Error 503: busy", True)] * 2048, 2048)
 
 
 def test_a_worker_that_dies_midway_loses_and_doubles_no_row(spark):
@@ -86,19 +121,9 @@ def test_a_worker_that_dies_midway_loses_and_doubles_no_row(spark):
 
 def test_the_asset_is_asked_only_of_relevant_texts(spark, store):
     calls = spark.sparkContext.accumulator(0)
-
-    def chat(request):
-        calls.add(1)
-        text = request["messages"][0]["content"].rsplit(" ", 1)[1]
-        if text == "Outage":
-            raise OSError("overloaded")
-        if "relevant" in request["response_format"]["json_schema"]["schema"]["required"]:
-            return json.dumps({"relevant": "0" if text == "Cake" else "1"})
-        return json.dumps({"exposure_asset": text})
-
     texts = ["Oil", "Oil", "Gold", "None", "Cake", "Outage", None]
     publish(store, "news", [(text,) for text in texts], "Headline string")
-    analysis = analyse_with_model(store, LanguageModel(chat, threads=1), "news")
+    analysis = analyse_with_model(store, asset_namer(calls), "news")
     assert rows_of(analysis.drop("analysis_timestamp")) == [
         (None, None, "N/A", "LOW_PRIORITY"),
         ("Cake", 0, "N/A", "LOW_PRIORITY"),
@@ -114,23 +139,61 @@ def test_the_asset_is_asked_only_of_relevant_texts(spark, store):
     assert calls.value == 5 + 3
 
 
-def test_only_new_changed_and_failed_names_are_embedded(spark, store):
-    calls = spark.sparkContext.accumulator(0)
-    kept = [9.0, 9.0, 9.0]
-    publish(store, "company_names", [(1, "Kept", kept), (2, "Old", kept), (3, "Gone", kept), (4, None, None)])
+def test_a_stopped_run_resumes_from_its_log_and_an_outage_keeps_the_last_tables(spark, store):
+    calls, yes, future = spark.sparkContext.accumulator(0), '{"relevant": "1"}', datetime(2999, 1, 1)
+    logged = [(1, "Oil", "small_model", yes, '{"exposure_asset": "CAC40"}', None, at(1))]
+    publish(store, "headline_replies", [*logged, (2, "DAX", "small_model", yes, "cut o", None, future)])
+    publish(store, "news_headlines", list(enumerate(["Oil", "DAX", "VSTOXX", "Cake"])))
+    with stopping(LanguageModel, "ask_asset"):
+        resume_analysis(store, asset_namer(calls))
+    resumed = rows_of(resume_analysis(store, asset_namer(calls)), "headline", "exposure_asset", "prompts_sent")
+    assert resumed == [("Cake", "N/A", 0), ("DAX", "DAX", 1), ("Oil", "CAC40", 0), ("VSTOXX", "VSTOXX", 1)]
+    assert (calls.value, store.read("headline_replies_log").select("reply_id").distinct().count()) == (4, 6)
+
+    tables = ("news_headlines_risk_analysis", "news_headlines_summary_stats")
+    before = [rows_of(store.read(table)) for table in tables]
+    assert dict(before[1])["Headlines with Asset Mapping"] == 3
+    publish(store, "news_headlines", [(1, "Oil"), (2, "Outage")])
+    with pytest.raises(ModelOutage, match="overloaded"):
+        analyse_with_model(store, asset_namer(calls))
+    assert [rows_of(store.read(table)) for table in tables] == before
+    assert calls.value == 5
+
+
+def test_only_new_changed_and_failed_names_are_embedded_until_the_model_changes(spark, store):
+    calls, foreign = spark.sparkContext.accumulator(0), [9.0, 9.0, 9.0]
+    publish(store, "company_names", [(1, "Kept", foreign), (2, "Old", foreign), (3, "Gone", foreign), (4, None, None)])
     changes = [(2, "Aa", "update_postimage"), (3, "Gone", "delete"), (5, "Aa", "insert"), (6, "Oe", "insert")]
     publish(store, "company_changes", [(number, *change, 1, at(1)) for number, change in enumerate(changes)])
     first = rows_of(refresh_embeddings(store, letter_counter(calls, ["Oe"]), changes="company_changes"))
     assert first == [
-        (1, "Kept", kept, None),
+        (1, "Kept", [0, 1, 0], None),
         (2, "Aa", [2, 0, 0], None),
         (4, None, None, None),
         (5, "Aa", [2, 0, 0], None),
         (6, "Oe", None, "refused"),
     ]
     second = rows_of(refresh_embeddings(store, letter_counter(calls), changes="company_changes"))
-    assert second == [*first[:-1], (6, "Oe", [0, 1, 1], None)]
-    assert calls.value == 2 + 1
+    assert (second, calls.value) == ([*first[:-1], (6, "Oe", [0, 1, 1], None)], 3 + 1)
+
+    publish(store, "company_names", [(1, "Kept"), (2, "Ooo"), (7, "Ee")])
+    without_feed = rows_of(refresh_embeddings(store, letter_counter(calls)), "id", "embedding")
+    assert (without_feed, calls.value) == ([(1, [0, 1, 0]), (2, [0, 0, 3]), (7, [0, 2, 0])], 4 + 2)
+    by_other_model = rows_of(refresh_embeddings(store, letter_counter(calls, letters="eko")), "id", "embedding")
+    assert by_other_model == [(1, [1, 1, 0]), (2, [0, 0, 3]), (7, [2, 0, 0])]
+
+
+def test_a_search_publishes_similarities_under_any_key_and_reuses_its_index(spark, store):
+    publish(store, "funds", [("B", "Aa"), ("A", "Aaa"), ("C", "Oo")], "code string, title string")
+    publish(store, "master_entities", list(enumerate(["Aaaeeee", None, "Xyz", "Secret"])))
+    embedder, files = letter_counter(spark.sparkContext.accumulator(0), ["Secret"]), []
+    for _ in range(2):
+        hits = search_by_text(store, embedder, register="funds", key="code", text="title", count=2)
+        assert_same_rows(rows_of(hits), [(0, "Aaaeeee", "A", "Aaa", 0.6, 1), (0, "Aaaeeee", "B", "Aa", 0.6, 2)])
+        files.append([store.read(table).inputFiles() for table in ("funds_embedded", "funds_embedded_cell_vectors")])
+    assert files[0] == files[1]
+    reasons = rows_of(store.read("master_entities_hits_quarantine"), "request_id", "reason")
+    assert reasons == [(1, "no name"), (2, "the name has no usable vector"), (3, "refused")]
 
 
 def test_plain_names_are_resolved_by_an_embedding_and_a_chat_model(spark, store):

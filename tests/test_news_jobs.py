@@ -6,10 +6,10 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from exposurelink.functions.prompts import RELEVANCE_INSTRUCTION
-from exposurelink.jobs.exposures import publish_daily_impact, quarantine_positions
-from exposurelink.jobs.monthly import analyse_month, read_monthly_analysis
+from exposurelink.jobs.exposures import propose_members, publish_daily_impact, quarantine_positions
+from exposurelink.jobs.monthly import analyse_month, headlines_of_month, lay_out_by_month, read_monthly_analysis
 from exposurelink.jobs.news import analyse_from_replies, analyse_with_phrases, phrase_scorer
 from exposurelink.jobs.replies import (
     validate_headline_replies,
@@ -18,13 +18,28 @@ from exposurelink.jobs.replies import (
     write_relevance_requests,
 )
 from exposurelink.jobs.uploads import load_uploads, trace_uploads
+from exposurelink.operators.phrase_upkeep import suggest_phrases
 from exposurelink.plans import news_sql
 from exposurelink.sources.datasets import scratch_store
 from exposurelink.sources.store import Store
 from exposurelink.vocabulary import ASSET_CLASSES
 from tests import awkward
-from tests.awkward import ALPHA, BETA
-from tests.helpers import publish, rows_of, run_sql, stopping
+from tests.awkward import ALPHA, BETA, IDLE
+from tests.helpers import at, frame, publish, rows_of, run_sql, stopping
+
+# The two instructions to which the logged replies were given.
+RELEVANCE_WORDING = (
+    "Classify this financial news headline as relevant (1) or not relevant (0) for market impact and risk management. "
+    "Consider headlines relevant if they discuss: market movements, economic indicators, central bank actions, "
+    "corporate earnings, geopolitical events, or financial sector developments. Respond with just 1 or 0:"
+)
+ASSET_WORDING = (
+    "Analyze this financial headline and identify which market exposure asset it most closely relates to. "
+    "Choose from: Eurostoxx50, VSTOXX, Bund_Futures, DAX, CAC40, EUR_USD, Oil, iTraxx_Europe. "
+    'If the headline does not clearly relate to any of these specific assets, respond with "None". '
+    "Consider: Eurostoxx50/DAX/CAC40 for European equity indices, VSTOXX for volatility, Bund_Futures for German "
+    "bonds, EUR_USD for currency, Oil for commodities, iTraxx_Europe for credit derivatives. Headline:"
+)
 
 
 @pytest.fixture
@@ -82,13 +97,15 @@ def test_request_files_hold_the_whole_prompt_and_the_response_schema(spark, tabl
     write_relevance_requests(tables, f"{tmp_path}/relevance")
     bodies = requests_in(spark, f"{tmp_path}/relevance")
     assert {name: body["messages"] for name, body in bodies.items()} == {
-        str(headline_id): [{"role": "user", "content": f"{RELEVANCE_INSTRUCTION} {text}"}]
+        str(headline_id): [{"role": "user", "content": f"{RELEVANCE_WORDING} {text}"}]
         for headline_id, text, *_ in awkward.TABLES["news_headlines"]
         if text is not None
     }
     assert bodies["100"]["response_format"]["json_schema"]["schema"]["properties"]["relevant"]["enum"] == ["0", "1"]
 
-    prompts = rows_of(write_asset_requests(tables, f"{tmp_path}/asset"), "prompt")
+    requests = write_asset_requests(tables, f"{tmp_path}/asset")
+    prompts = [(f"{ASSET_WORDING} {text}",) for (text,) in rows_of(requests, "headline")]
+    assert rows_of(requests, "prompt") == prompts
     bodies = list(requests_in(spark, f"{tmp_path}/asset").values())
     assert sorted((body["messages"][0]["content"],) for body in bodies) == prompts
     fields = bodies[0]["response_format"]["json_schema"]["schema"]["properties"]
@@ -146,3 +163,49 @@ def test_an_archived_line_with_a_line_break_is_quarantined_in_one_piece(tables,
         loaded = load_uploads(tables, str(tmp_path), "headlines", "news", archive="upload_lines")
     assert rows_of(loaded).count(("007", "Oil rises", 1)) == 2
     assert ("007", '"Quoted\nbreak",1') in rows_of(tables.read("news_quarantine"))
+
+
+def test_an_archived_upload_may_have_a_very_long_name(store, tmp_path):
+    name = "é" * 246 + ".csv"
+    publish(store, "upload_lines", [(name, 1, "headlines", "Oil rises,1")])
+    loaded = load_uploads(store, str(tmp_path), "headlines", "news", archive="upload_lines")
+    assert rows_of(loaded) == [(name, "Oil rises", 1)]
+
+
+def test_a_monthly_run_reads_only_its_month_and_that_once(spark, tables, monkeypatch):
+    news = [(number, f"Oil {number}", None, None, None, None, at(1, month=1 + number % 3)) for number in range(30)]
+    publish(tables, "news_headlines", news)
+    lay_out_by_month(tables)
+    february = headlines_of_month(tables, date(2025, 2, 1), "news_headlines_by_month")
+    scan = february._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    scan.executeColumnar().count()
+    assert [scan.metrics().apply(name).value() for name in ("numPartitions", "numOutputRows")] == [1, 10]
+
+    seen, read = spark.sparkContext.accumulator(0), Store.read
+    counted = F.udf(lambda text: seen.add(1) or text)
+
+    def counting(store, table, columns=None):
+        rows = read(store, table, columns)
+        return rows.withColumn("headline", counted("headline")) if table.endswith("by_month") else rows
+
+    monkeypatch.setattr(Store, "read", counting)
+    analyse_month(tables, date(2025, 2, 1), phrase_scorer(tables), feed="news_headlines_by_month")
+    assert seen.value == read_monthly_analysis(tables).count() == 10
+
+
+def test_each_suggested_wording_catches_further_texts(spark, tables):
+    texts = [f"{verb} big Rhine industrials index" for verb in ("Buy", "Sell", "Hold")] + ["Xetra up", "Xetra down"]
+    news = [(number, text, 1, "DAX") for number, text in enumerate(texts)] + [(9, "Up and down", 0)]
+    assert rows_of(suggest_phrases(frame(spark, "news_headlines", news), phrase_scorer(tables))) == [
+        ("DAX", 1, "big rhine industrials index", 3, 3, 3, 1.0),
+        ("DAX", 2, "xetra", 2, 2, 2, 1.0),
+    ]
+
+
+def test_an_orphan_position_gets_a_member_unless_several_fit_equally(tables):
+    proposals = rows_of(propose_members(tables), "exposure_id", "candidate_leis", "status", "lei", "score")
+    assert proposals[-3:] == [
+        (13, [], "no_candidates", None, 0),
+        (15, sorted([ALPHA, BETA]), "ambiguous", None, 4),
+        (16, [IDLE], "matched", IDLE, 2),
+    ]

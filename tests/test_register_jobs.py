@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from exposurelink.jobs.indexes import BadKey, build_name_index
 from exposurelink.jobs.register import compact_changes, merge_extract, write_change_set
-from exposurelink.jobs.resolution import resolve_by_spelling
+from exposurelink.jobs.resolution import refresh_stale_resolutions, resolve_by_spelling
 from exposurelink.operators import register
 from exposurelink.plans import register_sql, streams_sql
 from exposurelink.sources.datasets import scratch_store
+from exposurelink.sources.store import Store
 from exposurelink.streaming.entities import sync_name_index
 from exposurelink.streaming.runs import file_stream
-from tests.helpers import assert_same_rows, frame, publish, rows_of, run_sql
+from tests.helpers import assert_same_rows, deliver, frame, publish, rows_of, run_sql, stopping
 
 
 @pytest.fixture
@@ -84,3 +85,49 @@ def test_a_name_that_fails_does_not_stop_the_others(spark, tables):
     assert (good.status, good.resolution_result.score, len(good.candidates)) == ("matched", 4, 2)
     assert tuple(bad.resolution_result) == ("error", 0, "Error occurred: the name is not valid UTF-8")
     assert tables.exists("company_names_idx")
+
+
+def test_a_merge_that_stops_leaves_the_stored_register(tables):
+    with stopping(Store, "publish_all"):
+        merge_extract(tables)
+    assert_same_rows(rows_of(tables.read("company_register")), rows_of(tables.read("company_names")))
+
+
+def test_sql_readers_and_searches_follow_syncs_and_rebuilds(spark, store, tmp_path):
+    def synced(*changes):
+        deliver(tmp_path, "company_changes", changes)
+        sync_name_index(store, file_stream(spark, str(tmp_path), "company_changes"))
+        return rows_of(spark.sql(f"SELECT id, name FROM {store.name('company_names_idx')}"))
+
+    publish(store, "company_names", [(1, "Alpha First"), (2, "Beta")])
+    assert synced((1, 1, "Alpha Mid", "update_postimage", 4), (2, 2, "Beta", "delete", 5)) == [(1, "Alpha Mid")]
+    publish(store, "company_names", [(1, "Alpha Final"), (2, "Beta Back")])
+    build_name_index(store)
+    late, new = (3, 1, "Alpha Late", "update_postimage", 5), (4, 3, "Gamma", "insert", 6)
+    assert synced(late, new) == [(1, "Alpha Final"), (2, "Beta Back"), (3, "Gamma")]
+    publish(store, "master_entities", [(1, "alpha final"), (2, "beta back"), (3, "gamma")])
+    assert rows_of(resolve_by_spelling(store), "request_id", "company_id") == [(1, 1), (2, 2), (3, 3)]
+
+
+@pytest.mark.parametrize(("key_type", "key"), [("smallint", 7), ("string", "K7")])
+def test_the_caller_names_the_key_and_the_text_of_an_index(store, key_type, key):
+    publish(store, "funds", [(key, "Ab-Cd, Inc.")], f"code {key_type}, title string")
+    index = build_name_index(store, "funds", "code", "title", version=3)
+    assert rows_of(index) == [(key, "Ab-Cd, Inc.", "ab cd", [" ab", " cd", "ab ", "b c", "cd "], 3)]
+
+
+def test_only_stale_resolutions_are_replaced_and_only_once(store):
+    names = list(enumerate(["Alder Mills", "Birch Foods", "Cedar Steel", "Dogwood Oil"]))
+    publish(store, "company_names", names)
+    publish(store, "master_entities", names)
+    changes = [(0, "Alder Mills AG", "update_postimage"), (1, "Birch Foods", "delete"), (9, "Birch Foods", "insert")]
+    changes += [(2, "Other", "update_postimage"), (2, "Cedar Steel", "update_postimage")]
+    publish(store, "company_changes", [(number, *change, number + 1) for number, change in enumerate(changes)])
+    resolve_by_spelling(store)
+    assert rows_of(refresh_stale_resolutions(store), "request_id", "reason", "new_company_id", "new_score") == [
+        (0, "renamed", 0, 4),
+        (1, "deleted", 9, 5),
+    ]
+    assert refresh_stale_resolutions(store).isEmpty()
+    stored = store.read("master_entities_resolution").select("request_id", "company_id", "resolution_result.score")
+    assert rows_of(stored) == [(0, 0, 4), (1, 9, 5), (2, 2, 5), (3, 3, 5)]

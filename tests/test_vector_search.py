@@ -5,15 +5,18 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from exposurelink.jobs.indexes import build_vector_index, sync_vector_index
+from exposurelink.jobs.indexes import build_vector_index, read_vector_index, sync_vector_index
 from exposurelink.operators import vector_index, vector_search
-from exposurelink.operators.vector_index import build_index
+from exposurelink.operators.vector_index import NotSettled, build_index
 from exposurelink.operators.vector_search import approximate_neighbours, exact_neighbours
-from exposurelink.plans import resolution, search, search_sql
+from exposurelink.plans import resolution, search, search_sql, streams, streams_sql
 from exposurelink.plans.shared_sql import rule_scores
+from exposurelink.sources.batches import SyncedTable, UpsertTable
 from exposurelink.sources.datasets import scratch_store
+from exposurelink.streaming.entities import sync_cell_vectors
+from exposurelink.streaming.runs import file_stream
 from tests import awkward
-from tests.helpers import assert_same_rows, frame, plan_of, publish, rows_of, run_sql
+from tests.helpers import assert_same_rows, deliver, frame, plan_of, publish, rows_of, run_sql, stopping
 
 SIZE = 6
 RANDOM = np.random.default_rng(4).normal(size=(400, SIZE)).astype(np.float32)
@@ -41,7 +44,15 @@ def assert_recall(found, exact):
 
 
 def complete_search(folder):
-    return rows_of(run_sql(folder, search_sql.COMPLETE_REQUEST_VECTOR_SEARCH), "request_id", "company_id", "similarity")
+    sides = (("request_id", "master_entities"), ("id", "company_names"))
+    tables = (run_sql(folder, f"SELECT {key}, v FROM {search_sql.usable_vectors(table)}") for key, table in sides)
+    (requests, asked), (ids, stored) = (zip(*rows_of(table)) for table in tables)
+    stored, nearest = unit(stored), []
+    for request, query in zip(requests, unit(asked)):
+        cosines = (stored @ query).round(12)
+        best = np.flatnonzero(cosines >= np.partition(cosines, -5)[-5])
+        nearest += [(request, ids[row], cosines[row]) for row in sorted(best, key=lambda row: -cosines[row])[:5]]
+    return nearest
 
 
 @pytest.fixture
@@ -62,14 +73,22 @@ def test_the_exact_search(monkeypatch, hot_keys, queries, companies, max_broadca
     assert_same_rows(rows_of(exact_neighbours(queries, "key", companies, vector_size=SIZE)), nearest_by_brute_force())
 
 
-def test_probing_every_cell_of_many_shards_is_exact(monkeypatch, hot_keys, queries, companies):
-    monkeypatch.setattr(vector_search, "VECTORS_PER_SHARD", 70)
-    monkeypatch.setattr(vector_index, "TRAINING_VECTORS_PER_CELL", 10)
-    index = build_index(companies, cell_count=20, max_steps=2, vector_size=SIZE)
+def test_probing_every_cell_of_many_regions_is_exact(monkeypatch, hot_keys, queries, companies):
+    monkeypatch.setattr(vector_search, "CELLS_PER_SHARD", 4)
+    monkeypatch.setattr(vector_index, "CELLS_PER_REGION", 5)
+    index = build_index(companies, cell_count=20, vector_size=SIZE)
+    assert index.regions.num_rows == 4
+    assert rows_of(index.cells, "cell_id", "size") == rows_of(index.vectors.groupBy("cell_id").count())
     assert_same_rows(rows_of(approximate_neighbours(queries, "key", index, probes=20)), nearest_by_brute_force())
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_cells_that_do_not_settle_are_reported(monkeypatch, companies):
+    monkeypatch.setattr(vector_index, "MAX_STEPS", 1)
+    with pytest.warns(NotSettled):
+        build_index(companies, vector_size=SIZE)
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "large_dir", "awkward_dir"])
 def test_the_approximate_search_finds_most_neighbours(request, spark, data):
     folder = request.getfixturevalue(data)
     found = rows_of(search.vector_search_approx(spark, folder), "request_id", "company_id")
@@ -91,14 +110,18 @@ def test_cells_hold_similar_vectors(spark, data_root, scale):
     ids, cells, distances = map(np.array, zip(*rows_of(search.vector_index_cells(spark, folder))))
     stored = dict(rows_of(run_sql(folder, "SELECT id, embedding FROM company_names")))
     assert list(ids) == [key for key, vector in stored.items() if len(vector or []) == 32 and any(vector)]
-    assert 0 <= cells.min() <= cells.max() < 64
+    assert distances == pytest.approx(assert_compact(unit([stored[key] for key in ids]), cells), abs=1e-9)
+
 
-    points = unit([stored[key] for key in ids])
+def assert_compact(points, cells):
+    """Check that 64 cells are settled and tight, and return each point's distance from its cell's mean."""
+    assert 0 <= cells.min() <= cells.max() < 64
     used, places = np.unique(cells, return_inverse=True)
     to_means = np.array([np.linalg.norm(points - points[cells == cell].mean(axis=0), axis=1) for cell in used])
-    assert distances == pytest.approx(to_means[places, np.arange(len(ids))], abs=1e-9)
+    distances = to_means[places, np.arange(len(points))]
     assert np.mean(to_means.argmin(axis=0) == places) >= 0.9
     assert (distances**2).sum() <= 0.7 * ((points - points.mean(axis=0)) ** 2).sum()
+    return distances
 
 
 def test_a_stored_index_keeps_equal_vectors_together_and_is_read_by_cell(spark, awkward_dir):
@@ -118,16 +141,44 @@ def test_a_sync_follows_the_register_and_keeps_the_cells(store, companies, queri
     after = sync_vector_index(store, vector_size=SIZE)
     assert rows_of(after.cells, "cell_id", "mean") == cells
     assert rows_of(after.vectors, "id", "cell_id")[:200] == places[:200]
+    assert len({cell for key, cell in rows_of(after.vectors, "id", "cell_id") if key == 0 or key >= 300}) == 1
+    assert sync_vector_index(store, vector_size=SIZE).vectors.inputFiles() == after.vectors.inputFiles()
     assert rows_of(after.cells, "cell_id", "size") == rows_of(after.vectors.groupBy("cell_id").count())
     assert_same_rows(rows_of(approximate_neighbours(queries, "key", after, probes=99)), nearest_by_brute_force())
 
 
 def test_a_sync_repairs_a_rebuild_that_stopped_between_the_two_tables(store, companies):
     store.publish("company_names", companies)
-    earlier = build_vector_index(store, cell_count=9, vector_size=SIZE).vectors.checkpoint()
-    build_vector_index(store, cell_count=1, vector_size=SIZE)
-    store.publish("company_names_cell_vectors", earlier)
-    assert rows_of(sync_vector_index(store, vector_size=SIZE).vectors, "cell_id") == [(0,)] * len(STORED)
+    build_vector_index(store, cell_count=9, vector_size=SIZE)
+    with stopping(SyncedTable, "replace"):
+        build_vector_index(store, cell_count=1, vector_size=SIZE)
+    assert read_vector_index(store) is None
+    index = sync_vector_index(store, vector_size=SIZE)
+    assert rows_of(index.cells, "cell_id", "size") == rows_of(index.vectors.groupBy("cell_id").count())
+    assert index.vectors.count() == len(STORED)
+
+
+def test_streamed_changes_survive_a_replay_and_reach_searches(spark, awkward_dir, tmp_path):
+    store = scratch_store(spark, awkward_dir, "company_names", "company_change_vectors")
+    build_vector_index(store, cell_count=5)
+    feed = file_stream(spark, str(tmp_path), "company_changes")
+    deliver(tmp_path, "company_changes", awkward.CHANGES[:7])
+    with stopping(UpsertTable, "upsert", afterwards=True):
+        sync_cell_vectors(store, feed)
+    deliver(tmp_path, "company_changes", awkward.CHANGES[5:])
+    files = sorted(sync_cell_vectors(store, feed).inputFiles())
+    assert sorted(sync_cell_vectors(store, feed).inputFiles()) == files
+
+    searched, expected = sync_vector_index(store).vectors.toArrow(), run_sql(awkward_dir, streams_sql.SYNCED_VECTORS)
+    assert rows_of(searched, *expected.column_names) == rows_of(expected)
+    placed = {(tuple(vector), cell) for vector, cell in rows_of(searched, "embedding", "cell_id")}
+    assert len(placed) == len(dict(placed))
+
+
+def test_synced_cells_still_hold_similar_vectors(spark, sample_dir):
+    synced = streams.vector_index_sync(spark, sample_dir).toArrow()
+    assert rows_of(synced.drop_columns("cell_id")) == rows_of(run_sql(sample_dir, streams_sql.SYNCED_VECTORS))
+    assert_compact(unit(synced["embedding"].to_pylist()), synced["cell_id"].to_numpy())
 
 
 def test_resolving_by_vector_applies_the_rules_to_the_neighbours(spark, awkward_dir):
@@ -159,6 +210,7 @@ def test_resolving_by_vector_applies_the_rules_to_the_neighbours(spark, awkward_
         search.vector_search_approx,
         search.vector_search_recall,
         resolution.entity_resolution_by_vector,
+        streams.vector_index_sync,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
