@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposurelink.functions.binding import bind
-from exposurelink.llm.batches import Words, bounds_of, ranges, slices, starts_run, with_text_columns, word_rule
+from exposurelink.llm.batches import Words, ranges, slices, starts_run, with_text_columns, word_rule
 from exposurelink.llm.corpus import whole_text
 from exposurelink.sources.workspace import materialize
 

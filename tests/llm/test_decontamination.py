@@ -7,7 +7,7 @@ import pytest
 from exposurelink.llm import decontamination, queries, queries_sql
 from exposurelink.llm.decontamination import find_contamination
 from tests.helpers import assert_same_rows, assert_same_table, frame, plan_of, rows_of
-from tests.llm.texts import ODD_ROWS, corpus_sql, documents, prose, with_clashes
+from tests.llm.texts import ODD_ROWS, corpus_sql, documents, with_clashes
 
 QUESTION = "Which river runs through the old town of Varn, and why?"
 ITEMS = [(10, QUESTION), (10, QUESTION), (9, QUESTION[6:]), (3, "Twenty-two éclairs"), (4, "?!"), (5, None)]
