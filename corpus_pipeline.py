@@ -20,6 +20,9 @@ from exposurelink.llm.text_statistics import with_statistics
 from exposurelink.sources.store import run_name
 from exposurelink.sources.workspace import shared_folder
 
+# Fifty words of prose take some 320 bytes, so this catches any repeated passage that is longer.
+PASSAGE_BYTES = 250
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Null texts count as empty, and without labels all rows stay."""
@@ -34,12 +37,12 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and drop the documents of which that leaves nothing.
+    """Cut out every long passage that occurs twice, and drop the documents of which that leaves nothing.
 
     ``n_chars`` follows the new text. Rows without such a passage, so also null and empty texts, stay as they are.
     """
     is_cut = F.size("spans") > 0
-    cut = remove_repeats(_enclosed(docs), whole_characters=True).where(~is_cut | (F.length("kept") > 0))
+    cut = remove_repeats(_enclosed(docs), PASSAGE_BYTES, whole_characters=True).where(~is_cut | (F.length("kept") > 0))
     text = F.col("kept").cast("string")
     changed = F.col("document").withField("text", text)
     if "n_chars" in docs.columns:
