@@ -9,7 +9,7 @@ from exposurelink.sources.datasets import dataset_path
 from tests.helpers import frame, rows_of
 from tests.llm.texts import ODD_ROWS, documents, prose, with_clashes
 
-PASSAGE, ITEM = prose("passage", 90), prose("item", 20)
+PASSAGE, ITEM = prose("passage", 51), prose("item", 20)
 CLEAN = [(number, prose(number, 60 + 5 * number)) for number in range(100)]
 JUNK = [(100 + number, prose(-1 - number, 150).replace(" ", "$$$ ")) for number in range(20)]
 PLANTED = [
