@@ -129,8 +129,9 @@ def usable_companies(companies: DataFrame, vector_size: int) -> DataFrame:
 def _learn_level(vectors: DataFrame, total: int, count: int, vector_size: int) -> pa.Table:
     """At most ``count`` cells in one region. Seeds are distinct, so that a much-copied vector claims only one."""
     seeds = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(count)
-    numbered = _as_cells(seeds.withColumn("region", F.lit(0)), F.monotonically_increasing_id())
-    return _settle(vectors.select("id", "embedding"), total, numbered.toArrow(), vector_size).drop_columns("moved")
+    cells = _as_cells(seeds.withColumn("region", F.lit(0)), F.lit(0)).toArrow()
+    cells = cells.set_column(0, "cell_id", pa.array(range(cells.num_rows), pa.int32()))
+    return _settle(vectors.select("id", "embedding"), total, cells, vector_size).drop_columns("moved")
 
 
 def _learn_two_levels(vectors: DataFrame, total: int, cell_count: int, vector_size: int) -> DataFrame:
