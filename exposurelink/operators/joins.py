@@ -28,6 +28,9 @@ MAX_HOT_KEYS = 100_000
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Rows that Spark estimates at no more than this are light work for one task, so no key of theirs needs salt.
+UNSALTED_BYTES = 8 * 1024 * 1024
+
 
 def key_sample(rows: DataFrame) -> DataFrame:
     """The share of the rows in which hot keys are looked for."""
@@ -53,7 +56,9 @@ def salted_join(
     The rows of a hot key are spread by the hash of ``spread_by``, and only that key's table rows are
     copied. ``sample_from`` is a frame with about the same keys as ``rows`` that is cheaper to scan.
     """
-    hot = _hot_keys(on, [key_sample(rows if sample_from is None else sample_from)], ROWS_PER_PART)
+    source = rows if sample_from is None else sample_from
+    is_small = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= UNSALTED_BYTES
+    hot = None if is_small else _hot_keys(on, [key_sample(source)], ROWS_PER_PART)
     if hot is None:
         return rows.join(table, on, how)
     rows = _with_parts(rows, on, hot).select(*rows.columns, _own_part(spread_by, 0))

@@ -176,7 +176,9 @@ class Store:
 
     def publish_view(self, view: str, query: str) -> None:
         """Create a view, or make an existing name show this query."""
-        kind = self._details(view).get("Type")
+        self._show(view, query, self._details(view).get("Type"))
+
+    def _show(self, view: str, query: str, kind: str | None) -> None:
         if kind in (None, "VIEW"):
             self.spark.sql(f"{'ALTER' if kind else 'CREATE'} VIEW {self.name(view)} AS {query}")
         else:
@@ -200,7 +202,8 @@ class Store:
         self.attach(version, folder, _columns(like), partition_by, json.dumps(notes or {}))
         if partition_by:
             self.spark.catalog.recoverPartitions(self.name(version))
-        self.publish_view(table, view(self.name(version)) if view else f"SELECT * FROM {self.name(version)}")
+        query = view(self.name(version)) if view else f"SELECT * FROM {self.name(version)}"
+        self._show(table, query, details.get("Type"))
         superseded = _version_behind(table, details)
         if superseded and self._details(superseded).get("Type") == "EXTERNAL":
             self.spark.sql(f"DROP TABLE {self.name(superseded)}")

@@ -44,6 +44,7 @@ def hot_keys(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TILE_SIDE", 20)
     monkeypatch.setattr(vector_search, "VECTORS_PER_TILE_SIDE", 20)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "UNSALTED_BYTES", -1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
