@@ -42,13 +42,15 @@ def resolve_with_aliases(
     register: str = "company_names",
     changes: str = "company_changes",
     candidates: int = DEFAULT_CANDIDATES,
+    aliases: str = "company_aliases",
 ) -> DataFrame:
-    """Resolve against the register after its changes: by spelling, by initials and by former names."""
+    """Resolve against the register after its changes: by spelling, initials, former names and trading names."""
+    trading_names = store.read(aliases, "company_id bigint, alias_name string")
     companies = store.read(register, "id bigint, name string")
     history = materialize(name_history(companies, store.read(changes, SCHEMAS["company_changes"])))
     search = NameSearch(index_names(current_names(history)), candidates)
     by_spelling = materialize(by_rules(search.with_candidates(store.read(requests, _REQUESTS).distinct())))
-    return _publish(store, requests, improve_by_aliases(by_spelling, history))
+    return _publish(store, requests, improve_by_aliases(by_spelling, history, trading_names))
 
 
 def resolve_by_vector(

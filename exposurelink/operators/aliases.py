@@ -1,6 +1,6 @@
-"""Other names under which a company is asked for: its initials, and what it used to be called.
+"""Other names under which a company is asked for: its initials, its brands, and what it used to be called.
 
-A search by spelling finds neither, as they share few grams with the registered name.
+A search by spelling finds none of them, as they share few grams with the registered name.
 """
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,8 @@ from exposurelink.vocabulary import DEFAULT_CANDIDATES, ERROR, MATCHED
 ACRONYM_SCORE = 3
 FORMER_NAME_SCORE = 4
 FORMER_NAME_REASON = "The company used to bear this name"
+TRADING_NAME_SCORE = 4
+TRADING_NAME_REASON = "The company trades under this name"
 
 
 def acronym_matches(requests: DataFrame, companies: DataFrame, count: int = DEFAULT_CANDIDATES) -> DataFrame:
@@ -54,18 +56,23 @@ def current_names(history: DataFrame) -> DataFrame:
     return history.where(F.col("valid_to").isNull()).select("id", "name")
 
 
-def improve_by_aliases(resolutions: DataFrame, history: DataFrame) -> DataFrame:
+def improve_by_aliases(resolutions: DataFrame, history: DataFrame, trading_names: DataFrame) -> DataFrame:
     """Replace each resolution whose name is the alias of exactly one company, if that scores higher.
 
-    An alias that several companies share proves nothing, and a failure stays a failure. Both inputs are
+    An alias that several companies share proves nothing, and a failure stays a failure. ``trading_names``
+    holds ``(company_id, alias_name)``; those of companies that do not exist are ignored. The other two inputs are
     read more than once.
     """
     acronyms = _acronyms(current_names(history)).select("*", F.lit(ACRONYM_SCORE), F.lit(MATCH_REASONS[ACRONYM_SCORE]))
     former = _former_names(history).select("alias", "id", "name", F.lit(FORMER_NAME_SCORE), F.lit(FORMER_NAME_REASON))
     decision = ["company_id", "best_match", "score", "justification"]
-    aliases = acronyms.union(former).toDF("alias", *decision)
+    listed = trading_names.select(F.col("company_id").alias("id"), norm_name("alias_name").alias("alias")).dropna()
+    trading = salted_join(listed, current_names(history), "id", ["alias"]).select(
+        "alias", "id", "name", F.lit(TRADING_NAME_SCORE), F.lit(TRADING_NAME_REASON)
+    )
+    aliases = acronyms.union(former).union(trading).toDF("alias", *decision)
     is_unique = (F.min("company_id") == F.max("company_id")).alias("is_unique")
-    unique = latest(aliases, ["alias"], ["score"], is_unique).where("is_unique")
+    unique = latest(aliases, ["alias"], ["score", "justification"], is_unique).where("is_unique")
     offers = unique.select("alias", F.struct(F.lit(MATCHED).alias("status"), *decision).alias("offer"))
 
     asked = resolutions.withColumn("alias", norm_name("master_entity"))

@@ -27,9 +27,9 @@ def entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_resolution_with_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request resolved against today's register by spelling, initials or a former name, published."""
-    resolutions = resolve_with_aliases(scratch_store(spark, data_dir, *_REQUESTS_AND_REGISTER, "company_changes"))
-    return resolutions.select("request_id", "master_entity", *RESOLUTION)
+    """Each request resolved against today's register by spelling, initials, a former name or a brand, published."""
+    store = scratch_store(spark, data_dir, *_REQUESTS_AND_REGISTER, "company_changes", "company_aliases")
+    return resolve_with_aliases(store).select("request_id", "master_entity", *RESOLUTION)
 
 
 def entity_resolution_by_vector(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of the exact resolution queries, stated in DuckDB SQL."""
 
 from exposurelink.functions.names import MATCH_REASONS
-from exposurelink.operators.aliases import FORMER_NAME_REASON
+from exposurelink.operators.aliases import FORMER_NAME_REASON, TRADING_NAME_REASON
 from exposurelink.plans.register_sql import COMPANY_LOG_COMPACTION, HISTORY
 from exposurelink.plans.shared_sql import (
     REQUESTS,
@@ -55,11 +55,14 @@ aliases AS (
     UNION ALL
     SELECT {norm("h.name")}, id, p.name, 4, '{FORMER_NAME_REASON}'
     FROM history h JOIN present p USING (id) WHERE {norm("h.name")} IS DISTINCT FROM {norm("p.name")}
+    UNION ALL
+    SELECT {norm("alias_name")}, id, name, 4, '{TRADING_NAME_REASON}'
+    FROM company_aliases JOIN present ON id = company_id
 ),
 offers AS (
     SELECT * FROM aliases
     QUALIFY count(DISTINCT id) OVER (PARTITION BY alias) = 1
-        AND row_number() OVER (PARTITION BY alias ORDER BY points DESC) = 1
+        AND row_number() OVER (PARTITION BY alias ORDER BY points DESC, why DESC) = 1
 )
 SELECT request_id, master_entity, if(id IS NULL, status, 'matched') AS status,
     if(id IS NULL, best_match, name) AS best_match, coalesce(id, company_id) AS company_id,

@@ -26,6 +26,7 @@ SCHEMAS = {
         "committed_at timestamp_ntz"
     ),
     "company_change_vectors": "change_id bigint, embedding array<float>",
+    "company_aliases": "alias_id bigint, company_id bigint, alias_name string, alias_type string",
     "company_extract": "id bigint, name string, extracted_at timestamp_ntz",
     "master_entities": (
         "request_id bigint, master_entity string, requested_at timestamp_ntz, embedding array<float>"

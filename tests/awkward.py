@@ -354,6 +354,7 @@ TABLES = {
     "company_names": COMPANIES,
     "company_changes": CHANGES + CHANGES[:4],
     "company_change_vectors": [(9, vector(0, 7, 1)), (8, vector(5)), (1, vector(6)), (5, vector()), (13, vector(1, 1))],
+    "company_aliases": [(number, [IDS[13], IDS[7], None][number % 3], name) for number, name in enumerate(ASKED)],
     "company_extract": EXTRACT + EXTRACT[-3:],
     "master_entities": REQUESTS + REQUESTS[:6],
     "match_replies": MATCH_REPLIES + MATCH_REPLIES[:9],
