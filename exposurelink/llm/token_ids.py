@@ -1,55 +1,94 @@
 """Turning texts into the ids of an existing ``tokenizers`` vocabulary."""
 
+import itertools
+import string
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from exposurelink.llm.batches import AS_WRITTEN, Words, bounds_of, find_in, ranges
 
-# Words and their ids are remembered until they fill this much memory. Later words are encoded when they are met.
+# Parts of words and their ids are remembered until they fill this much memory. Later ones are encoded when met.
 MEMORY_BYTES = 48 << 20
 
-_WORDS_PER_CALL = 1000
+# A plain word is Latin-1 letters and then marks, of which none can start a contraction or a special token.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = string.punctuation.replace("'", "").replace("<", "")
+
+# How a byte-level vocabulary writes each of these letters.
+_BYTE_SPELLINGS = {ord(letter): ByteLevel(add_prefix_space=False).pre_tokenize_str(letter)[0][0] for letter in _LETTERS}
 
 
 class Encoder:
-    """Encodes as the tokenizer does without added special tokens; each word only once if it ignores white space."""
+    """Encodes as the tokenizer does without added special tokens.
+
+    If a probe shows that the tokenizer ignores white space and case, and splits marks from letters, each distinct
+    word is encoded only once. Any other tokenizer is given the whole texts.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = " one\ttwo\n\vthree\f\r  four "
-        self._by_word = self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids, self._word_lengths = np.empty(0, np.uint32), np.empty(0, np.int32)
+        self._parts = pa.array([], pa.large_string())
+        self._part_ids, self._part_lengths = np.empty(0, np.uint32), np.empty(0, np.int32)
+        samples = zip(_LETTERS, itertools.cycle(_MARKS), itertools.cycle(string.whitespace))
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([*added, *(f"{letter}a{letter}{mark}.{space}{letter}" for letter, mark, space in samples)])
+        self._is_by_word = self._encode_by_word(pa.array([probe]))[0].tolist() == self._ids(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts and the last one ends."""
-        if not self._by_word:
-            ids = [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
-            return np.concatenate(ids), bounds_of([len(own) for own in ids])
+        if self._is_by_word:
+            return self._encode_by_word(texts)
+        ids = [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
+        return np.concatenate(ids), bounds_of([len(own) for own in ids])
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts, AS_WRITTEN)
         distinct, places = words.vocabulary()
-        entries, ids, lengths = self._look_up(distinct)
-        starts, lengths = bounds_of(lengths)[entries][places], lengths[entries][places]
-        return ids[ranges(starts, lengths)], bounds_of(lengths)[words.first]
+        parts = pa.concat_arrays(_split_plain(distinct.cast(pa.large_string()))).dictionary_encode()
+        entries, ids, lengths = self._look_up(parts.dictionary)
+        ids, lengths = _gather(ids, lengths, entries[parts.indices.to_numpy().reshape(2, -1).T.ravel()])
+        ids, lengths = _gather(ids, lengths[::2] + lengths[1::2], places)
+        return ids, bounds_of(lengths)[words.first]
 
     def _look_up(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's entry in a table of the remembered and the new words, and that table's ids and lengths."""
-        entries = find_in(self._words, distinct)
+        """Each part's entry in a table of the remembered and the new parts, and that table's ids and lengths."""
+        entries = find_in(self._parts, distinct)
         new = distinct.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        ids, lengths = [self._word_ids], [self._word_lengths]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            words = new[start : start + _WORDS_PER_CALL].cast(pa.large_string()).to_pylist()
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(words)).astype(np.int32))
-        ids, lengths = np.concatenate(ids), np.concatenate(lengths)
-        if self._words.nbytes + new.nbytes + ids.nbytes + lengths.nbytes <= MEMORY_BYTES:
-            self._words, self._word_ids, self._word_lengths = pa.concat_arrays([self._words, new]), ids, lengths
+        entries[entries < 0] = len(self._parts) + np.arange(len(new))
+        new_ids, new_lengths = self._encode_parts(new)
+        ids, lengths = np.append(self._part_ids, new_ids), np.append(self._part_lengths, new_lengths)
+        if self._parts.nbytes + new.nbytes + ids.nbytes + lengths.nbytes <= MEMORY_BYTES:
+            self._parts, self._part_ids, self._part_lengths = pa.concat_arrays([self._parts, new]), ids, lengths
         return entries, ids, lengths
 
+    def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The letters of a plain word need no normalising or splitting, and go straight to the tokenizer's model."""
+        is_letters = pc.and_(pc.equal(pc.utf8_ltrim(parts, _LETTERS), ""), pc.not_equal(parts, ""))
+        as_bytes = " ".join(np.asarray(parts.filter(is_letters))).translate(_BYTE_SPELLINGS)
+        tokenized = map(self._tokenizer.model.tokenize, as_bytes.split(" "))
+        ids, ends = [], [0]
+        for part, is_direct in zip(np.asarray(parts), np.asarray(is_letters).tolist()):
+            ids += [token.id for token in next(tokenized)] if is_direct else self._ids(part)
+            ends.append(len(ids))
+        return np.array(ids, np.uint32), np.diff(ends).astype(np.int32)
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _split_plain(words: pa.Array) -> list[pa.Array]:
+    """Two parts per word: the lower-cased letters and the marks of a plain one, else the whole word and nothing."""
+    letters, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+    is_plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(marks)), pc.binary_length(words))
+    return [pc.if_else(is_plain, pc.utf8_lower(letters), words), pc.if_else(is_plain, marks, "")]
+
+
+def _gather(ids: np.ndarray, lengths: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the lengths of these entries of a table, in a row."""
+    return ids[ranges(bounds_of(lengths)[entries], lengths[entries])], lengths[entries]

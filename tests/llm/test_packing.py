@@ -1,6 +1,7 @@
 """Packed sequences give back exactly the tokenizer's ids, and waste little room."""
 
 import math
+import random
 import zlib
 from collections import defaultdict
 
@@ -52,6 +53,14 @@ def test_the_encoder_equals_the_tokenizer_whatever_it_remembers(name, memory, mo
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_words_of_random_characters_get_the_tokenizers_ids():
+    draw, tokenizer = random.Random(0), Tokenizer.from_file(TOKENIZER)
+    alphabet = [*map(chr, range(0x180)), *"aeJSÉ" * 40, *"'.,! " * 25, "\u030c", "Σ", "<|endoftext|>"]
+    text = "".join(draw.choices(alphabet, k=60_000))
+    ids, _ = Encoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows_survive_several_loads_and_rounds(spark, monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 1000)
     monkeypatch.setattr(packing, "TOKENS_PER_LOAD", 600)
