@@ -9,7 +9,9 @@ their anchor (see ``segments``), and each task builds suffix arrays over its sha
    stitched back into one text.
 4. An anchor with too many different segments for a task is divided by longer anchors, at last by whole windows.
 
-None of these steps loses a window. Equal windows end up next to each other in one suffix array.
+None of these steps loses a window. Equal windows end up next to each other in one suffix array. Anchors and digests
+may be hot; they are aggregated within tasks first, and joined only between stored tables, which lets adaptive
+execution split a hot key's rows over many tasks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,7 +26,6 @@ from exposurelink.llm.batches import bounds_of, flat_bytes, sliced, starts_run,
 from exposurelink.llm.corpus import row_key, whole_text
 from exposurelink.llm.segments import cut_segments
 from exposurelink.llm.suffix_array import continues_class, suffix_array
-from exposurelink.operators.joins import salted_join
 from exposurelink.operators.rows import spread
 from exposurelink.sources.workspace import materialize
 
@@ -56,7 +57,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, whole_characters: bo
     texts = documents.select(
         row_key().alias("key"), F.lit(1).cast("bigint").alias("copies"), whole_text().cast("binary").alias("data")
     )
-    anchor_lengths = sorted({max(length // 6, 1), length - length // 12, length})
+    anchor_lengths = sorted({max(length // 3, 1), length - length // 12, length})
     covered = _covered_spans(texts, length, anchor_lengths)
     keyed = documents.drop("spans", "kept").select(row_key().alias("key"), F.struct("*").alias("row"))
     data = F.coalesce("row.text", F.lit("")).cast("binary")
@@ -83,7 +84,7 @@ def _covered_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int])
         found = _search(pieces.where(~is_crowded), length).unionByName(divided)
     else:
         found = _search(_with_bytes(variants, texts, length), length)
-    placed = salted_join(candidates.select("key", "start", "digest"), materialize(found), "digest", ["key", "start"])
+    placed = candidates.select("key", "start", "digest").join(materialize(found), "digest")
     spans = placed.select("key", F.col("start").alias("offset"), F.inline("covered"))
     span = F.struct(*((F.col("offset") + F.col(side)).alias(side) for side in ("start", "end")))
     return spans.groupBy("key").agg(F.collect_set(span).alias("covered"))
@@ -92,7 +93,7 @@ def _covered_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int])
 def _with_shared_anchor(segments: DataFrame) -> DataFrame:
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("occurrences")
     shared = segments.groupBy("anchor").agg(occurrences).where(F.col("occurrences") > 1).select("anchor")
-    return materialize(salted_join(segments.drop("recurs"), shared, "anchor", ["key", "start"]))
+    return materialize(segments.drop("recurs").join(materialize(shared), "anchor"))
 
 
 def _routed_variants(segments: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def _routed_variants(segments: DataFrame) -> DataFrame:
     home = F.xxhash64(F.min(F.struct("key", F.floor(F.col("start") / BLOCK_BYTES))))
     route = F.when(F.count("*") <= FEW_VARIANTS, home).otherwise(F.col("anchor"))
     routes = variants.groupBy("anchor").agg(F.count("*").alias("variants"), route.alias("route"))
-    return materialize(salted_join(variants, routes, "anchor", ["digest"]).drop("anchor"))
+    return materialize(variants.join(materialize(routes), "anchor").drop("anchor"))
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame:

@@ -7,7 +7,7 @@ handle a stretch of neighbouring groups that do not depend on each other in one
 
 import numpy as np
 
-from exposurelink.llm.batches import bounds_of, starts_run
+from exposurelink.llm.batches import bounds_of
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -15,6 +15,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     groups = _Groups(text)
     top, reach = len(text), 1
     while top:
+        top = groups.finish_chain(top)
         bottom = groups.independent_stretch(top, reach)
         groups.finish(bottom, top)
         top, reach = bottom, 2 * (top - bottom) + 256
@@ -66,33 +67,54 @@ class _Groups:
         self.right = np.roll(np.arange(size + 1), -1)
         self.repeats = np.zeros(size, np.int32)
 
+    def finish_chain(self, top: int) -> int:
+        """Finish lone suffixes while each one's previous smaller becomes the next highest; returns the new top.
+
+        A word that is repeated many times makes such a chain, whose links are too small for array operations.
+        """
+        order, slot, group, end = self.order.data, self.slot.data, self.group.data, self.end.data
+        left, right, suffix = self.left.data, self.right.data, order[top - 1]
+        while top > 1 and group[suffix] == end[group[left[suffix]]] == top - 1:
+            top, smaller, following = top - 1, left[suffix], right[suffix]
+            right[smaller], left[following] = following, smaller
+            displaced, vacated = order[top - 1], slot[smaller]
+            order[vacated], slot[displaced] = displaced, vacated
+            order[top - 1], slot[smaller] = smaller, top - 1
+            end[group[smaller]] = top - 1
+            group[smaller], end[top - 1], suffix = top - 1, top, smaller
+        return top
+
     def independent_stretch(self, top: int, reach: int) -> int:
         """The first slot of the highest groups below ``top`` of which no two are neighbours in the text."""
-        highest = self.group[self.order[top - 1]]
-        bottom = self.end[self.group[self.order[top - reach]]] if reach <= top else 0
+        highest = self.group.item(self.order.item(top - 1))
+        bottom = self.end.item(self.group.item(self.order.item(top - reach))) if reach <= top else 0
         if bottom >= highest:
-            return int(highest)
+            return highest
         members = self.order[bottom:top]
         own, before = self.group[members], self.group[self.left[members]]
-        waiting = np.minimum(own, before).max(where=own != before, initial=-1)
-        return int(max(bottom, self.end[waiting]))
+        waiting = np.minimum(own, before)
+        waiting[own == before] = -1
+        return max(bottom, self.end.item(waiting.item(waiting.argmax())))
 
     def finish(self, bottom: int, top: int) -> None:
         """Unlink these slots' suffixes, and append each run of them to the context of its previous smaller."""
-        members = np.sort(self.order[bottom:top])
-        borders = np.flatnonzero(np.concatenate(([True], self.left[members[1:]] != members[:-1], [True])))
-        lengths = borders[1:] - borders[:-1]
-        heads = members[borders[:-1]]
-        smaller, following = self.left[heads], self.right[members[borders[1:] - 1]]
+        members = self.order[bottom:top]
+        smaller, following, appended = self.left[members], self.right[members], self.group[members]
+        if np.count_nonzero(self.group[smaller] == appended):
+            smaller, following, appended = self._join_runs(np.sort(members))
         self.right[smaller], self.left[following] = following, smaller
-        if len(heads) < len(members):
-            self.right[members] = np.repeat(following, lengths)
-            self.repeats[members] = np.repeat(borders[1:] - 1, lengths) - np.arange(len(members))
-        # A run is no longer than its group, so this number sorts by the group first and the length second.
-        appended = self.group[heads] + lengths - 1
         exists = smaller != self.size
-        if exists.any():
-            self._promote(smaller[exists], appended[exists])
+        self._promote(smaller[exists], appended[exists])
+
+    def _join_runs(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each run of one context in the text: the suffixes on its two sides, and what it appends."""
+        borders = np.concatenate(([True], self.left[members[1:]] != members[:-1], [True])).nonzero()[0]
+        heads, lasts, lengths = members[borders[:-1]], borders[1:] - 1, borders[1:] - borders[:-1]
+        following = self.right[members[lasts]]
+        self.right[members] = following.repeat(lengths)
+        self.repeats[members] = lasts.repeat(lengths) - np.arange(len(members))
+        # A run is no longer than its group, so this number sorts by the group first and the length second.
+        return self.left[heads], following, self.group[heads] + lengths - 1
 
     def _promote(self, suffixes: np.ndarray, appended: np.ndarray) -> None:
         """Move suffixes to new groups at the top of their old ones, in the order of what was appended."""
@@ -103,19 +125,19 @@ class _Groups:
         firsts, counts = _runs(old)
         self.end[old[firsts]] -= counts
         floor = self.end[old]
-        targets = floor + np.arange(len(old)) - firsts.repeat(counts)
+        shift = floor - firsts.repeat(counts)
+        sources, targets = self.slot[suffixes], shift + np.arange(len(old))
 
-        sources = self.slot[suffixes]
         vacates = sources < floor
-        is_displaced = np.ones(len(old), bool)
-        is_displaced[(sources - targets + np.arange(len(old)))[~vacates]] = False
-        displaced, vacated = self.order[targets[is_displaced]], sources[vacates]
+        displaced = self.order[targets]
+        displaced[(sources - shift)[~vacates]] = -1
+        displaced, vacated = displaced[displaced >= 0], sources[vacates]
         self.order[vacated], self.slot[displaced] = displaced, vacated
         self.order[targets], self.slot[suffixes] = suffixes, targets
 
         firsts, counts = _runs(context)
-        self.group[suffixes] = targets[firsts].repeat(counts)
-        self.end[targets[firsts]] = targets[firsts] + counts
+        new = targets[firsts]
+        self.group[suffixes], self.end[new] = new.repeat(counts), new + counts
 
     def emit(self) -> np.ndarray:
         """Order the groups from the lowest up: by how often the prefix repeats, then by the suffix after it."""
@@ -136,5 +158,8 @@ class _Groups:
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal values starts, and its length."""
-    borders = np.append(starts_run(values), True).nonzero()[0]
+    is_border = np.empty(len(values) + 1, bool)
+    is_border[0] = is_border[-1] = True
+    np.not_equal(values[1:], values[:-1], out=is_border[1:-1])
+    borders = is_border.nonzero()[0]
     return borders[:-1], borders[1:] - borders[:-1]
