@@ -19,9 +19,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exposurelink.functions.binding import bind
 from exposurelink.llm.batches import bounds_of, flat_bytes, sliced, starts_run, with_text_columns
 from exposurelink.llm.corpus import row_key, whole_text
 from exposurelink.llm.segments import cut_segments
@@ -72,7 +73,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, whole_characters: bo
 
 
 def _covered_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int]) -> DataFrame:
-    """For the ``key`` of each text with repeated windows, the possibly overlapping spans ``covered`` by them."""
+    """For the ``key`` of each text with repeated windows, the maximal spans ``covered`` by them."""
     anchor_length, *longer = anchor_lengths
     candidates = _with_shared_anchor(materialize(cut_segments(texts, length, anchor_length)))
     variants = _routed_variants(candidates)
@@ -87,7 +88,14 @@ def _covered_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int])
     placed = candidates.select("key", "start", "digest").join(materialize(found), "digest")
     spans = placed.select("key", F.col("start").alias("offset"), F.inline("covered"))
     span = F.struct(*((F.col("offset") + F.col(side)).alias(side) for side in ("start", "end")))
-    return spans.groupBy("key").agg(F.collect_set(span).alias("covered"))
+    return spans.groupBy("key").agg(bind(F.sort_array(F.collect_set(span)), _merged).alias("covered"))
+
+
+def _merged(spans: Column) -> Column:
+    """Join sorted spans that touch or overlap. All windows are equally long, so their ends are in order too."""
+    opening = F.filter(spans, lambda span, place: ~(F.get(spans, place - 1)["end"] >= span["start"]).eqNullSafe(True))
+    closing = F.filter(spans, lambda span, place: ~(F.get(spans, place + 1)["start"] <= span["end"]).eqNullSafe(True))
+    return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
 
 def _with_shared_anchor(segments: DataFrame) -> DataFrame:
