@@ -14,7 +14,7 @@ may be hot; they are aggregated within tasks first, and joined only between stor
 execution split a hot key's rows over many tasks.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -42,6 +42,9 @@ BLOCK_BYTES = 1 << 14
 # An anchor with more different segments than this is divided.
 VARIANTS_PER_ANCHOR = 1024
 
+# Stored steps are read back by one task for so many segments. Divided anchors leave small tables in many files.
+SEGMENTS_PER_TASK = 250_000
+
 
 def remove_repeats(documents: DataFrame, length: int = 400, whole_characters: bool = False) -> DataFrame:
     """Remove each byte inside a string of ``length`` UTF-8 bytes that also starts anywhere else.
@@ -75,17 +78,23 @@ def remove_repeats(documents: DataFrame, length: int = 400, whole_characters: bo
 def _covered_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int]) -> DataFrame:
     """For the ``key`` of each text with repeated windows, the maximal spans ``covered`` by them."""
     anchor_length, *longer = anchor_lengths
-    candidates = _with_shared_anchor(materialize(cut_segments(texts, length, anchor_length)))
-    variants = _routed_variants(candidates)
+    segments = materialize(cut_segments(texts, length, anchor_length))
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, segments.count() // SEGMENTS_PER_TASK)
+
+    def stored(rows: DataFrame) -> DataFrame:
+        return materialize(rows).coalesce(tasks)
+
+    candidates = _with_shared_anchor(segments.coalesce(tasks), stored)
+    variants = _routed_variants(candidates, stored)
     is_crowded = F.col("variants") > VARIANTS_PER_ANCHOR
     if longer and not variants.where(is_crowded).isEmpty():
-        pieces = materialize(_with_bytes(variants, texts, length))
+        pieces = stored(_with_bytes(variants, texts, length))
         crowded = pieces.where(is_crowded).select(F.col("digest").alias("key"), "copies", "data")
         divided = _covered_spans(crowded, length, longer).withColumnRenamed("key", "digest")
-        found = _search(pieces.where(~is_crowded), length).unionByName(divided)
+        found = stored(_search(pieces.where(~is_crowded), length)).unionByName(stored(divided))
     else:
-        found = _search(_with_bytes(variants, texts, length), length)
-    placed = candidates.select("key", "start", "digest").join(materialize(found), "digest")
+        found = stored(_search(_with_bytes(variants, texts, length), length))
+    placed = candidates.select("key", "start", "digest").join(found, "digest")
     spans = placed.select("key", F.col("start").alias("offset"), F.inline("covered"))
     span = F.struct(*((F.col("offset") + F.col(side)).alias(side) for side in ("start", "end")))
     return spans.groupBy("key").agg(bind(F.sort_array(F.collect_set(span)), _merged).alias("covered"))
@@ -98,21 +107,21 @@ def _merged(spans: Column) -> Column:
     return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
 
-def _with_shared_anchor(segments: DataFrame) -> DataFrame:
+def _with_shared_anchor(segments: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("occurrences")
     shared = segments.groupBy("anchor").agg(occurrences).where(F.col("occurrences") > 1).select("anchor")
-    return materialize(segments.drop("recurs").join(materialize(shared), "anchor"))
+    return stored(segments.drop("recurs").join(stored(shared), "anchor"))
 
 
-def _routed_variants(segments: DataFrame) -> DataFrame:
+def _routed_variants(segments: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The first of each set of equal segments, with the ``variants`` of its anchor and the ``route`` they take."""
     first = F.min(F.struct("key", "start", "windows", "anchor")).alias("first")
     variants = segments.groupBy("digest").agg(F.sum("copies").alias("copies"), first)
-    variants = materialize(variants.select("digest", "copies", "first.*"))
+    variants = stored(variants.select("digest", "copies", "first.*"))
     home = F.xxhash64(F.min(F.struct("key", F.floor(F.col("start") / BLOCK_BYTES))))
     route = F.when(F.count("*") <= FEW_VARIANTS, home).otherwise(F.col("anchor"))
     routes = variants.groupBy("anchor").agg(F.count("*").alias("variants"), route.alias("route"))
-    return materialize(variants.join(materialize(routes), "anchor").drop("anchor"))
+    return stored(variants.join(stored(routes), "anchor").drop("anchor"))
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
