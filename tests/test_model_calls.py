@@ -116,7 +116,7 @@ def test_a_worker_that_dies_midway_loses_and_doubles_no_row(spark):
     numbers = spark.range(200)
     answers = rows_of(call_in_batches(numbers, numbers.id, call, "attempt", batch_size=4))
     assert [row[0] for row in answers] == list(range(200))
-    assert answers[150] == (150, "1", None)
+    assert answers[150] == (150, "1", None, False)
 
 
 def test_the_asset_is_asked_only_of_relevant_texts(spark, store):
