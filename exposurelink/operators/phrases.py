@@ -36,6 +36,11 @@ class PhraseScorer:
         first_rules = self.rules.take(MAX_INLINE_RULES + 1)
         self._inline_hits = _inline_hits(first_rules) if len(first_rules) <= MAX_INLINE_RULES else None
 
+    @property
+    def is_inline(self) -> bool:
+        """Whether scoring is a plain expression on each row, which a stream can apply ahead of its state."""
+        return self._inline_hits is not None
+
     def __call__(self, news: DataFrame) -> DataFrame:
         """Add ``is_relevant`` and ``exposure_asset`` to rows with a ``headline``."""
         hits = F.col("hits")
@@ -48,7 +53,7 @@ class PhraseScorer:
     def with_hits(self, news: DataFrame) -> DataFrame:
         """Add ``hits``: the rules that match the row's ``headline``, each once."""
         no_hits = F.array().cast(_HITS)
-        if self._inline_hits is not None:
+        if self.is_inline:
             return with_computed(news, "hits", F.coalesce(self._inline_hits, no_hits))
         texts = with_computed(news.select("headline").distinct(), "tokens", headline_tokens("headline"))
         hits = (

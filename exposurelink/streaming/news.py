@@ -7,6 +7,7 @@ from exposurelink.functions.news import hour_start, news_time
 from exposurelink.operators.impact import member_alerts
 from exposurelink.operators.joins import Dimension
 from exposurelink.operators.news import Classifier, classify, high_priority
+from exposurelink.operators.phrases import PhraseScorer
 from exposurelink.operators.reports import share_of_all
 from exposurelink.sources.batches import AppendTable, UpsertTable
 from exposurelink.sources.store import Store
@@ -34,7 +35,11 @@ def append_risk_analysis(
 def alert_members(
     store: Store, headlines: DataFrame, classifier: Classifier, holdings: DataFrame, table: str = "member_alerts"
 ) -> DataFrame:
-    """Append an alert for each holder of a high-priority story's asset, when its text first arrives."""
+    """Append an alert for each holder of a high-priority story's asset, when its text first arrives.
+
+    An inline phrase list is applied ahead of the state, which then holds only the texts that can alert. Any other
+    classifier may be costly, so every text is remembered and shown to it once.
+    """
     output = AppendTable(
         store,
         table,
@@ -45,7 +50,10 @@ def alert_members(
     def handle(texts: DataFrame, batch_id: int) -> None:
         output.append(member_alerts(high_priority(texts, classifier), holders), batch_id)
 
-    run_available(store, table, first_sightings(headlines.select("headline"), "headline"), handle)
+    arriving = headlines.select("headline")
+    if isinstance(classifier, PhraseScorer) and classifier.is_inline:
+        arriving = high_priority(arriving, classifier).select("headline")
+    run_available(store, table, first_sightings(arriving, "headline"), handle)
     return output.read()
 
 

@@ -6,9 +6,9 @@ from exposurelink import commands
 from exposurelink.plans import streams_sql
 from exposurelink.sources.datasets import scratch_store
 from exposurelink.sources.store import Store
-from exposurelink.streaming.runs import file_stream, first_sightings, replay, run_available
+from exposurelink.streaming.runs import STATE_SETTINGS, file_stream, first_sightings, replay, run_available
 from tests import awkward
-from tests.helpers import at, deliver, rows_of, run_sql, stopping
+from tests.helpers import at, deliver, rows_of, run_sql, settings, stopping
 
 STREAMS = [
     (commands.stream_risk_analysis, "news_headlines", streams_sql.STREAM_RISK_ANALYSIS),
@@ -51,6 +51,15 @@ def test_an_alert_is_raised_in_the_batch_that_first_brings_its_text(tables, tmp_
     assert set(rows_of(tables.read("member_alerts"), "batch_id", "headline")) == {(0, "Oil up"), (1, "Oil down")}
 
 
+def test_only_texts_that_can_alert_are_remembered(spark, tables, tmp_path):
+    texts = ["Oil up", "Oil up", "A quiet day", None]
+    deliver(tmp_path, "news_headlines", list(enumerate(texts)))
+    commands.stream_member_alerts(tables, str(tmp_path))
+    with settings(spark, STATE_SETTINGS):
+        state = spark.read.format("statestore").load(f"{tables.location}/member_alerts.progress")
+        assert rows_of(state.select("key.*")) == [("Oil up",)]
+
+
 def test_a_bad_reply_that_comes_again_is_quarantined_once(tables, tmp_path):
     # The reply is made up for the test.
     for _ in range(2):
