@@ -171,6 +171,7 @@ JOBS = (
     exposures.quarantine_positions,
     exposures.propose_members,
     exposures.publish_impact,
+    exposures.lay_out_by_day,
     exposures.publish_daily_impact,
     write_change_set,
     merge_extract,

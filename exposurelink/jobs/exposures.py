@@ -18,6 +18,7 @@ from exposurelink.sources.datasets import SCHEMAS
 from exposurelink.sources.store import Store
 
 _MEMBERS = "lei string, member_name string"
+_TIMED_TEXTS = "headline string, published_at timestamp_ntz, received_at timestamp_ntz"
 
 
 def read_holdings(
@@ -83,6 +84,15 @@ def publish_impact(
     return store.publish(f"{news}_impact", impact)
 
 
+def lay_out_by_day(store: Store, news: str = "news_headlines") -> DataFrame:
+    """Publish the feed's texts as ``<news>_by_day``, partitioned by ``news_date``, for one-day reruns to read.
+
+    A late headline lies under its own day. Those that arrive after this run are missing until the next one.
+    """
+    dated = _dated_texts(store, news).hint("rebalance", "news_date")
+    return store.publish(f"{news}_by_day", dated, partition_by="news_date")
+
+
 def publish_daily_impact(
     store: Store,
     day: date | None = None,
@@ -90,12 +100,16 @@ def publish_daily_impact(
     exposures: str = "member_exposures",
     members: str = "clearing_members",
     phrases: str = "asset_phrases",
+    feed: str | None = None,
 ) -> DataFrame:
-    """Backfill ``<news>_daily_impact``, partitioned by ``news_date``; with a ``day``, replace only that."""
+    """Backfill ``<news>_daily_impact``, partitioned by ``news_date``; with a ``day``, replace only that.
+
+    If the news has been laid out by day as ``feed``, a run for one day reads only that day's files.
+    """
     table = f"{news}_daily_impact"
-    headlines = store.read(news, "headline string, published_at timestamp_ntz, received_at timestamp_ntz")
+    headlines = _dated_texts(store, feed or news)
     if day is not None:
-        headlines = headlines.where(F.to_date(news_time()) == day)
+        headlines = headlines.where(F.col("news_date") == day)
     stories = high_priority(headlines, phrase_scorer(store, phrases))
     report = daily_impact(stories, read_holdings(store, exposures, members, phrases))
     if day is None:
@@ -104,3 +118,9 @@ def publish_daily_impact(
         return store.publish(table, days, partition_by="news_date")
     store.publish_partition(table, report, "news_date", day)
     return store.read(table).select(*report.columns)
+
+
+def _dated_texts(store: Store, feed: str) -> DataFrame:
+    if "news_date" in store.read(feed).columns:
+        return store.read(feed, f"{_TIMED_TEXTS}, news_date date")
+    return store.read(feed, _TIMED_TEXTS).withColumn("news_date", F.to_date(news_time()))

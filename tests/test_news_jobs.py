@@ -4,11 +4,13 @@ import json
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from exposurelink.jobs.exposures import propose_members, publish_daily_impact, quarantine_positions
+from exposurelink.jobs.exposures import lay_out_by_day, propose_members, publish_daily_impact, quarantine_positions
 from exposurelink.jobs.monthly import analyse_month, headlines_of_month, lay_out_by_month, read_monthly_analysis
 from exposurelink.jobs.news import analyse_from_replies, analyse_with_phrases, phrase_scorer
 from exposurelink.jobs.replies import (
@@ -135,6 +137,16 @@ def test_running_one_day_again_replaces_only_that_day(tables):
     assert rows_of(publish_daily_impact(tables, day)) == [*other_days, (day, BETA, 1, 6, Decimal(5), 1.0)]
 
 
+def test_a_one_day_run_opens_no_other_day_of_a_feed_laid_out_by_day(tables):
+    day, backfill = date(2025, 3, 31), rows_of(publish_daily_impact(tables))
+    other_days = [uri for uri in lay_out_by_day(tables).inputFiles() if f"news_date={day}" not in uri]
+    assert other_days
+    # The other days' files are corrupted for the test, so that reading any of them would fail.
+    for uri in other_days:
+        Path(urlparse(uri).path).write_bytes(b"not Parquet")
+    assert rows_of(publish_daily_impact(tables, day, feed="news_headlines_by_day")) == backfill
+
+
 def test_faulty_positions_are_quarantined_whole(tables):
     quarantine_positions(tables)
     assert (*awkward.POSITIONS[2], ["bad_type", "bad_value"]) in rows_of(tables.read("member_exposures_quarantine"))
