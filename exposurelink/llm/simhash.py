@@ -40,9 +40,11 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     and its ``component_id`` is null only if no row of its group has an id. Other columns are ignored, and an empty
     table stays empty.
     """
-    prints = _fingerprints(documents.select("doc_id", "text"), shingle_words)
+    prints = _fingerprints(documents.select("doc_id", "text", F.spark_partition_id().alias("part")), shingle_words)
     groups = _least_in_group(prints, F.col("doc_id"), max_distance)
-    grouped = salted_join(prints, groups, "fingerprint", ["doc_id"])
+    # Each input partition looks a fingerprint up once, so copies stay as widely spread as they came.
+    looked_up = prints.select("fingerprint", "part").distinct().join(groups, "fingerprint")
+    grouped = prints.join(looked_up, ["fingerprint", "part"])
     return grouped.select("doc_id", "fingerprint", F.col("least").alias("component_id"))
 
 

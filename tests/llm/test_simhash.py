@@ -4,12 +4,13 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from exposurelink.llm import queries, simhash
 from exposurelink.llm.corpus import read_table
 from exposurelink.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of, settings
 from tests.llm.texts import ODD_ROWS, documents, prose, with_clashes
 
 NEAR_COPIES = [(number, prose("family", 300) + " " + prose(number, number % 7)) for number in range(60)]
@@ -57,6 +58,15 @@ def test_groups_of_odd_rows_and_a_flood_of_copies(spark, hot_keys, monkeypatch):
     assert_same_rows(rows_of(near_duplicate_groups(with_clashes(documents(spark, rows)))), expected)
 
 
+def test_copies_of_one_text_stay_spread_over_tasks_even_without_ids(spark):
+    copies = documents(spark, [(None, "the same four words")] * 640).repartition(32)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        per_task = near_duplicate_groups(copies).groupBy(F.spark_partition_id()).count()
+        sizes = [size for (size,) in rows_of(per_task, "count")]
+    assert sum(sizes) == 640
+    assert max(sizes) < 320
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     corpus = with_clashes(documents(spark, ODD_ROWS + NEAR_COPIES))
     kept = drop_near_duplicates(corpus)
