@@ -103,6 +103,31 @@ def tiles(
     return spread(left, *keys), spread(right, *keys), keys
 
 
+class StoredSide:
+    """The right side of many ``tiles``. It is divided, sorted and stored once, and then stays where it is.
+
+    ``sample`` is its ``key_sample``. It is shuffled again only for a left side that has hot keys of its own.
+    """
+
+    def __init__(self, rows: DataFrame, on: str, spread_by: str, sample: DataFrame, rows_per_side: int):
+        self._on, self._spread_by, self._rows_per_side = on, spread_by, rows_per_side
+        self._hot = _hot_keys(on, [sample], rows_per_side)
+        divided = spread(self._with_home(rows, _own_part([spread_by], 0)), "_home")
+        self._rows = materialize(divided.sortWithinPartitions("_home"), keep_layout=True)
+
+    def tiles(self, left: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides and the keys to join or cogroup them on."""
+        left = self._with_home(left, _every_part(0))
+        samples = key_sample(left), self._rows.limit(0)
+        return tiles(left, self._rows, "_home", (spread_by, self._spread_by), samples, self._rows_per_side)
+
+    def _with_home(self, rows: DataFrame, part: Column) -> DataFrame:
+        if self._hot is None:
+            return rows.withColumn("_home", F.col(self._on))
+        parted = _with_parts(rows, self._on, self._hot).select(*rows.columns, part)
+        return parted.select(*rows.columns, F.struct(self._on, "_part0").alias("_home"))
+
+
 def _byte_size(field: StructField) -> Column:
     """About the bytes that a row's value takes in memory."""
     if isinstance(field.dataType, NumericType):

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from exposurelink.operators.blocking import RareGrams
 from exposurelink.operators.gram_math import GramSets, Tile
-from exposurelink.operators.joins import tiles
+from exposurelink.operators.joins import StoredSide, key_sample, tiles
 from exposurelink.sources.workspace import materialize
 
 NAMES_PER_BATCH = 8192
@@ -68,11 +68,13 @@ class SimilarityJoin:
         return self._within(compare, "a bigint, b bigint")
 
     def _within(self, compare: Callable, schema: str) -> DataFrame:
-        posted = self._post(self._names, self._has_pairs)
-        return _in_tiles(posted, posted.toDF(*posted.columns), compare, schema)
+        posted = materialize(self._post(self._names, self._has_pairs))
+        sides = posted, posted.toDF(*posted.columns)
+        tiled = tiles(*sides, "shard", ("norm_name", "id"), rows_per_side=NAMES_PER_TILE_SIDE)
+        return _in_tiles(*tiled, compare, schema)
 
     def _post(self, names: DataFrame, by_pairs: bool, keep_single: bool = False, min_crowd: int = 0) -> DataFrame:
-        """One stored row per name and ``shard``, with the name's ``signatures`` there and their ``skipped`` grams.
+        """One row per name and ``shard``, with the name's ``signatures`` there and their ``skipped`` grams.
 
         A name with a ``floor`` above the threshold needs so few single grams that it keeps to those. With
         ``min_crowd``, only names that would meet so many partners are posted.
@@ -96,7 +98,7 @@ class SimilarityJoin:
                 yield pa.record_batch(columns, [*batch.schema.names, "shard", "signatures", "skipped"])
 
         added = "shard bigint, signatures array<bigint>, skipped array<bigint>"
-        return materialize(names.mapInArrow(post, f"{names.schema.toNullable().toDDL()}, {added}"))
+        return names.mapInArrow(post, f"{names.schema.toNullable().toDDL()}, {added}")
 
 
 class NearestNames(SimilarityJoin):
@@ -104,7 +106,7 @@ class NearestNames(SimilarityJoin):
 
     No hit from ``certain_from`` on is missed. If that lies above the threshold, a weaker hit is found only if it
     shares one of the rarest grams or is among the most promising partners under another. The stored names are
-    posted once for all searches, and no name's hits depend on which others are searched with it.
+    posted and shuffled once for all searches, and no name's hits depend on which others are searched with it.
     """
 
     def __init__(self, names: DataFrame, count: int, threshold: float, certain_from: float):
@@ -120,17 +122,18 @@ class NearestNames(SimilarityJoin):
         the most promising ones first, and is then searched only for hits as good as the last of those.
         """
         floor = F.lit(self._threshold)
-        scouts = self._post(forms.withColumn("floor", floor), by_pairs=False, min_crowd=SCOUTING_FROM)
+        scouts = materialize(self._post(forms.withColumn("floor", floor), by_pairs=False, min_crowd=SCOUTING_FROM))
         if not scouts.isEmpty():
             last = F.get("hits", self._count - 1)["similarity"]
             forms = forms.join(self._best(scouts, math.inf).where(last >= self._certain_from), "norm_name", "left")
             floor = F.coalesce(last, floor)
-        asked = self._post(forms.select("norm_name", floor.alias("floor")), self._has_pairs)
+        asked = materialize(self._post(forms.select("norm_name", floor.alias("floor")), self._has_pairs))
         return self._best(asked, self._certain_from)
 
     @cached_property
-    def _stored(self) -> DataFrame:
-        return self._post(self._names, self._has_pairs, keep_single=True)
+    def _stored(self) -> StoredSide:
+        post = partial(self._post, by_pairs=self._has_pairs, keep_single=True)
+        return StoredSide(post(self._names), "shard", "id", post(key_sample(self._names)), NAMES_PER_TILE_SIDE)
 
     def _best(self, asked: DataFrame, certain_from: float) -> DataFrame:
         count = self._count
@@ -152,12 +155,12 @@ class NearestNames(SimilarityJoin):
                 hit["similarity"].alias("similarity"),
             ),
         )
-        return _in_tiles(asked, self._stored, compare, schema).groupBy("norm_name").agg(ranked.alias("hits"))
+        found = _in_tiles(*self._stored.tiles(asked, "norm_name"), compare, schema)
+        return found.groupBy("norm_name").agg(ranked.alias("hits"))
 
 
-def _in_tiles(asked: DataFrame, stored: DataFrame, compare: Callable, schema: str) -> DataFrame:
+def _in_tiles(asked: DataFrame, stored: DataFrame, keys: list[str], compare: Callable, schema: str) -> DataFrame:
     def compare_filled(left: pa.Table, right: pa.Table) -> pa.Table:
         return compare(left, right) if left.num_rows and right.num_rows else pa.table({})
 
-    asked, stored, keys = tiles(asked, stored, "shard", ("norm_name", "id"), rows_per_side=NAMES_PER_TILE_SIDE)
     return asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(compare_filled, schema)

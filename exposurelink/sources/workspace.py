@@ -3,8 +3,9 @@
 import re
 import tempfile
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,20 +30,20 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, keep_layout: bool = False) -> DataFrame:
     """Compute the rows once into the shared folder; later steps and retries read them from there.
 
     The shuffles behind them are then of no more use, and are freed without waiting for a garbage collection.
+    With ``keep_layout``, later plans know how the rows are partitioned and sorted. Adaptive execution would hide
+    that, so the rows are then planned without it.
     """
-    shared_folder(rows.sparkSession)
-    settings = rows.sparkSession.conf
-    with _setting_lock:
-        before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-        settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-        try:
-            rows = rows.select("*")
-        finally:
-            settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+    spark = rows.sparkSession
+    shared_folder(spark)
+    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows = rows.select("*")
+    if keep_layout:
+        with _setting(spark, "spark.sql.adaptive.enabled", "false"):
+            rows._jdf.queryExecution().executedPlan()
     return rows.checkpoint()
 
 
@@ -51,3 +52,14 @@ def run_concurrently(spark: SparkSession, *steps: Callable) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    with _setting_lock:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from exposurelink.operators import joins
-from exposurelink.operators.joins import Dimension, salted_join, tiles
+from exposurelink.operators.joins import Dimension, StoredSide, salted_join, tiles
 from tests.helpers import frame, plan_of, rows_of, settings
 
 EVENTS = [(number, ["hot", None, f"key{number % 50}"][number % 3]) for number in range(900)]
@@ -66,3 +66,22 @@ def test_rows_of_a_key_that_is_hot_on_both_sides_meet_once_in_small_tiles(hot_ke
     assert rows_of(left.join(right, keys), "id", "other_id") == rows_of(events.join(others, "key"), "id", "other_id")
     for side in (left, right):
         assert max(Counter(rows_of(side, *keys)).values()) < 2 * joins.ROWS_PER_TILE_SIDE
+
+
+def test_rows_meet_a_stored_side_once_in_small_tiles(hot_keys, events):
+    others = events.toDF("other_id", "key")
+    left, right, keys = StoredSide(others, "key", "other_id", others, 20).tiles(events, "id")
+    met = left.dropna().join(right.drop("key"), keys)
+    assert rows_of(met, "id", "other_id") == rows_of(events.join(others, "key"), "id", "other_id")
+    for side in (left, right):
+        assert side.groupBy(*keys).count().agg(F.max("count")).first()[0] < 2 * 20
+
+
+@pytest.mark.parametrize("rows_per_side", [20, 1000])
+def test_a_stored_side_is_neither_shuffled_nor_sorted_again(spark, hot_keys, events, details, rows_per_side):
+    left, right, keys = StoredSide(events, "key", "id", events, rows_per_side).tiles(details.dropna(), "value")
+    tiled = left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    met = tiled.applyInPandas(lambda own, stored: own.merge(stored, on="key")[["id", "value"]], "id bigint, value int")
+    assert (plan_of(met).count("Exchange hashpartitioning"), plan_of(met).count("Sort [")) == (1, 1)
+    assert rows_of(met) == rows_of(events.join(details, "key"), "id", "value")
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
