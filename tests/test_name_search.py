@@ -135,6 +135,14 @@ def test_components_span_tasks_however_long_the_chain_or_large_the_star(spark, m
     assert sorted(found) == sorted(groups)
 
 
+def test_components_of_more_edges_than_a_task_holds(spark):
+    length = components.EDGES_PER_TASK // 2
+    chains = spark.range(3 * length).selectExpr("id AS a", "id + 3 AS b")
+    labelled = connected_components(chains).selectExpr("component", "node % 3 AS chain")
+    sizes = rows_of(labelled.groupBy("component", "chain").count())
+    assert [size for _, _, size in sizes] == [length + 1] * 3 and len({component for component, *_ in sizes}) == 3
+
+
 def test_clusters_do_not_depend_on_the_join_strategy(spark, large_join, awkward_dir):
     expected = run_sql(awkward_dir, search_sql.COMPANY_CLUSTERS)
     assert_same_table(search.company_clusters(spark, awkward_dir).toArrow(), expected)
