@@ -32,6 +32,9 @@ MIN_TOXIC_SHARE = 0.6
 
 _EXAMPLES_PER_TASK = 10_000
 
+# Steps of the calibration that agree to this many decimals differ only by rounding.
+_STEP_DECIMALS = 9
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -85,13 +88,25 @@ def fit_toxicity(
     leaf = max(1, round(0.6 * math.sqrt(sizes.sum())))
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.15, minInstancesPerNode=leaf, maxBins=64, seed=0)
     boosted = boosting.fit(described.where(F.col("fold") > 0))
-    # Two certain votes pin the ends of the curve, which a small fold might leave open.
-    ends = documents.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS vote", "int(id) AS label")
-    votes = _with_vote(described.where(F.col("fold") == 0), boosted).select("vote", "label").union(ends)
-    calibration = IsotonicRegression(featuresCol="vote", predictionCol="score").fit(votes)
+    calibration = fit_calibration(_with_vote(described.where(F.col("fold") == 0), boosted), *sizes[0].tolist())
     return ToxicityModel(toxic_share, lexicon, boosted, calibration)
 
 
+def fit_calibration(votes: DataFrame, clean: int, toxic: int) -> IsotonicRegressionModel:
+    """The curve from a ``vote`` between 0 and 1 to a ``score``, given the ``label`` of so many clean and toxic texts.
+
+    Plain isotonic regression has a few flat steps, on which the order of the votes is lost. Each step is therefore
+    shrunk to a point at its mean vote (Oron and Flournoy, "Centered Isotonic Regression", 2017). Labels are softened
+    by the rule of succession, so that no text is called certainly clean or certainly toxic.
+    """
+    isotonic = IsotonicRegression(featuresCol="vote", labelCol="target", predictionCol="score")
+    target = F.when(F.col("label") == 1, (toxic + 1) / (toxic + 2)).otherwise(1 / (clean + 2))
+    votes = votes.select("vote", target.alias("target"))
+    steps = isotonic.fit(votes).transform(votes).groupBy(F.round("score", _STEP_DECIMALS).alias("target"))
+    ends = votes.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS target", "double(id) AS vote")
+    return isotonic.fit(steps.agg(F.avg("vote").alias("vote")).union(ends))
+
+
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` texts with their ``label`` and a ``fold``, to which each class is dealt in turn."""
     draw = (F.xxhash64("doc_id"), "doc_id")

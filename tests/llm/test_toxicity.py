@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from exposurelink.llm import queries
 from exposurelink.llm.corpus import read_table
-from exposurelink.llm.toxicity import fit_toxicity
+from exposurelink.llm.toxicity import fit_calibration, fit_toxicity
 from exposurelink.llm.toxicity_features import named_features
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.texts import ODD_ROWS, documents, labels, prose, with_clashes
 
 LEXICON = pa.table({"term": ["zork", "grumb-"], "evidence": [30.0, 12.0]})
@@ -40,6 +40,14 @@ def test_an_unlisted_slur_is_learned_from_a_bounded_sample_and_odd_rows_are_scor
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_calibration_gives_the_observed_shares_and_keeps_the_order_of_the_votes(spark):
+    marked = [(0.1, 0), (0.2, 0), (0.3, 0), (0.4, 1), (0.6, 0), (0.8, 1), (0.9, 1)]
+    calibration = fit_calibration(frame(spark, "vote double, label int", marked), clean=4, toxic=3)
+    assert [calibration.predict(vote) for vote in (0.2, 0.5, 0.85)] == pytest.approx([1 / 6, 29 / 60, 4 / 5])
+    scores = [calibration.predict(percent / 100) for percent in range(1, 100)]
+    assert scores == sorted(set(scores)) and 0 < scores[0] and scores[-1] < 1
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, "a"), (2, None), (3, "b")], [(0.5, 1)] * 3)])
 def test_too_few_examples_give_the_toxic_share(spark, rows, expected):
     corpus = documents(spark, rows)
