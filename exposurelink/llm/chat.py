@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exposurelink.functions.binding import bind
+from exposurelink.operators.rows import number_rows
+from exposurelink.sources.workspace import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -27,6 +29,10 @@ PART_FIELDS = {
     "pages": "int",
 }
 
+# A stretch is a range of a conversation's turn numbers. Within it, turns stand in this order.
+_STRETCH = ["conversation", "stretch"]
+_TURN_ORDER = ["turn", "role", "content", "attachments"]
+
 
 def content_part(kind: str, **fields: Column) -> Column:
     """A part of the kind ``text``, ``image``, ``audio`` or ``document`` with some of the ``PART_FIELDS``."""
@@ -98,36 +104,39 @@ def format_conversations(
 ) -> DataFrame:
     """Format the rows ``(conv_id, turn, role, parts)`` into one row per conversation and ``segment``.
 
-    A segment covers ``segment_turns`` turn numbers, so that an endless conversation is spread over tasks; the
-    ``text`` of a conversation is that of its ``n_segments`` in order. ``loss_spans`` are the UTF-8 byte ranges of
-    what ``loss_role`` said. ``attachments`` lists the type, reference and tokens of the placeholders in their
-    order, and ``n_tokens`` counts the whole segment with them expanded.
+    A segment covers at most ``segment_turns`` turn numbers and as many rows, so that an endless conversation is
+    spread over tasks even if its numbers repeat or are missing. The ``text`` of a conversation is that of its
+    ``n_segments``, which are counted from 0. ``loss_spans`` are the UTF-8 byte ranges of what ``loss_role`` said.
+    ``attachments`` lists the type, reference and tokens of the placeholders in their order, and ``n_tokens`` counts
+    the whole segment with them expanded.
 
     Null roles, parts and texts are empty, and long texts stay whole. Every row is a turn, also a repeated one.
     Turns without a number come last, and equal numbers go by role and content. Rows without a ``conv_id`` form
     one conversation. Other columns are ignored, and an empty table stays empty.
     """
-    keys = ["conversation", "segment"]
+    keys, position = ["conversation", "position"], F.struct("stretch", "cut")
     numbered = turns.select(
         F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(2**63 - 1)).alias("segment"),
+        F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(2**63 - 1)).alias("stretch"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.transform(F.coalesce("parts", F.array()), lambda part: visitor.visit(part)).alias("parts"),
     )
     attached = F.filter("parts", lambda part: part["type"].isNotNull())
     rendered = numbered.select(
-        *keys,
+        *_STRETCH,
         "turn",
         "role",
         F.array_join("parts.text", "").alias("content"),
         F.transform(attached, lambda part: part.dropFields("text")).alias("attachments"),
         F.aggregate("parts.tokens", F.lit(TOKENS_PER_TURN).cast("bigint"), lambda a, b: a + b).alias("tokens"),
     )
+    stretches = numbered.groupBy(*_STRETCH).agg(F.ceil(F.count("*") / segment_turns).alias("cuts"))
+    rendered = _with_cut(rendered, stretches.where(F.col("cuts") > 1), segment_turns).withColumn("position", position)
 
     header = F.concat(F.lit(TURN_START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit("&#10;")), F.lit("\n"))
     text = F.concat(header, "content", F.lit(TURN_END))
-    so_far = Window.partitionBy(*keys).orderBy("turn", "role", "content", "attachments")
+    so_far = Window.partitionBy(*keys).orderBy(*_TURN_ORDER)
     end = F.sum(F.octet_length(text)).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - len(TURN_END)
     span = F.struct((F.col("end") - F.octet_length("content")).alias("start"), "end")
     placed = F.struct("end", text.alias("text"), F.when(F.col("role") == loss_role, span).alias("loss"), "attachments")
@@ -136,8 +145,14 @@ def format_conversations(
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(placed)).alias("turns"), F.sum("tokens").alias("n_tokens"))
     )
-    sizes = numbered.select(*keys).distinct().withColumn("n_segments", F.count("*").over(Window.partitionBy(keys[0])))
-    return segments.join(sizes, keys).select(
+    conversation = Window.partitionBy("conversation")
+    numbers = stretches.withColumn("cut", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))).select(
+        "conversation",
+        position.alias("position"),
+        (F.row_number().over(conversation.orderBy("stretch", "cut")) - 1).cast("bigint").alias("segment"),
+        F.count("*").over(conversation).alias("n_segments"),
+    )
+    return segments.join(numbers, keys).select(
         "conversation.conv_id",
         "segment",
         "n_segments",
@@ -168,5 +183,21 @@ def loss_text(text: Column, spans: Column) -> Column:
     return unescape(F.array_join(bind(text.cast("binary"), pieces).cast("array<string>"), ""))
 
 
+def _with_cut(turns: DataFrame, crowded: DataFrame, size: int) -> DataFrame:
+    """Add ``cut``, which counts the runs of ``size`` turns in a stretch. Only ``crowded`` ones have several.
+
+    Those are sorted across tasks, with even the copies of one turn told apart. Adaptive execution splits the joins.
+    """
+    crowded, uncut = materialize(crowded), F.lit(0).cast("bigint")
+    if crowded.isEmpty():
+        return turns.withColumn("cut", uncut)
+    tied = materialize(turns.join(crowded, _STRETCH, "left_semi").withColumn("copy", F.monotonically_increasing_id()))
+    tied = number_rows(tied, [*_STRETCH, *_TURN_ORDER, "copy"], "place")
+    firsts = materialize(tied.groupBy(*_STRETCH).agg(F.min("place").alias("first")))
+    cut = tied.join(firsts, _STRETCH).withColumn("cut", F.floor((F.col("place") - F.col("first")) / size))
+    ordinary = turns.join(crowded, _STRETCH, "left_anti").withColumn("cut", uncut)
+    return ordinary.union(cut.select(*ordinary.columns))
+
+
 def _size(value: Column) -> Column:
     return F.when((value > 0) & (value < 2**31), value.cast("double")).otherwise(1.0)

@@ -69,6 +69,17 @@ def test_a_long_conversation_is_split_into_segments_that_join_up(spark):
     assert [("".join(segment[3] for segment in segments),)] == rows_of(format_conversations(turns), "text")
 
 
+def test_floods_of_tied_and_unnumbered_turns_are_cut_into_bounded_segments_in_order(spark):
+    tied = [(None, number % 2, "user", f"text {number % 7}") for number in range(45)]
+    unnumbered = [(1, 3, "user", "first")] + [(1, None, "assistant", "again")] * 21
+    formatted = format_conversations(plain_turns(spark, [*tied, *unnumbered, (2, 0, "user", "hi")]), segment_turns=10)
+    sizes = {None: [10, 10, 10, 10, 5], 1: [1, 10, 10, 1], 2: [1]}
+    expected = [(key, segment, len(own), size) for key, own in sizes.items() for segment, size in enumerate(own)]
+    assert rows_of(formatted, "conv_id", "segment", "n_segments", "n_turns") == expected
+    said = [turn for _, turns, _ in read_back(formatted) for turn in turns]
+    assert said == [row[2:] for row in sorted(tied) + unnumbered] + [("user", "hi")]
+
+
 def test_missing_parts_are_empty_and_an_empty_table_stays_empty(spark):
     formatted = format_conversations(frame(spark, TYPED, [(1, 0, "user", None)]))
     assert rows_of(formatted, "text") == [("<|im_start|>user\n<|im_end|>\n",)]
