@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream generates more classes than the default 100, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # With isolation, every stream compiles its code again and starts Python workers of its own.
     "spark.sql.artifact.isolation.enabled": "false",
     # Intermediate results in the shared folder go once no frame refers to them.
