@@ -97,15 +97,15 @@ class Tile:
         numbers = known.searchsorted(left.signatures)
         self._asked = left._replace(signatures=numbers).take(known.take(numbers, mode="clip") == left.signatures)
 
-    def best_partners(self, floors: np.ndarray, certain_from: float, count: int) -> list[np.ndarray]:
+    def best_partners(self, floors: np.ndarray, count: int, scouting: bool = False) -> list[np.ndarray]:
         """Each asked name's ``count`` most similar partners from its floor on, with ties to the earlier row.
 
-        Below ``certain_from``, only the leading partners are sure to be looked at.
+        ``scouting`` looks at the leading partners only, which tells how good the best ones are at least.
         """
         asked, floors = self._asked, floors.copy()
-        starts, possible = self._reach(asked, self._stored, floors[asked.rows])
-        _, certain = self._reach(asked, self._stored, certain_from)
-        lengths = np.minimum(possible, np.maximum(certain, LEADING_PARTNERS))
+        starts, lengths = self._reach(asked, self._stored, floors[asked.rows])
+        if scouting:
+            lengths = np.minimum(lengths, LEADING_PARTNERS)
         found = []
         for left, right, bounds in self._pairs(asked, self._stored, starts, lengths, floors):
             by_promise = np.argsort(2 * left - bounds)

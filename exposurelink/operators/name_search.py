@@ -14,9 +14,6 @@ from exposurelink.vocabulary import DEFAULT_CANDIDATES
 MATCH_THRESHOLD = 0.5
 WIDE_THRESHOLD = 0.3
 
-# The wide search misses no hit from this similarity on.
-WIDE_CERTAIN_FROM = 0.6
-
 
 def index_names(companies: DataFrame) -> DataFrame:
     """Add the ``norm_name`` and ``grams`` of each row's ``name``."""
@@ -30,21 +27,15 @@ class NameSearch:
     ever be hits. Each distinct normal form among the queries is searched once.
     """
 
-    def __init__(
-        self,
-        index: DataFrame,
-        count: int = DEFAULT_CANDIDATES,
-        threshold: float = MATCH_THRESHOLD,
-        certain_from: float | None = None,
-    ):
+    def __init__(self, index: DataFrame, count: int = DEFAULT_CANDIDATES, threshold: float = MATCH_THRESHOLD):
         named = index.select("id", "name", "norm_name").where(F.col("norm_name").isNotNull())
         entries = materialize(top_per_group(named, ["norm_name"], ["id"], count).drop("rank"))
-        self._nearest = NearestNames(entries, count, threshold, certain_from or threshold)
+        self._nearest = NearestNames(entries, count, threshold)
 
     @classmethod
     def wide(cls, index: DataFrame, count: int = DEFAULT_CANDIDATES) -> "NameSearch":
-        """An approximate search that also returns most weak hits, with fewer comparisons than the exact one."""
-        return cls(index, count, WIDE_THRESHOLD, WIDE_CERTAIN_FROM)
+        """A search that also returns weak hits. It misses none, and so compares more pairs than the default one."""
+        return cls(index, count, WIDE_THRESHOLD)
 
     def with_hits(self, requests: DataFrame) -> DataFrame:
         """Add ``hits``, the ranked ``(rank, company_id, candidate, similarity)`` of ``master_entity``."""

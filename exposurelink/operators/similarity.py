@@ -1,6 +1,5 @@
 """The join of names on the similarity of their gram sets."""
 
-import math
 from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 
@@ -104,16 +103,13 @@ class SimilarityJoin:
 class NearestNames(SimilarityJoin):
     """Finds the ``count`` stored names, which also have a ``name``, that are most similar to each of many others.
 
-    No hit from ``certain_from`` on is missed. If that lies above the threshold, a weaker hit is found only if it
-    shares one of the rarest grams or is among the most promising partners under another. The stored names are
-    posted and shuffled once for all searches, and no name's hits depend on which others are searched with it.
+    No hit from the threshold on is missed. The stored names are posted and shuffled once for all searches, and no
+    name's hits depend on which others are searched with it.
     """
 
-    def __init__(self, names: DataFrame, count: int, threshold: float, certain_from: float):
+    def __init__(self, names: DataFrame, count: int, threshold: float):
         super().__init__(names, threshold)
         self._count = count
-        self._certain_from = certain_from
-        self._has_pairs &= certain_from <= threshold
 
     def hits(self, forms: DataFrame) -> DataFrame:
         """The ranked ``hits`` of each distinct ``norm_name`` that has any. ``forms`` should be materialized.
@@ -125,22 +121,22 @@ class NearestNames(SimilarityJoin):
         scouts = materialize(self._post(forms.withColumn("floor", floor), by_pairs=False, min_crowd=SCOUTING_FROM))
         if not scouts.isEmpty():
             last = F.get("hits", self._count - 1)["similarity"]
-            forms = forms.join(self._best(scouts, math.inf).where(last >= self._certain_from), "norm_name", "left")
+            forms = forms.join(self._best(scouts, scouting=True).where(last >= self._threshold), "norm_name", "left")
             floor = F.coalesce(last, floor)
         asked = materialize(self._post(forms.select("norm_name", floor.alias("floor")), self._has_pairs))
-        return self._best(asked, self._certain_from)
+        return self._best(asked)
 
     @cached_property
     def _stored(self) -> StoredSide:
         post = partial(self._post, by_pairs=self._has_pairs, keep_single=True)
         return StoredSide(post(self._names), "shard", "id", post(key_sample(self._names)), NAMES_PER_TILE_SIDE)
 
-    def _best(self, asked: DataFrame, certain_from: float) -> DataFrame:
+    def _best(self, asked: DataFrame, scouting: bool = False) -> DataFrame:
         count = self._count
 
         def compare(asked: pa.Table, stored: pa.Table) -> pa.Table:
             stored = stored.sort_by("id")
-            left, right, scores = Tile(asked, stored).best_partners(asked["floor"].to_numpy(), certain_from, count)
+            left, right, scores = Tile(asked, stored).best_partners(asked["floor"].to_numpy(), count, scouting)
             partners = {name: stored[name].take(right) for name in ("id", "name")}
             return pa.table({"norm_name": asked["norm_name"].take(left), **partners, "similarity": scores})
 

@@ -29,7 +29,7 @@ def name_search_top5(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A wider search for each requested name, which saves comparisons by missing a few weak hits."""
+    """A wider search for each requested name, which also returns weak hits; no hit is missed."""
     hits = _name_hits(spark, data_dir, NameSearch.wide)
     return hits.select("request_id", "company_id", "candidate", "similarity", "rank")
 

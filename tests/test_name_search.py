@@ -68,6 +68,20 @@ def test_the_search_misses_no_hit(spark, any_join_size):
     assert_same_rows(rows_of(hits.selectExpr("request_id", "inline(hits)")), expected)
 
 
+def test_a_wide_search_finds_weak_hits_behind_many_worse_partners(spark, any_join_size):
+    names = list(enumerate(crowded_names(6, 900)))
+    asked = list(enumerate(f"{name} zu" for name in crowded_names(7, 80)))
+    prepared = NameSearch.wide(index_names(frame(spark, "id bigint, name string", names)))
+    hits = prepared.with_hits(frame(spark, "request_id bigint, master_entity string", asked))
+
+    stored, expected = [(company, name, grams(name)) for company, name in names], []
+    for request, text in asked:
+        wanted = grams(text)
+        ranked = sorted((-similarity(wanted, own), company, name) for company, name, own in stored)[:5]
+        expected += [(request, rank, *hit[1:], -hit[0]) for rank, hit in enumerate(ranked, 1) if hit[0] <= -0.3]
+    assert_same_rows(rows_of(hits.selectExpr("request_id", "inline(hits)")), expected)
+
+
 def test_doubling_a_fund_series_does_not_quadruple_the_pairs(spark, monkeypatch):
     compared, bounds = spark.sparkContext.accumulator(0), gram_math.Tile._bounds
 
@@ -108,7 +122,7 @@ def test_no_pair_of_near_duplicates_is_missed(spark, any_join_size, threshold):
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "large_dir", "awkward_dir"])
-def test_the_approximate_search_finds_most_hits_and_invents_none(request, spark, data):
+def test_the_wide_search_finds_all_hits_and_invents_none(request, spark, data):
     folder = request.getfixturevalue(data)
     columns = ("request_id", "rank", "company_id", "candidate", "similarity")
     hits = rows_of(search.name_search_approx(spark, folder), *columns)
@@ -124,6 +138,7 @@ def test_the_approximate_search_finds_most_hits_and_invents_none(request, spark,
     for least_similarity, least_recall in [(0.3, 0.85), (0.7, 0.99)]:
         wanted = {(hit[0], hit[2]) for hit in exact if hit[4] >= least_similarity}
         assert len(wanted & found) >= least_recall * len(wanted) > 0
+    assert_same_rows(hits, exact)
 
 
 def test_components_span_tasks_however_long_the_chain_or_large_the_star(spark, monkeypatch, hot_keys):
