@@ -20,8 +20,9 @@ from exposurelink.llm.text_statistics import with_statistics
 from exposurelink.sources.store import run_name
 from exposurelink.sources.workspace import shared_folder
 
-# Fifty words of prose take some 320 bytes, so this catches any repeated passage that is longer.
+# A passage is long from either size on. Bytes alone would not do, as 51 short words can take as few as 101.
 PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``n_chars`` follows the new text. Rows without such a passage, so also null and empty texts, stay as they are.
     """
     is_cut = F.size("spans") > 0
-    cut = remove_repeats(_enclosed(docs), PASSAGE_BYTES, whole_characters=True).where(~is_cut | (F.length("kept") > 0))
+    cut = remove_repeats(_enclosed(docs), PASSAGE_BYTES, whole_characters=True, words=PASSAGE_WORDS)
+    cut = cut.where(~is_cut | (F.length("kept") > 0))
     text = F.col("kept").cast("string")
     changed = F.col("document").withField("text", text)
     if "n_chars" in docs.columns:

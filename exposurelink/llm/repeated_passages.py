@@ -12,10 +12,13 @@ their anchor (see ``segments``), and each task builds suffix arrays over its sha
 None of these steps loses a window. Equal windows end up next to each other in one suffix array. Anchors and digests
 may be hot; they are aggregated within tasks first, and joined only between stored tables, which lets adaptive
 execution split a hot key's rows over many tasks.
+
+Passages of many words that are too short for a window are few, and are matched by their digests instead.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposurelink.functions.binding import bind
-from exposurelink.llm.batches import bounds_of, flat_bytes, sliced, starts_run, with_text_columns
+from exposurelink.llm.batches import AS_WRITTEN, Words, bounds_of, flat_bytes, sliced, starts_run, with_text_columns
 from exposurelink.llm.corpus import row_key, whole_text
 from exposurelink.llm.segments import cut_segments
 from exposurelink.llm.suffix_array import continues_class, suffix_array
@@ -46,23 +49,31 @@ VARIANTS_PER_ANCHOR = 1024
 SEGMENTS_PER_TASK = 250_000
 
 
-def remove_repeats(documents: DataFrame, length: int = 400, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, length: int = 400, whole_characters: bool = False, words: int | None = None
+) -> DataFrame:
     """Remove each byte inside a string of ``length`` UTF-8 bytes that also starts anywhere else.
 
     Adds ``spans``, the maximal removed byte ranges with exclusive ends, and ``kept``, the remaining bytes. All
     occurrences go, also those that overlap or lie in one document; none reaches across two documents. With
-    ``whole_characters``, spans are widened so that ``kept`` is valid UTF-8.
+    ``whole_characters``, spans are widened so that ``kept`` is valid UTF-8. With ``words``, a repeated string that
+    ASCII whitespace splits into so many words goes too, however few bytes it has.
 
     Repeated rows are copies of each other, whatever their ids. Null, empty and short texts lose nothing, long
     ones are read whole, an empty table stays empty, and input columns named like the outputs are replaced.
     """
     if length < 1:
         raise ValueError("length must be positive")
+    if words is not None and words < 2:
+        raise ValueError("words must be at least 2")
     texts = documents.select(
         row_key().alias("key"), F.lit(1).cast("bigint").alias("copies"), whole_text().cast("binary").alias("data")
     )
     anchor_lengths = sorted({max(length // 3, 1), length - length // 12, length})
     covered = _covered_spans(texts, length, anchor_lengths)
+    if words is not None:
+        both = covered.unionByName(_short_passage_spans(texts, length, words))
+        covered = both.groupBy("key").agg(F.flatten(F.collect_list("covered")).alias("covered"))
     keyed = documents.drop("spans", "kept").select(row_key().alias("key"), F.struct("*").alias("row"))
     data = F.coalesce("row.text", F.lit("")).cast("binary")
     cut = with_text_columns(
@@ -100,8 +111,66 @@ def _covered_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int])
     return spans.groupBy("key").agg(bind(F.sort_array(F.collect_set(span)), _merged).alias("covered"))
 
 
+def _short_passage_spans(texts: DataFrame, length: int, words: int) -> DataFrame:
+    """For the ``key`` of each text, the spans ``covered`` by repeats of so many words within ``length`` bytes.
+
+    A passage may be glued to its neighbours. So its core is matched first, from the last byte of its first word to
+    the first byte of its last, and then widened to either side as far as those two words repeat with it.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_short_cores(batch, length, words) for batch in sliced(batches, "data"))
+
+    cores = texts.mapInArrow(cut, "key binary, start int, end int, digest binary, head binary, tail binary")
+    reaches = F.explode(F.sequence(-F.length("head"), F.length("tail")))
+    widened, reach = _recurring(cores, "digest").withColumn("reach", reaches), F.col("reach")
+    before, after = F.greatest(-reach, F.lit(0)), F.greatest(reach, F.lit(0))
+    passages = widened.select(
+        "key",
+        F.struct((F.col("start") - before).alias("start"), (F.col("end") + after).alias("end")).alias("span"),
+        "digest",
+        F.substring("head", -before, before).alias("head"),
+        F.substring("tail", 1, after).alias("tail"),
+    )
+    found = _recurring(passages, "digest", "head", "tail")
+    return found.groupBy("key").agg(bind(F.sort_array(F.collect_set("span")), _merged).alias("covered"))
+
+
+def _short_cores(texts: pa.RecordBatch, length: int, count: int) -> pa.RecordBatch:
+    """The cores of ``count`` words under ``length`` bytes, and the rest of their outer words as far as it fits."""
+    words = Words(texts["data"], AS_WRITTEN)
+    first = words.window_starts(count)
+    starts, ends = words.source[first] + words.lengths[first] - 1, words.source[first + count - 1] + 1
+    is_short = ends - starts < length
+    first, starts, ends = first[is_short], starts[is_short], ends[is_short]
+    before, after = (np.minimum(words.lengths[word] - 1, length - ends + starts) for word in (first, first + count - 1))
+    data, bounds = flat_bytes(texts["data"])
+    data, owner = data.tobytes(), words.owner[first]
+
+    def between(low: np.ndarray, high: np.ndarray) -> Iterator[bytes]:
+        return map(data.__getitem__, map(slice, (bounds[owner] + low).data, (bounds[owner] + high).data))
+
+    return pa.record_batch(
+        {
+            "key": texts["key"].take(owner),
+            "start": starts.astype(np.int32),
+            "end": ends.astype(np.int32),
+            "digest": pa.array((sha256(core).digest()[:16] for core in between(starts, ends)), pa.binary()),
+            "head": pa.array(between(starts - before, starts), pa.binary()),
+            "tail": pa.array(between(ends, ends + after), pa.binary()),
+        }
+    )
+
+
+def _recurring(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that equal another one in these columns."""
+    rows = materialize(rows)
+    shared = rows.groupBy(*columns).count().where(F.col("count") > 1).drop("count")
+    return rows.join(materialize(shared), list(columns))
+
+
 def _merged(spans: Column) -> Column:
-    """Join sorted spans that touch or overlap. All windows are equally long, so their ends are in order too."""
+    """Join sorted spans that touch or overlap. Their ends must be in order too, as those of windows are."""
     opening = F.filter(spans, lambda span, place: ~(F.get(spans, place - 1)["end"] >= span["start"]).eqNullSafe(True))
     closing = F.filter(spans, lambda span, place: ~(F.get(spans, place + 1)["start"] <= span["end"]).eqNullSafe(True))
     return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))

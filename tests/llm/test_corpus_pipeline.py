@@ -1,5 +1,7 @@
 """The pipeline on a made-up corpus with planted faults, and each stage on odd and empty input."""
 
+import string
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,15 @@ def test_planted_faults_go_and_clean_documents_are_packed_unchanged(spark, folde
     assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "ids") == rows_of(expected, "doc_id", "ids")
 
 
+def test_a_repeated_passage_of_over_fifty_words_goes_however_short_they_are(spark, folder):
+    letters, short = " ".join(string.ascii_letters[:51]), " ".join(f"w{number}" for number in range(51))
+    fifty = " ".join(f"v{number}" for number in range(50))
+    staying = [(5, f"({fifty})"), (6, f"[{fifty}]")]
+    rows = [(1, f"({letters})"), (2, f"[{letters}]"), (3, f"one {short} two"), (4, f"three!{short}?four"), *staying]
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), folder)
+    assert rows_of(cut) == [(1, "()"), (2, "[]"), (3, "one  two"), (4, "three!?four"), *staying]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_filtering_stage_keeps_all_columns_of_odd_rows(spark, folder, name, stage):
     docs = with_clashes(complete(documents(spark, ODD_ROWS + CLEAN + JUNK + PLANTED)))

@@ -65,6 +65,27 @@ def test_odd_rows_and_passages_around_the_length(spark):
     assert result.columns.count("kept") == 1 and {"key", "row", "with.dot"} < set(result.columns)
 
 
+def test_passages_of_many_words_equal_counting_every_string(spark):
+    draw, length, words = random.Random(1), 20, 7
+    parts = ["a ", "b ", "ab", "é\n", " "]
+    rows = [(number, "".join(draw.choices(parts, k=50))) for number in range(60)]
+    rows += [rows[0], *ODD_ROWS[:5], (70, "x" * 30 + " c d e f g hi"), (71, "yxx c d e f g hij" + "k" * 30)]
+    texts = [(text or "").encode() for _, text in rows]
+
+    def passages(data):
+        for start in range(len(data)):
+            for end in range(start + 1, min(start + length, len(data)) + 1):
+                piece = data[start:end]
+                if len(piece) == length or (piece == piece.strip() and len(piece.split()) >= words):
+                    yield piece, range(start, end)
+
+    counts, expected = Counter(piece for data in texts for piece, _ in passages(data)), []
+    for (doc_id, _), data in zip(rows, texts):
+        gone = {place for piece, places in passages(data) if counts[piece] > 1 for place in places}
+        expected.append((doc_id, bytes(byte for place, byte in enumerate(data) if place not in gone)))
+    assert_same_rows(rows_of(remove_repeats(documents(spark, rows), length, words=words), "doc_id", "kept"), expected)
+
+
 def test_crowded_anchors_and_many_arrays_lose_nothing(spark, hot_keys, monkeypatch):
     monkeypatch.setattr(repeated_passages, "VARIANTS_PER_ANCHOR", 5)
     monkeypatch.setattr(repeated_passages, "FEW_VARIANTS", 2)
