@@ -2,14 +2,15 @@
 
 Cells keep their size as the register grows, so there may be more of them than a task can hold. They are therefore
 a table, grouped into regions. Only the regions' centres travel to every task, and a vector then meets the cells of
-its region. Building, syncing and searching all go by the same stored centres.
+its region. Queries need the cells of many regions, so those are sent to them, a bounded share at a time.
+Building, syncing and searching all go by the same stored centres.
 """
 
 import math
 import warnings
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from exposurelink.functions.binding import bind
 from exposurelink.functions.vectors import is_usable
 from exposurelink.operators.joins import key_sample, tiles
 from exposurelink.operators.rows import no_rows, top_per_group
-from exposurelink.operators.vector_math import as_matrix, cell_sums, nearest_cells, unit
+from exposurelink.operators.vector_math import as_matrix, cell_sums, nearest_cells, nearest_probes, unit
 from exposurelink.sources.workspace import materialize
 from exposurelink.vocabulary import VECTOR_SIZE
 
@@ -29,6 +30,9 @@ VECTORS_PER_CELL = 128
 # A region has about this many cells, or the root of their number if that is more.
 CELLS_PER_REGION = 256
 
+# Centres of about this size are sent to the queries in one pass.
+CENTRE_BYTES_PER_PASS = 32 << 20
+
 # Learning ends when a step moves no more than this share of the vectors, and warns if so many steps do not suffice.
 SETTLED_SHARE = 0.05
 MAX_STEPS = 100
@@ -63,13 +67,35 @@ class VectorIndex:
         grouped = self.cells.groupBy("region").agg(F.first("region_centre"), F.count("*"))
         return grouped.toDF("region", "centre", "cells").toArrow().sort_by("region")
 
-    def meet_cells(self, rows: DataFrame, region_count: int, work: CellWork, schema: str) -> DataFrame:
-        """Apply ``work`` to the rows and the cells of each of the regions nearest to their usable ``embedding``."""
+    @property
+    def cell_count(self) -> int:
+        """The number of cells in all regions."""
+        return sum(self.regions["cells"].to_pylist())
+
+    def probe(self, queries: DataFrame, region_count: int, count: int) -> DataFrame:
+        """Add to each ``(query, embedding)`` the ``count`` nearest ``cell_ids`` in its nearest regions.
+
+        ``home`` is the nearest of them. The queries are not shuffled, and keep only their best cells between passes.
+        """
+        empty = {"cell_ids": F.array().cast("array<int>"), "remoteness": F.array().cast("array<double>")}
+        probed = queries.withColumns(empty)
+        schema = probed.schema.toNullable().toDDL()
+        work = partial(nearest_probes, regions=self.regions, region_count=region_count, count=count)
+        passes = math.ceil(8 * self.vector_size * self.cell_count / CENTRE_BYTES_PER_PASS)
+        for share in range(passes):
+            cells = self.cells.where(F.col("region") % passes == share).select("cell_id", "region", "centre").toArrow()
+            if cells.num_rows:
+                probed = _meet(materialize(probed) if share else probed, cells, work, schema)
+        home = F.array_min(F.arrays_zip("remoteness", "cell_ids"))["cell_ids"]
+        return materialize(probed.withColumn("home", home).drop("remoteness"))
+
+    def meet_cells(self, rows: DataFrame, work: CellWork, schema: str) -> DataFrame:
+        """Apply ``work`` to the rows and the cells of the region nearest to their usable ``embedding``."""
         if not self.regions.num_rows:
             return no_rows(rows.sparkSession, schema)
         if self.regions.num_rows == 1 and self.regions["cells"][0].as_py() <= CELLS_PER_REGION:
             return _meet(rows, self.cells.toArrow(), work, schema)
-        return _meet(_with_regions(rows, self.regions, region_count), self.cells, work, schema)
+        return _meet(_with_regions(rows, self.regions), self.cells, work, schema)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add the ``cell_id`` and ``distance`` of each row's usable ``embedding``. The index must have cells."""
@@ -82,7 +108,7 @@ class VectorIndex:
             placed = own.select(columns).append_column("cell_id", cells["cell_id"].take(nearest))
             return placed.append_column("distance", distance)
 
-        return self.meet_cells(rows, 1, place, f"{rows.schema.toNullable().toDDL()}, cell_id int, distance double")
+        return self.meet_cells(rows, place, f"{rows.schema.toNullable().toDDL()}, cell_id int, distance double")
 
 
 def build_index(companies: DataFrame, cell_count: int | None = None, vector_size: int = VECTOR_SIZE) -> VectorIndex:
@@ -144,7 +170,7 @@ def _learn_two_levels(vectors: DataFrame, total: int, cell_count: int, vector_si
     )
     listed = F.broadcast(vectors.sparkSession.createDataFrame(regions).withColumnRenamed("centre", "region_centre"))
 
-    divided = _with_regions(vectors.select("id", "embedding"), regions, 1)
+    divided = _with_regions(vectors.select("id", "embedding"), regions)
     distinct = divided.select("region", "embedding").distinct()
     seeds = top_per_group(distinct, ["region"], [F.xxhash64("embedding")], int(shares.max())).join(listed, "region")
     seeds = materialize(_as_cells(seeds.where(F.col("rank") <= F.col("share")), F.col("end") - F.col("rank")))
@@ -195,11 +221,11 @@ def _meet(rows: DataFrame, cells: pa.Table | DataFrame, work: CellWork, schema:
     return rows.groupBy(*keys).cogroup(cells.groupBy(*keys)).applyInArrow(work_filled, schema)
 
 
-def _with_regions(rows: DataFrame, regions: pa.Table, count: int) -> DataFrame:
-    """Each row once for every one of the ``count`` regions nearest to it."""
+def _with_regions(rows: DataFrame, regions: pa.Table) -> DataFrame:
+    """Each row with the ``region`` nearest to it."""
 
     def choose(own: pa.Table, listed: pa.Table) -> pa.Table:
-        nearest = nearest_cells(unit(as_matrix(own["embedding"])), as_matrix(listed["centre"]), count).ravel()
-        return own.take(np.arange(len(nearest)) // count).append_column("region", listed["region"].take(nearest))
+        nearest = nearest_cells(unit(as_matrix(own["embedding"])), as_matrix(listed["centre"]))[:, 0]
+        return own.append_column("region", listed["region"].take(nearest))
 
     return materialize(_meet(rows, regions, choose, f"{rows.schema.toNullable().toDDL()}, region int"))

@@ -14,6 +14,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SCORES_PER_STEP = 250_000
 MIN_ROWS_PER_STEP = 32
 
+# Queries choose their cells from about this many distances at a time, and are searched so many at a time.
+DISTANCES_PER_STEP = 2_000_000
+QUERIES_PER_STEP = 32_768
+
 # A matrix product may round equal rows differently, though by far less than this many decimals.
 SAFE_DECIMALS = 9
 
@@ -57,63 +61,132 @@ def cell_sums(vectors: pa.Table, cells: pa.Table) -> pa.Table:
     return pa.table([*described, *counted], ["cell_id", "region", "centre", "total", "size", "moved"])
 
 
-def nearest_probes(queries: pa.Table, cells: pa.Table, count: int) -> pa.Table:
-    """Each ``query`` with its up to ``count`` nearest cells as ``probes``, a list of ``(distance, cell_id)``."""
-    points, centres = unit(as_matrix(queries["embedding"])), as_matrix(cells["centre"])
-    nearest = nearest_cells(points, centres, min(count, len(centres)))
-    distances = np.column_stack([np.linalg.norm(points - centres[column], axis=1) for column in nearest.T])
-    fields = [distances.ravel(), cells["cell_id"].to_numpy()[nearest.ravel()]]
-    probes = pa.StructArray.from_arrays(fields, ["distance", "cell_id"])
-    offsets = np.arange(0, nearest.size + 1, nearest.shape[1])
-    return pa.table({"query": queries["query"], "probes": pa.ListArray.from_arrays(offsets, probes)})
+def nearest_probes(queries: pa.Table, cells: pa.Table, regions: pa.Table, region_count: int, count: int) -> pa.Table:
+    """Give each query the ``count`` nearest of its ``cell_ids`` so far and of these cells in its nearest regions.
+
+    ``remoteness`` orders a query's cells as their distance does.
+    """
+    points = unit(as_matrix(queries["embedding"]))
+    chosen = nearest_cells(points, as_matrix(regions["centre"]), region_count)
+    homes = regions["region"].to_numpy().searchsorted(cells["region"].to_numpy())
+    rows, near, remoteness = _nearest_in_regions(points, chosen, as_matrix(cells["centre"]), homes, count)
+    earlier_rows, earlier_ids = _flat(queries["cell_ids"])
+    rows, ids = np.append(earlier_rows, rows), np.append(earlier_ids, cells["cell_id"].to_numpy()[near])
+    remoteness = np.append(_flat(queries["remoteness"])[1], remoteness)
+    if len(earlier_rows) or np.bincount(rows).max(initial=0) > count:
+        kept = _first(count, rows, remoteness, ids)
+        rows, ids, remoteness = rows[kept], ids[kept], remoteness[kept]
+    offsets = rows.searchsorted(np.arange(len(points) + 1))
+    lists = (pa.ListArray.from_arrays(offsets, values) for values in (ids, remoteness))
+    return pa.table([queries["query"], queries["embedding"], *lists], ["query", "embedding", "cell_ids", "remoteness"])
+
+
+def split_by_shard(queries: pa.Table, cells_per_shard: int) -> pa.Table:
+    """Each query once for every ``shard`` that holds any of its ``cell_ids``, with just those."""
+    rows, ids = _flat(queries["cell_ids"])
+    ids = (np.sort(rows << 32 | ids) & 0xFFFFFFFF).astype(np.int32)
+    starts = np.flatnonzero(np.diff(rows << 32 | ids // cells_per_shard, prepend=-1))
+    visits = queries.drop_columns("cell_ids").take(rows[starts])
+    visits = visits.append_column("cell_ids", pa.ListArray.from_arrays(np.append(starts, len(ids)), ids))
+    return visits.append_column("shard", pa.array(ids[starts] // cells_per_shard, pa.int64()))
 
 
 def best_matches(queries: pa.Table, companies: pa.Table, count: int) -> pa.Table:
     """For each query, the ``count`` nearest companies whose ``cell_id`` is among its ``cell_ids``.
 
-    Nearest means the greatest cosine, with ties going to the smaller id.
+    Nearest means the greatest cosine, with ties going to the smaller id. If the queries have a ``floor``, companies
+    below it are left out.
     """
     companies = companies.sort_by("id")
-    left, right = as_matrix(queries["embedding"]), as_matrix(companies["embedding"])
-    query, company = _contenders(unit(left), unit(right), _rows_by_cell(queries, companies), count)
-    cosine = _cosines(left, query, right, company)
-    order = np.lexsort((company, -cosine, query))
-    kept = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < count]
-    query, company, cosine = query[kept], company[kept], cosine[kept]
-    return pa.table(
-        {
-            "query": queries["query"].take(query),
-            "company_id": companies["id"].take(company),
-            "candidate": companies["name"].take(company),
-            "similarity": cosine,
-        }
-    )
-
-
-def _rows_by_cell(queries: pa.Table, companies: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each cell, the row numbers of the queries that probe it and of the companies in it."""
-    probes, cell_ids = queries["cell_ids"].combine_chunks(), companies["cell_id"].to_numpy()
-    probing, probed = probes.value_parent_indices().to_numpy(), probes.flatten().to_numpy()
-    return ((probing[probed == cell], np.flatnonzero(cell_ids == cell)) for cell in np.unique(cell_ids))
+    right = as_matrix(companies["embedding"])
+    members = _places_by_value(companies["cell_id"].to_numpy())
+    cells = {cell: (listed, unit(right[listed]).astype(np.float32)) for cell, listed in members}
+
+    def search(own: pa.Table) -> pa.Table:
+        left, (probing, probed) = as_matrix(own["embedding"]), _flat(own["cell_ids"])
+        floor = own["floor"].to_numpy() if "floor" in own.column_names else np.full(len(left), -np.inf)
+        meetings = ((probing[places], *cells[cell]) for cell, places in _places_by_value(probed) if cell in cells)
+        query, company = _contenders(unit(left).astype(np.float32), floor, meetings, count)
+        cosine = _cosines(left, query, right, company)
+        kept = _first(count, query, -cosine, company)
+        kept = kept[cosine[kept] >= floor[query[kept]]]
+        return pa.table(
+            {
+                "query": own["query"].take(query[kept]),
+                "company_id": companies["id"].take(company[kept]),
+                "candidate": companies["name"].take(company[kept]),
+                "similarity": cosine[kept],
+            }
+        )
+
+    starts = range(0, queries.num_rows, QUERIES_PER_STEP)
+    return pa.concat_tables(search(queries.slice(start, QUERIES_PER_STEP)) for start in starts)
+
+
+def _nearest_in_regions(
+    points: np.ndarray, chosen: np.ndarray, centres: np.ndarray, homes: np.ndarray, count: int
+) -> list[np.ndarray]:
+    """Each point with the ``count`` nearest centres in its ``chosen`` regions, ties included, and their remoteness."""
+    members = dict(_places_by_value(homes))
+    blocks = {home: (centres[rows].T.copy(), (centres[rows] ** 2).sum(axis=1) / 2) for home, rows in members.items()}
+    by_home, widest = np.concatenate(list(members.values())), max(map(len, members.values()))
+    firsts = homes[by_home].searchsorted(np.arange(chosen.max() + 1))
+    choices = chosen.shape[1] * widest
+    step, last, found = max(1, DISTANCES_PER_STEP // choices), min(count, choices) - 1, []
+    for start in range(0, len(points), step):
+        own = chosen[start : start + step]
+        remoteness = np.full((own.size, widest), np.inf)
+        for home, places in _places_by_value(own.ravel()):
+            if home in blocks:
+                block, half_squares = blocks[home]
+                remoteness[places, : len(half_squares)] = half_squares - points[start + places // own.shape[1]] @ block
+        remoteness = remoteness.reshape(len(own), choices)
+        limits = np.nan_to_num([np.partition(row, last)[last] for row in remoteness])
+        near = np.flatnonzero(remoteness <= limits[:, None])
+        rows = by_home[firsts[own.ravel()[near // widest]] + near % widest]
+        found.append((start + near // choices, rows, remoteness.ravel()[near]))
+    return [np.concatenate(column) for column in zip(*found)]
+
+
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row number and the value of every element."""
+    lists = lists.combine_chunks()
+    return np.repeat(np.arange(len(lists)), lists.value_lengths()), lists.flatten().to_numpy()
+
+
+def _places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value, none of them negative, in ascending order with the places where it stands."""
+    order = values.argsort(kind="stable")
+    starts = np.flatnonzero(np.diff(values[order], prepend=-1))
+    return zip(values[order[starts]].tolist(), np.split(order, starts[1:]))
+
+
+def _first(count: int, groups: np.ndarray, key: np.ndarray, tie_break: np.ndarray) -> np.ndarray:
+    """The places of each group's ``count`` least keys."""
+    order = np.lexsort((tie_break, key, groups))
+    return order[np.arange(len(order)) - np.searchsorted(groups[order], groups[order]) < count]
 
 
 def _contenders(
-    left: np.ndarray, right: np.ndarray, cells: Iterable[tuple[np.ndarray, np.ndarray]], count: int
+    left: np.ndarray, floor: np.ndarray, meetings: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of unit vectors that may be among a left row's ``count`` best, by a fast matrix product."""
-    left, right = left.astype(np.float32), right.astype(np.float32)
+    """The pairs of unit vectors that may be among a left row's ``count`` best, by a fast matrix product.
+
+    A meeting is the left rows that probe a cell, the right rows in it, and their vectors.
+    """
     # Twice the most by which a single-precision dot product of unit vectors can be off.
     tolerance = 2 * left.shape[1] * np.finfo(np.float32).eps
-    floor = np.full(len(left), -np.inf, np.float32)
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for probing, listed in cells:
-        cell = right[listed]
+    floor = (floor - tolerance).astype(np.float32)
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0, np.float32))]
+    for probing, listed, cell in meetings:
         for step in _steps(len(probing), len(listed)):
             rows = probing[step]
             rough = cell @ left[rows].T
-            if len(listed) >= count:
+            contends = rough >= floor[rows]
+            if len(listed) >= count and np.count_nonzero(contends) > len(rows):
                 floor[rows] = np.maximum(floor[rows], _reached_by(count, rough) - tolerance)
-            company, query = np.divmod(np.flatnonzero(rough >= floor[rows]), len(rows))
+                contends = rough >= floor[rows]
+            company, query = np.divmod(np.flatnonzero(contends), len(rows))
             found.append((rows[query], listed[company], rough[company, query]))
     left_rows, right_rows, rough = map(np.concatenate, zip(*found))
     stays = rough >= floor[left_rows]

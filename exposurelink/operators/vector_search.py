@@ -5,17 +5,16 @@ have one row per hit: ``(key, rank, company_id, candidate, similarity)``.
 """
 
 import math
-from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposurelink.functions.vectors import is_usable
-from exposurelink.operators.joins import salted_join, tiles
-from exposurelink.operators.rows import in_rank_order, top_per_group
+from exposurelink.operators.joins import key_sample, salted_join, tiles
+from exposurelink.operators.rows import in_rank_order, spread, top_per_group
 from exposurelink.operators.vector_index import VectorIndex, usable_companies
-from exposurelink.operators.vector_math import best_matches, nearest_probes
+from exposurelink.operators.vector_math import best_matches, split_by_shard
 from exposurelink.sources.workspace import materialize
 from exposurelink.vocabulary import DEFAULT_CANDIDATES, VECTOR_SIZE
 
@@ -30,6 +29,10 @@ CELLS_PER_SHARD = 64
 # A task compares about this many queries with about this many companies, however full their shard is.
 VECTORS_PER_TILE_SIDE = 20_000
 
+# Beyond this many shards, shards and tiles are widened rather than multiplied, up to what a task can hold.
+SHARD_COUNT = 16
+MAX_WIDENING = 32
+
 # Of n regions, and then of n cells, a query reads this many times the cube root of n.
 PROBE_FACTOR = 8
 
@@ -45,7 +48,7 @@ def exact_neighbours(
     companies = usable_companies(companies, vector_size).withColumns({"shard": F.lit(0), "cell_id": F.lit(0)})
     first_queries = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
     if not 0 < first_queries.num_rows <= MAX_BROADCAST_QUERIES:
-        return _ranked(_search_shards(queries, companies, count), key, count)
+        return _ranked(_search_shards(queries, key_sample(queries), _findable(companies, count), count), key, count)
     shared = queries.sparkSession.sparkContext.broadcast(first_queries)
 
     def scan(batches):
@@ -68,14 +71,14 @@ def with_vector_hits(
 ) -> DataFrame:
     """Add the ranked ``hits`` of ``embedding`` to materialized rows. Each distinct vector is searched once."""
     distinct = rows.select("embedding").where(is_usable("embedding", index.vector_size)).distinct()
-    queries = materialize(distinct.select(F.monotonically_increasing_id().alias("query"), "embedding"))
-    routed = materialize(_route(queries, index, probes))
-    companies = index.vectors.withColumn("shard", F.floor(F.col("cell_id") / CELLS_PER_SHARD))
+    queries = materialize(spread(distinct).select(F.monotonically_increasing_id().alias("query"), "embedding"))
+    regions = min(probes or probe_count(index.regions.num_rows), index.regions.num_rows)
+    routed, companies = index.probe(queries, regions, probes or probe_count(index.cell_count)), index.vectors
     probed = routed.select(F.explode("cell_ids")).distinct().limit(MAX_LISTED_CELLS + 1).toArrow().column(0)
     if len(probed) <= MAX_LISTED_CELLS:
         companies = companies.where(f"cell_id IN ({', '.join(map(str, probed.to_pylist())) or 'NULL'})")
     hits = (
-        _ranked(_search_shards(routed, companies, count), "query", count)
+        _ranked(_search_cells(routed, companies, index.cell_count, count), "query", count)
         .groupBy("query")
         .agg(in_rank_order("company_id", "candidate", "similarity").alias("hits"))
     )
@@ -98,36 +101,59 @@ def probe_count(choices: int) -> int:
     return math.ceil(PROBE_FACTOR * choices ** (1 / 3))
 
 
-def _route(queries: DataFrame, index: VectorIndex, probes: int | None) -> DataFrame:
-    """One row per query and ``shard`` that holds any of its nearest cells, with those ``cell_ids``."""
-    regions = min(probes or probe_count(index.regions.num_rows), index.regions.num_rows)
-    cells = probes or probe_count(sum(index.regions["cells"].to_pylist()))
-    schema = "query bigint, probes array<struct<distance: double, cell_id: int>>"
-    offers = index.meet_cells(queries, regions, partial(nearest_probes, count=cells), schema)
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("probes"))), 1, cells)["cell_id"]
-    shards = F.array_distinct(F.transform("cell_ids", lambda cell: F.floor(cell / CELLS_PER_SHARD)))
-    return (
-        offers.groupBy("query")
-        .agg(nearest.alias("cell_ids"))
-        .join(queries, "query")
-        .withColumn("shard", F.explode(shards))
-        .withColumn("cell_ids", F.filter("cell_ids", lambda cell: F.floor(cell / CELLS_PER_SHARD) == F.col("shard")))
-    )
+def _search_cells(routed: DataFrame, companies: DataFrame, cell_count: int, count: int) -> DataFrame:
+    """Hits among which are each query's best in its ``cell_ids``.
+
+    In a large index a query first visits the shard of its ``home`` cell. The others then return only what is as
+    good as the last hit from there, so that the hits do not multiply with the shards.
+    """
+    widening = min(max(math.ceil(cell_count / (SHARD_COUNT * CELLS_PER_SHARD)), 1), MAX_WIDENING)
+    width = widening * CELLS_PER_SHARD
+    companies = _findable(companies.withColumn("shard", F.floor(F.col("cell_id") / width)), count)
+
+    def search(queries: DataFrame, is_visited: Column) -> DataFrame:
+        visits, sample = (_visits(rows, width).where(is_visited) for rows in (queries, key_sample(routed)))
+        return _search_shards(visits.drop("home"), sample, companies, count, widening)
+
+    if widening == 1:
+        return search(routed, F.lit(True))
+    is_home = F.col("shard") == F.floor(F.col("home") / width)
+    first = materialize(search(routed, is_home))
+    floors = _ranked(first, "query", count).where(F.col("rank") == count).select("query", "similarity")
+    bounded = routed.join(floors.toDF("query", "floor"), "query", "left").fillna(-math.inf, ["floor"])
+    return first.union(search(bounded, ~is_home))
+
 
+def _visits(queries: DataFrame, cells_per_shard: int) -> DataFrame:
+    """One row per query and ``shard`` that holds any of its cells, with those ``cell_ids``."""
 
-def _search_shards(queries: DataFrame, companies: DataFrame, count: int) -> DataFrame:
-    """Each query's best companies in each tile of its ``shard``, however full that shard is."""
-    # Ties go to the smaller id, so further copies of one vector can never be hits. Its hash sorts faster.
+    def split(batches):
+        for batch in batches:
+            yield from split_by_shard(pa.table(batch), cells_per_shard).to_batches()
+
+    kept = queries.drop("cell_ids").schema.toNullable().toDDL()
+    return queries.mapInArrow(split, f"{kept}, cell_ids array<int>, shard bigint")
+
+
+def _findable(companies: DataFrame, count: int) -> DataFrame:
+    """Ties go to the smaller id, so further copies of one vector can never be hits. Its hash sorts faster."""
     hashed = companies.withColumn("vector_hash", F.xxhash64("embedding"))
     distinct_enough = top_per_group(hashed, ["vector_hash", "embedding"], ["id"], count)
-    companies = materialize(distinct_enough.select("id", "name", "embedding", "cell_id", "shard"))
+    return materialize(distinct_enough.select("id", "name", "embedding", "cell_id", "shard"))
+
+
+def _search_shards(
+    queries: DataFrame, sample: DataFrame, companies: DataFrame, count: int, widening: int = 1
+) -> DataFrame:
+    """Each query's best companies in each tile of its ``shard``. ``sample`` is the queries' ``key_sample``."""
 
     def compare(tile_queries: pa.Table, tile_companies: pa.Table) -> pa.Table:
         if not (tile_queries.num_rows and tile_companies.num_rows):
             return pa.table({})
         return best_matches(tile_queries, tile_companies, count)
 
-    asking, listed, keys = tiles(queries, companies, "shard", ("query", "id"), rows_per_side=VECTORS_PER_TILE_SIDE)
+    samples, side = (sample, key_sample(companies)), widening * VECTORS_PER_TILE_SIDE
+    asking, listed, keys = tiles(queries, companies, "shard", ("query", "id"), samples, side)
     return asking.groupBy(*keys).cogroup(listed.groupBy(*keys)).applyInArrow(compare, _hit_schema(queries, companies))
 
 

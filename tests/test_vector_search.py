@@ -82,6 +82,31 @@ def test_probing_every_cell_of_many_regions_is_exact(monkeypatch, hot_keys, quer
     assert_same_rows(rows_of(approximate_neighbours(queries, "key", index, probes=20)), nearest_by_brute_force())
 
 
+def test_wide_shards_and_several_passes_change_no_hit(monkeypatch, hot_keys, queries, companies):
+    monkeypatch.setattr(vector_index, "CELLS_PER_REGION", 5)
+    index = build_index(companies, cell_count=20, vector_size=SIZE)
+    expected = rows_of(approximate_neighbours(queries, "key", index, probes=3))
+    monkeypatch.setattr(vector_search, "CELLS_PER_SHARD", 1)
+    monkeypatch.setattr(vector_search, "SHARD_COUNT", 8)
+    monkeypatch.setattr(vector_index, "CENTRE_BYTES_PER_PASS", 300)
+    assert rows_of(approximate_neighbours(queries, "key", index, probes=3)) == expected
+    assert_same_rows(rows_of(approximate_neighbours(queries, "key", index, probes=20)), nearest_by_brute_force())
+
+
+def test_a_query_is_not_copied_for_every_cell_that_it_probes(monkeypatch, queries, companies):
+    copies, tiles = [], vector_search.tiles
+
+    def counting(visits, *arguments, **options):
+        copies.append(visits.count())
+        return tiles(visits, *arguments, **options)
+
+    monkeypatch.setattr(vector_search, "tiles", counting)
+    monkeypatch.setattr(vector_search, "CELLS_PER_SHARD", 1)
+    index = build_index(companies, cell_count=96, vector_size=SIZE)
+    assert_same_rows(rows_of(approximate_neighbours(queries, "key", index, probes=96)), nearest_by_brute_force())
+    assert 0 < sum(copies) <= 16 * len(np.unique(ASKED, axis=0))
+
+
 def test_cells_that_do_not_settle_are_reported(monkeypatch, companies):
     monkeypatch.setattr(vector_index, "MAX_STEPS", 1)
     with pytest.warns(NotSettled):
