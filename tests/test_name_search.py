@@ -4,6 +4,8 @@ import itertools
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from exposurelink.operators import components, gram_math
@@ -104,6 +106,26 @@ def test_doubling_a_fund_series_does_not_quadruple_the_pairs(spark, monkeypatch)
     assert all(0 < large < 3 * small for small, large in zip(pairs_for(2000), pairs_for(4000)))
 
 
+def under_one_signature(forms):
+    return pa.table({"norm_name": forms, "signatures": [[7]] * len(forms), "skipped": [[0]] * len(forms)})
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
+def test_a_long_list_is_searched_exactly_without_listing_its_pairs(monkeypatch, threshold):
+    listed, bounds = [], gram_math.Tile._bounds
+    monkeypatch.setattr(gram_math.Tile, "_bounds", lambda tile, a, b: listed.append(len(a)) or bounds(tile, a, b))
+    asked, stored = ([*filter(None, map(norm, crowded_names(seed, size)))] for seed, size in [(8, 450), (9, 2500)])
+    floors = np.minimum(threshold + np.arange(len(asked)) % 3 / 10, 1)
+    found = gram_math.Tile(under_one_signature(asked), under_one_signature(stored)).best_partners(floors, 5)
+
+    stored, expected = list(map(grams, stored)), []
+    for request, wanted in enumerate(map(grams, asked)):
+        ranked = sorted((-similarity(wanted, own), row) for row, own in enumerate(stored))[:5]
+        expected += [(request, row, -score) for score, row in ranked if -score >= floors[request]]
+    assert list(zip(*found)) == expected
+    assert sum(listed) < len(asked) * len(stored) / 100
+
+
 def test_a_wide_search_answers_alike_under_any_plan_and_in_any_company(request, spark):
     index = index_names(frame(spark, "id bigint, name string", list(enumerate(crowded_names(4, 240)))))
     asked = frame(spark, "request_id bigint, master_entity string", list(enumerate(crowded_names(5, 100))))
