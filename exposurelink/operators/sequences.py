@@ -1,9 +1,16 @@
 """Finding the entries of a dictionary of any size among the tokens of texts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposurelink.operators.joins import Dimension
+from exposurelink.sources.workspace import materialize
+
+# What every task is told about the dictionary is hashed into this many slots, however many entries there are.
+SLOT_BITS = 19
+
+# A slot of the Bloom filter has this many words. An entry sets one bit in each, by the rest of its 64-bit hash.
+FILTER_WORDS = 7
 
 
 def find_sequences(texts: DataFrame, key: str, dictionary: DataFrame, entry: str) -> DataFrame:
@@ -11,20 +18,37 @@ def find_sequences(texts: DataFrame, key: str, dictionary: DataFrame, entry: str
 
     ``texts`` has a ``key`` and an array ``tokens``; the column ``entry`` holds tokens joined by spaces.
     A stretch of text is looked up only if some entry has its first token and its length, so entries that
-    start alike are never paired with all the texts that hold their common start.
+    start alike are never paired with all the texts that hold their common start. The texts are never shuffled:
+    only the stretches that pass a Bloom filter travel to a large dictionary, where they are compared exactly.
     """
     entries, words = Dimension(dictionary), F.split(entry, " ")
-    starts = entries.rows.groupBy(words[0].alias("_word")).agg(F.collect_set(F.size(words)).alias("_lengths"))
-    starts, kept = Dimension(starts), [name for name in texts.columns if name != "tokens"]
-    places = texts.select("*", F.posexplode("tokens").alias("_place", "_word"))
-    if not starts.is_small:
-        # Before a shuffle, each place keeps only as much of its text as the longest entry can cover.
-        longest = entries.rows.agg(F.max(F.size(words))).first()[0] or 1
-        places = places.withColumns({"tokens": F.slice("tokens", F.col("_place") + 1, longest), "_place": F.lit(0)})
+    starts = entries.rows.groupBy(_slot(F.xxhash64(words[0]))).agg(F.collect_set(F.size(words)).alias("_lengths"))
+    kept = [name for name in texts.columns if name != "tokens"]
     stretches = (
-        starts.join(places, "_word", [key])
+        texts.select("*", F.posexplode("tokens").alias("_place", "_word"))
+        .select("*", _slot(F.xxhash64("_word")))
+        .join(F.broadcast(starts), "_slot")
         .withColumn("_length", F.explode("_lengths"))
         .where(F.col("_place") + F.col("_length") <= F.size("tokens"))
         .select(*kept, F.array_join(F.slice("tokens", F.col("_place") + 1, F.col("_length")), " ").alias(entry))
     )
+    if not entries.is_small:
+        stretches = materialize(_likely_entries(stretches, entries.rows, entry))
     return entries.join(stretches, entry, [key]).distinct()
+
+
+def _likely_entries(stretches: DataFrame, dictionary: DataFrame, entry: str) -> DataFrame:
+    """All the stretches that are in the dictionary, and few others."""
+    hashed, slot = F.xxhash64(entry).alias("_hash"), _slot(F.col("_hash"))
+    bits = {
+        f"_bits{word}": F.expr(f"shiftleft(1L, int(shiftright(_hash, {SLOT_BITS + 6 * word}) & 63))")
+        for word in range(FILTER_WORDS)
+    }
+    bloom = dictionary.select(hashed).groupBy(slot).agg(*(F.bit_or(bit).alias(name) for name, bit in bits.items()))
+    has_all_bits = F.least(*(F.col(name).bitwiseAND(bit) != 0 for name, bit in bits.items()))
+    looked_up = stretches.select("*", hashed).select("*", slot).join(F.broadcast(bloom), "_slot")
+    return looked_up.where(has_all_bits).select(*stretches.columns)
+
+
+def _slot(hashed: Column) -> Column:
+    return hashed.bitwiseAND((1 << SLOT_BITS) - 1).alias("_slot")
