@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +127,18 @@ def test_a_long_list_is_searched_exactly_without_listing_its_pairs(monkeypatch,
     assert sum(listed) < len(asked) * len(stored) / 100
 
 
+def test_a_full_tile_takes_few_bytes_for_each_character():
+    forms = [f"northwind global opportunities fund series {number} accumulating shares" for number in range(40_000)]
+    asked, stored = under_one_signature(forms[:10]), under_one_signature(forms)
+    tracemalloc.start()
+    try:
+        gram_math.Tile(asked, stored).best_partners(np.full(10, 0.5), 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * sum(map(len, forms))
+
+
 def test_a_wide_search_answers_alike_under_any_plan_and_in_any_company(request, spark):
     index = index_names(frame(spark, "id bigint, name string", list(enumerate(crowded_names(4, 240)))))
     asked = frame(spark, "request_id bigint, master_entity string", list(enumerate(crowded_names(5, 100))))
