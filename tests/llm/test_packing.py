@@ -2,8 +2,10 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -91,3 +93,17 @@ def test_the_query_needs_hardly_more_sequences_than_its_tokens_fill(spark, data_
     assert rows_of(pieces, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     sizes = gapless_sizes(pieces)
     assert max(sizes) <= 4096 and len(sizes) <= math.ceil(sum(sizes) / 4096) + 1
+
+
+def test_encoding_a_full_slice_takes_little_working_memory():
+    text = "the quick brown fox jumps over the lazy dog. " * 100
+    texts, encoder = pa.array([text] * (batches.SLICE_BYTES // len(text))), Encoder(Path(TOKENIZER).read_text("utf-8"))
+    tracemalloc.start()
+    try:
+        ids, bounds = encoder.encode(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    expected = Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+    assert ids.tolist() == expected * len(texts) and np.diff(bounds).tolist() == [len(expected)] * len(texts)
+    assert peak < 10 * texts.nbytes
