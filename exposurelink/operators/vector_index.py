@@ -22,7 +22,7 @@ from exposurelink.functions.vectors import is_usable
 from exposurelink.operators.joins import key_sample, tiles
 from exposurelink.operators.rows import no_rows, top_per_group
 from exposurelink.operators.vector_math import as_matrix, cell_sums, nearest_cells, nearest_probes, unit
-from exposurelink.sources.workspace import materialize
+from exposurelink.sources.workspace import Temporary, materialize
 from exposurelink.vocabulary import VECTOR_SIZE
 
 VECTORS_PER_CELL = 128
@@ -72,7 +72,7 @@ class VectorIndex:
         """The number of cells in all regions."""
         return sum(self.regions["cells"].to_pylist())
 
-    def probe(self, queries: DataFrame, region_count: int, count: int) -> DataFrame:
+    def probe(self, queries: DataFrame, region_count: int, count: int) -> Temporary:
         """Add to each ``(query, embedding)`` the ``count`` nearest ``cell_ids`` in its nearest regions.
 
         ``home`` is the nearest of them. The queries are not shuffled, and keep only their best cells between passes.
@@ -87,7 +87,7 @@ class VectorIndex:
             if cells.num_rows:
                 probed = _meet(materialize(probed) if share else probed, cells, work, schema)
         home = F.array_min(F.arrays_zip("remoteness", "cell_ids"))["cell_ids"]
-        return materialize(probed.withColumn("home", home).drop("remoteness"))
+        return Temporary(probed.withColumn("home", home).drop("remoteness"))
 
     def meet_cells(self, rows: DataFrame, work: CellWork, schema: str) -> DataFrame:
         """Apply ``work`` to the rows and the cells of the region nearest to their usable ``embedding``."""

@@ -5,6 +5,8 @@ have one row per hit: ``(key, rank, company_id, candidate, similarity)``.
 """
 
 import math
+from collections.abc import Iterable
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,7 @@ from exposurelink.operators.joins import key_sample, salted_join, tiles
 from exposurelink.operators.rows import in_rank_order, spread, top_per_group
 from exposurelink.operators.vector_index import VectorIndex, usable_companies
 from exposurelink.operators.vector_math import best_matches, split_by_shard
-from exposurelink.sources.workspace import materialize
+from exposurelink.sources.workspace import Temporary, materialize
 from exposurelink.vocabulary import DEFAULT_CANDIDATES, VECTOR_SIZE
 
 NO_VECTOR = "the name has no usable vector"
@@ -33,6 +35,11 @@ VECTORS_PER_TILE_SIDE = 20_000
 SHARD_COUNT = 16
 MAX_WIDENING = 32
 
+# Queries are searched in waves, so that only one wave's copies are on the disk. A wave has up to this many queries,
+# or so many for each cell of the index if that is more, because every wave reads the index.
+QUERIES_PER_WAVE = 200_000
+WAVE_QUERIES_PER_CELL = 8
+
 # Of n regions, and then of n cells, a query reads this many times the cube root of n.
 PROBE_FACTOR = 8
 
@@ -48,7 +55,8 @@ def exact_neighbours(
     companies = usable_companies(companies, vector_size).withColumns({"shard": F.lit(0), "cell_id": F.lit(0)})
     first_queries = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
     if not 0 < first_queries.num_rows <= MAX_BROADCAST_QUERIES:
-        return _ranked(_search_shards(queries, key_sample(queries), _findable(companies, count), count), key, count)
+        findable = materialize(_findable(companies, count))
+        return _ranked(_search_shards(queries, key_sample(queries), findable, count), key, count)
     shared = queries.sparkSession.sparkContext.broadcast(first_queries)
 
     def scan(batches):
@@ -72,13 +80,8 @@ def with_vector_hits(
     """Add the ranked ``hits`` of ``embedding`` to materialized rows. Each distinct vector is searched once."""
     distinct = rows.select("embedding").where(is_usable("embedding", index.vector_size)).distinct()
     queries = materialize(spread(distinct).select(F.monotonically_increasing_id().alias("query"), "embedding"))
-    regions = min(probes or probe_count(index.regions.num_rows), index.regions.num_rows)
-    routed, companies = index.probe(queries, regions, probes or probe_count(index.cell_count)), index.vectors
-    probed = routed.select(F.explode("cell_ids")).distinct().limit(MAX_LISTED_CELLS + 1).toArrow().column(0)
-    if len(probed) <= MAX_LISTED_CELLS:
-        companies = companies.where(f"cell_id IN ({', '.join(map(str, probed.to_pylist())) or 'NULL'})")
     hits = (
-        _ranked(_search_cells(routed, companies, index.cell_count, count), "query", count)
+        _ranked(_search_index(queries, index, count, probes), "query", count)
         .groupBy("query")
         .agg(in_rank_order("company_id", "candidate", "similarity").alias("hits"))
     )
@@ -101,27 +104,59 @@ def probe_count(choices: int) -> int:
     return math.ceil(PROBE_FACTOR * choices ** (1 / 3))
 
 
-def _search_cells(routed: DataFrame, companies: DataFrame, cell_count: int, count: int) -> DataFrame:
-    """Hits among which are each query's best in its ``cell_ids``.
+def _search_index(queries: DataFrame, index: VectorIndex, count: int, probes: int | None) -> DataFrame:
+    """Hits among which are the best of each materialized query in its ``probes`` nearest cells."""
+    regions = min(probes or probe_count(index.regions.num_rows), index.regions.num_rows)
+    wave_count = math.ceil(queries.count() / max(QUERIES_PER_WAVE, WAVE_QUERIES_PER_CELL * index.cell_count)) or 1
+    own_wave, cells = F.pmod(F.xxhash64("query"), wave_count), probes or probe_count(index.cell_count)
+    waves = (index.probe(queries.where(own_wave == wave), regions, cells) for wave in range(wave_count))
+    companies = index.vectors
+    if wave_count == 1:
+        waves = list(waves)
+        probed = waves[0].rows.select(F.explode("cell_ids")).distinct().limit(MAX_LISTED_CELLS + 1).toArrow().column(0)
+        if len(probed) <= MAX_LISTED_CELLS:
+            companies = companies.where(f"cell_id IN ({', '.join(map(str, probed.to_pylist())) or 'NULL'})")
+    return _search_cells(waves, companies, index.cell_count, count)
+
+
+def _search_cells(waves: Iterable[Temporary], companies: DataFrame, cell_count: int, count: int) -> DataFrame:
+    """Hits among which are each query's best in its ``cell_ids``. A wave is released once it has been searched.
 
     In a large index a query first visits the shard of its ``home`` cell. The others then return only what is as
-    good as the last hit from there, so that the hits do not multiply with the shards.
+    good as the last hit from there, so that the hits do not multiply with the shards. Those later visits share
+    their pass over the companies with the first visits of the next wave.
     """
     widening = min(max(math.ceil(cell_count / (SHARD_COUNT * CELLS_PER_SHARD)), 1), MAX_WIDENING)
     width = widening * CELLS_PER_SHARD
-    companies = _findable(companies.withColumn("shard", F.floor(F.col("cell_id") / width)), count)
-
-    def search(queries: DataFrame, is_visited: Column) -> DataFrame:
-        visits, sample = (_visits(rows, width).where(is_visited) for rows in (queries, key_sample(routed)))
-        return _search_shards(visits.drop("home"), sample, companies, count, widening)
-
-    if widening == 1:
-        return search(routed, F.lit(True))
-    is_home = F.col("shard") == F.floor(F.col("home") / width)
-    first = materialize(search(routed, is_home))
-    floors = _ranked(first, "query", count).where(F.col("rank") == count).select("query", "similarity")
-    bounded = routed.join(floors.toDF("query", "floor"), "query", "left").fillna(-math.inf, ["floor"])
-    return first.union(search(bounded, ~is_home))
+    findable = Temporary(_findable(companies.withColumn("shard", F.floor(F.col("cell_id") / width)), count))
+    is_first = F.col("shard") == F.floor(F.col("home") / width) if widening > 1 else F.lit(True)
+
+    def search(*parts: tuple[DataFrame, DataFrame, Column]) -> DataFrame:
+        visits = _union(_visits(queries, width).where(is_visited) for queries, _, is_visited in parts)
+        sample = _union(_visits(sampled, width).where(is_visited) for _, sampled, is_visited in parts)
+        hits = _search_shards(visits.drop("home"), sample, findable.rows, count, widening)
+        return materialize(_ranked(hits, "query", count))
+
+    found, later, held = [], [], []
+    for wave in waves:
+        unbounded = wave.rows.withColumn("floor", F.lit(-math.inf))
+        found.append(search((unbounded, key_sample(unbounded), is_first), *later))
+        if held:
+            held.pop().release()
+        held.append(wave)
+        if widening > 1:
+            floors = found[-1].where(F.col("rank") == count).select("query", F.col("similarity").alias("floor"))
+            bounded = wave.rows.join(floors, "query", "left").fillna(-math.inf, ["floor"])
+            later = [(bounded, key_sample(unbounded), ~is_first)]
+    if later:
+        found.append(search(*later))
+    for stored in (*held, findable):
+        stored.release()
+    return _union(found)
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda first, second: first.unionByName(second), parts)
 
 
 def _visits(queries: DataFrame, cells_per_shard: int) -> DataFrame:
@@ -139,7 +174,7 @@ def _findable(companies: DataFrame, count: int) -> DataFrame:
     """Ties go to the smaller id, so further copies of one vector can never be hits. Its hash sorts faster."""
     hashed = companies.withColumn("vector_hash", F.xxhash64("embedding"))
     distinct_enough = top_per_group(hashed, ["vector_hash", "embedding"], ["id"], count)
-    return materialize(distinct_enough.select("id", "name", "embedding", "cell_id", "shard"))
+    return distinct_enough.select("id", "name", "embedding", "cell_id", "shard")
 
 
 def _search_shards(

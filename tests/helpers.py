@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from exposurelink.sources.datasets import SCHEMAS, dataset_path
+from exposurelink.sources.workspace import shared_folder
 
 
 def at(day, hour=0, minute=0, month=1):
@@ -132,3 +133,9 @@ def _is_close(left, right):
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
     return False
+
+
+def checkpoints(spark):
+    """The folders of the intermediate results that are on the disk now."""
+    shared_folder(spark)
+    return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).iterdir())

@@ -16,7 +16,7 @@ from exposurelink.sources.datasets import scratch_store
 from exposurelink.streaming.entities import sync_cell_vectors
 from exposurelink.streaming.runs import file_stream
 from tests import awkward
-from tests.helpers import assert_same_rows, deliver, frame, plan_of, publish, rows_of, run_sql, stopping
+from tests.helpers import assert_same_rows, checkpoints, deliver, frame, plan_of, publish, rows_of, run_sql, stopping
 
 SIZE = 6
 RANDOM = np.random.default_rng(4).normal(size=(400, SIZE)).astype(np.float32)
@@ -107,6 +107,25 @@ def test_a_query_is_not_copied_for_every_cell_that_it_probes(monkeypatch, querie
     assert 0 < sum(copies) <= 16 * len(np.unique(ASKED, axis=0))
 
 
+@pytest.mark.parametrize("cells_per_shard", [1, 2], ids=["home shard first", "all shards at once"])
+def test_only_a_wave_of_queries_is_copied_at_a_time(monkeypatch, queries, companies, cells_per_shard):
+    copies, tiles = [], vector_search.tiles
+
+    def counting(visits, *arguments, **options):
+        copies.append(visits.count())
+        return tiles(visits, *arguments, **options)
+
+    monkeypatch.setattr(vector_search, "tiles", counting)
+    monkeypatch.setattr(vector_search, "CELLS_PER_SHARD", cells_per_shard)
+    index = build_index(companies, cell_count=20, vector_size=SIZE)
+    expected, at_once = rows_of(approximate_neighbours(queries, "key", index, probes=8)), copies.copy()
+    copies.clear()
+    monkeypatch.setattr(vector_search, "QUERIES_PER_WAVE", 34)
+    monkeypatch.setattr(vector_search, "WAVE_QUERIES_PER_CELL", 1)
+    assert rows_of(approximate_neighbours(queries, "key", index, probes=8)) == expected
+    assert sum(copies) == sum(at_once) and max(copies) < 0.6 * max(at_once)
+
+
 def test_cells_that_do_not_settle_are_reported(monkeypatch, companies):
     monkeypatch.setattr(vector_index, "MAX_STEPS", 1)
     with pytest.warns(NotSettled):
