@@ -95,7 +95,8 @@ class VectorIndex:
             return no_rows(rows.sparkSession, schema)
         if self.regions.num_rows == 1 and self.regions["cells"][0].as_py() <= CELLS_PER_REGION:
             return _meet(rows, self.cells.toArrow(), work, schema)
-        return _meet(_with_regions(rows, self.regions), self.cells, work, schema)
+        sample = _with_regions(key_sample(rows), self.regions)
+        return _meet(_with_regions(rows, self.regions), self.cells, work, schema, sample)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add the ``cell_id`` and ``distance`` of each row's usable ``embedding``. The index must have cells."""
@@ -154,7 +155,7 @@ def usable_companies(companies: DataFrame, vector_size: int) -> DataFrame:
 
 def _learn_level(vectors: DataFrame, total: int, count: int, vector_size: int) -> pa.Table:
     """At most ``count`` cells in one region. Seeds are distinct, so that a much-copied vector claims only one."""
-    seeds = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(count)
+    seeds = materialize(vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(count))
     cells = _as_cells(seeds.withColumn("region", F.lit(0)), F.lit(0)).toArrow()
     cells = cells.set_column(0, "cell_id", pa.array(range(cells.num_rows), pa.int32()))
     return _settle(vectors.select("id", "embedding"), total, cells, vector_size).drop_columns("moved")
@@ -170,11 +171,12 @@ def _learn_two_levels(vectors: DataFrame, total: int, cell_count: int, vector_si
     )
     listed = F.broadcast(vectors.sparkSession.createDataFrame(regions).withColumnRenamed("centre", "region_centre"))
 
-    divided = _with_regions(vectors.select("id", "embedding"), regions)
-    distinct = divided.select("region", "embedding").distinct()
+    divided = Temporary(_with_regions(vectors.select("id", "embedding"), regions))
+    distinct = divided.rows.select("region", "embedding").distinct()
     seeds = top_per_group(distinct, ["region"], [F.xxhash64("embedding")], int(shares.max())).join(listed, "region")
     seeds = materialize(_as_cells(seeds.where(F.col("rank") <= F.col("share")), F.col("end") - F.col("rank")))
-    cells = _settle(divided, total, seeds, vector_size).drop("moved")
+    cells = _settle(divided.rows, total, seeds, vector_size).drop("moved")
+    divided.release()
     return materialize(cells.join(listed, "region").select(*cells.columns, "region_centre"))
 
 
@@ -203,8 +205,13 @@ def _settle(vectors: DataFrame, total: int, cells: pa.Table | DataFrame, vector_
     return cells
 
 
-def _meet(rows: DataFrame, cells: pa.Table | DataFrame, work: CellWork, schema: str) -> DataFrame:
-    """Send a short list of cells to all rows, or bring a table of them together with the rows of their ``region``."""
+def _meet(
+    rows: DataFrame, cells: pa.Table | DataFrame, work: CellWork, schema: str, sample: DataFrame | None = None
+) -> DataFrame:
+    """Send a short list of cells to all rows, or bring a table of them together with the rows of their ``region``.
+
+    ``sample`` may supply the rows' ``key_sample`` where there is a cheaper way to get it than computing them.
+    """
     if isinstance(cells, pa.Table):
         shared = rows.sparkSession.sparkContext.broadcast(cells.sort_by(cells.column_names[0]))
         return rows.mapInArrow(
@@ -216,7 +223,8 @@ def _meet(rows: DataFrame, cells: pa.Table | DataFrame, work: CellWork, schema:
         return work(own, listed.sort_by("cell_id")) if own.num_rows else pa.table({})
 
     # Only the rows of a full region are divided; each share of them needs all its cells.
-    samples, cells = (key_sample(rows), cells.limit(0)), cells.select("cell_id", "region", "centre", "mean")
+    samples = key_sample(rows) if sample is None else sample, cells.limit(0)
+    cells = cells.select("cell_id", "region", "centre", "mean")
     rows, cells, keys = tiles(rows, cells, "region", (rows.columns[0], "cell_id"), samples, 50_000)
     return rows.groupBy(*keys).cogroup(cells.groupBy(*keys)).applyInArrow(work_filled, schema)
 
@@ -228,4 +236,4 @@ def _with_regions(rows: DataFrame, regions: pa.Table) -> DataFrame:
         nearest = nearest_cells(unit(as_matrix(own["embedding"])), as_matrix(listed["centre"]))[:, 0]
         return own.append_column("region", listed["region"].take(nearest))
 
-    return materialize(_meet(rows, regions, choose, f"{rows.schema.toNullable().toDDL()}, region int"))
+    return _meet(rows, regions, choose, f"{rows.schema.toNullable().toDDL()}, region int")

@@ -126,6 +126,20 @@ def test_only_a_wave_of_queries_is_copied_at_a_time(monkeypatch, queries, compan
     assert sum(copies) == sum(at_once) and max(copies) < 0.6 * max(at_once)
 
 
+def test_an_index_of_many_regions_keeps_one_copy_of_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "CELLS_PER_REGION", 2)
+    register = spark.range(20_000).selectExpr("id", "'Firm' name", "array(float(sin(id)), float(cos(id))) embedding")
+
+    def bytes_kept_by(step):
+        before, result = checkpoints(spark), step()
+        return sum(file.stat().st_size for folder in checkpoints(spark) - before for file in folder.glob("*")), result
+
+    one_copy, _ = bytes_kept_by(register.checkpoint)
+    kept, index = bytes_kept_by(lambda: build_index(register, cell_count=6, vector_size=2))
+    assert index.regions.num_rows == 2 and index.vectors.count() == 20_000
+    assert kept < 1.5 * one_copy
+
+
 def test_cells_that_do_not_settle_are_reported(monkeypatch, companies):
     monkeypatch.setattr(vector_index, "MAX_STEPS", 1)
     with pytest.warns(NotSettled):
