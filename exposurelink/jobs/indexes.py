@@ -12,7 +12,7 @@ from exposurelink.operators.vector_index import VectorIndex, build_index, update
 from exposurelink.sources.batches import SyncedTable
 from exposurelink.sources.datasets import SCHEMAS
 from exposurelink.sources.store import SchemaMismatch, Store, quoted, run_name
-from exposurelink.sources.workspace import materialize, run_concurrently
+from exposurelink.sources.workspace import materialize, releasing_intermediates, run_concurrently
 from exposurelink.vocabulary import VECTOR_SIZE
 
 
@@ -59,6 +59,7 @@ def read_name_index(store: Store, register: str = "company_names") -> DataFrame:
     return store.read(table) if store.exists(table) else build_name_index(store, register)
 
 
+@releasing_intermediates()
 def build_vector_index(
     store: Store, register: str = "company_names", cell_count: int | None = None, vector_size: int = VECTOR_SIZE
 ) -> VectorIndex:
@@ -93,6 +94,7 @@ def vector_index_for(store: Store, register: str = "company_names") -> VectorInd
     return VectorIndex(store.publish(table, cell, notes=store.notes(table)), index.vectors, index.vector_size)
 
 
+@releasing_intermediates()
 def sync_vector_index(store: Store, register: str = "company_names", vector_size: int = VECTOR_SIZE) -> VectorIndex:
     """Upsert the register's new and changed vectors into the stored index, and remove those that are gone.
 
@@ -108,6 +110,7 @@ def sync_vector_index(store: Store, register: str = "company_names", vector_size
     return _publish_vector_index(store, register, build_index(companies, None, vector_size), notes, run_name())
 
 
+@releasing_intermediates()
 def refresh_embeddings(
     store: Store,
     embedder: EmbeddingModel,

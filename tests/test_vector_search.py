@@ -5,14 +5,16 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from exposurelink.jobs.indexes import build_vector_index, read_vector_index, sync_vector_index
+from exposurelink.jobs.indexes import build_vector_index, embed_and_index, read_vector_index, sync_vector_index
 from exposurelink.operators import vector_index, vector_search
+from exposurelink.operators.model_calls import EmbeddingModel
 from exposurelink.operators.vector_index import NotSettled, build_index
 from exposurelink.operators.vector_search import approximate_neighbours, exact_neighbours
 from exposurelink.plans import resolution, search, search_sql, streams, streams_sql
 from exposurelink.plans.shared_sql import rule_scores
 from exposurelink.sources.batches import SyncedTable, UpsertTable
 from exposurelink.sources.datasets import scratch_store
+from exposurelink.sources.workspace import materialize
 from exposurelink.streaming.entities import sync_cell_vectors
 from exposurelink.streaming.runs import file_stream
 from tests import awkward
@@ -205,6 +207,15 @@ def test_a_sync_follows_the_register_and_keeps_the_cells(store, companies, queri
     assert_same_rows(rows_of(approximate_neighbours(queries, "key", after, probes=99)), nearest_by_brute_force())
 
 
+def test_embedding_and_indexing_leave_only_their_tables_on_the_disk(spark, store, companies):
+    register = materialize(companies)
+    store.publish("company_names", register)
+    before = checkpoints(spark)
+    index = embed_and_index(store, EmbeddingModel(lambda names: [[len(name), 1.0] for name in names], vector_size=2))
+    assert checkpoints(spark) <= before
+    assert rows_of(index.vectors, "id", "name") == rows_of(register, "id", "name")
+
+
 def test_a_sync_repairs_a_rebuild_that_stopped_between_the_two_tables(store, companies):
     store.publish("company_names", companies)
     build_vector_index(store, cell_count=9, vector_size=SIZE)
