@@ -139,6 +139,32 @@ def test_a_full_tile_takes_few_bytes_for_each_character():
     assert peak < 20 * sum(map(len, forms))
 
 
+def bytes_held_by_tile(asked, stored):
+    sides = under_one_signature(asked), under_one_signature(stored)
+    tracemalloc.start()
+    try:
+        return (gram_math.Tile(*sides), tracemalloc.get_traced_memory()[0])[1]
+    finally:
+        tracemalloc.stop()
+
+
+FUND_SERIES = [f"northwind global opportunities fund series {number} accumulating shares" for number in range(20_000)]
+
+
+def test_a_tile_holds_four_bytes_for_each_gram():
+    assert bytes_held_by_tile(FUND_SERIES[:10], FUND_SERIES) < 6 * sum(map(len, FUND_SERIES))
+
+
+def test_grams_of_a_large_alphabet_stay_apart():
+    chance = random.Random(10)
+    letters = [chr(code) for start in (0x4E00, 0x20000) for code in range(start, start + 900)]
+    words = ["".join(chance.choices(letters, k=chance.randint(1, 6))) for _ in range(3000)]
+    forms = [" ".join(pair) for pair in itertools.pairwise(words)]
+    rows = np.arange(len(forms))
+    found = gram_math.GramSets(pa.array(forms)).similarities(rows[:-1], rows[1:])
+    assert list(found) == [similarity(grams(left), grams(right)) for left, right in itertools.pairwise(forms)]
+
+
 def test_a_wide_search_answers_alike_under_any_plan_and_in_any_company(request, spark):
     index = index_names(frame(spark, "id bigint, name string", list(enumerate(crowded_names(4, 240)))))
     asked = frame(spark, "request_id bigint, master_entity string", list(enumerate(crowded_names(5, 100))))
