@@ -127,6 +127,21 @@ def test_a_long_list_is_searched_exactly_without_listing_its_pairs(monkeypatch,
     assert sum(listed) < len(asked) * len(stored) / 100
 
 
+def test_names_with_too_few_grams_left_for_each_other_are_not_counted(monkeypatch):
+    counted, count = [], gram_math.Tile._counted
+
+    def counting(tile, asked, stored, starts, ends, floors):
+        counted.append((ends - starts).clip(0).sum())
+        return count(tile, asked, stored, starts, ends, floors)
+
+    monkeypatch.setattr(gram_math.Tile, "_counted", counting)
+    stored = [f"karo bank{ending}" for ending in ("", " of exmin") for _ in range(5000)]
+    asked = pa.table({"norm_name": ["zuv karo bank"], "signatures": [[7]], "skipped": [[4]]})
+    _, partners, scores = gram_math.Tile(asked, under_one_signature(stored)).best_partners(np.array([0.5]), 5)
+    assert list(zip(partners, scores)) == [(row, 9 / 13) for row in range(5)]
+    assert sum(counted) == 5000
+
+
 def test_a_full_tile_takes_few_bytes_for_each_character():
     forms = [f"northwind global opportunities fund series {number} accumulating shares" for number in range(40_000)]
     asked, stored = under_one_signature(forms[:10]), under_one_signature(forms)
