@@ -170,6 +170,10 @@ def test_a_tile_holds_four_bytes_for_each_gram():
     assert bytes_held_by_tile(FUND_SERIES[:10], FUND_SERIES) < 6 * sum(map(len, FUND_SERIES))
 
 
+def test_a_name_on_both_sides_of_a_tile_is_held_once():
+    assert bytes_held_by_tile(FUND_SERIES, FUND_SERIES) < 1.4 * bytes_held_by_tile(FUND_SERIES[:10], FUND_SERIES)
+
+
 def test_grams_of_a_large_alphabet_stay_apart():
     chance = random.Random(10)
     letters = [chr(code) for start in (0x4E00, 0x20000) for code in range(start, start + 900)]
