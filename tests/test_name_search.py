@@ -201,6 +201,21 @@ def test_no_pair_of_near_duplicates_is_missed(spark, any_join_size, threshold):
     assert_same_rows(rows_of(found, "id_a", "id_b", "similarity"), [pair for pair in pairs if pair[2] >= threshold])
 
 
+def test_a_name_asks_for_near_duplicates_in_fewer_shards_than_it_is_stored_in(spark, monkeypatch):
+    sent, tiles = [], joining.tiles
+
+    def counting(asked, stored, *arguments, **options):
+        sent[:] = asked.count(), stored.count()
+        return tiles(asked, stored, *arguments, **options)
+
+    register = frame(spark, "id bigint, name string", list(enumerate(crowded_names(11, 300))))
+    expected = rows_of(near_duplicates(register))
+    monkeypatch.setattr(joining, "tiles", counting)
+    monkeypatch.setattr(joining, "GRAMS_PER_SHARD", 50)
+    assert rows_of(near_duplicates(register)) == expected != []
+    assert sent[0] < 0.8 * sent[1]
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "large_dir", "awkward_dir"])
 def test_the_wide_search_finds_all_hits_and_invents_none(request, spark, data):
     folder = request.getfixturevalue(data)
