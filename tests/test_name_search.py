@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from exposurelink.operators import components, gram_math
+from exposurelink.operators import components, gram_counts, gram_math
 from exposurelink.operators import similarity as joining
 from exposurelink.operators.components import connected_components
 from exposurelink.operators.duplicates import name_clusters, near_duplicates
@@ -142,6 +142,62 @@ def test_names_with_too_few_grams_left_for_each_other_are_not_counted(monkeypatc
     assert sum(counted) == 5000
 
 
+def unlike_names(seed, count, endings=("",)):
+    """Made-up names of which hardly any two are similar. More ``endings`` of syllables make their grams rarer."""
+    chance = random.Random(seed)
+    syllables = list(map("".join, itertools.product("bdfgklmprstvz", ("a", "e", "io", "ou", "yn", "el"), endings)))
+    return ["".join(chance.choices(syllables, k=chance.randint(6, 12))) for _ in range(count)]
+
+
+@pytest.fixture
+def rows_sent(spark, monkeypatch):
+    """For scouting and then for searching 6,000 names, the rows of each side that reach the tiles, and those found."""
+    sent, in_tiles = [], joining._in_tiles
+
+    def counting(asked, stored, *arguments):
+        found = in_tiles(asked, stored, *arguments)
+        sent.append({"asked": asked.toArrow(), "stored": stored.toArrow(), "found": found.toArrow()})
+        return found
+
+    monkeypatch.setattr(joining, "_in_tiles", counting)
+    monkeypatch.setattr(joining, "SCOUTING_FROM", 1)
+    register = frame(spark, "id bigint, name string", list(enumerate(unlike_names(12, 6000))))
+    asked = register.where("id < 1000").toDF("request_id", "master_entity")
+    hits = rows_of(NameSearch(index_names(register)).with_candidates(asked), "request_id", "candidate_ids")
+    assert [ids[0] for _, ids in hits] == list(range(1000))
+    return sent
+
+
+def test_a_search_moves_few_rows(rows_sent):
+    scouting, searching = rows_sent
+    assert len(searching["stored"]) < 600 and len(searching["asked"]) < 100
+    postings = [len(step["stored"]["signatures"].combine_chunks().flatten()) for step in (scouting, searching)]
+    assert postings[0] < postings[1] / 2
+    pairs = list(zip(*searching["found"].select(["norm_name", "id"]).to_pydict().values()))
+    assert len(pairs) == len(set(pairs))
+
+
+def test_only_names_with_many_likely_partners_are_counted_in_full(monkeypatch):
+    counted, matches = [], gram_counts.GramBlock.matches
+
+    def counting(block, numbers, demands):
+        counted.append(len(demands))
+        return matches(block, numbers, demands)
+
+    monkeypatch.setattr(gram_counts.GramBlock, "matches", counting)
+    stored = [*unlike_names(13, 2000, "chjmnqrswxz"), "a", "ab", "abc"]
+    asked = [name[: len(name) * (5 + row % 6) // 10] for row, name in enumerate(stored[:200])] + ["a", "abc", "abcd"]
+    tile = gram_math.Tile(under_one_signature(asked), under_one_signature(stored))
+    found = tile.best_partners(np.full(len(asked), 0.5), 5)
+
+    stored, expected = list(map(grams, stored)), []
+    for request, wanted in enumerate(map(grams, asked)):
+        ranked = sorted((-similarity(wanted, own), row) for row, own in enumerate(stored))[:5]
+        expected += [(request, row, -score) for score, row in ranked if -score >= 0.5]
+    assert list(zip(*found)) == expected
+    assert sum(counted) < len(asked) / 2
+
+
 def test_a_full_tile_takes_few_bytes_for_each_character():
     forms = [f"northwind global opportunities fund series {number} accumulating shares" for number in range(40_000)]
     asked, stored = under_one_signature(forms[:10]), under_one_signature(forms)
