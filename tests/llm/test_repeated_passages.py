@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 
@@ -46,6 +47,19 @@ def test_suffix_array_and_its_classes_equal_sorting(letters):
         assert continues_class(data, order, length).tolist() == expected
 
 
+def test_a_large_suffix_array_takes_few_bytes_for_each_byte_of_text():
+    unique = prose("large", 100_000).encode()
+    data = np.frombuffer(unique + b"\0" + unique[:100_000], np.uint8)
+    tracemalloc.start()
+    try:
+        repeats = continues_class(data, suffix_array(data), 400)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert repeats.sum() == 100_000 - 399
+    assert peak < 75 * len(data)
+
+
 def test_odd_rows_and_passages_around_the_length(spark):
     exact, short = (prose(seed, 200).encode("ascii", "ignore").decode()[:size] for seed, size in [(1, 400), (2, 399)])
     rows = ODD_ROWS + [
