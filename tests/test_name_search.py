@@ -198,6 +198,49 @@ def test_only_names_with_many_likely_partners_are_counted_in_full(monkeypatch):
     assert sum(counted) < len(asked) / 2
 
 
+def signature_of(hashes):
+    return hashes % (1 << 48)
+
+
+def under_their_first_grams(forms, threshold):
+    """For each signature, a table of the forms that are posted under it."""
+    sets, lists = gram_math.GramSets(pa.array(forms)), {}
+    for row, own in enumerate(np.split(sets.values(signature_of), np.cumsum(sets.sizes)[:-1])):
+        for skipped, signature in enumerate(sorted(own)[: len(own) - int(len(own) * threshold) + 1]):
+            posting = {"row": row, "norm_name": forms[row], "signatures": [signature], "skipped": [skipped]}
+            lists.setdefault(signature, []).append(posting)
+    return {signature: pa.Table.from_pylist(postings) for signature, postings in lists.items()}
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5])
+def test_skipped_grams_are_not_looked_for_and_no_hit_is_lost(monkeypatch, threshold):
+    sought, shortlist = [], gram_counts.GramBlock.shortlist
+    asked, stored = ([*filter(None, map(norm, crowded_names(seed, size)))] for seed, size in [(14, 200), (15, 1500)])
+    asked_lists, stored_lists = (under_their_first_grams(forms, threshold) for forms in (asked, stored))
+
+    def counting(block, numbers, ends):
+        sought.append(np.count_nonzero(block._line_of[numbers]))
+        return shortlist(block, numbers, ends)
+
+    def searched(*order):
+        sought.clear()
+        hits = [set() for _ in asked]
+        for signature in asked_lists.keys() & stored_lists.keys():
+            left, right = asked_lists[signature], stored_lists[signature]
+            found = gram_math.Tile(left, right, *order).best_partners(np.full(len(left), threshold), 5)
+            for own, other, score in zip(*found):
+                hits[left["row"][own].as_py()].add((-score, right["row"][other].as_py()))
+        return [sorted(own)[:5] for own in hits], sum(sought)
+
+    monkeypatch.setattr(gram_counts.GramBlock, "shortlist", counting)
+    hits, work = searched(signature_of)
+    known = list(map(grams, stored))
+    for found, wanted in zip(hits, map(grams, asked)):
+        ranked = sorted((-similarity(wanted, own), row) for row, own in enumerate(known))[:5]
+        assert found == [hit for hit in ranked if -hit[0] >= threshold]
+    assert 0 < work < 0.8 * searched()[1]
+
+
 def test_a_full_tile_takes_few_bytes_for_each_character():
     forms = [f"northwind global opportunities fund series {number} accumulating shares" for number in range(40_000)]
     asked, stored = under_one_signature(forms[:10]), under_one_signature(forms)
